@@ -42,15 +42,22 @@ def field_census(raw_messages: DataFrame) -> DataFrame:
         return F.array_append(children, describe(member["key"], member["value"]))
 
     message = F.try_parse_json(utf8_text(F.col("value")))
+    # Nearly all messages share their shape with others, so only the first of each shape is taken apart.
+    shapes = (
+        raw_messages.groupBy(F.schema_of_variant(message).alias("shape"))
+        .agg(F.count("*").alias("messages"), F.min("seq").alias("seq"), F.max("seq").alias("last_seq"))
+        .drop("shape")
+    )
     # A top-level name that contains a dot can spell the same path as a nested one.
     fields = F.array_distinct(F.flatten(F.transform(members(message), with_children)))
     return (
-        raw_messages.select("seq", F.inline(fields))
+        raw_messages.join(materialize(shapes, "message-shapes"), "seq")
+        .select("messages", "seq", "last_seq", F.inline(fields))
         .groupBy("field_path", "json_type")
         .agg(
-            F.count("*").alias("message_count"),
+            F.sum("messages").alias("message_count"),
             F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
+            F.max("last_seq").alias("last_seq"),
         )
     )
 

@@ -8,14 +8,17 @@ so a campaign is found however it is spread over them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.operators.joins import balanced_join
 from pagetide.session import materialize
 
 NUMBER_SLOT, WORD_SLOT = "<#>", "<*>"
 
-_LETTERS = r"\p{L}\p{M}"
+_NUMBER, _WORD = r"\p{Nd}+", r"[\p{L}\p{M}]+"
 
 
 def campaign_events(events: DataFrame, min_titles: int = 20, min_agreement: float = 2 / 3) -> DataFrame:
@@ -25,14 +28,19 @@ def campaign_events(events: DataFrame, min_titles: int = 20, min_agreement: floa
     ``min_agreement`` of its events must fit its comment template; ``comment_share`` says how many do. The id
     depends on the title template alone and is the same in every run.
     """
-    titled = events.withColumn("title_form", _mask_numbers(F.col("page_title")))
-    fitted = titled.join(materialize(_title_templates(titled, min_titles), "title-templates"), "title_form")
+    titled = events.withColumn("title_form", _mask_numbers("page_title"))
+    templates = materialize(_title_templates(titled, min_titles), "title-templates")
+    sizes = templates.groupBy("title_template").agg(F.sum("titles").alias("titles"))
+    fitted = balanced_join(titled, templates, ["title_form"])
     campaigns = (
         _comment_templates(fitted)
-        .where(F.col("comment_share") >= min_agreement)
+        .join(sizes, "title_template")
+        .where((F.col("titles") >= min_titles) & (F.col("comment_share") >= min_agreement))
         .withColumn("campaign_id", F.lpad(F.hex(F.xxhash64("title_template")), 16, "0"))
     )
-    return fitted.join(materialize(campaigns, "campaigns"), "title_template").select(
+    campaigns = materialize(campaigns.drop("titles"), "campaigns")
+    campaign_forms = balanced_join(templates, campaigns, ["title_template"], spread_by="title_form")
+    return balanced_join(titled, materialize(campaign_forms, "campaign-forms"), ["title_form"]).select(
         *events.columns, "campaign_id", "title_template", "comment_template", "comment_share"
     )
 
@@ -65,45 +73,39 @@ def summarize_campaigns(members: DataFrame) -> DataFrame:
 
 
 def _title_templates(titled: DataFrame, min_titles: int) -> DataFrame:
-    """Map each ``title_form`` to the most specific ``title_template`` that enough titles fit, if any.
+    """Map each ``title_form`` and its number of ``titles`` to the most specific template that enough fit.
 
     That is the form itself if its numbers vary enough, or else the form with one word made a slot.
     """
-    forms = titled.groupBy("title_form").agg(F.count_distinct("page_title").alias("titles"))
+    forms = titled.groupBy("title_form").agg(F.count_distinct(F.xxhash64("page_title")).alias("titles"))
     forms = materialize(forms, "title-forms")
     is_template = F.col("titles") >= min_titles
 
     variants = _one_word_variants(forms.where(~is_template))
     support = variants.groupBy("variant").agg(F.sum("titles").alias("support"))
     support = materialize(support.where(F.col("support") >= min_titles), "title-variants")
-    with_slot = F.transform(
-        _pieces(F.col("title_form")), lambda piece, at: F.when(at == F.col("slot"), WORD_SLOT).otherwise(piece)
-    )
-    worded = (
-        variants.join(support, "variant")
-        .groupBy("title_form")
+    template = _mask_words("title_form", keep=lambda word, at: at != F.col("slot"))
+    with_word_slot = (
+        balanced_join(variants, support, ["variant"], spread_by="title_form")
+        .groupBy(*forms.columns)
         .agg(F.max(F.struct("support", "slot"))["slot"].alias("slot"))
-        .select("title_form", F.array_join(with_slot, "").alias("title_template"))
+        .select(*forms.columns, template.alias("title_template"))
     )
-    numbered = forms.where(is_template).select("title_form", F.col("title_form").alias("title_template"))
-    return numbered.unionByName(worded)
+    return forms.where(is_template).withColumn("title_template", F.col("title_form")).unionByName(with_word_slot)
 
 
 def _one_word_variants(forms: DataFrame) -> DataFrame:
     """For each word of each form that has several: its position ``slot``, and a hash of all the rest.
 
-    The hash of a form is the XOR of those of its pieces, so taking a piece out costs the same in any title.
+    A form's hash is the XOR of those of its words and its outline, so taking out a word is one step.
     """
-    word_flags = F.transform("pieces", _is_word)
-    piece_hashes = F.transform("pieces", lambda piece, at: F.xxhash64(at, piece))
+    outline = F.xxhash64(F.regexp_replace("title_form", _WORD, WORD_SLOT))
+    word_hashes = F.transform(_words("title_form"), lambda word, at: F.xxhash64(at, word))
     return (
-        forms.withColumn("pieces", F.explode(F.array(_pieces(F.col("title_form")))))
-        .select(*forms.columns, word_flags.alias("is_word"), piece_hashes.alias("hash"))
-        .withColumn("whole", F.aggregate("hash", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
-        .withColumn("words", F.size(F.array_remove("is_word", False)))
-        .select("*", F.posexplode(F.arrays_zip("is_word", "hash")).alias("slot", "piece"))
-        .where(F.when(F.col("piece.is_word"), F.col("words") > 1))
-        .select(*forms.columns, "slot", F.col("whole").bitwiseXOR(F.col("piece.hash")).alias("variant"))
+        forms.withColumn("hashes", word_hashes)
+        .withColumn("whole", F.aggregate("hashes", outline, lambda so_far, word: so_far.bitwiseXOR(word)))
+        .select("*", F.posexplode(F.when(F.size("hashes") > 1, F.col("hashes"))).alias("slot", "own"))
+        .select(*forms.columns, "slot", F.col("whole").bitwiseXOR(F.col("own")).alias("variant"))
     )
 
 
@@ -112,26 +114,23 @@ def _comment_templates(fitted: DataFrame) -> DataFrame:
 
     Words found in most of the comments stay, and the others become slots.
     """
-    forms = fitted.groupBy("title_template", _mask_numbers(F.col("comment")).alias("form")).count()
-    forms = materialize(forms, "comment-forms").withColumn("pieces", _pieces(F.col("form")))
-    totals = forms.groupBy("title_template").agg(F.sum("count").alias("total"))
+    forms = fitted.groupBy("title_template", _mask_numbers("comment").alias("form")).count()
+    forms = materialize(forms, "comment-forms")
+    totals = materialize(forms.groupBy("title_template").agg(F.sum("count").alias("total")), "template-sizes")
     fixed_words = (
-        forms.withColumn("word", F.explode(F.array_distinct(F.filter("pieces", _is_word))))
-        .groupBy("title_template", "word")
+        balanced_join(forms, totals, ["title_template"], spread_by="form")
+        .withColumn("word", F.explode(F.array_distinct(_words("form"))))
+        .groupBy("title_template", "total", "word")
         .agg(F.sum("count").alias("count"))
-        .join(materialize(totals, "template-sizes"), "title_template")
         .where(2 * F.col("count") > F.col("total"))
         .groupBy("title_template")
         .agg(F.collect_list("word").alias("fixed_words"))
     )
-
-    def generalize(piece: Column) -> Column:
-        return F.when(~_is_word(piece) | F.array_contains("fixed_words", piece), piece).otherwise(WORD_SLOT)
-
+    template = _mask_words("form", keep=lambda word, at: F.array_contains("fixed_words", word))
     commonest = F.max(F.struct("count", "template"))
     return (
-        forms.join(materialize(fixed_words, "fixed-words"), "title_template", "left")
-        .groupBy("title_template", F.array_join(F.transform("pieces", generalize), "").alias("template"))
+        balanced_join(forms, materialize(fixed_words, "fixed-words"), ["title_template"], "left", spread_by="form")
+        .groupBy("title_template", template.alias("template"))
         .agg(F.sum("count").alias("count"))
         .groupBy("title_template")
         .agg(
@@ -141,14 +140,15 @@ def _comment_templates(fitted: DataFrame) -> DataFrame:
     )
 
 
-def _mask_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, r"\p{Nd}+", NUMBER_SLOT)
+def _mask_numbers(text: str) -> Column:
+    return F.regexp_replace(text, _NUMBER, NUMBER_SLOT)
 
 
-def _pieces(text: Column) -> Column:
-    """The words of ``text`` and what lies between them, which together spell the text again."""
-    return F.regexp_extract_all(text, F.lit(f"[{_LETTERS}]+|[^{_LETTERS}]+"), 0)
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _is_word(piece: Column) -> Column:
-    return piece.rlike(f"^[{_LETTERS}]")
+def _mask_words(text: str, keep: Callable[[Column, Column], Column]) -> Column:
+    """The column ``text`` with a slot for each word, unless ``keep(word, position)`` holds."""
+    words = F.transform(_words(text), lambda word, at: F.when(keep(word, at), word).otherwise(WORD_SLOT))
+    return F.array_join(F.zip_with(F.split(text, _WORD), words, lambda gap, word: F.concat_ws("", gap, word)), "")

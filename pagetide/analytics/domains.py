@@ -64,16 +64,19 @@ def activity_cube(events: DataFrame) -> DataFrame:
 
     ``grouping_level`` adds 4, 2 and 1 for the date, the domain and the flag being summed over.
     """
-    dimensions = ["event_date", "domain", "user_is_bot"]
-    per_user = events.withColumn("event_date", utc_date("created_at")).groupBy(*dimensions, "user_id").count()
+    bits, level = {"event_date": 4, "domain": 2, "user_is_bot": 1}, F.col("grouping_level")
     return (
-        per_user.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
-            F.sum("count").alias("page_count"),
-            F.count_distinct("user_id").alias("user_count"),
-        )
-        .select("grouping_level", *dimensions, "page_count", "user_count")
+        events.withColumn("event_date", utc_date("created_at"))
+        .groupBy(*bits, "user_id")
+        .count()
+        # ``cube`` would shuffle each user once per level. With a user's rows together, that step is local.
+        .repartition("user_id")
+        .withColumn("grouping_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()})
+        .groupBy(level, *bits, "user_id")
+        .agg(F.sum("count").alias("pages"))
+        .groupBy(level, *bits)
+        .agg(F.sum("pages").alias("page_count"), F.count("*").alias("user_count"))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.graphs import connected_components, page_rank
 from pagetide.operators.ingest import filter_humans
+from pagetide.operators.joins import balanced_join
 from pagetide.operators.ordering import with_neighbours
 from pagetide.session import materialize
 
@@ -18,17 +19,17 @@ def linked_accounts(events: DataFrame) -> DataFrame:
     creator, which connects the same users as all pairs would, with one edge per creator.
     """
     page = ["domain", "page_title"]
-    creations = filter_humans(events).where(F.col("page_title") != "").select(*page, "user_id")
+    creations = filter_humans(events).where(F.col("page_title") != "")
     shared = (
         creations.groupBy(*page)
         .agg(F.min("user_id").alias("lowest"), F.max("user_id").alias("highest"))
         .where(F.col("lowest") != F.col("highest"))
         .select(*page, "lowest")
     )
-    links = creations.join(materialize(shared, "shared-titles"), page).select("user_id", "lowest")
+    links = balanced_join(creations, materialize(shared, "shared-titles"), page).select("user_id", "lowest")
     members = connected_components(links.toDF("a", "b")).toDF("user_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(materialize(sizes, "group-sizes"), "group_id").select("user_id", *sizes.columns)
+    sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group-sizes")
+    return balanced_join(members, sizes, ["group_id"], spread_by="user_id").select("user_id", *sizes.columns)
 
 
 def domain_moves(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.text import redirect_target
 from pagetide.functions.times import HOUR, elapsed, micros, slot_number
 from pagetide.operators.graphs import follow_pointers
-from pagetide.operators.joins import keep_keys
+from pagetide.operators.joins import balanced_join, keep_keys, many_to_many_join
 from pagetide.operators.keyed import last_per_key
 from pagetide.session import materialize
 
@@ -43,7 +43,7 @@ def match_redirects(sources: DataFrame, targets: DataFrame, within: timedelta =
     )
     gap = F.unix_micros("redirect.created_at") - F.unix_micros("target.created_at")
     return (
-        redirects.join(pages, ["domain", "target_title", "slot"])
+        many_to_many_join(redirects, pages, ["domain", "target_title", "slot"], "redirect", "target")
         .where(gap.between(0, micros(within)) & (F.col("redirect.page_id") != F.col("target.page_id")))
         .select(
             F.col("redirect.seq").alias("redirect_seq"),
@@ -74,13 +74,9 @@ def resolve_redirects(events: DataFrame) -> DataFrame:
         page.alias("node"), F.struct("domain", F.col("target_title").alias("page_title")).alias("target")
     )
     articles = current.where(~is_redirect).select(page.alias("target"), F.lit("resolved").alias("status"))
-    return (
-        follow_pointers(pointers)
-        .join(articles, "target", "left")
-        .select(
-            "node.*",
-            F.coalesce("status", F.when(F.col("hops").isNull(), "loop").otherwise("broken")).alias("status"),
-            F.col("target.page_title").alias("final_title"),
-            F.col("hops").cast("int"),
-        )
+    return balanced_join(follow_pointers(pointers), articles, ["target"], "left", spread_by="node").select(
+        "node.*",
+        F.coalesce("status", F.when(F.col("hops").isNull(), "loop").otherwise("broken")).alias("status"),
+        F.col("target.page_title").alias("final_title"),
+        F.col("hops").cast("int"),
     )

@@ -9,17 +9,19 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.session import shuffle_partitions
+from pagetide.session import empty_frame, shuffle_partitions
 from pagetide.sources.tables import Part, Table
 from pagetide.sources.warehouse import LAYOUTS, Warehouse
 
-FILE_BYTES = 256 * 2**20
+FILE_BYTES = 128 * 2**20
 
 
 def folder_sizes(table: Table) -> DataFrame:
     """One row per current folder with rows: ``write``, ``partition``, and its files, bytes and rows."""
-    path = F.col("_metadata.file_path")
-    per_file = table.scan(table.parts()).groupBy(path, "_metadata.file_size").count()
+    if parts := table.parts():
+        per_file = table.scan(parts).groupBy("_metadata.file_path", "_metadata.file_size").count()
+    else:
+        per_file = empty_frame(table.spark, "file_path STRING, file_size BIGINT, count BIGINT")
     folder = r"/write=(\w+)/(?:[^/=]+=([^/]+)/)?[^/]+$"
     return per_file.groupBy(
         F.regexp_extract("file_path", folder, 1).alias("write"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagetide import schemas
 from pagetide.operators.ingest import classify_frames, events_from_frames
 from pagetide.session import run_together
-from pagetide.sources.event_log import read_event_log
+from pagetide.sources.event_log import logged_batches, read_event_log
 from pagetide.sources.tables import BatchId, Table
 from pagetide.sources.topics import FolderTopic
 from pagetide.sources.warehouse import KEYED_TABLES, Warehouse
@@ -34,10 +34,15 @@ def quarantine_frames(spark: SparkSession, source: str, target: str) -> None:
 
 
 def rebuild_keyed_tables(spark: SparkSession, source: str, target: str) -> None:
-    """Replace the content of the six keyed tables by what the event log at ``source`` implies."""
+    """Replace the content of the six keyed tables by what the event log at ``source`` implies.
+
+    Stop the loader first. If it stopped between writing a batch to the log and to the keyed tables, the
+    rebuilt tables include that batch, and ignore it when the loader resumes.
+    """
     events, warehouse = read_event_log(spark, source), Warehouse(spark, target)
+    logged = logged_batches(spark, source)
     run_together(
-        spark, (partial(warehouse[name].replace, derive(events)) for name, derive in KEYED_TABLES.items())
+        spark, (partial(warehouse[name].replace, derive(events), logged) for name, derive in KEYED_TABLES.items())
     )
 
 

@@ -5,7 +5,10 @@ An hour is always replaced as a whole, so a count that changes leaves no stale r
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,10 +25,11 @@ from pagetide.functions.times import (
 )
 from pagetide.operators import rollups
 from pagetide.operators.ingest import events_from_messages
-from pagetide.session import materialize
+from pagetide.session import run_together
 from pagetide.sources.event_log import read_event_log
+from pagetide.sources.tables import Part
 from pagetide.sources.topics import FolderTopic
-from pagetide.sources.warehouse import Warehouse
+from pagetide.sources.warehouse import ROLLUP_TABLES, Warehouse
 
 
 def refresh_hourly_rollups(
@@ -42,26 +46,22 @@ def refresh_hourly_rollups(
     and hours without events are left as they are.
     """
     events = read_event_log(spark, source, report_range(as_of, hours, lag_hours))
-    warehouse = Warehouse(spark, target)
-    active_hours = _replace_count_hours(warehouse, events)
-    warehouse["top_users"].replace_partitions(rollups.top_users_rollup(events), also=active_hours)
+    _replace_hours(Warehouse(spark, target), events, ROLLUP_TABLES)
 
 
 def replace_domain_hours(spark: SparkSession, source: str, target: str, span: TimeRange) -> None:
     """Recompute only the domain rollup, for those of the whole hours in ``span`` that have events."""
-    counts = rollups.hourly_domain_counts(read_event_log(spark, source, span))
-    Warehouse(spark, target)["domain_stats"].replace_partitions(counts)
+    _replace_hours(Warehouse(spark, target), read_event_log(spark, source, span), ["domain_stats"])
 
 
 def backfill_hourly_counts(spark: SparkSession, source: str, target: str) -> None:
-    """Compute the domain and the bot rollup for every hour of the event log, in one scan."""
-    _replace_count_hours(Warehouse(spark, target), read_event_log(spark, source))
+    """Compute the domain and the bot rollup for every hour of the event log."""
+    _replace_hours(Warehouse(spark, target), read_event_log(spark, source), ["domain_stats", "bot_stats"])
 
 
 def backfill_hourly_top_users(spark: SparkSession, source: str, target: str) -> None:
     """Compute the top-users rollup, with titles, for every hour of the event log."""
-    top_users = rollups.top_users_rollup(read_event_log(spark, source))
-    Warehouse(spark, target)["top_users"].replace_partitions(top_users)
+    _replace_hours(Warehouse(spark, target), read_event_log(spark, source), ["top_users"])
 
 
 def catch_up_refreshes(
@@ -98,9 +98,12 @@ def store_creator_sketches(spark: SparkSession, source: str, target: str, since:
     Warehouse(spark, target)["creator_sketches"].replace_partitions(sketches)
 
 
-def _replace_count_hours(warehouse: Warehouse, events: DataFrame) -> list[str]:
-    """Write the domain and bot rollups of ``events`` and return the hours that have any."""
-    counts = materialize(rollups.hourly_counts(events), "hourly-counts")
-    active_hours = warehouse["domain_stats"].replace_partitions(counts)
-    warehouse["bot_stats"].replace_partitions(counts.where(F.col("created_by_bots") > 0), also=active_hours)
-    return active_hours
+def _replace_hours(warehouse: Warehouse, events: DataFrame, names: Collection[str]) -> None:
+    """Recompute the named rollups. An hour that has rows in any of them is replaced in all of them."""
+
+    def stage(name: str) -> list[Part]:
+        return warehouse[name].stage(ROLLUP_TABLES[name](events))
+
+    staged = run_together(warehouse.spark, (partial(stage, name) for name in names))
+    for name, parts in zip(names, staged):
+        warehouse[name].commit(parts, warehouse[name].parts_beside(chain.from_iterable(staged)))

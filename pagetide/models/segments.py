@@ -39,6 +39,7 @@ def segment_creators(events: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         return profiles.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*map(F.log, _COUNTS), "bot_share"))
     distinct = profiles.groupBy(*_COUNTS, "bot_share").count().sortWithinPartitions(*_COUNTS, "bot_share")
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, weightCol="count", predictionCol="segment")
+    # Spark's block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, solver="row", weightCol="count", predictionCol="segment")
     model = k_means.fit(materialize(distinct, "distinct-profiles").withColumn("features", point))
     return model.transform(profiles.withColumn("features", point)).drop("features")

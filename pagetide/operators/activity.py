@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import floor_divide
-from pagetide.operators.joins import keep_keys, salted_lookup
+from pagetide.operators.joins import balanced_join, keep_keys, salted_lookup
 from pagetide.operators.lookups import attach_user_names
 from pagetide.operators.ordering import top_per_group
 from pagetide.operators.rollups import TOP_USERS
@@ -60,7 +60,8 @@ def answer_activity_requests(
             F.sum(F.when(first_in_range, F.col("user_count"))).alias("user_count"),
         )
     )
-    leaders = _range_leaders(keep_keys(user_days, _contenders(user_days, range_days, k)), range_days, k)
+    contender_days = keep_keys(user_days, _contenders(user_days, range_days, k), spread_by="dt")
+    leaders = _range_leaders(contender_days, range_days, k)
     entry = F.struct("user_rank", F.struct("user_id", "user_name", "page_count").alias("user"))
     top_lists = (
         attach_user_names(leaders, users)
@@ -105,8 +106,11 @@ def _days_between(ranges: DataFrame, days: DataFrame, start: str, end: str) -> D
 
 
 def _range_leaders(user_days: DataFrame, range_days: DataFrame, k: int) -> DataFrame:
-    totals = user_days.join(range_days, "dt").groupBy(*_RANGE, "user_id")
-    totals = totals.agg(F.sum("page_count").alias("page_count"))
+    totals = (
+        balanced_join(user_days, range_days, ["dt"], spread_by="user_id")
+        .groupBy(*_RANGE, "user_id")
+        .agg(F.sum("page_count").alias("page_count"))
+    )
     return top_per_group(totals, _RANGE, [F.desc("page_count"), "user_id"], k, "user_rank")
 
 
@@ -126,7 +130,7 @@ def _contenders(user_days: DataFrame, range_days: DataFrame, k: int) -> DataFram
         .agg(F.min("threshold").alias("threshold"))
     )
     return (
-        user_days.join(materialize(thresholds, "day-thresholds"), "dt")
+        balanced_join(user_days, materialize(thresholds, "day-thresholds"), ["dt"], spread_by="user_id")
         .where(F.col("page_count") >= F.col("threshold"))
         .select("user_id")
         .distinct()

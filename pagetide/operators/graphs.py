@@ -1,7 +1,7 @@
 """Iterative graph algorithms on DataFrames.
 
 Each pass is written to the shared folder. That keeps plans short, lets a job outlive its executors, and makes
-every join one between tables of known size, in which adaptive execution splits a node with many edges.
+every join one between tables of known size, in which a node with many edges can be found and salted.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.session import materialize
+from pagetide.operators.joins import balanced_join
+from pagetide.session import fits_broadcast, materialize
 
+_JUMPS_WITHOUT_SHUFFLE = 7
 _RANK_STEPS_PER_PASS = 10
 _HUB_STAY = 0.5
 
@@ -22,7 +24,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``node -> target``, one row per node, to the first target that points nowhere.
 
     Returns ``node``, that ``target`` and the number of ``hops``. The last two are null for a node that runs
-    into a loop. Each pass doubles the distance covered, so a chain of n nodes takes about log2(n) passes.
+    into a loop. Each pass at least doubles the distance covered, so n nodes in a chain take log2(n) passes.
     """
     start = pointers.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("done"))
     walking = materialize(start, "pointers")
@@ -31,12 +33,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         ahead = walking.unionByName(arrived).select(
             F.col("node").alias("target"), F.struct("target", "hops", "done").alias("ahead")
         )
-        step = walking.join(ahead, "target", "left").select(
-            "node",
-            F.coalesce("ahead.target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
-            F.coalesce("ahead.done", F.lit(True)).alias("done"),
-        )
+        step = walking
+        for _ in range(_JUMPS_WITHOUT_SHUFFLE if fits_broadcast(ahead) else 1):
+            step = _jump(step, ahead)
         step = materialize(step, "pointers")
         arrived, walking = arrived.unionByName(step.where("done")), step.where("NOT done")
         # Distances along a chain have no holes, so once a pass finishes nobody, only loops are left.
@@ -51,13 +50,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which at least halves the number of nodes in two phases.
     """
     edges = materialize(_downhill(edges), "edges")
-    labels = edges.where(F.lit(False)).toDF("node", "component")
+    merges = edges.where(F.lit(False)).toDF("node", "target")
     while not edges.isEmpty():
         lowest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         merged = follow_pointers(lowest).select("node", "target")
-        labels = _rename_nodes(labels, "component", merged).unionByName(merged.toDF("node", "component"))
-        edges = materialize(_downhill(_rename_nodes(_rename_nodes(edges, "a", merged), "b", merged)), "edges")
-    labels = materialize(labels, "components")
+        merges = merges.unionByName(merged)
+        edges = materialize(_downhill(_move_end(_move_end(edges, "a", merged), "b", merged)), "edges")
+    labels = follow_pointers(merges).select("node", F.col("target").alias("component"))
     return labels.unionByName(labels.select("component").distinct().withColumn("node", F.col("component")))
 
 
@@ -71,6 +70,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     nodes = materialize(nodes.select("node"), "nodes")
     share = 1.0 / max(nodes.count(), 1)
     transitions = materialize(_transitions(nodes, edges, damping, share), "transitions")
+    transitions = F.broadcast(transitions) if fits_broadcast(transitions) else transitions
     scores = nodes.withColumn("score", F.lit(share))
     # A step shrinks the error by the damping factor at least, which bounds the number of passes.
     most_steps = math.log(tolerance / 4) / math.log(max(damping, _HUB_STAY))
@@ -89,15 +89,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
+def _jump(walking: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Move each node's target on to where that target has got. One that points nowhere ends the walk."""
+    return balanced_join(walking, ahead, ["target"], "left", spread_by="node").selectExpr(
+        "node",
+        "coalesce(ahead.target, target) AS target",
+        "hops + coalesce(ahead.hops, 0) AS hops",
+        "coalesce(ahead.done, true) AS done",
+    )
+
+
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge once, from its higher end ``a`` to its lower end ``b``."""
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _rename_nodes(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    renamed = rows.join(merged.toDF(column, "merged_into"), column, "left")
-    return renamed.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
+def _move_end(edges: DataFrame, end: str, merged: DataFrame) -> DataFrame:
+    """At one ``end`` of each edge, replace a merged node by the node that it was merged into."""
+    [other_end] = edges.drop(end).columns
+    moved = balanced_join(edges, merged.toDF(end, "merged_into"), [end], "left", spread_by=other_end)
+    return moved.select(F.coalesce("merged_into", end).alias(end), other_end)
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame, damping: float, share: float) -> DataFrame:

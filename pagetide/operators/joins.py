@@ -1,22 +1,64 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a hot join key only if no aggregate shares the join's shuffle, and here one often
+does. So hot keys are salted explicitly. Salts are hashes of the rows, which a retried task repeats exactly.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.session import materialize, shuffle_partitions
+from pagetide.session import fits_broadcast, materialize, shuffle_partitions
+
+# Hot keys are sought in a random draw of the rows. Beyond the hottest 200, none holds more than 0.5% of them.
+_DRAW_SHARE = 0.01
+_MIN_DRAWN_ROWS = 10
+_HOTTEST_KEYS = 200
+
+_SALT, _SECOND_SALT = "_salt", "_second_salt"
+
+
+def balanced_join(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "seq"
+) -> DataFrame:
+    """An inner, left or left semi join of ``rows``, which may have hot keys, to a frame that has none.
+
+    ``stored`` must be read straight from files, as after ``materialize``. It is broadcast if they are small.
+    Otherwise the rows of hot keys are spread over all tasks by ``spread_by``, a column in which they differ.
+    """
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    rows, stored = _salted(rows, stored, keys, _hot_keys(rows, keys), spread_by, _SALT)
+    return rows.join(stored, [*keys, _SALT], how).drop(_SALT)
+
+
+def keep_keys(rows: DataFrame, wanted: DataFrame, spread_by: str = "seq") -> DataFrame:
+    """The rows that match one of the distinct rows of ``wanted`` in all its columns."""
+    return balanced_join(rows, materialize(wanted, "wanted-keys"), wanted.columns, "left_semi", spread_by)
 
-_SALT = "_salt"
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_left_by: str, spread_right_by: str
+) -> DataFrame:
+    """An inner join of two frames read straight from files, either of which may have hot keys."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(keys))
+    hot_on_left, hot_on_right = _hot_keys(left, keys), _hot_keys(right, keys)
+    hotter_on_left = set(hot_on_left - hot_on_right)
+    left, right = _salted(left, right, keys, hotter_on_left, spread_left_by, _SALT)
+    right, left = _salted(right, left, keys, set(hot_on_right) - hotter_on_left, spread_right_by, _SECOND_SALT)
+    return left.join(right, [*keys, _SALT, _SECOND_SALT]).drop(_SALT, _SECOND_SALT)
 
 
 def salted_lookup(requests: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``answers``, which has one row per key, to requests that may repeat a key without limit.
 
-    Requests are salted by a hash of all their columns, and an answer is copied only to the salts in use. A
-    key asked for once is joined once; a hot key is spread over all tasks.
+    Every request is salted, and an answer is copied only to the salts in use. That needs no look at the data
+    beforehand, so ``answers`` may be any frame of any size and the result stays lazy.
     """
     salts = shuffle_partitions(requests.sparkSession)
     salted = requests.withColumn(_SALT, F.pmod(F.xxhash64(*requests.columns), F.lit(salts)))
@@ -24,9 +66,21 @@ def salted_lookup(requests: DataFrame, answers: DataFrame, keys: Sequence[str])
     return salted.join(copies, [*keys, _SALT], "left").drop(_SALT)
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that match a row of ``wanted`` in all its columns.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Counter[int]:
+    """The hashes of the most frequent keys, each with its rows in the draw. They affect only the balance."""
+    drawn = rows.select(F.xxhash64(*keys).alias("key")).sample(_DRAW_SHARE, seed=0).groupBy("key").count()
+    hottest = drawn.where(F.col("count") >= _MIN_DRAWN_ROWS).orderBy(F.desc("count")).limit(_HOTTEST_KEYS)
+    return Counter(dict(hottest.collect()))
 
-    The keys are written out first. If they turn out to be few, ``rows`` is filtered without a shuffle.
-    """
-    return rows.join(materialize(wanted, "wanted-keys"), wanted.columns, "left_semi")
+
+def _salted(
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Iterable[int], spread_by: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of hot keys one salt each in ``spread`` and every salt in ``copied``. Others get 0."""
+    # A hash depends on the type, so both sides must hash the keys in the same one.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in spread.select(*keys).dtypes))
+    salts = F.when(key_hash.isin(sorted(hot)), shuffle_partitions(spread.sparkSession)).otherwise(1)
+    return (
+        spread.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int")),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

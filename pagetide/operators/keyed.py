@@ -52,8 +52,8 @@ def add_to_counters(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -
 
 def pages_by_user(events: DataFrame) -> DataFrame:
     """One row per user and page id, with ``dt``, the time on the last event for the pair."""
-    rows = events.select("user_id", "page_id", F.col("created_at").alias("dt"), "seq")
-    return last_per_key(rows, ["user_id", "page_id"])
+    pairs = events.groupBy("user_id", "page_id")
+    return pairs.agg(F.max_by("created_at", "seq").alias("dt"), F.max("seq").alias("seq"))
 
 
 def pages_by_id(events: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def list_domains(domains: DataFrame) -> DataFrame:
 def lookup_user_pages(pages_by_user: DataFrame, requests: DataFrame) -> DataFrame:
     """The pages of every requested ``user_id``, once, by user and page id. An unknown user has none."""
     return (
-        keep_keys(pages_by_user, requests.select("user_id").distinct())
+        keep_keys(pages_by_user, requests.select("user_id").distinct(), spread_by="page_id")
         .orderBy("user_id", "page_id")
         .select("user_id", "page_id", iso_text("dt").alias("dt"))
     )
@@ -42,9 +42,8 @@ def lookup_domain_count(domain_page_counts: DataFrame, requests: DataFrame) -> D
 
 def lookup_page(pages_by_id: DataFrame, requests: DataFrame) -> DataFrame:
     """Add to each request the title, domain and time of its ``page_id``, or ``PAGE_NOT_FOUND``."""
-    wanted = keep_keys(pages_by_id, requests.select("page_id").distinct())
     return (
-        salted_lookup(requests, wanted, ["page_id"])
+        salted_lookup(requests, pages_by_id, ["page_id"])
         .select(*requests.columns, "page_title", "domain", iso_text("dt").alias("dt"))
         .fillna(PAGE_NOT_FOUND)
     )

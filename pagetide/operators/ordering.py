@@ -96,9 +96,10 @@ def _summarize_blocks(blocked: DataFrame, keys: Sequence[str], *aggregates: Colu
 
 
 def _with_carried(local: DataFrame, summaries: DataFrame, keys: Sequence[str], carried: Column) -> DataFrame:
-    block_id = F.struct(*keys, _BLOCK).alias("_block_id")
-    per_block = summaries.select(block_id, carried.alias("_carried"))
-    return local.select("*", block_id).join(F.broadcast(per_block), "_block_id", "left")
+    block_id = F.struct(*keys, _BLOCK)
+    per_block = summaries.select(block_id.alias("_block_id"), carried.alias("_carried"))
+    local = local.withColumn("_block_id", F.when(F.col(_IS_CUT), block_id))
+    return local.join(F.broadcast(per_block), "_block_id", "left")
 
 
 def _cut_large_groups(

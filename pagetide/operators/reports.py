@@ -16,6 +16,7 @@ from pagetide.functions.times import (
     iso_text,
     report_range,
 )
+from pagetide.operators.joins import balanced_join
 from pagetide.operators.rollups import FIRST_REFRESH_HOURS, LAST_REFRESH_HOURS
 from pagetide.session import materialize
 
@@ -68,9 +69,9 @@ def answer_report_requests(hourly_counts: DataFrame, requests: DataFrame) -> Dat
         .groupBy("time_start", "endpoint")
         .agg(F.sum("pages").alias("page_count"), F.count_if(F.col("pages") > 0).alias("domain_count"))
     )
+    asked = with_report_hours(requests.where(F.col("endpoint").isin(*counted)))
     return (
-        with_report_hours(requests.where(F.col("endpoint").isin(*counted)))
-        .join(materialize(totals, "hour-totals"), ["time_start", "endpoint"], "left")
+        balanced_join(asked, materialize(totals, "hour-totals"), ["time_start", "endpoint"], "left", "request_id")
         .select("request_id", "time_start", "time_end", "page_count", "domain_count")
         .fillna(0, ["page_count", "domain_count"])
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.functions.times import DAY, TimeRange, midnight, report_range
 from pagetide.jobs import end_to_end
 from pagetide.operators import activity, keyed, lookups, reports, rollups
+from pagetide.operators.joins import keep_keys
 from pagetide.plans import ACTIVITY_END, ACTIVITY_START, REPORT_TIME
 from pagetide.plans.shared import new_warehouse, page_log
 from pagetide.sources.exports import export_path, read_export
@@ -70,7 +71,8 @@ def lookup_domain_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request for a page by its id."""
     requests = _requests(spark, data_dir, "page_by_id", "page_id")
-    return lookups.lookup_page(keyed.pages_by_id(page_log(spark, data_dir)), requests)
+    events = keep_keys(page_log(spark, data_dir), requests.select("page_id").distinct())
+    return lookups.lookup_page(keyed.pages_by_id(events), requests)
 
 
 def user_range_totals(

@@ -6,10 +6,25 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+Result = TypeVar("Result")
+
+# For sessions that the library starts. A stream runs the same dozens of small queries in every batch, so their
+# generated code is worth keeping and sharing.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
+# For any session that stores tables or runs streams.
 DEFAULT_SETTINGS = {
     # Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,12 +33,14 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A rollup has a small folder per hour, and a task for each would cost more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("pagetide").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("pagetide").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
@@ -62,8 +79,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     The result is computed once however often it is used, has no lineage, and outlives any executor. Its size
-    is also measured instead of estimated: in a join, Spark broadcasts it only if it really is small, and
-    otherwise plans a plain shuffle join, whose hot keys adaptive execution splits.
+    is also measured instead of estimated, so a join can tell whether it really is small.
     """
     spark = rows.sparkSession
     path = work_folder(spark, name)
@@ -71,9 +87,20 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark actions side by side. Waits for all, then raises the first failure."""
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a frame read straight from files is, by their size, within the session's broadcast threshold."""
+    threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows that the optimizer knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).select(*columns).limit(0)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side. Waits for all, then returns their results or raises."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -1,7 +1,8 @@
 """The event log, wherever it is kept: in a warehouse, as plain Parquet, or in a database.
 
 A database is named by a JDBC URL with the table after ``#``, such as ``jdbc:postgresql://host/db#events``.
-Its JDBC library must be on Spark's class path.
+A subquery can stand for the table, for example to rename a row id to ``seq``. The database's JDBC library must
+be on Spark's class path, and the JVM should run in UTC if the database stores times without a zone.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ DATABASE_CONNECTIONS = 32
 
 def append_event_log(events: DataFrame, target: str, batch: BatchId | None = None) -> None:
     """Append every event, repeats included. A stored log ignores a retry of ``batch``; a database does not."""
-    if target.startswith("jdbc:"):
+    if _is_database(target):
         writer = events.select(*_event_columns()).write.format("jdbc").options(**database_options(target))
         writer.mode("append").save()
     else:
-        log = Table(events.sparkSession, target, LAYOUTS["event_log"])
+        log = _stored_log(events.sparkSession, target)
         log.append(events.withColumn("event_date", utc_date("created_at")), batch)
 
 
@@ -36,15 +37,20 @@ def read_event_log(spark: SparkSession, source: str, span: TimeRange | None = No
 
     Of a stored log, only the dates that ``span`` touches are listed. Elsewhere the filter is pushed down.
     """
-    if source.startswith("jdbc:"):
+    if _is_database(source):
         events = _read_database(spark, source, span)
     elif is_table(spark, source):
-        events = Table(spark, source, LAYOUTS["event_log"]).read(*(span.dates() if span else ()))
+        events = _stored_log(spark, source).read(*(span.dates() if span else ()))
     else:
         events = spark.read.schema(schemas.EVENT).parquet(source)
     return _within(events, span).select(*_event_columns())
 
 
+def logged_batches(spark: SparkSession, source: str) -> list[BatchId]:
+    """The newest batch that each writer has appended. Only a stored log keeps track."""
+    return [] if _is_database(source) else _stored_log(spark, source).last_batches()
+
+
 def scan_event_range(spark: SparkSession, source: str, start: datetime, end: datetime) -> DataFrame:
     """The events from ``start`` (included) to ``end`` (excluded). Adjacent ranges share and miss no row."""
     events = read_event_log(spark, source, TimeRange(start, end))
@@ -62,6 +68,14 @@ def database_options(location: str) -> dict[str, str]:
     return {"url": url, "dbtable": table, "numPartitions": str(DATABASE_CONNECTIONS)} | batching
 
 
+def _is_database(location: str) -> bool:
+    return location.startswith("jdbc:")
+
+
+def _stored_log(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, LAYOUTS["event_log"])
+
+
 def _read_database(spark: SparkSession, location: str, span: TimeRange | None) -> DataFrame:
     """Read in parallel slices of ``seq``, sized for the rows within ``span``."""
     reader = spark.read.format("jdbc").options(**database_options(location))

@@ -63,7 +63,7 @@ def publish_draft(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name. Raises ``FileExistsError`` if the name is taken."""
     system, location = _resolve(spark, path)
     if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
-        raise FileExistsError(f"Could not create {path}; another writer may have been faster.")
+        raise FileExistsError(path) if system.exists(location) else OSError(f"Could not rename {draft}.")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -15,6 +15,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.session import apply_defaults, shuffle_partitions
+from pagetide.session import apply_defaults, empty_frame, shuffle_partitions
 from pagetide.sources import files
 
 
@@ -99,27 +100,29 @@ class Table:
             self.commit(self.stage(merged), stored, batch)
             return
         new = self.stage(rows)
-        stored = self._parts_in(part.partition for part in new)
+        stored = self.parts_beside(new)
         stacked = sharing_a_partition(stored + new)
         folded = self.stage(self.layout.fold(self.scan(stacked))) if stacked else []
         self.commit(folded + sorted(set(new) - set(stacked)), stored, batch)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole content."""
+    def replace(self, rows: DataFrame, covering: Iterable[BatchId] = ()) -> None:
+        """Replace the whole content. If ``rows`` includes some batches, name them, and their replay is ignored."""
         stored = self.parts()
-        self.commit(self.stage(rows), stored)
+        self.commit(self.stage(rows), stored, covering=covering)
 
-    def replace_partitions(self, rows: DataFrame, also: Iterable[str] = ()) -> list[str]:
-        """Replace the partitions that have ``rows``, empty those in ``also``, and return the former."""
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions for which there are ``rows``, and leave all others alone."""
         new = self.stage(rows)
-        written = [part.partition for part in new]
-        self.commit(new, self._parts_in([*written, *also]))
-        return written
+        self.commit(new, self.parts_beside(new))
 
     def holds(self, batch: BatchId | None) -> bool:
         """Whether ``batch`` has been committed."""
         return batch is not None and _has_batch(self._latest(), batch)
 
+    def last_batches(self) -> list[BatchId]:
+        """The newest committed batch of each writer."""
+        return [BatchId(*entry) for entry in self._latest().last_batches.items()]
+
     def parts(self, first: object = None, last: object = None) -> list[Part]:
         """The current folders. ``first`` and ``last`` are compared as text with the partition values."""
         return [
@@ -128,10 +131,15 @@ class Table:
             if (first is None or part.partition >= str(first)) and (last is None or part.partition <= str(last))
         ]
 
+    def parts_beside(self, others: Iterable[Part]) -> list[Part]:
+        """The current folders of the partitions in which ``others`` lie."""
+        partitions = {part.partition for part in others}
+        return [part for part in self.parts() if part.partition in partitions]
+
     def scan(self, parts: Sequence[Part]) -> DataFrame:
         """The rows in ``parts`` as they were written."""
         if not parts:
-            return self._conform(self.spark.range(0).drop("id")).limit(0)
+            return empty_frame(self.spark, self.layout.schema)
         reader = self.spark.read.schema(f"{self.layout.schema}, write STRING")
         rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self.folder, parts))
         return rows.select(*self.schema.names)
@@ -155,18 +163,29 @@ class Table:
         rows.write.parquet(self.folder(Part(write, "")), partitionBy=column)
         return self._written(write)
 
-    def commit(self, add: Sequence[Part], drop: Sequence[Part] = (), batch: BatchId | None = None) -> None:
-        """Swap ``drop`` for ``add`` in one step, unless ``batch`` has been committed before."""
-        version, dropped = self._latest(), set(drop)
-        if batch and _has_batch(version, batch):
-            return
-        if not dropped <= set(version.parts):
-            raise RuntimeError(f"Another job rewrote {self.path} meanwhile; run this one again.")
-        content = {
-            "parts": [part for part in version.parts if part not in dropped] + list(add),
-            "last_batches": version.last_batches | (dict([batch]) if batch else {}),
-        }
-        files.create_text(self.spark, _version_file(self.path, version.number + 1), json.dumps(content))
+    def commit(
+        self,
+        add: Sequence[Part],
+        drop: Sequence[Part] = (),
+        batch: BatchId | None = None,
+        covering: Iterable[BatchId] = (),
+    ) -> None:
+        """Swap ``drop`` for ``add`` in one step, unless ``batch`` has been committed before.
+
+        ``covering`` names further batches whose rows the table holds from now on. If another writer commits
+        first, the swap is applied to that writer's version instead.
+        """
+        dropped, batches = set(drop), dict([*covering, batch] if batch else covering)
+        while True:
+            version = self._latest()
+            if batch and _has_batch(version, batch):
+                return
+            if not dropped <= set(version.parts):
+                raise RuntimeError(f"Another job rewrote {self.path} meanwhile; run this one again.")
+            parts = [part for part in version.parts if part not in dropped] + list(add)
+            content = json.dumps({"parts": parts, "last_batches": version.last_batches | batches})
+            with suppress(FileExistsError):
+                return files.create_text(self.spark, _version_file(self.path, version.number + 1), content)
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version does not list: replaced, abandoned or still being written."""
@@ -182,14 +201,8 @@ class Table:
         names = files.list_names(self.spark, self.folder(Part(write, "")))
         return [Part(write, name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
-    def _parts_in(self, partitions: Iterable[str]) -> list[Part]:
-        wanted = set(partitions)
-        return [part for part in self.parts() if part.partition in wanted]
-
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in its types. Those that ``rows`` lacks are null."""
-        absent = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
-        return rows.withColumns(absent).select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
     def _latest(self) -> _Version:
         # Versions are numbered without holes, so a few probes find the last without listing them all.

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagetide import schemas
 from pagetide.session import apply_defaults
 from pagetide.sources import files
-from pagetide.sources.tables import BatchId
+from pagetide.sources.tables import BatchId, is_table
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -59,6 +59,8 @@ class FolderTopic:
 
     def subscribe(self, pace: Pace = CATCH_UP) -> DataFrame:
         """A stream of the topic from its beginning."""
+        if is_table(self.spark, self.path):
+            raise ValueError(f"{self.path} is a stored table, whose rewritten files a stream would read twice.")
         apply_defaults(self.spark)
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if pace.batch_bytes:

@@ -143,7 +143,7 @@ LAYOUTS = {
     ),
 }
 
-# How each keyed table is derived from events.
+# How each keyed table and each rollup is derived from events.
 KEYED_TABLES = {
     "pages_by_user": keyed.pages_by_user,
     "pages_by_id": keyed.pages_by_id,
@@ -152,8 +152,11 @@ KEYED_TABLES = {
     "domain_page_counts": keyed.domain_page_counts,
     "user_page_counts_by_date": keyed.user_daily_counts,
 }
-
-ROLLUP_TABLES = ("domain_stats", "bot_stats", "top_users")
+ROLLUP_TABLES = {
+    "domain_stats": rollups.hourly_domain_counts,
+    "bot_stats": rollups.hourly_bot_counts,
+    "top_users": rollups.top_users_rollup,
+}
 
 
 class Warehouse:
@@ -168,7 +171,7 @@ class Warehouse:
 
     def take_over(self, name: str, rows: DataFrame) -> None:
         """Bring in rows that another system left behind, as older than every event. Works once per table."""
-        self[name].merge(rows, BatchId("take-over"))
+        self[name].merge(rows.withColumn("seq", F.lit(None)), BatchId("take-over"))
 
     def read_hours(self, name: str, span: TimeRange) -> DataFrame:
         """The rows of an hourly rollup for the whole hours of ``span``; other hours are not listed."""

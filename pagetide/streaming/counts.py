@@ -38,7 +38,8 @@ def publish_closed_hours(
     """Append each hour's domain counts to ``closed_hours`` once, and then forget the hour.
 
     An hour closes when any event is dated seven hours after its start, which is when the hourly refresh lets
-    go of it too. Later events for it are dropped, so state stays bounded on an endless stream.
+    go of it too. Later events for it are dropped, so state stays bounded on an endless stream. An event dated
+    far ahead closes every hour before it; ``analytics.audits.out_of_order_profile`` shows whether that happens.
     """
     counts = (
         stream_events(spark, source, pace)

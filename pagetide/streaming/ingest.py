@@ -151,7 +151,7 @@ def count_domain_pages(
     pace: Pace = CATCH_UP,
     on_stored: Callable[[BatchId], None] | None = None,
 ) -> StreamingQuery:
-    """Add the events on the clean topic to the domain counters, and to no other table.
+    """Add the events on the clean topic to the domain counters alone, in place of ``fan_out_events``.
 
     ``on_stored`` is called after each batch is stored. If it raises, the job stops and later replays it.
     """

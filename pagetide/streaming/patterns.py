@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.analytics.names import name_changes, named_events
 from pagetide.analytics.redirects import match_redirects, with_redirect_target
-from pagetide.functions.times import MINUTE, micros
+from pagetide.functions.times import MINUTE, micros, utc_date
 from pagetide.operators.ingest import filter_bots
 from pagetide.operators.joins import keep_keys
 from pagetide.operators.keyed import latest_user_names

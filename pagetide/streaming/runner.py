@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetide import schemas
+from pagetide.functions.times import utc_date
 from pagetide.operators.ingest import events_from_messages
 from pagetide.sources.tables import BatchId, Table
 from pagetide.sources.topics import Pace, open_topic
@@ -21,7 +22,8 @@ StoreBatch = Callable[[DataFrame, BatchId], None]
 def stream_events(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """A stream of normalized events from the clean topic at ``source``, or from ``events:<path>``."""
     if source.startswith(EVENT_FILES):
-        return open_topic(spark, source.removeprefix(EVENT_FILES), schemas.EVENT).subscribe(pace)
+        events = open_topic(spark, source.removeprefix(EVENT_FILES), schemas.EVENT).subscribe(pace)
+        return events.withColumn("event_date", utc_date("created_at"))
     return events_from_messages(open_topic(spark, source).subscribe(pace))
 
 
