@@ -11,8 +11,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import MINUTE, REPORT_HOURS, add_hours, floor_divide, micros, utc_date
+from pagetide.functions.times import MINUTE, REPORT_HOURS, add_hours, floor_divide, micros, slot_number, utc_date
 from pagetide.operators.ingest import filter_bots, filter_humans
+from pagetide.operators.joins import keep_keys
 from pagetide.operators.ordering import top_per_group
 from pagetide.operators.rollups import TOP_USERS, with_hour
 from pagetide.operators.spans import merge_spans, slot_spans
@@ -48,16 +49,30 @@ def creation_sessions(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFr
 
 
 def unflagged_bursts(events: DataFrame, window: timedelta = MINUTE, min_pages: int = 8) -> DataFrame:
-    """Users never flagged as bots who made at least ``min_pages`` within ``window``, and when they peaked.
+    """The ``peak_speeds`` of users never flagged as bots who made at least ``min_pages`` within ``window``."""
+    # A window touches two slots of its length, so one of them holds half of a burst. Few users pass that test.
+    suspects = (
+        filter_humans(events)
+        .groupBy("user_id", slot_number("created_at", window))
+        .count()
+        .where(2 * F.col("count") >= min_pages)
+        .select("user_id")
+        .distinct()
+        .join(filter_bots(events).select("user_id").distinct(), "user_id", "left_anti")
+    )
+    return peak_speeds(keep_keys(events, suspects), window).where(F.col("peak_count") >= min_pages)
+
+
+def peak_speeds(events: DataFrame, window: timedelta = MINUTE) -> DataFrame:
+    """Per user: the most pages within any ``window``, when that was first reached, and all their pages.
 
     A repeated event counts once. Each user's timeline is cut into blocks that are searched separately; an
-    instant near the end of a block is copied to the next, where it counts but is not itself judged.
+    instant near the end of a block is copied to the next, where it counts but is not itself a candidate.
     """
     reach, block_length = micros(window), micros(window) * _WINDOWS_PER_BLOCK
     at, own_block = F.col("at"), floor_divide(F.col("at"), block_length)
     instants = (
-        filter_humans(events)
-        .groupBy("user_id", F.unix_micros("created_at").alias("at"))
+        events.groupBy("user_id", F.unix_micros("created_at").alias("at"))
         .agg(F.count_distinct("domain", "page_id").alias("pages"))
         .withColumn("block", F.explode(F.sequence(own_block, floor_divide(at + reach, block_length))))
     )
@@ -65,7 +80,7 @@ def unflagged_bursts(events: DataFrame, window: timedelta = MINUTE, min_pages: i
     timeline = Window.partitionBy("user_id", "block").orderBy("at")
     so_far = F.sum("pages").over(timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     expired = F.sum("pages").over(timeline.rangeBetween(Window.unboundedPreceding, -reach))
-    peaks = (
+    return (
         instants.withColumn("recent", so_far - F.coalesce(expired, F.lit(0)))
         .where(F.col("block") == own_block)
         .groupBy("user_id")
@@ -74,9 +89,7 @@ def unflagged_bursts(events: DataFrame, window: timedelta = MINUTE, min_pages: i
             F.timestamp_micros(F.min_by(at, F.struct(-F.col("recent"), at))).alias("peak_at"),
             F.sum("pages").alias("page_count"),
         )
-        .where(F.col("peak_count") >= min_pages)
     )
-    return peaks.join(filter_bots(events).select("user_id").distinct(), "user_id", "left_anti")
 
 
 def daily_new_creators(events: DataFrame) -> DataFrame:

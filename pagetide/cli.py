@@ -49,6 +49,7 @@ BATCH_JOBS = [
     rollups.catch_up_refreshes,
     rollups.store_creator_sketches,
     compaction.compact_warehouse,
+    compaction.list_unused_folders,
 ]
 QUESTIONS = [
     Answers.domain_stats,
@@ -100,6 +101,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = args.run(build_session(), args, options)
     if isinstance(result, DataFrame):
         _emit(result, args.output)
+    elif result:
+        print(*result, sep="\n")
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace, options: dict) -> None:
@@ -107,7 +110,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace, options: dict) ->
     args.function(spark, pace=pace, **options).awaitTermination()
 
 
-def _run_function(spark: SparkSession, args: argparse.Namespace, options: dict) -> DataFrame | None:
+def _run_function(spark: SparkSession, args: argparse.Namespace, options: dict) -> DataFrame | list[str] | None:
     return args.function(spark, **options)
 
 

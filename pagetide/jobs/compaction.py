@@ -2,87 +2,89 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.session import empty_frame, shuffle_partitions
-from pagetide.sources.tables import Part, Table
-from pagetide.sources.warehouse import LAYOUTS, Warehouse
+from pagetide.functions.literals import constant
+from pagetide.session import shuffle_partitions
+from pagetide.sources import files
+from pagetide.sources.tables import Layout, Part, Table
+from pagetide.sources.warehouse import APPENDED_TABLES, LAYOUTS, Warehouse
 
 FILE_BYTES = 128 * 2**20
 
 
-def folder_sizes(table: Table) -> DataFrame:
-    """One row per current folder with rows: ``write``, ``partition``, and its files, bytes and rows."""
-    if parts := table.parts():
-        per_file = table.scan(parts).groupBy("_metadata.file_path", "_metadata.file_size").count()
-    else:
-        per_file = empty_frame(table.spark, "file_path STRING, file_size BIGINT, count BIGINT")
-    folder = r"/write=(\w+)/(?:[^/=]+=([^/]+)/)?[^/]+$"
-    return per_file.groupBy(
-        F.regexp_extract("file_path", folder, 1).alias("write"),
-        F.regexp_extract("file_path", folder, 2).alias("partition"),
-    ).agg(
-        F.count("*").alias("file_count"),
-        F.sum("file_size").alias("byte_count"),
-        F.sum("count").alias("row_count"),
-    )
-
-
 def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> None:
     """In each partition that has several small files, rewrite them as files of about ``file_bytes``.
 
-    Folders of large files are left alone, so the cost follows what was appended and not the table's size.
+    Folders of large files are not read, so the cost follows what was appended and not the table's size.
     In a table with a key, rewritten rows with the same key are folded. In any other, the old files are given
     up only if the new ones hold as many rows. The swap is one step, and appends may go on meanwhile.
     """
-    if not table.parts():
-        return
-    small = folder_sizes(table).where(F.col("byte_count") < F.col("file_count") * file_bytes / 2).collect()
-    file_counts, byte_counts = Counter(), Counter()
-    for folder in small:
-        file_counts[folder.partition] += folder.file_count
-        byte_counts[folder.partition] += folder.byte_count
-    chosen = [folder for folder in small if file_counts[folder.partition] > 1]
-    if not chosen:
+    old, wanted_files = _small_folders(table, file_bytes)
+    if not old:
         return
-
-    old = [Part(folder.write, folder.partition) for folder in chosen]
-    rows = table.layout.fold(table.scan(old)) if table.layout.fold else table.scan(old)
-    wanted_files = {part.partition: math.ceil(byte_counts[part.partition] / file_bytes) for part in old}
-    rows = _arrange(rows, _partition_text(table), wanted_files)
-    if table.layout.sort_by:
-        rows = rows.sortWithinPartitions(*table.layout.sort_by)
-    new = table.stage(rows, arranged=True)
-
-    if not table.layout.fold:
-        expected, written = sum(folder.row_count for folder in chosen), table.scan(new).count()
+    fold, rows = table.layout.fold, table.scan(old)
+    new = table.stage(_arrange(fold(rows) if fold else rows, table.layout, wanted_files), arranged=True)
+    if not fold:
+        expected, written = rows.count(), table.scan(new).count()
         if written != expected:
             raise RuntimeError(f"Compaction of {table.path} wrote {written} of {expected} rows; not applied.")
     table.commit(new, old)
 
 
 def compact_warehouse(spark: SparkSession, target: str, file_bytes: int = FILE_BYTES) -> None:
-    """Compact every table of a warehouse."""
+    """Compact the tables of a warehouse that grow by appends. The streams can keep running."""
     warehouse = Warehouse(spark, target)
-    for name in LAYOUTS:
+    for name in APPENDED_TABLES:
         compact_table(warehouse[name], file_bytes)
 
 
-def _partition_text(table: Table) -> Column:
-    layout = table.layout
-    if layout.partition_key:
-        return layout.partition_key()
-    return F.col(layout.partition_by).cast("string") if layout.partition_by else F.lit("")
+def list_unused_folders(spark: SparkSession, target: str) -> list[str]:
+    """The folders of a warehouse that no table lists, for a retention policy to remove.
+
+    A folder that is being written is listed too, and a running query may still read a replaced one, so
+    remove only what was also listed longer ago than any job takes.
+    """
+    warehouse = Warehouse(spark, target)
+    return [folder for name in LAYOUTS for folder in warehouse[name].unused_folders()]
+
+
+def files_per_partition(table: Table) -> Counter[str]:
+    """The current number of data files in each partition."""
+    counts = Counter()
+    for part in table.parts():
+        counts[part.partition] += files.count_parquet_files(table.spark, table.folder(part))
+    return counts
+
+
+def _small_folders(table: Table, file_bytes: int) -> tuple[list[Part], dict[str, int]]:
+    """The folders worth rewriting, and for each of their partitions the number of files that they fill."""
+    small, file_counts, byte_counts = [], Counter(), Counter()
+    for part in table.parts():
+        count = files.count_parquet_files(table.spark, table.folder(part))
+        size = files.total_bytes(table.spark, table.folder(part))
+        if size < count * file_bytes / 2:
+            small.append(part)
+            file_counts[part.partition] += count
+            byte_counts[part.partition] += size
+    chosen = [part for part in small if file_counts[part.partition] > 1]
+    return chosen, {part.partition: math.ceil(byte_counts[part.partition] / file_bytes) for part in chosen}
 
 
-def _arrange(rows: DataFrame, partition: Column, wanted_files: dict[str, int]) -> DataFrame:
+def _arrange(rows: DataFrame, layout: Layout, wanted_files: dict[str, int]) -> DataFrame:
     """Spread each partition over no more tasks than it should have files, so a huge date gets many."""
-    file_counts = F.from_json(F.lit(json.dumps(wanted_files)), "map<string, int>")
-    shard = F.pmod(F.xxhash64(*rows.columns), file_counts[partition])
+    partition = _partition_text(layout)
+    shard = F.pmod(F.xxhash64(*rows.columns), constant(wanted_files, "map<string, int>")[partition])
     tasks = max(sum(wanted_files.values()), shuffle_partitions(rows.sparkSession))
-    return rows.repartition(tasks, partition, shard)
+    spread = rows.repartition(tasks, partition, shard)
+    return spread.sortWithinPartitions(*layout.sort_by) if layout.sort_by else spread
+
+
+def _partition_text(layout: Layout) -> Column:
+    if layout.partition_key:
+        return layout.partition_key()
+    return F.col(layout.partition_by).cast("string") if layout.partition_by else F.lit("")

@@ -33,30 +33,23 @@ def user_day_cases(events: DataFrame) -> DataFrame:
         "comment_length": F.log1p(F.length(comment)),
         "redirect": redirect_target(comment).isNotNull(),
     }
-    minutes = (
-        events.withColumn("event_date", utc_date("created_at"))
-        .groupBy(*_CASE, "domain", slot_number("created_at", MINUTE))
-        .agg(
-            F.count("*").alias("pages"),
-            F.bool_or("user_is_bot").alias("is_bot"),
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            *(F.sum(trait.cast("double")).alias(name) for name, trait in traits.items()),
-        )
+    dated = events.withColumn("event_date", utc_date("created_at"))
+    content = dated.groupBy(*_CASE).agg(
+        F.count("*").alias("page_count"),
+        F.bool_or("user_is_bot").alias("is_bot"),
+        F.count_distinct("domain").alias("domains"),
+        (elapsed(F.min("created_at"), F.max("created_at")) / F.count("*") + 1).alias("seconds_per_page"),
+        *(F.avg(trait.cast("double")).alias(name) for name, trait in traits.items()),
     )
-    pages = F.sum("pages")
-    pace = [
-        F.log(pages),
-        F.log(F.count("*")),
-        F.log(F.max("pages")),
-        F.log(F.count_distinct("domain")),
-        F.log1p(elapsed(F.min("first_at"), F.max("last_at")) / pages),
-    ]
-    return minutes.groupBy(*_CASE).agg(
-        pages.alias("page_count"),
-        F.bool_or("is_bot").alias("is_bot"),
-        F.array(*pace, *(F.sum(name) / pages for name in traits)).alias("features"),
+    pace = (
+        dated.groupBy(*_CASE, slot_number("created_at", MINUTE))
+        .count()
+        .groupBy(*_CASE)
+        .agg(F.count("*").alias("active_minutes"), F.max("count").alias("busiest_minute"))
     )
+    amounts = ["page_count", "domains", "seconds_per_page", "active_minutes", "busiest_minute"]
+    features = F.array(*map(F.log, amounts), *traits)
+    return content.join(pace, _CASE).select(*_CASE, "page_count", "is_bot", features.alias("features"))
 
 
 def score_bots(events: DataFrame, cut_date: date) -> DataFrame:

@@ -1,15 +1,15 @@
 """Forecasting the pages that people create per domain in each hour of a day.
 
-A domain's single hours are too noisy to repeat, so the forecast is a product of three steadier things: the
-usual total of that kind of day (weekday or weekend), the domain's share of all pages, and its daily rhythm.
+A domain's single hours are too noisy to repeat, so the forecast is a product of four steadier things: the
+usual total of that kind of day (weekday or weekend), the hour's share of a day, the domain's share of all
+pages, and how much the domain favours that hour. A small domain borrows its rhythm from all the others.
 """
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import DAY, HOUR, add_hours, midnight, slot_number, utc_date
@@ -17,8 +17,14 @@ from pagetide.operators.ingest import filter_humans
 from pagetide.operators.rollups import hourly_domain_counts
 from pagetide.session import materialize
 
-# A rhythm is a sum of waves. By cycles per day: the pages at which a domain's wave is trusted by half.
-_HALF_TRUST_PAGES = {1: 30, 2: 500, 3: 2500}
+# An hour's own record counts as much as the general pattern once it has this many pages.
+_PRIOR_PAGES = 30
+_HALF_LIFE_DAYS = 14
+
+# A day whose total is further than this from the usual one, through a surge or an outage, teaches little.
+_USUAL_SPREAD = 1 / 3
+_UNUSUAL_DAY_WEIGHT = 0.01
+
 _SATURDAY = 5
 
 
@@ -37,37 +43,38 @@ def forecast_day(events: DataFrame, day: date) -> DataFrame:
 
 def predict_hours(history: DataFrame, day: date) -> DataFrame:
     """Forecast the 24 hours of ``day`` from ``history``, a domain rollup in which absent hours count as 0."""
-    waves = _waves(F.col("time_start"))
-    rhythms = history.groupBy("domain").agg(
-        F.sum("page_count").alias("pages"),
-        F.array(
-            *(2 * F.sum(F.col("page_count") * wave) / (F.sum("page_count") + doubt) for wave, doubt in waves)
-        ).alias("strengths"),
+    dated = history.withColumn("date", utc_date("time_start"))
+    days = _weigh_days(dated)
+    pages, hour = F.col("page_count") * F.col("weight"), F.pmod(slot_number("time_start", HOUR), F.lit(24))
+    by_hour = F.array(*(F.sum(F.when(hour == number, pages).otherwise(0.0)) for number in range(24)))
+    cells = (
+        dated.join(days, "date")
+        .groupBy("domain")
+        .agg(F.sum(pages).alias("domain_pages"), by_hour.alias("by_hour"))
+        .select("domain", "domain_pages", F.posexplode("by_hour").alias("hour", "pages"))
     )
-    rhythm = sum((F.col("strengths")[index] * wave for index, (wave, _) in enumerate(waves)), F.lit(1.0))
-    hourly_mean = F.col("pages") * _day_to_history_ratio(history, day) / 24
-    return (
-        rhythms.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn("time_start", add_hours(F.lit(midnight(day)), F.col("hour")))
-        .select("domain", "time_start", (hourly_mean * F.greatest(rhythm, F.lit(0.0))).alias("forecast_count"))
+    all_pages, hour_pages = (F.sum(name).over(Window.partitionBy("hour")) for name in ("domain_pages", "pages"))
+    hour_share = (hour_pages + _PRIOR_PAGES) / (all_pages + 24 * _PRIOR_PAGES)
+    domain_share = F.col("domain_pages") / all_pages
+    preference = (F.col("pages") + _PRIOR_PAGES) / (domain_share * hour_pages + _PRIOR_PAGES)
+    # The other kind of day stands in if the history has none of the same kind.
+    day_total = days.agg(F.max_by("usual", F.col("is_weekend") == (day.weekday() >= _SATURDAY))).scalar()
+    return cells.withColumn("share", hour_share * domain_share * preference).select(
+        "domain",
+        add_hours(F.lit(midnight(day)), F.col("hour")).alias("time_start"),
+        (day_total * F.col("share")).alias("forecast_count"),
     )
 
 
-def _waves(time_start: Column) -> list[tuple[Column, int]]:
-    """Each wave's value in the hour ``time_start``, with its number of pages for half trust."""
-    angle = F.pmod(slot_number(time_start, HOUR), F.lit(24)) * (2 * math.pi / 24)
-    return [
-        (wave(cycles * angle), pages) for cycles, pages in _HALF_TRUST_PAGES.items() for wave in (F.sin, F.cos)
-    ]
-
-
-def _day_to_history_ratio(history: DataFrame, day: date) -> Column:
-    """The pages expected on ``day``, as a share of all pages in ``history``.
-
-    The median resists a day with a surge, and weighting it by pages discounts the nearly empty days that late
-    events leave before the start of a log.
-    """
-    days = history.groupBy(utc_date("time_start").alias("date")).agg(F.sum("page_count").alias("total"))
-    total, is_alike = F.col("total"), (F.weekday("date") >= _SATURDAY) == F.lit(day.weekday() >= _SATURDAY)
-    usual = F.coalesce(F.percentile(F.when(is_alike, total), 0.5, total), F.percentile(total, 0.5, total))
-    return days.agg(usual / F.sum(total)).scalar()
+def _weigh_days(dated: DataFrame) -> DataFrame:
+    """Per date: the ``usual`` total of its kind of day, and the ``weight`` that its pages get in learning."""
+    days = dated.groupBy("date").agg(F.sum("page_count").alias("total"))
+    # Weighting the median by pages discounts the nearly empty days that late events leave before a log starts.
+    usual = F.percentile("total", 0.5, F.col("total")).over(Window.partitionBy("is_weekend"))
+    is_usual = F.abs(F.col("total") / F.col("usual") - 1) <= _USUAL_SPREAD
+    recency = F.pow(0.5, F.datediff(days.agg(F.max("date")).scalar(), "date") / _HALF_LIFE_DAYS)
+    return (
+        days.withColumn("is_weekend", F.weekday("date") >= _SATURDAY)
+        .withColumn("usual", usual)
+        .withColumn("weight", recency * F.when(is_usual, 1.0).otherwise(_UNUSUAL_DAY_WEIGHT))
+    )

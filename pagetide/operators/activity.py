@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.times import floor_divide
 from pagetide.operators.joins import balanced_join, keep_keys, salted_lookup
 from pagetide.operators.lookups import attach_user_names
-from pagetide.operators.ordering import top_per_group
+from pagetide.operators.ordering import ordered_list, top_per_group
 from pagetide.operators.rollups import TOP_USERS
 from pagetide.session import materialize
 
@@ -62,11 +62,10 @@ def answer_activity_requests(
     )
     contender_days = keep_keys(user_days, _contenders(user_days, range_days, k), spread_by="dt")
     leaders = _range_leaders(contender_days, range_days, k)
-    entry = F.struct("user_rank", F.struct("user_id", "user_name", "page_count").alias("user"))
     top_lists = (
         attach_user_names(leaders, users)
         .groupBy(*_RANGE)
-        .agg(F.sort_array(F.collect_list(entry))["user"].alias("top_users"))
+        .agg(ordered_list(["user_id", "user_name", "page_count"], "user_rank").alias("top_users"))
     )
     answers = ranges.join(totals, _RANGE).join(top_lists, _RANGE)
     return salted_lookup(requests, answers, _ASKED).select(

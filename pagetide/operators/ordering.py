@@ -7,13 +7,13 @@ carries what they need across the cuts. Where the cuts fall affects only the bal
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.functions.literals import constant
 from pagetide.session import shuffle_partitions
 
 # There are about this many cuts at most, and at most two summaries per cut, so summaries can be broadcast.
@@ -35,6 +35,12 @@ def top_per_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
 
+def ordered_list(fields: Sequence[str], order: str) -> Column:
+    """An aggregate that lists the ``fields`` of a small group by ``order``, skipping rows where that is null."""
+    sortable = F.when(F.col(order).isNotNull(), F.struct(order, F.struct(*fields).alias("entry")))
+    return F.sort_array(F.collect_list(sortable))["entry"]
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -113,10 +119,8 @@ def _cut_large_groups(
     point = [axis.cast("long").alias(name) for axis, name in zip(axes, names)]
 
     cuts = _choose_cuts(sized_like.select(*point))
-    cut_array = F.from_json(
-        F.lit(json.dumps([dict(zip(names, cut)) for cut in cuts])),
-        f"array<struct<{', '.join(f'{name}: long' for name in names)}>>",
-    )
+    point_type = ", ".join(f"{name}: long" for name in names)
+    cut_array = constant([dict(zip(names, cut)) for cut in cuts], f"array<struct<{point_type}>>")
     blocked = rows.withColumns(
         {_POINT: F.struct(*point), _IS_CUT: axes[0].isin(sorted({cut[0] for cut in cuts})), _BLOCK: F.lit(0)}
     )

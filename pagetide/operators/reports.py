@@ -17,6 +17,7 @@ from pagetide.functions.times import (
     report_range,
 )
 from pagetide.operators.joins import balanced_join
+from pagetide.operators.ordering import ordered_list
 from pagetide.operators.rollups import FIRST_REFRESH_HOURS, LAST_REFRESH_HOURS
 from pagetide.session import materialize
 
@@ -77,15 +78,26 @@ def answer_report_requests(hourly_counts: DataFrame, requests: DataFrame) -> Dat
     )
 
 
+def answer_top_user_requests(top_users: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each top-users request, the ``users`` of each of its report hours, most pages first.
+
+    Titles are left out, because they would be repeated for every request.
+    """
+    entries = ordered_list(["user_id", "user_name", "page_count"], "user_rank")
+    lists = materialize(top_users.groupBy("time_start").agg(entries.alias("users")), "hour-lists")
+    asked = with_report_hours(requests.where(F.col("endpoint") == "top_users"))
+    return balanced_join(asked, lists, ["time_start"], "left", spread_by="request_id").select(
+        "request_id", "time_start", "time_end", F.coalesce("users", F.array()).alias("users")
+    )
+
+
 def _hourly_report(
     rollup: DataFrame, as_of: datetime, name: str, fields: Sequence[str], order: str
 ) -> DataFrame:
-    sortable = F.struct(order, F.struct(*fields).alias("entry"))
-    entries = F.collect_list(F.when(F.col(order).isNotNull(), sortable))
     return (
         fill_report_hours(rollup, as_of)
         .groupBy("time_start", "time_end")
-        .agg(F.sort_array(entries)["entry"].alias(name))
+        .agg(ordered_list(fields, order).alias(name))
         .select(iso_text("time_start").alias("time_start"), iso_text("time_end").alias("time_end"), name)
         .orderBy("time_start")
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import REPORT_HOURS, REPORT_LAG_HOURS, add_hours, hour_start
+from pagetide.functions.times import REPORT_HOURS, REPORT_LAG_HOURS, add_hours, floor_divide, hour_start
 from pagetide.operators.ingest import filter_bots
 from pagetide.operators.joins import keep_keys
-from pagetide.operators.ordering import top_per_group
+from pagetide.operators.ordering import top_per_group, with_neighbours
 
 # The length of every list of top users.
 TOP_USERS = 20
@@ -53,12 +53,18 @@ def hourly_user_counts(events: DataFrame) -> DataFrame:
 
 def hourly_user_pages(events: DataFrame) -> DataFrame:
     """``hourly_user_counts`` with ``page_titles``: all the group's titles in arrival order, repeats kept."""
-    arrivals = F.sort_array(F.collect_list(F.struct("seq", "page_title")))
-    return (
-        _named(events)
-        .groupBy(*USER_HOUR)
-        .agg(F.count("*").alias("page_count"), arrivals["page_title"].alias("page_titles"))
-    )
+    return _list_titles(_named(events), *USER_HOUR)
+
+
+def hourly_title_chunks(events: DataFrame, chunk_titles: int = 100) -> DataFrame:
+    """``hourly_user_pages`` with each list cut into rows of ``chunk_titles``, numbered from 0 in ``chunk``.
+
+    A whole list is one value, which one task must hold. In this form a bot's hour can be of any size.
+    """
+    named = _named(events).select(*USER_HOUR, "seq", "page_title")
+    numbered = with_neighbours(named, USER_HOUR, ["seq"], ["seq"])
+    chunked = numbered.withColumn("chunk", floor_divide(F.col("position") - 1, chunk_titles))
+    return _list_titles(chunked, *USER_HOUR, "chunk")
 
 
 def hourly_top_users(user_hours: DataFrame, k: int = TOP_USERS) -> DataFrame:
@@ -106,3 +112,8 @@ def scheduled_counts(events: DataFrame) -> DataFrame:
 
 def _named(events: DataFrame) -> DataFrame:
     return with_hour(events.where(F.col("user_name").isNotNull()))
+
+
+def _list_titles(events: DataFrame, *keys: str) -> DataFrame:
+    arrivals = F.sort_array(F.collect_list(F.struct("seq", "page_title")))
+    return events.groupBy(*keys).agg(F.count("*").alias("page_count"), arrivals["page_title"].alias("page_titles"))

@@ -13,12 +13,13 @@ from pagetide.operators.joins import keep_keys
 from pagetide.plans import ACTIVITY_END, ACTIVITY_START, REPORT_TIME
 from pagetide.plans.shared import new_warehouse, page_log
 from pagetide.sources.exports import export_path, read_export
+from pagetide.streaming.replay import default_batch_bytes
 
 
 def feed_to_reports(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Run the whole system on the feed frames, and return the three hourly reports side by side."""
     frames = export_path(data_dir, "feed_frames")
-    return end_to_end.feed_to_reports(spark, frames, new_warehouse(spark).root, as_of)
+    return end_to_end.feed_to_reports(spark, frames, new_warehouse(spark).root, as_of, default_batch_bytes(spark))
 
 
 def domain_stats_report(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -51,6 +52,12 @@ def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.answer_report_requests(counts, read_export(spark, data_dir, "api_requests"))
 
 
+def answer_top_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six report hours and their 20 leading users for every top-users request."""
+    top_users = rollups.hourly_top_users(rollups.hourly_user_counts(page_log(spark, data_dir)))
+    return reports.answer_top_user_requests(top_users, read_export(spark, data_dir, "api_requests"))
+
+
 def list_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every domain on which a page was created."""
     return lookups.list_domains(page_log(spark, data_dir))

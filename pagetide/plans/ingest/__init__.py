@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import schemas
+from pagetide.functions.literals import constant
 from pagetide.functions.times import report_range
 from pagetide.jobs import compaction, loading
 from pagetide.operators import ingest as steps
@@ -95,14 +96,13 @@ def scan_event_range(
 def compact_event_log(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Append all events to a log in several batches, compact it, and summarize each date."""
     log = _stored_log(spark, arrival_ranges(page_log(spark, data_dir), batches))
-    before = _files_per_date(log, "files_before")
+    files_before = _files_of_date(log)
     compaction.compact_table(log)
-    dates = log.read().groupBy("event_date")
     return (
-        dates.agg(F.count("*"), F.min("seq"), F.max("seq"))
-        .toDF("event_date", "event_count", "first_seq", "last_seq")
-        .join(before, "event_date")
-        .join(_files_per_date(log, "files_after"), "event_date")
+        log.read()
+        .groupBy("event_date")
+        .agg(F.count("*").alias("event_count"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        .withColumns({"files_before": files_before, "files_after": _files_of_date(log)})
     )
 
 
@@ -153,6 +153,5 @@ def _stored_log(spark: SparkSession, batches: list[DataFrame]) -> Table:
     return log
 
 
-def _files_per_date(log: Table, name: str) -> DataFrame:
-    dates = compaction.folder_sizes(log).groupBy(F.col("partition").cast("date").alias("event_date"))
-    return dates.agg(F.sum("file_count").alias(name))
+def _files_of_date(log: Table) -> Column:
+    return constant(compaction.files_per_partition(log), "map<string, bigint>")[F.col("event_date").cast("string")]

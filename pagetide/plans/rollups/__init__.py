@@ -73,3 +73,8 @@ def hourly_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most active creators of every hour, with their titles."""
     return operators.top_users_rollup(page_log(spark, data_dir))
+
+
+def hourly_title_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that every user created in every hour, in rows of at most 100 so that no row grows."""
+    return operators.hourly_title_chunks(page_log(spark, data_dir))

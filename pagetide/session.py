@@ -87,10 +87,15 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of a frame read straight from files: theirs, scaled to the columns that it has."""
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a frame read straight from files is, by their size, within the session's broadcast threshold."""
     threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return stored_bytes(stored) <= threshold
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from pagetide import schemas
 from pagetide.functions.times import TimeRange, utc_date
+from pagetide.sources.parquet import read_checked
 from pagetide.sources.tables import BatchId, Table, is_table
 from pagetide.sources.warehouse import LAYOUTS
 
@@ -42,7 +43,7 @@ def read_event_log(spark: SparkSession, source: str, span: TimeRange | None = No
     elif is_table(spark, source):
         events = _stored_log(spark, source).read(*(span.dates() if span else ()))
     else:
-        events = spark.read.schema(schemas.EVENT).parquet(source)
+        events = read_checked(spark, source, schemas.EVENT)
     return _within(events, span).select(*_event_columns())
 
 

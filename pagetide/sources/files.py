@@ -26,10 +26,10 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` and its parents unless they exist."""
+def count_parquet_files(spark: SparkSession, folder: str) -> int:
+    """The number of Parquet files directly in ``folder``."""
     system, location = _resolve(spark, folder)
-    system.mkdirs(location)
+    return len(system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.parquet")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

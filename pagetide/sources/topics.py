@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagetide import schemas
 from pagetide.session import apply_defaults
 from pagetide.sources import files
+from pagetide.sources.parquet import read_checked
 from pagetide.sources.tables import BatchId, is_table
 
 EARLIEST, LATEST = "earliest", "latest"
@@ -55,14 +56,14 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """Everything published so far."""
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return read_checked(self.spark, self.path, self.schema)
 
     def subscribe(self, pace: Pace = CATCH_UP) -> DataFrame:
         """A stream of the topic from its beginning."""
         if is_table(self.spark, self.path):
             raise ValueError(f"{self.path} is a stored table, whose rewritten files a stream would read twice.")
         apply_defaults(self.spark)
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.read().schema).option("recursiveFileLookup", True)
         if pace.batch_bytes:
             reader = reader.option("maxBytesPerTrigger", pace.batch_bytes)
         return reader.parquet(self.path)

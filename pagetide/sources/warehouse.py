@@ -143,6 +143,21 @@ LAYOUTS = {
     ),
 }
 
+# The tables that grow by appends and need compaction. The jobs that keep the others rewrite what they change.
+APPENDED_TABLES = (
+    "event_log",
+    "quarantine",
+    "pages_by_user",
+    "pages_by_id",
+    "users",
+    "user_page_counts_by_date",
+    "closed_hours",
+    "known_names",
+    "rename_alerts",
+    "seen_pages",
+    "redirect_matches",
+)
+
 # How each keyed table and each rollup is derived from events.
 KEYED_TABLES = {
     "pages_by_user": keyed.pages_by_user,

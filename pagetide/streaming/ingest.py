@@ -26,13 +26,9 @@ from pagetide.operators.keyed import domain_page_counts
 from pagetide.session import run_together
 from pagetide.sources.tables import BatchId
 from pagetide.sources.topics import CATCH_UP, EARLIEST, LATEST, Pace, open_topic
-from pagetide.sources.warehouse import KEYED_TABLES, Warehouse
+from pagetide.sources.warehouse import APPENDED_TABLES, KEYED_TABLES, Warehouse
 from pagetide.streaming.runner import for_each_batch, start, stream_events
 
-# Tables with one row per domain are rewritten with each batch. The others grow with the log, so a batch only
-# appends its changes, which readers and compaction fold.
-_REWRITTEN_TABLES = ("domains_created", "domain_page_counts")
-
 
 def publish_feed(
     spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP
@@ -127,6 +123,9 @@ def fan_out_events(
 def store_events(warehouse: Warehouse, events: DataFrame, batch: BatchId) -> None:
     """Write one batch to the event log and the six keyed tables.
 
+    The two tables with one row per domain are rewritten. The other four grow with the log, so the batch
+    appends one row per changed key to them, which replaces or adds to the key's earlier rows when read.
+
     Every table records the batch together with its rows. After a failure between writes, the replay
     therefore reaches exactly the tables that lack it.
     """
@@ -137,7 +136,7 @@ def store_events(warehouse: Warehouse, events: DataFrame, batch: BatchId) -> Non
     logged = log.scan(parts)
 
     def update(name: str) -> None:
-        write = warehouse[name].merge if name in _REWRITTEN_TABLES else warehouse[name].append
+        write = warehouse[name].append if name in APPENDED_TABLES else warehouse[name].merge
         write(KEYED_TABLES[name](logged), batch)
 
     run_together(warehouse.spark, (partial(update, name) for name in KEYED_TABLES))

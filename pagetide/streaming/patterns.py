@@ -17,7 +17,7 @@ from pagetide.analytics.redirects import match_redirects, with_redirect_target
 from pagetide.functions.times import MINUTE, micros, utc_date
 from pagetide.operators.ingest import filter_bots
 from pagetide.operators.joins import keep_keys
-from pagetide.operators.keyed import latest_user_names
+from pagetide.operators.keyed import last_per_key, latest_user_names
 from pagetide.operators.spans import merge_spans, slot_spans
 from pagetide.session import materialize
 from pagetide.sources.tables import BatchId, Part
@@ -72,7 +72,8 @@ def alert_on_renames(
         if known_names.holds(batch):
             return
         named = materialize(named_events(events).select("seq", "user_id", "user_name"), "named-events")
-        known = keep_keys(known_names.read(), named.select("user_id").distinct())
+        earlier = keep_keys(known_names.scan(known_names.parts()), named.select("user_id").distinct())
+        known = last_per_key(earlier, ["user_id"])
         # Alerts go first: should the second write fail, the replay still finds the names from before.
         alerts.append(name_changes(named, known), batch)
         known_names.append(latest_user_names(named), batch)

@@ -25,7 +25,7 @@ StreamingJob = Callable[[SparkSession, str, str, str, Pace], StreamingQuery]
 
 def replay(archive: FolderTopic, job: StreamingJob, target: str, batch_bytes: int | None = None) -> None:
     """Run ``job`` over all of ``archive``, taking its files as they come."""
-    pace = Pace(batch_bytes=batch_bytes or _default_batch_bytes(archive.spark))
+    pace = Pace(batch_bytes=batch_bytes or default_batch_bytes(archive.spark))
     checkpoint = work_folder(archive.spark, "checkpoint")
     job(archive.spark, _location(archive), target, checkpoint, pace).awaitTermination()
 
@@ -39,7 +39,7 @@ def replay_in_order(
     therefore published again, range by range, and the job catches up after each.
     """
     spark, checkpoint = archive.spark, work_folder(archive.spark, "checkpoint")
-    batches = math.ceil(files.total_bytes(spark, archive.path) / (batch_bytes or _default_batch_bytes(spark)))
+    batches = math.ceil(files.total_bytes(spark, archive.path) / (batch_bytes or default_batch_bytes(spark)))
     if batches <= 1:
         job(spark, _location(archive), target, checkpoint, CATCH_UP).awaitTermination()
         return
@@ -59,7 +59,7 @@ def replay_with_restart(archive: FolderTopic, job: Callable[..., StreamingQuery]
     topic = FolderTopic(spark, work_folder(spark, "replay"), archive.schema)
     for number, rows in enumerate(arrival_ranges(archive.read(), 2)):
         topic.publish(rows, BatchId("replay", number))
-    pace = Pace(batch_bytes=min(files.total_bytes(spark, topic.path) * 2 // 3, _default_batch_bytes(spark)))
+    pace = Pace(batch_bytes=min(files.total_bytes(spark, topic.path) * 2 // 3, default_batch_bytes(spark)))
     stopped_after = []
 
     def stop(batch: BatchId) -> None:
@@ -84,7 +84,8 @@ def arrival_ranges(rows: DataFrame, count: int) -> list[DataFrame]:
     ]
 
 
-def _default_batch_bytes(spark: SparkSession) -> int:
+def default_batch_bytes(spark: SparkSession) -> int:
+    """A batch size that gives every core a few tasks, and loses little work if the job fails."""
     return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
 

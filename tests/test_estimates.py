@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pagetide.analytics import sketches
 from pagetide.jobs.rollups import store_creator_sketches
 from pagetide.models.bot_scores import score_bots
-from pagetide.models.forecast import forecast_day
+from pagetide.models.forecast import forecast_day, predict_hours
 from pagetide.models.segments import segment_creators
 from pagetide.operators.ingest import events_from_messages
 from pagetide.plans import FORECAST_DAY, SCORING_START, estimates, live
-from pagetide.sources.exports import read_export
+from pagetide.sources.exports import SCHEMAS, read_export
 from pagetide.streaming.counts import track_heavy_creators
 from tests.builders import at, event, land, to_frame
 from tests.compare import rows_of, sorted_rows
@@ -150,6 +150,21 @@ def test_the_forecast_beats_repeating_the_day_before(spark, data_root, scale):
     assert sum((actual - guess) ** 2 for *_, actual, guess in result) < 0.8 * naive_error
 
 
+def test_the_forecast_learns_rhythms_and_weekends_but_not_a_surge(spark):
+    def usual_pages(domain: str, hour: datetime) -> int:
+        rhythm = 1 + 0.8 * math.sin((hour.hour + 9 * len(domain)) * math.pi / 12)
+        return int(10_000 * len(domain) * rhythm * (1.25 if hour.weekday() >= 5 else 1))
+
+    hours = [at("2023-12-25T00:00") + timedelta(hours=number) for number in range(13 * 24)]
+    history = [
+        (hour, domain, usual_pages(domain, hour) * (5 if at("04:00") <= hour < at("12:00") else 1))
+        for hour in hours
+        for domain in ("a", "bb", "ccc")
+    ]
+    forecast = predict_hours(to_frame(spark, history, SCHEMAS["stored_domain_hours"]), FORECAST_DAY)
+    assert all(guess == pytest.approx(usual_pages(*cell), rel=0.01) for *cell, guess in rows_of(forecast))
+
+
 def test_the_forecast_does_not_see_its_own_day(spark):
     past = [event(1, "2024-01-05T09:00", domain=""), event(2, "2024-01-06T23:59:59.999999")]
     future = [event(3, "2024-01-07T00:00"), event(4, "2024-01-07T03:00", domain="new"), event(5, "2024-02-01T00:00")]

@@ -91,6 +91,18 @@ def test_a_missing_warehouse_is_an_error_and_not_an_empty_answer(spark, tmp_path
         Answers(spark, str(tmp_path / "mistyped"))
 
 
+@pytest.mark.parametrize("job", [loading.rebuild_keyed_tables, loading.backfill_event_log])
+def test_a_job_that_is_pointed_at_the_wrong_data_fails(spark, warehouse, awkward_export, job):
+    with pytest.raises(ValueError, match="lack the columns"):
+        job(spark, export_path(awkward_export, "clean_messages"), warehouse.root)
+
+
+def test_a_feed_folder_without_files_gives_empty_reports(spark, warehouse, tmp_path):
+    (tmp_path / "frames").mkdir()
+    reports = feed_to_reports(spark, str(tmp_path / "frames"), warehouse.root, NOON)
+    assert [row[2:] for row in rows_of(reports)] == [((), (), ())] * 6
+
+
 def test_a_refresh_picks_up_late_events_until_their_hour_leaves_the_range(spark, warehouse, tmp_path):
     def refresh(as_of, *rows: dict) -> list[tuple]:
         rollups.refresh_hourly_rollups(spark, land(tmp_path / "log", rows), warehouse.root, as_of)

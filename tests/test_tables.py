@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pagetide.jobs.compaction import compact_table, compact_warehouse, folder_sizes
+from pagetide.jobs.compaction import compact_table, compact_warehouse, files_per_partition, list_unused_folders
 from pagetide.operators import keyed
 from pagetide.plans.ingest import compact_event_log
 from pagetide.sources import files
@@ -126,7 +126,8 @@ def test_compaction_merges_small_files_and_then_has_nothing_to_do(spark, warehou
     compacted = log.parts()
     compact_table(log)
     assert log.parts() == compacted and log.parts(last=date(2024, 1, 2)) == lone_date
-    assert sorted_rows(folder_sizes(log), "partition", "file_count") == [("2024-01-02", 1), ("2024-01-03", 1)]
+    assert files_per_partition(log) == {"2024-01-02": 1, "2024-01-03": 1}
+    assert [Path(folder).name for folder in list_unused_folders(spark, warehouse.root)] == ["event_date=2024-01-03"] * 3
     assert sorted_rows(log.read()) == before
 
 
