@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.payloads import json_type, members, utf8_text
+from pagetide.functions.payloads import json_type, members, read_variant, utf8_text
 from pagetide.functions.times import (
     HOUR,
     MINUTE,
@@ -41,7 +41,7 @@ def field_census(raw_messages: DataFrame) -> DataFrame:
         )
         return F.array_append(children, describe(member["key"], member["value"]))
 
-    message = F.try_parse_json(utf8_text(F.col("value")))
+    message = read_variant(utf8_text(F.col("value")))
     # Nearly all messages share their shape with others, so only the first of each shape is taken apart.
     shapes = (
         raw_messages.groupBy(F.schema_of_variant(message).alias("shape"))

@@ -45,6 +45,17 @@ def if_complete_object(fields: Column, text: Column) -> Column:
     return F.when(complete, fields.dropFields(_PROBLEM))
 
 
+def read_variant(text: Column) -> Column:
+    """Any JSON value as a variant that is safe to inspect, or null.
+
+    Half a surrogate pair in a key yields a variant on which Spark fails, so such halves become U+FFFD.
+    """
+    high, low = r"\\ud[89ab]\p{XDigit}{2}", r"\\ud[c-f]\p{XDigit}{2}"
+    # With escaped backslashes respelled, every backslash that is left starts an escape.
+    respelled = F.replace(text, F.lit("\\\\"), F.lit(r"\u005c"))
+    return F.try_parse_json(F.regexp_replace(respelled, f"(?i){high}(?!{low})|{low}(?<!{high}{low})", r"\\ufffd"))
+
+
 def members(value: Column) -> Column:
     """The ``(key, value)`` entries of a variant that is an object, and no entries for any other."""
     return F.coalesce(F.map_entries(value.try_cast("map<string, variant>")), F.array())

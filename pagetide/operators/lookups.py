@@ -57,7 +57,10 @@ def attach_user_names(rows: DataFrame, users: DataFrame) -> DataFrame:
 
 def latest_events(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest events by their own time. Among equal times, later arrivals come first."""
-    return events.orderBy(F.desc("created_at"), F.desc("seq")).limit(n)
+    # Finding the cut from the times alone lets the scan skip nearly all titles and comments.
+    newest_times = events.select("created_at").orderBy(F.desc("created_at")).limit(n)
+    recent = events.where(F.col("created_at") >= newest_times.agg(F.min("created_at")).scalar())
+    return recent.orderBy(F.desc("created_at"), F.desc("seq")).limit(n)
 
 
 def preview_table(table: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:

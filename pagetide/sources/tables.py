@@ -83,7 +83,7 @@ class Table:
         """The current rows, optionally only of the partitions from ``first`` to ``last``."""
         parts = self.parts(first, last)
         rows = self.scan(parts)
-        return self.layout.fold(rows) if self.layout.fold and sharing_a_partition(parts) else rows
+        return self.layout.fold(rows) if self.layout.fold and _sharing_a_partition(parts) else rows
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows at a cost that does not depend on the table's size. Equal keys are folded on reading."""
@@ -101,7 +101,7 @@ class Table:
             return
         new = self.stage(rows)
         stored = self.parts_beside(new)
-        stacked = sharing_a_partition(stored + new)
+        stacked = _sharing_a_partition(stored + new)
         folded = self.stage(self.layout.fold(self.scan(stacked))) if stacked else []
         self.commit(folded + sorted(set(new) - set(stacked)), stored, batch)
 
@@ -221,7 +221,7 @@ def is_table(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, _version_file(path, 1))
 
 
-def sharing_a_partition(parts: Sequence[Part]) -> list[Part]:
+def _sharing_a_partition(parts: Sequence[Part]) -> list[Part]:
     """Those of ``parts`` that are not alone in their partition."""
     sizes = Counter(part.partition for part in parts)
     return [part for part in parts if sizes[part.partition] > 1]

@@ -81,11 +81,11 @@ class FolderTopic:
         """A writer that publishes a stream of messages."""
         return _with_binary_value(messages).writeStream.format("parquet").option("path", self.path)
 
-    def publish(self, rows: DataFrame, batch: BatchId) -> None:
+    def publish(self, messages: DataFrame, batch: BatchId) -> None:
         """Publish a batch, which appears as a whole. Publishing it again changes nothing."""
         folder = f"{self.path}/{batch.writer}-{batch.number:010d}"
         draft = files.draft_path(folder)
-        _with_binary_value(rows).write.parquet(draft)
+        _with_binary_value(messages).write.parquet(draft)
         if not files.exists(self.spark, folder):
             files.publish_draft(self.spark, draft, folder)
 
@@ -110,9 +110,9 @@ class KafkaTopic:
         """A writer that publishes a stream of messages."""
         return to_kafka_records(messages).writeStream.format("kafka").options(**self.writer_options())
 
-    def publish(self, rows: DataFrame, batch: BatchId) -> None:
+    def publish(self, messages: DataFrame, batch: BatchId) -> None:
         """Publish a batch of messages. A retry of ``batch`` publishes them again, under the same ``seq``."""
-        to_kafka_records(rows).write.format("kafka").options(**self.writer_options()).save()
+        to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
 
     def reader_options(self, start: str, pace: Pace) -> dict[str, str]:
         """The options of Spark's Kafka source."""
@@ -156,5 +156,5 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(seq.alias("seq"), F.col("timestamp").alias("published_at"), "value")
 
 
-def _with_binary_value(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("value", F.col("value").cast("binary")) if "value" in rows.columns else rows
+def _with_binary_value(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("value", F.col("value").cast("binary"))

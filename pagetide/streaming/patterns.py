@@ -6,8 +6,9 @@ kept in warehouse tables instead of the state store, where a batch reads only th
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -107,4 +108,5 @@ def pair_redirects(
 
 
 def _day_number(part: Part) -> int:
-    return date.fromisoformat(part.partition).toordinal()
+    # A zone offset can push a junk time into the year 0 or 10000, which Python's own dates cannot hold.
+    return int(np.datetime64(part.partition, "D").astype(int))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide import schemas
-from pagetide.session import work_folder
+from pagetide.functions.literals import constant
+from pagetide.session import stored_bytes, work_folder
 from pagetide.sources import files
 from pagetide.sources.tables import BatchId
 from pagetide.sources.topics import CATCH_UP, FolderTopic, Pace
@@ -36,17 +37,23 @@ def replay_in_order(
     """Run ``job`` over all of ``archive`` so that no batch holds a lower ``seq`` than an earlier one.
 
     The files of an archive need not be in arrival order. One that is too large for a single batch is
-    therefore published again, range by range, and the job catches up after each.
+    therefore copied once, into a folder per range of ``seq``. These join a topic one by one, and the job catches
+    up after each.
     """
     spark, checkpoint = archive.spark, work_folder(archive.spark, "checkpoint")
-    batches = math.ceil(files.total_bytes(spark, archive.path) / (batch_bytes or default_batch_bytes(spark)))
+    rows = archive.read()
+    batches = math.ceil(stored_bytes(rows) / (batch_bytes or default_batch_bytes(spark)))
     if batches <= 1:
         job(spark, _location(archive), target, checkpoint, CATCH_UP).awaitTermination()
         return
     topic = FolderTopic(spark, work_folder(spark, "replay"), archive.schema)
-    for number, rows in enumerate(arrival_ranges(archive.read(), batches)):
-        topic.publish(rows, BatchId("replay", number))
-        job(spark, _location(topic), target, checkpoint, CATCH_UP).awaitTermination()
+    waiting = f"{topic.path}/_waiting"
+    number = F.size(F.filter(constant(_seq_cuts(rows, batches), "array<long>"), lambda cut: cut < F.col("seq")))
+    rows.withColumn("range", F.lpad(number.cast("string"), 10, "0")).write.parquet(waiting, partitionBy="range")
+    for name in files.list_names(spark, waiting):
+        if name.startswith("range="):
+            files.publish_draft(spark, f"{waiting}/{name}", f"{topic.path}/{name}")
+            job(spark, _location(topic), target, checkpoint, CATCH_UP).awaitTermination()
 
 
 def replay_with_restart(archive: FolderTopic, job: Callable[..., StreamingQuery], target: str) -> None:
@@ -56,10 +63,12 @@ def replay_with_restart(archive: FolderTopic, job: Callable[..., StreamingQuery]
     The restarted job is handed the same batch again. ``job`` must accept an ``on_stored`` callback.
     """
     spark, checkpoint = archive.spark, work_folder(archive.spark, "checkpoint")
-    topic = FolderTopic(spark, work_folder(spark, "replay"), archive.schema)
-    for number, rows in enumerate(arrival_ranges(archive.read(), 2)):
-        topic.publish(rows, BatchId("replay", number))
-    pace = Pace(batch_bytes=min(files.total_bytes(spark, topic.path) * 2 // 3, default_batch_bytes(spark)))
+    topic = archive
+    if files.count_parquet_files(spark, archive.path) < 2:
+        # A stream takes whole files, so a single one would leave no input for the restart.
+        topic = FolderTopic(spark, work_folder(spark, "replay"), archive.schema)
+        archive.read().repartition(max(2, spark.sparkContext.defaultParallelism), "seq").write.parquet(topic.path)
+    pace = Pace(batch_bytes=min(stored_bytes(topic.read()) * 2 // 3, default_batch_bytes(spark)))
     stopped_after = []
 
     def stop(batch: BatchId) -> None:
@@ -76,11 +85,10 @@ def replay_with_restart(archive: FolderTopic, job: Callable[..., StreamingQuery]
 
 def arrival_ranges(rows: DataFrame, count: int) -> list[DataFrame]:
     """Split ``rows`` into at most ``count`` consecutive ranges of ``seq`` of about equal size."""
-    quantiles = rows.approxQuantile("seq", [step / count for step in range(1, count)], 0.1 / count)
     seq, everything = F.col("seq"), F.lit(True)
     return [
         rows.where((everything if low is None else seq > low) & (everything if high is None else seq <= high))
-        for low, high in pairwise([None, *sorted(set(map(int, quantiles))), None])
+        for low, high in pairwise([None, *_seq_cuts(rows, count), None])
     ]
 
 
@@ -89,5 +97,10 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
 
+def _seq_cuts(rows: DataFrame, count: int) -> list[int]:
+    quantiles = rows.approxQuantile("seq", [step / count for step in range(1, count)], 0.1 / count)
+    return sorted(set(map(int, quantiles)))
+
+
 def _location(topic: FolderTopic) -> str:
     return EVENT_FILES + topic.path if topic.schema == schemas.EVENT else topic.path

@@ -16,7 +16,7 @@ HOT_USER, HOT_DOMAIN, HOT_TITLE = 7, "en", "Main"
 # The last two sort one way by code point and the other way in UTF-16.
 DOMAINS = [HOT_DOMAIN, "EN", "en ", "", " ", "de", "ｚ", "\U0001f600"]
 NAMES = [None, "", "ann", "Ann", "Unknown", "ｚ", "\U0001f600"]
-TITLES = [HOT_TITLE, "", "Talk", "Talk:", "talk:a", "User_talk:a:b", "café", "café", 'a"b\\c', "x]]\ny"]
+TITLES = [HOT_TITLE, "", "Talk", "Talk:", "talk:a", "User_talk:a:b", "café", "cafe\u0301", 'a"b\\c', "x]]\ny"]
 TITLES += [f"T{number}" for number in range(40)]
 USERS = [HOT_USER, -3, 0, 2**40, *range(10, 50)]
 
@@ -26,7 +26,7 @@ ANCHORS += ["05:00", "05:00", "05:00", "09:00", "10:00", "12:00", "2024-01-06T23
 STEP_SECONDS = [0, 0, 0, 1, 30, 60, 300, 600, 1800, 3600]
 STEP_MICROS = [0, 0, 0, 1, -1, 999, 123_456]
 
-JUNK = [None, "", " \t\r\n", "\x0b", "42", "null", "[]", '"text"', "{}", "{", "tru", "{'page_id': 1}", " "]
+JUNK = [None, "", " \t\r\n", "\x0b", "42", "null", "[]", '"text"', "{}", "{", "tru", "{'page_id': 1}", "\xa0"]
 BAD_TIMES = ["", "soon", "2024", "10:00:00", "2024-02-30T00:00:00Z", "2024-01-03T25:00:00Z", 20240103, None]
 BAD_IDS = ["12", 1.5, 2.0, 2**63, None, True, [1], {"id": 1}]
 ODD_FLAGS = ["true", "TRUE", "yes", "true ", 1, None, {"user_id": 5}]

@@ -72,11 +72,13 @@ def test_sketches_stay_small_and_combine_over_any_range(spark, warehouse, tmp_pa
     assert all(len(sketch) < 17_000 for (sketch,) in rows_of(stored, "sketch"))
 
 
-def test_lag_quantiles_with_negative_and_fractional_lags(spark, awkward_export):
-    events, lags = events_from_messages(read_export(spark, awkward_export, "clean_messages")), defaultdict(list)
+@pytest.mark.parametrize("export", ["sample_export", "awkward_export"])
+def test_lag_quantiles_with_negative_and_fractional_lags(spark, request, export):
+    folder, lags = request.getfixturevalue(export), defaultdict(list)
+    events = events_from_messages(read_export(spark, folder, "clean_messages"))
     for domain, created, published in rows_of(events, "domain", "created_at", "published_at"):
         lags[domain].append((published - created) // timedelta(milliseconds=1))
-    result = {row[0]: row[1:] for row in rows_of(estimates.approx_lag_quantiles(spark, awkward_export))}
+    result = {row[0]: row[1:] for row in rows_of(estimates.approx_lag_quantiles(spark, folder))}
     assert result.keys() == lags.keys()
     for domain, row in result.items():
         assert_quantiles(row, lags[domain])

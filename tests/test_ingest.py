@@ -74,7 +74,7 @@ def test_each_rejected_frame_gets_the_first_reason_that_applies(spark):
         frame(1, GOOD),
         frame(2, "", "ping"),
         frame(3, " \t\n"),
-        frame(4, " "),
+        frame(4, "\N{NO-BREAK SPACE}"),
         frame(5, "42"),
         frame(6, raw_payload(event(6), page_id=1.5, meta={"dt": "soon"})),
         frame(7, raw_payload(event(7), meta={"domain": "en", "dt": "soon"})),

@@ -72,6 +72,13 @@ def test_a_rename_splits_a_user_and_titles_keep_arrival_order(spark):
     ]
 
 
+def test_title_chunks_spell_the_whole_list_in_bounded_rows(spark):
+    events = to_frame(spark, [event(seq) for seq in random.Random(1).sample(range(500), 500)])
+    chunks = sorted_rows(rollups.hourly_title_chunks(events, chunk_titles=7), "chunk", "page_count", "page_titles")
+    assert [row[:2] for row in chunks] == list(enumerate([7] * 71 + [3]))
+    assert [title for *_, titles in chunks for title in titles] == [f"Page {seq}" for seq in range(500)]
+
+
 @pytest.mark.parametrize("tasks", ["1", "8", "64"])
 def test_neighbours_do_not_depend_on_where_groups_are_cut(spark, tasks):
     groups = defaultdict(list)

@@ -21,7 +21,7 @@ from pagetide.sources.topics import LATEST, FolderTopic, Pace
 from pagetide.streaming import counts, ingest, patterns
 from pagetide.streaming.replay import replay, replay_in_order, replay_with_restart
 from tests.awkward import awkward_tables
-from tests.builders import at, event, land, message, raw_payload, settings
+from tests.builders import at, clean_payload, event, land, message, raw_payload, settings
 from tests.compare import assert_matches_sql, open_export, rows_of, sorted_rows
 
 TABLES = awkward_tables()
@@ -196,6 +196,27 @@ def test_the_recovery_rehearsal_stops_early_and_repeats_a_batch(spark, warehouse
     assert delivered[:3] == [0, 0, 1]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (ingest.fan_out_events, "event_log"),
+        (counts.count_hours, "live_hourly_counts"),
+        (patterns.track_bot_runs, "bot_runs"),
+        (patterns.pair_redirects, "seen_pages"),
+    ],
+)
+def test_extreme_messages_do_not_stop_a_job(spark, warehouse, tmp_path, job, table):
+    # Made-up messages: valid times at the ends of the calendar, and JSON beyond the parser's limits.
+    times = ["0001-01-01T00:00:00+05:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-05:00"]
+    values = [clean_payload(event(1, user_is_bot=True), created_at=time) for time in times]
+    values += ['{"comment":' + "[" * 50_000 + "]" * 50_000 + "}", '{"page_id":' + "9" * 50_000 + "}"]
+    for first in (0, 100):
+        messages = [message(seq, value) for seq, value in enumerate(values, first)]
+        topic = land(tmp_path / "topic", messages, schemas.MESSAGE)
+        job(spark, topic, warehouse.root, str(tmp_path / "checkpoint")).awaitTermination()
+    assert warehouse[table].read().drop("seq").distinct().count() == len(times)
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, warehouse, tmp_path):
     for seq in (1, 2):
         topic = land(tmp_path / f"topic-{seq}", [event(seq)])
