@@ -3,17 +3,62 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from pagetide import schemas
-from pagetide.sources.event_log import database_options
+from pagetide.sources.event_log import append_event_log, database_options, scan_event_range
 from pagetide.sources.topics import LATEST, Pace, from_kafka_records, open_topic, to_kafka_records
-from tests.builders import at, message, to_frame
+from pagetide.streaming.ingest import clean_events, drop_redeliveries
+from tests.builders import at, event, message, raw_payload, to_frame
 from tests.compare import rows_of
 
 POSITION = "timestamp TIMESTAMP, partition INT, offset BIGINT, value BINARY"
 
 
+@pytest.fixture
+def stand_in(monkeypatch):
+    """Makes a reader or writer class use a Parquet folder in place of the connector that it is asked for."""
+
+    def redirect(owner: type, folder, schema=None) -> None:
+        choose_format = owner.format
+
+        def use_parquet(self, name: str):
+            chosen = choose_format(self, "parquet").option("path", str(folder))
+            return chosen.schema(schema) if schema else chosen
+
+        monkeypatch.setattr(owner, "format", use_parquet)
+
+    return redirect
+
+
+def as_delivered(messages):
+    """Messages as a broker would hand them out."""
+    position = {"timestamp": F.lit(at("05:00")), "partition": F.lit(2), "offset": F.lit(10)}
+    return to_kafka_records(messages).withColumns(position)
+
+
+@pytest.mark.parametrize("job", [clean_events, drop_redeliveries])
+def test_a_job_between_kafka_topics_passes_seq_on(spark, stand_in, tmp_path, job):
+    records = as_delivered(to_frame(spark, [message(7, raw_payload(event(1))), message(8, "{")], schemas.MESSAGE))
+    records.write.parquet(str(tmp_path / "in"))
+    stand_in(DataStreamReader, tmp_path / "in", records.schema)
+    stand_in(DataStreamWriter, tmp_path / "out")
+    stand_in(DataFrameWriter, tmp_path / "out")
+    job(spark, "kafka://one.example/in", "kafka://one.example/out", str(tmp_path / "state")).awaitTermination()
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")).select(F.inline("headers"))) == [("seq", b"7")]
+
+
+def test_events_appended_to_a_database_are_read_back_by_range(spark, stand_in, tmp_path):
+    stand_in(DataFrameWriter, tmp_path / "table")
+    stand_in(DataFrameReader, tmp_path / "table")
+    location = "jdbc:postgresql://db.example/pages#events"
+    append_event_log(to_frame(spark, [event(1, "05:00"), event(2, "06:00")]), location)
+    assert rows_of(scan_event_range(spark, location, at("05:00"), at("06:00")), "seq") == [(1,)]
+    assert rows_of(scan_event_range(spark, location, at("09:00"), at("10:00"))) == []
+
+
 def test_a_kafka_location_names_servers_and_topic(spark):
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/raw")
     assert topic.reader_options(LATEST, Pace(batch_messages=500)) == {
@@ -35,8 +80,7 @@ def test_unusable_kafka_locations_are_refused(spark, location, schema):
 
 def test_seq_and_value_survive_as_kafka_records(spark):
     messages = to_frame(spark, [message(-(2**63), b"\xff"), message(7, None)], schemas.MESSAGE)
-    position = {"timestamp": F.lit(at("05:00")), "partition": F.lit(2), "offset": F.lit(10)}
-    assert rows_of(from_kafka_records(to_kafka_records(messages).withColumns(position))) == rows_of(messages)
+    assert rows_of(from_kafka_records(as_delivered(messages))) == rows_of(messages)
 
 
 def test_records_without_a_header_are_numbered_by_time_partition_and_offset(spark):
