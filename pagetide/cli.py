@@ -72,13 +72,11 @@ _OPTIONS = {
     "checkpoint": {"help": "a shared folder of this job's own, from which it resumes"},
     "data_dir": {"help": "the folder of an export"},
     "start_at": {"choices": [EARLIEST, LATEST], "help": "where the first run starts"},
-    "as_of": _TIME | {"help": "the time of the report, in UTC unless it names a zone"},
+    "as_of": _TIME | {"help": "the time of the run or report, in UTC unless it names a zone"},
     "hours": {"type": int, "help": "the number of hours to recompute"},
     "lag_hours": {"type": int, "help": "the number of complete hours to leave open"},
     "start": _TIME | {"help": "the first instant"},
     "end": _TIME | {"help": "the instant after the last"},
-    "last_run": _TIME | {"help": "when the schedule last ran"},
-    "until": _TIME | {"help": "the time to catch up to"},
     "since": _DATE | {"help": "the first date to recompute"},
     "start_date": _DATE | {"help": "the first date"},
     "end_date": _DATE | {"help": "the last date"},

@@ -10,15 +10,16 @@ from datetime import date, datetime
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.analytics.sketches import creator_sketches
 from pagetide.functions.times import (
+    EPOCH,
+    HOUR,
     REPORT_HOURS,
     REPORT_LAG_HOURS,
     TimeRange,
-    add_hours,
     floor_hour,
     midnight,
     report_range,
@@ -27,7 +28,7 @@ from pagetide.operators import rollups
 from pagetide.operators.ingest import events_from_messages
 from pagetide.session import run_together
 from pagetide.sources.event_log import read_event_log
-from pagetide.sources.tables import Part
+from pagetide.sources.tables import BatchId, Part
 from pagetide.sources.topics import FolderTopic
 from pagetide.sources.warehouse import ROLLUP_TABLES, Warehouse
 
@@ -64,31 +65,19 @@ def backfill_hourly_top_users(spark: SparkSession, source: str, target: str) ->
     _replace_hours(Warehouse(spark, target), read_event_log(spark, source), ["top_users"])
 
 
-def catch_up_refreshes(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    last_run: datetime | None = None,
-    until: datetime | None = None,
-) -> None:
-    """Store what the refreshes due at each full hour after ``last_run`` and up to ``until`` would leave.
+def catch_up_refreshes(spark: SparkSession, source: str, target: str, as_of: datetime) -> None:
+    """Bring ``scheduled_counts`` up to the refresh that was due at the last full hour before ``as_of``.
 
-    ``source`` holds clean messages. Each refresh sees only those published before its own hour, so the
-    stored rows are the same whether the refreshes ran on time or are caught up in one go. Without
-    ``last_run`` the schedule starts before the first message, and without ``until`` it runs to its end.
+    ``source`` holds clean messages. Whether a refresh saw or missed an event depends only on when it was
+    published, so the counts add up: the table remembers the hour it has reached, and only later messages
+    are read. The stored rows are the same whether this runs every hour or catches up on many at once.
     """
-    messages, due = FolderTopic(spark, source).read(), F.lit(True)
-    if until is not None:
-        newest_run = F.lit(floor_hour(until))
-        messages = messages.where(F.col("published_at") < newest_run)
-        due &= add_hours("time_start", rollups.FIRST_REFRESH_HOURS) <= newest_run
-    if last_run is not None:
-        done = F.lit(floor_hour(last_run))
-        still_open = add_hours("time_start", rollups.LAST_REFRESH_HOURS) > done
-        missed_more = F.max("last_published_at").over(Window.partitionBy("time_start")) >= done
-        due &= still_open | missed_more
-    counts = rollups.scheduled_counts(events_from_messages(messages)).withColumn("due", due).where("due")
-    Warehouse(spark, target)["scheduled_counts"].replace_partitions(counts)
+    table, due = Warehouse(spark, target)["scheduled_counts"], floor_hour(as_of)
+    messages = FolderTopic(spark, source).read().where(F.col("published_at") < due)
+    for reached in table.last_batches():
+        messages = messages.where(F.col("published_at") >= EPOCH + reached.number * HOUR)
+    counts = rollups.scheduled_counts(events_from_messages(messages))
+    table.merge(counts, BatchId("hourly-schedule", (due - EPOCH) // HOUR))
 
 
 def store_creator_sketches(spark: SparkSession, source: str, target: str, since: date | None = None) -> None:

@@ -16,6 +16,7 @@ from pagetide import schemas
 from pagetide.functions.payloads import if_complete_object, is_blank, is_json, read_fields, utf8_text
 from pagetide.functions.text import redirect_target, says_true
 from pagetide.functions.times import parse_iso_time, utc_date, utc_text
+from pagetide.operators.columns import with_computed_once
 
 # The type of the frames that carry events. The feed also sends pings and errors.
 MESSAGE_TYPE = "message"
@@ -39,7 +40,7 @@ def gate_messages(frames: DataFrame) -> DataFrame:
 def parse_payload(messages: DataFrame, schema: str) -> DataFrame:
     """Replace ``value`` by the struct ``payload``, which is null unless the value is a JSON object."""
     text = utf8_text(F.col("value"))
-    parsed = _with_computed_once(messages, "payload", read_fields(text, schema))
+    parsed = with_computed_once(messages, "payload", read_fields(text, schema))
     return parsed.withColumn("payload", if_complete_object(F.col("payload"), text)).drop("value")
 
 
@@ -72,7 +73,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 def normalize_events(decoded: DataFrame) -> DataFrame:
     """Give events the types of the log and their ``event_date``; drop those whose time is unreadable."""
-    timed = _with_computed_once(decoded, "created_at", parse_iso_time(F.col("created_at")))
+    timed = with_computed_once(decoded, "created_at", parse_iso_time(F.col("created_at")))
     return timed.where(F.col("created_at").isNotNull()).withColumns(
         {
             "comment": F.coalesce("comment", F.lit("")),
@@ -131,7 +132,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         .when(~is_json(data), BAD_JSON)
         .otherwise(INCOMPLETE)
     )
-    return _with_computed_once(flat, "reason", reason).select(
+    return with_computed_once(flat, "reason", reason).select(
         *frames.columns, "reason", F.when(F.col("reason") == INCOMPLETE, missing).alias("missing_fields")
     )
 
@@ -144,8 +145,3 @@ def identify_events(raw_messages: DataFrame) -> DataFrame:
 
 def _as_messages(frames: DataFrame) -> DataFrame:
     return frames.select("seq", F.col("received_at").alias("published_at"), F.col("data").alias("value"))
-
-
-def _with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """``withColumn`` through a one-row generator, so that Spark does not copy ``costly`` into filters."""
-    return rows.withColumn(name, F.explode(F.array(costly)))

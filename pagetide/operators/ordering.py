@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.literals import constant
+from pagetide.operators.columns import with_computed_once
 from pagetide.session import shuffle_partitions
 
 # There are about this many cuts at most, and at most two summaries per cut, so summaries can be broadcast.
@@ -121,14 +122,14 @@ def _cut_large_groups(
     cuts = _choose_cuts(sized_like.select(*point))
     point_type = ", ".join(f"{name}: long" for name in names)
     cut_array = constant([dict(zip(names, cut)) for cut in cuts], f"array<struct<{point_type}>>")
-    blocked = rows.withColumns(
-        {_POINT: F.struct(*point), _IS_CUT: axes[0].isin(sorted({cut[0] for cut in cuts})), _BLOCK: F.lit(0)}
-    )
-    # A binary search, one bit at a time, for the number of cuts at or before each row.
+    is_cut = axes[0].isin(sorted({cut[0] for cut in cuts}))
+    blocked = rows.withColumns({_POINT: F.struct(*point), _IS_CUT: is_cut, _BLOCK: F.lit(0)})
+    # A binary search, one bit at a time, for the number of cuts at or before each row. As plain projections,
+    # the steps would be substituted into each other, and planning time would grow exponentially.
     for bit in reversed(range(len(cuts).bit_length())):
         further = F.col(_BLOCK) + (1 << bit)
         reached = F.get(cut_array, further - 1) <= F.col(_POINT)
-        blocked = blocked.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
+        blocked = with_computed_once(blocked, _BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
     return blocked.drop(_POINT)
 
 

@@ -91,8 +91,7 @@ def scheduled_counts(events: DataFrame) -> DataFrame:
 
     A refresh sees the events published before it, so all runs follow from one pass. ``first_count`` is the
     result of the first run that covers the hour. ``page_count`` and ``created_by_bots`` are those of the
-    last, and ``missed_count`` counts the events that came after it. ``last_published_at`` is the time of
-    the latest event's arrival.
+    last, and ``missed_count`` counts the events that came after it.
     """
     published = F.col("published_at")
     in_first = published < add_hours("time_start", FIRST_REFRESH_HOURS)
@@ -105,7 +104,6 @@ def scheduled_counts(events: DataFrame) -> DataFrame:
             F.count_if(in_last).alias("page_count"),
             F.count_if(in_last & F.col("user_is_bot")).alias("created_by_bots"),
             F.count_if(~in_last).alias("missed_count"),
-            F.max(published).alias("last_published_at"),
         )
     )
 

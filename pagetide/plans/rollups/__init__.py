@@ -28,7 +28,7 @@ def refresh_hourly_rollups(spark: SparkSession, data_dir: str, as_of: datetime =
 def scheduled_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what a refresh at every full hour leaves, with the events that each hour picked up or missed."""
     warehouse = new_warehouse(spark)
-    jobs.catch_up_refreshes(spark, export_path(data_dir, "clean_messages"), warehouse.root)
+    jobs.catch_up_refreshes(spark, export_path(data_dir, "clean_messages"), warehouse.root, as_of=datetime.max)
     return warehouse["scheduled_counts"].read()
 
 

@@ -17,13 +17,13 @@ from pagetide.sources.tables import BatchId, Layout, Table
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def _by_hour(columns: str) -> Layout:
+def _by_hour(columns: str, fold: Fold | None = None) -> Layout:
     """A rollup with one small file per ``time_start``, in folders such as ``hour=2024-01-03T050000``."""
 
     def key() -> Column:
         return F.translate(utc_text("time_start"), " :", "T")
 
-    return Layout(f"time_start TIMESTAMP, {columns}", "hour", key, "one_file_each")
+    return Layout(f"time_start TIMESTAMP, {columns}", "hour", key, "one_file_each", fold)
 
 
 def _hour_key(moment: datetime) -> str:
@@ -89,7 +89,8 @@ LAYOUTS = {
         "user_rank INT, user_id BIGINT, user_name STRING, page_count BIGINT, page_titles ARRAY<STRING>"
     ),
     "scheduled_counts": _by_hour(
-        "domain STRING, first_count BIGINT, page_count BIGINT, created_by_bots BIGINT, missed_count BIGINT"
+        "domain STRING, first_count BIGINT, page_count BIGINT, created_by_bots BIGINT, missed_count BIGINT",
+        _adds_up("time_start", "domain"),
     ),
     # The results that streaming jobs keep current.
     "live_hourly_counts": _by_day(

@@ -152,7 +152,7 @@ def test_a_scheduled_refresh_sees_only_what_was_published_before_it(spark, wareh
     topic = land(tmp_path / "topic", messages, schemas.MESSAGE)
 
     def counts_at(clock: str) -> list[tuple]:
-        rollups.catch_up_refreshes(spark, topic, warehouse.root, until=at(clock))
+        rollups.catch_up_refreshes(spark, topic, warehouse.root, at(clock))
         return rows_of(warehouse["scheduled_counts"].read(), "first_count", "page_count", "missed_count")
 
     assert [counts_at(clock) for clock in ("06:59", "07:30", "12:00", "13:00")] == [
@@ -165,10 +165,9 @@ def test_a_scheduled_refresh_sees_only_what_was_published_before_it(spark, wareh
 
 def test_catching_up_in_steps_stores_what_one_run_stores(spark, warehouse, awkward_export, tmp_path):
     topic, at_once = export_path(awkward_export, "clean_messages"), Warehouse(spark, str(tmp_path / "at-once"))
-    rollups.catch_up_refreshes(spark, topic, at_once.root)
-    runs = [None, at("2024-01-02T11:00"), at("07:00"), at("12:00"), None]
-    for last_run, until in zip(runs, runs[1:]):
-        rollups.catch_up_refreshes(spark, topic, warehouse.root, last_run, until)
+    rollups.catch_up_refreshes(spark, topic, at_once.root, at("2025-01-01T00:00"))
+    for run in ["2024-01-02T11:00", "07:00", "07:59", "12:00", "06:00", "2025-01-01T00:00"]:
+        rollups.catch_up_refreshes(spark, topic, warehouse.root, at(run))
     assert sorted_rows(warehouse["scheduled_counts"].read()) == sorted_rows(at_once["scheduled_counts"].read())
 
 

@@ -79,7 +79,7 @@ def test_title_chunks_spell_the_whole_list_in_bounded_rows(spark):
     assert [title for *_, titles in chunks for title in titles] == [f"Page {seq}" for seq in range(500)]
 
 
-@pytest.mark.parametrize("tasks", ["1", "8", "64"])
+@pytest.mark.parametrize("tasks", ["1", "8", "4000"])
 def test_neighbours_do_not_depend_on_where_groups_are_cut(spark, tasks):
     groups = defaultdict(list)
     for key, _, seq in sorted(hot_rows(), key=lambda row: row[1:]):
@@ -91,7 +91,14 @@ def test_neighbours_do_not_depend_on_where_groups_are_cut(spark, tasks):
     ]
     with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
         result = with_neighbours(to_frame(spark, hot_rows(), ORDERED), ["key"], ["tick", "seq"], ["seq"])
-        assert sorted_rows(result, "seq", "position", "previous", "following") == sorted(expected)
+    assert sorted_rows(result, "seq", "position", "previous", "following") == sorted(expected)
+
+
+def test_thousands_of_cuts_can_be_planned(spark):
+    rows = spark.range(200_000).select((F.col("id") % 3).alias("key"), F.col("id").alias("seq"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        result = with_neighbours(rows, ["key"], ["seq"], ["seq"])
+    assert result.where("previous.seq + 3 = seq AND position = seq DIV 3 + 1").count() == 200_000 - 3
 
 
 def test_a_group_that_holds_every_row_is_shared_among_tasks(spark):
