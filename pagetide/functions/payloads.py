@@ -25,7 +25,9 @@ def is_blank(text: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` holds a complete JSON value of any type."""
-    return F.try_parse_json(text).isNotNull()
+    # The first parser refuses an object with a repeated key. The second runs only when the first has failed.
+    fields = F.from_json(text, f"{_PROBLEM} STRING", _STRICT)
+    return F.try_parse_json(text).isNotNull() | (fields.isNotNull() & fields[_PROBLEM].isNull())
 
 
 def read_fields(text: Column, schema: str) -> Column:
@@ -41,7 +43,7 @@ def if_complete_object(fields: Column, text: Column) -> Column:
 
     Only the few payloads on which ``read_fields`` met a problem are parsed a second time.
     """
-    complete = fields[_PROBLEM].isNull() | (text.rlike(r"\A\s*\{") & is_json(text))
+    complete = fields[_PROBLEM].isNull() | (text.rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull())
     return F.when(complete, fields.dropFields(_PROBLEM))
 
 

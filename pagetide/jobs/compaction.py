@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.literals import constant
-from pagetide.session import shuffle_partitions
 from pagetide.sources import files
 from pagetide.sources.tables import Layout, Part, Table
 from pagetide.sources.warehouse import APPENDED_TABLES, LAYOUTS, Warehouse
@@ -18,7 +18,7 @@ FILE_BYTES = 128 * 2**20
 
 
 def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> None:
-    """In each partition that has several small files, rewrite them as files of about ``file_bytes``.
+    """In each partition that has several small files, rewrite them as fewer files of up to about ``file_bytes``.
 
     Folders of large files are not read, so the cost follows what was appended and not the table's size.
     In a table with a key, rewritten rows with the same key are folded. In any other, the old files are given
@@ -71,16 +71,20 @@ def _small_folders(table: Table, file_bytes: int) -> tuple[list[Part], dict[str,
             small.append(part)
             file_counts[part.partition] += count
             byte_counts[part.partition] += size
-    chosen = [part for part in small if file_counts[part.partition] > 1]
-    return chosen, {part.partition: math.ceil(byte_counts[part.partition] / file_bytes) for part in chosen}
+    # If there are too few full files to keep every core busy, smaller ones are accepted.
+    per_core = byte_counts.total() / table.spark.sparkContext.defaultParallelism
+    size = min(file_bytes, max(per_core, file_bytes / 8))
+    filled = {partition: math.ceil(total / size) for partition, total in byte_counts.items()}
+    wanted_files = {partition: count for partition, count in filled.items() if count < file_counts[partition]}
+    return [part for part in small if part.partition in wanted_files], wanted_files
 
 
 def _arrange(rows: DataFrame, layout: Layout, wanted_files: dict[str, int]) -> DataFrame:
-    """Spread each partition over no more tasks than it should have files, so a huge date gets many."""
+    """Give each wanted file a task of its own, so a huge date is shared by many."""
     partition = _partition_text(layout)
-    shard = F.pmod(F.xxhash64(*rows.columns), constant(wanted_files, "map<string, int>")[partition])
-    tasks = max(sum(wanted_files.values()), shuffle_partitions(rows.sparkSession))
-    spread = rows.repartition(tasks, partition, shard)
+    first_tasks = dict(zip(wanted_files, accumulate(wanted_files.values(), initial=0)))
+    first, count = (constant(numbers, "map<string, int>")[partition] for numbers in (first_tasks, wanted_files))
+    spread = rows.repartitionById(sum(wanted_files.values()), first + F.pmod(F.hash(*rows.columns), count))
     return spread.sortWithinPartitions(*layout.sort_by) if layout.sort_by else spread
 
 

@@ -50,9 +50,14 @@ def refresh_hourly_rollups(
     _replace_hours(Warehouse(spark, target), events, ROLLUP_TABLES)
 
 
+def write_hourly_rollup(rollup: DataFrame, target: str, name: str) -> None:
+    """Store the rows of the rollup ``name`` under their hours, replacing those hours and no others."""
+    Warehouse(rollup.sparkSession, target)[name].replace_partitions(rollup)
+
+
 def replace_domain_hours(spark: SparkSession, source: str, target: str, span: TimeRange) -> None:
     """Recompute only the domain rollup, for those of the whole hours in ``span`` that have events."""
-    _replace_hours(Warehouse(spark, target), read_event_log(spark, source, span), ["domain_stats"])
+    write_hourly_rollup(rollups.hourly_domain_counts(read_event_log(spark, source, span)), target, "domain_stats")
 
 
 def backfill_hourly_counts(spark: SparkSession, source: str, target: str) -> None:
@@ -62,7 +67,7 @@ def backfill_hourly_counts(spark: SparkSession, source: str, target: str) -> Non
 
 def backfill_hourly_top_users(spark: SparkSession, source: str, target: str) -> None:
     """Compute the top-users rollup, with titles, for every hour of the event log."""
-    _replace_hours(Warehouse(spark, target), read_event_log(spark, source), ["top_users"])
+    write_hourly_rollup(rollups.top_users_rollup(read_event_log(spark, source)), target, "top_users")
 
 
 def catch_up_refreshes(spark: SparkSession, source: str, target: str, as_of: datetime) -> None:

@@ -55,6 +55,13 @@ def backfill_hourly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["top_users"].read()
 
 
+def write_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bot rollup of the whole log on its own, hour by hour, and return it."""
+    warehouse = new_warehouse(spark)
+    jobs.write_hourly_rollup(hourly_bot_counts(spark, data_dir), warehouse.root, "bot_stats")
+    return warehouse["bot_stats"].read()
+
+
 def hourly_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages per hour and domain."""
     return operators.hourly_domain_counts(page_log(spark, data_dir))

@@ -15,7 +15,7 @@ LOG_COLUMNS = [*event(1), "event_date"]
 
 def test_gate_forwards_any_complete_json_unchanged(spark):
     # Made-up frames, some of them corrupted on purpose.
-    passing = [GOOD, " 42\n", "null", "{}"]
+    passing = [GOOD, " 42\n", "null", "{}", '{"a": 1, "a": 2}']
     failing = [None, "", " \t", GOOD[:-1], "{'a': 1}"]
     frames = [frame(seq, data) for seq, data in enumerate(passing + failing)]
     frames += [frame(20 + seq, GOOD, kind) for seq, kind in enumerate(["Message", "message ", "ping", None])]

@@ -131,6 +131,14 @@ def test_compaction_merges_small_files_and_then_has_nothing_to_do(spark, warehou
     assert sorted_rows(log.read()) == before
 
 
+def test_a_hot_date_is_compacted_into_several_files(spark, log):
+    append_event_log(to_frame(spark, [event(seq) for seq in range(10, 20_000)]).repartition(40), log.path)
+    before = sorted_rows(log.read())
+    compact_table(log, file_bytes=100_000)
+    assert 1 < files_per_partition(log)["2024-01-03"] < 40
+    assert sorted_rows(log.read()) == before
+
+
 def test_compaction_leaves_large_files_alone(log):
     parts = log.parts()
     compact_table(log, file_bytes=100)
