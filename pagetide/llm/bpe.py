@@ -3,32 +3,24 @@
 from __future__ import annotations
 
 import json
-import re
-import struct
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from pagetide.llm.frames import with_computed
+from pagetide.llm.frames import slice_bounds, with_computed
+from pagetide.llm.pre_splitting import BYTE_OF_CHARACTER, SPECIAL_MARK, WordSplitter, token_bytes
 from pagetide.llm.token_automaton import WORD_END, TokenAutomaton
 from pagetide.llm.words import offsets_of
 
 _ID_BYTES = 4
-_CACHED_CHUNKS = 300_000
-_LONGEST_CACHED_CHUNK = 64
-
-# Byte-level vocabularies write these bytes as the Latin-1 characters they are, and the others as U+0100 onwards.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF_CHARACTER = {byte: byte for byte in _VISIBLE_BYTES} | dict(
-    enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=0x100)
-)
+# A word is encoded once per slice of text, so larger slices than usual pay off.
+_SLICE_BYTES = 8 << 20
 
 
 class Tokenizer:
@@ -44,39 +36,39 @@ class Tokenizer:
         _check_supported(definition)
         model = definition["model"]
         ids, suffix = model["vocab"], model.get("end_of_word_suffix")
-        base = {byte: ids[chr(character)] for character, byte in _BYTE_OF_CHARACTER.items()}
+        base = {byte: ids[chr(character)] for character, byte in BYTE_OF_CHARACTER.items()}
         if suffix:
-            base |= {byte | WORD_END: ids[chr(character) + suffix] for character, byte in _BYTE_OF_CHARACTER.items()}
+            base |= {byte | WORD_END: ids[chr(character) + suffix] for character, byte in BYTE_OF_CHARACTER.items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.automaton = TokenAutomaton(base, [(ids[left], ids[right], ids[left + right]) for left, right in pairs])
 
-        self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        front = tokenizers.Tokenizer.from_str(json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}}))
-        self._normalizer, self._pre_tokenizer = front.normalizer, front.pre_tokenizer
-        self.drops_white_space = self._words("a b\t\n\v\f\r.") == [b"a", b"b", b"."]
+        self.splitter = WordSplitter(definition)
+        self.special_ids = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
 
         # Without a decoder, a file decodes to its tokens as they are written, with spaces between them.
-        spell, self.separator = (_to_bytes, b"") if definition["decoder"] else (str.encode, b" ")
+        spell, self.separator = (token_bytes, b"") if definition["decoder"] else (str.encode, b" ")
         labels = {number: spell(token) for token, number in ids.items()}
-        labels |= {number: token.encode() for token, number in self.special_ids.items()}
+        labels |= {number: token for token, number in self.special_ids.items()}
         self.labels = pa.array([labels.get(number) for number in range(max(labels) + 1)], pa.binary())
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of one text."""
-        ids = []
-        for index, part in enumerate(self._special.split(text)):
-            if index % 2:
-                ids.append(self.special_ids[part])
-            else:
-                for word in self._words(part):
-                    ids += self.automaton.encode(word)
-        return ids
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text. Each distinct chunk is split once, and each distinct word encoded once."""
+        chunk_lists = self.splitter.chunks(texts)
+        chunks = chunk_lists.flatten().dictionary_encode()
+        word_lists = self.splitter.split(chunks.dictionary)
+        specials = pa.array([SPECIAL_MARK + token for token in self.special_ids], pa.binary())
+        words = pa.concat_arrays([specials, word_lists.flatten()]).dictionary_encode()
+
+        ordinary = words.dictionary[len(specials) :]
+        word_ids = [pa.array([[number] for number in self.special_ids.values()], pa.list_(pa.int32()))]
+        word_ids += [self._encode_words(ordinary[start:stop]) for start, stop in slice_bounds(ordinary)]
+        chunk_ids = _concatenated(word_lists, pa.concat_arrays(word_ids).take(words.indices[len(specials) :]))
+        return _concatenated(chunk_lists, chunk_ids.take(chunks.indices))
 
-    def _words(self, text: str) -> list[bytes]:
-        normal = self._normalizer.normalize_str(text) if self._normalizer is not None else text
-        return [_to_bytes(word) for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_buffer()
+        ids, offsets = self.automaton.encode(np.frombuffer(data, np.uint8), offsets_of(pc.binary_length(words)))
+        return pa.ListArray.from_arrays(offsets, ids)
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
@@ -84,8 +76,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) ->
 
     The ids are an array of integers, or if ``packed``, one binary value of little-endian unsigned 32-bit integers.
     """
-    encoder = partial(_encode, _ChunkCache(tokenizer), packed)
-    return with_computed(docs, encoder, f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}, n_tokens LONG")
+    schema = f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}, n_tokens LONG"
+    return with_computed(docs, partial(_encode, tokenizer, packed), schema, slice_size=_SLICE_BYTES)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -99,26 +91,16 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-class _ChunkCache(dict):
-    """The packed ids of the pieces of text that a task has met lately."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+def _encode(tokenizer: Tokenizer, packed: bool, texts: pa.Array) -> tuple:
+    lists = tokenizer.encode(texts)
+    ids = [own.astype("<u4").tobytes() for own in lists.to_numpy(zero_copy_only=False)] if packed else lists
+    return ids, pc.list_value_length(lists)
 
-    def __missing__(self, chunk: bytes) -> bytes:
-        ids = self.tokenizer.encode(chunk.decode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _CACHED_CHUNKS:
-            self.clear()
-        if len(chunk) <= _LONGEST_CACHED_CHUNK:
-            self[chunk] = packed
-        return packed
 
-
-def _encode(cache: _ChunkCache, packed: bool, texts: pa.Array) -> tuple:
-    split = bytes.split if cache.tokenizer.drops_white_space else lambda text: [text]
-    encoded = [b"".join(map(cache.__getitem__, split(text))) for text in texts.cast(pa.binary()).to_pylist()]
-    return encoded if packed else _unpack(encoded), [len(ids) // _ID_BYTES for ids in encoded]
+def _concatenated(lists: pa.Array, per_element: pa.Array) -> pa.Array:
+    """For each of ``lists``, the concatenation of the lists that ``per_element`` has for its elements."""
+    offsets = offsets_of(pc.list_value_length(per_element))[offsets_of(pc.list_value_length(lists))]
+    return pa.ListArray.from_arrays(offsets, per_element.flatten())
 
 
 def _decode(labels: pa.Array, separator: bytes, ids: pa.Array) -> list[pa.Array]:
@@ -137,10 +119,6 @@ def _unpack(packed: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(sizes // _ID_BYTES), np.frombuffer(b"".join(packed), "<i4"))
 
 
-def _to_bytes(token: str) -> bytes:
-    return token.encode() if token.isascii() else token.translate(_BYTE_OF_CHARACTER).encode("latin-1")
-
-
 def _check_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     last_split = splitter.get("pretokenizers", [splitter])[-1]

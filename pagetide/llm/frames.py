@@ -37,7 +37,9 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex.translate(str.maketrans('0123456789', 'ghijklmnop'))}"
 
 
-def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column) -> DataFrame:
+def with_computed(
+    rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column, slice_size: int = SLICE_SIZE
+) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns as arrays when given Arrow arrays of ``inputs``.
 
     The input defaults to the whole text. The first input holds strings, bytes or lists and is never null; rows are
@@ -49,7 +51,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for start, stop in slice_bounds(columns[0]):
+            for start, stop in slice_bounds(columns[0], slice_size):
                 results = compute(*(column[start:stop] for column in columns))
                 arrays = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -77,10 +79,10 @@ def map_batches(
     return rows.mapInArrow(evaluate, schema)
 
 
-def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold about ``SLICE_SIZE`` bytes or list elements each. A value is never cut."""
+def slice_bounds(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold about ``size`` bytes or list elements each. A value is never cut."""
     sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    slices = np.cumsum(sizes.to_numpy(), dtype=np.int64) // SLICE_SIZE
+    slices = np.cumsum(sizes.to_numpy(), dtype=np.int64) // size
     return pairwise([*np.flatnonzero(np.diff(slices, prepend=-1)).tolist(), len(values)])
 
 

@@ -13,16 +13,23 @@ these form one interval of columns, and a row of the table is a short sorted lis
 
 from __future__ import annotations
 
-from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import chain
+
+import numpy as np
+
+from pagetide.llm.words import offsets_of
 
 # A symbol is a byte, plus this flag on the last byte of a word.
 WORD_END = 256
+START = 0
 
 _SYMBOLS = 2 * WORD_END
-_START = 0
+# Stands for no token. The arrays by token have a spare last entry for it.
 _NONE = -1
+# With fewer words than this still under way, walking them one by one beats array operations.
+_FEW_WORDS = 32
 
 
 class TokenAutomaton:
@@ -39,92 +46,119 @@ class TokenAutomaton:
                 raise ValueError(f"The merge into token {merged} repeats a token or comes before its parts.")
             spellings[merged] = spellings[left] + spellings[right]
 
-        size = max(spellings) + 1
-        self._columns, extents = _number_columns(list(base.values()), merges, size)
-        targets = self._apply_gadgets(list(base.values()), merges, extents)
-        self._store_table(targets, size)
-        self._store_labels({token: spellings[token] for token in targets}, size)
+        self._size = max(spellings) + 2
+        columns, extents = _number_columns(list(base.values()), merges, self._size)
+        targets = _apply_gadgets(list(base.values()), merges, columns, extents)
+        self._columns = np.array(columns)
+        self._store_table(targets)
+        self._store_labels({spellings[token]: token for token in targets})
+
+    def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether each state has an arc with the token as its label."""
+        return np.searchsorted(self._gaps, states * self._size + self._columns[tokens], side="right") & 1 == 0
 
-    def step(self, state: int, token: int) -> int | None:
-        """The state that the arc ``token`` leads to, or None if ``state`` has no such arc. The start is state 0."""
-        first, last = self._rows[state], self._rows[state + 1]
-        if self._targets[token] == _NONE or bisect_right(self._gaps, self._columns[token], first, last) & 1:
-            return None
-        return self._targets[token]
+    def accepts(self, tokens: Sequence[int]) -> bool:
+        """Whether there is a path with these labels, so that byte-pair encoding would give exactly these tokens."""
+        labels = np.array(tokens, int)
+        return bool(self._lengths[labels].all() and self.has_arc(self._targets[[_NONE, *labels[:-1]]], labels).all())
 
-    def encode(self, word: bytes) -> list[int]:
-        """The labels of the one path that spells ``word``.
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For non-empty words laid end to end, the labels of the one path that spells each, and their offsets.
 
-        Arcs are tried longest first. Each prefix of the word is spelled by one path only, so stepping back out of a
-        dead end never leads to the same position twice, and the time is linear in the length of the word.
+        All words walk at once. Each takes the longest arc that it has not tried at its position, or steps back out
+        of a dead end. Only one path spells any prefix, so no arc is tried twice and the time is linear.
         """
-        if not word:
-            return []
-        symbols = list(word)
-        symbols[-1] |= self._word_end
-        branches, node_tokens, shorter, lengths = self._branches, self._node_tokens, self._shorter, self._lengths
-        path, state, position, end = [], _START, 0, len(symbols)
-        while position < end:
-            node = 0
-            for ahead in range(position, end):
-                if (deeper := branches.get(node * _SYMBOLS + symbols[ahead])) is None:
-                    break
-                node = deeper
-            token = node_tokens[node]
-            while (following := self.step(state, token)) is None:
-                while (token := shorter[token]) == _NONE:
-                    token = path.pop()
-                    position -= lengths[token]
-                    state = self._targets[path[-1]] if path else _START
-            path.append(token)
-            state, position = following, position + lengths[token]
-        return path
-
-    def _apply_gadgets(
-        self, base: list[int], merges: Sequence[tuple[int, int, int]], extents: list[int]
-    ) -> dict[int, list[int]]:
-        """The target of each token that labels an arc, as the bounds of the column intervals that it lacks."""
-        targets: dict[int, list[int]] = dict.fromkeys(base, [])
-        for left, right, merged in merges:
-            low = self._columns[right]
-            high = low + extents[right]
-            extents[left] -= extents[merged]
-            if left not in targets or right not in targets or bisect_right(targets[left], low) & 1:
-                continue
-            targets[merged] = targets[right]
-            gaps = targets[left]
+        untried = self._longest_labels(data, offsets)
+        ending = np.full(len(data), _NONE, np.int32)
+        positions, starts, stops = offsets[:-1], offsets[:-1], offsets[1:]
+        while len(positions) > _FEW_WORDS:
+            previous, tokens = np.where(positions > starts, ending[positions - 1], _NONE), untried[positions]
+            untried[positions] = self._shorter[tokens]
+            stuck = tokens == _NONE
+            passing = ~stuck & self.has_arc(self._targets[previous], tokens)
+            ending[positions[stuck] - 1] = _NONE
+            positions = positions + passing * self._lengths[tokens] - stuck * self._lengths[previous]
+            ending[positions[passing] - 1] = tokens[passing]
+            walking = positions < stops
+            positions, starts, stops = positions[walking], starts[walking], stops[walking]
+        for position, start, stop in zip(positions.tolist(), starts.tolist(), stops.tolist()):
+            self._finish_word(untried.data, ending.data, position, start, stop)
+        return ending[ending != _NONE], offsets_of(ending != _NONE)[offsets]
+
+    def _finish_word(self, untried: memoryview, ending: memoryview, position: int, start: int, stop: int) -> None:
+        """The walk of ``encode`` for a single word."""
+        gaps, columns, targets = self._gaps.data, self._columns.data, self._targets.data
+        shorter, lengths = self._shorter.data, self._lengths.data
+        while position < stop:
+            previous, token = ending[position - 1] if position > start else _NONE, untried[position]
+            untried[position] = shorter[token]
+            if token == _NONE:
+                ending[position - 1] = _NONE
+                position -= lengths[previous]
+            elif not bisect_right(gaps, targets[previous] * self._size + columns[token]) & 1:
+                position += lengths[token]
+                ending[position - 1] = token
+
+    def _longest_labels(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte, the longest label that starts there and stays within the word."""
+        symbols, is_last = data.astype(np.int64), np.zeros(len(data), bool)
+        symbols[offsets[1:] - 1] |= self._word_end
+        is_last[offsets[1:] - 1] = True
+        longest = np.empty(len(data), np.int32)
+        ahead, nodes, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        while len(ahead):
+            branches = nodes * _SYMBOLS + symbols[ahead]
+            earlier = self._branch_bits[branches >> 6] << 63 - (branches & 63)
+            found = np.flatnonzero(earlier < 0)
+            ahead = ahead[found]
+            nodes = self._branches_before[branches[found] >> 6] + np.bitwise_count(earlier[found].view(np.uint64))
+            longest[ahead - depth] = self._node_labels[nodes]
+            going_on = ~is_last[ahead]
+            ahead, nodes, depth = ahead[going_on] + 1, nodes[going_on], depth + 1
+        return longest
+
+    def _store_table(self, targets: Mapping[int, tuple[int, ...]]) -> None:
+        """Number the distinct states, and lay the rows end to end, so that one search finds state and column."""
+        states = {(): START}
+        self._targets = np.full(self._size, START)
+        self._targets[list(targets)] = [states.setdefault(gaps, len(states)) for gaps in targets.values()]
+        row_starts = np.repeat(np.arange(len(states)) * self._size, [len(gaps) for gaps in states])
+        self._gaps = row_starts + np.fromiter(chain.from_iterable(states), np.int64)
+
+    def _store_labels(self, labels: Mapping[tuple[int, ...], int]) -> None:
+        """A tree of the labels' symbols, with one bit per possible branch. The nth branch leads to node n."""
+        prefixes = {label[:length] for label in labels for length in range(len(label) + 1)}
+        nodes = {prefix: node for node, prefix in enumerate(sorted(sorted(prefixes), key=len))}
+        longest, branches = [_NONE], []
+        for prefix in list(nodes)[1:]:
+            longest.append(labels.get(prefix, longest[nodes[prefix[:-1]]]))
+            branches.append(nodes[prefix[:-1]] * _SYMBOLS + prefix[-1])
+        self._node_labels = np.array(longest, np.int32)
+        self._branch_bits = np.zeros(len(nodes) * _SYMBOLS // 64, np.int64)
+        np.bitwise_or.at(self._branch_bits, np.array(branches) >> 6, 1 << (np.array(branches) & 63))
+        self._branches_before = offsets_of(np.bitwise_count(self._branch_bits.view(np.uint64)))
+
+        self._shorter, self._lengths = np.full(self._size, _NONE), np.zeros(self._size, np.int64)
+        self._shorter[list(labels.values())] = [longest[nodes[label[:-1]]] for label in labels]
+        self._lengths[list(labels.values())] = [len(label) for label in labels]
+
+
+def _apply_gadgets(
+    base: list[int], merges: Sequence[tuple[int, int, int]], columns: list[int], extents: list[int]
+) -> dict[int, tuple[int, ...]]:
+    """The target of each token that labels an arc, given as the bounds of the column intervals that it lacks."""
+    targets, extents = dict.fromkeys(base, ()), list(extents)
+    for left, right, merged in merges:
+        low, high = columns[right], columns[right] + extents[right]
+        extents[left] -= extents[merged]
+        if left in targets and right in targets and not bisect_right(targets[left], low) & 1:
+            targets[merged], gaps = targets[right], targets[left]
             before, after = bisect_left(gaps, low), bisect_right(gaps, high)
-            targets[left] = gaps[:before] + [low] * (before % 2 == 0) + [high] * (after % 2 == 0) + gaps[after:]
-        return targets
-
-    def _store_table(self, targets: Mapping[int, list[int]], size: int) -> None:
-        """Number the distinct states, and lay their rows end to end."""
-        states = {b"": _START}
-        self._gaps, self._rows, self._targets = array("i"), array("i", [0, 0]), array("i", [_NONE]) * size
-        for token, gaps in targets.items():
-            row = array("i", gaps).tobytes()
-            if row not in states:
-                states[row] = len(states)
-                self._gaps.frombytes(row)
-                self._rows.append(len(self._gaps))
-            self._targets[token] = states[row]
-
-    def _store_labels(self, spellings: Mapping[int, tuple[int, ...]], size: int) -> None:
-        """A tree of the labels' symbols. Each node has the longest label that it starts with."""
-        self._branches: dict[int, int] = {}
-        self._node_tokens = array("i", [_NONE])
-        self._shorter, self._lengths = array("i", [_NONE]) * size, array("i", [0]) * size
-        for token in sorted(spellings, key=lambda token: len(spellings[token])):
-            node = 0
-            for symbol in spellings[token]:
-                parent, node = node, self._branches.setdefault(node * _SYMBOLS + symbol, len(self._node_tokens))
-                if node == len(self._node_tokens):
-                    self._node_tokens.append(self._node_tokens[parent])
-            self._shorter[token], self._node_tokens[node] = self._node_tokens[node], token
-            self._lengths[token] = len(spellings[token])
-
-
-def _number_columns(base: list[int], merges: Sequence[tuple[int, int, int]], size: int) -> tuple[array, list[int]]:
+            targets[left] = gaps[:before] + (low,) * (before % 2 == 0) + (high,) * (after % 2 == 0) + gaps[after:]
+    return targets
+
+
+def _number_columns(base: list[int], merges: Sequence[tuple[int, int, int]], size: int) -> tuple[list, list]:
     """Each token's column, and how many columns it takes together with the tokens that extend it to the right.
 
     Extensions follow their token, those of later merges first. So at any moment, a token and all that is still to be
@@ -133,7 +167,7 @@ def _number_columns(base: list[int], merges: Sequence[tuple[int, int, int]], siz
     extents = [1] * size
     for left, _, merged in reversed(merges):
         extents[left] += extents[merged]
-    columns, free_end, taken = array("i", [0]) * size, [0] * size, 0
+    columns, free_end, taken = [0] * size, [0] * size, 0
     for token in base:
         columns[token] = taken
         free_end[token] = taken = taken + extents[token]
