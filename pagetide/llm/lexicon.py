@@ -32,7 +32,12 @@ _LISTED_WORDS = {
         nannte sagte schrieb  déclaré disait dit  dijo escribió llamó
     """,
 }
-LISTED_TERMS = {term: symbol for symbol, terms in _LISTED_WORDS.items() for term in terms.split()}
+LISTED_TERMS = {
+    form: symbol
+    for symbol, terms in _LISTED_WORDS.items()
+    for term in terms.split()
+    for form in (term, term.removesuffix(STEM_MARK))
+}
 
 _FILTER_BITS = 16
 
@@ -40,7 +45,8 @@ _FILTER_BITS = 16
 class Lexicon:
     """Gives each word its class. A term is a whole word, or a stem of up to eight bytes followed by ``*``.
 
-    A whole word goes before a stem, and a longer stem before a shorter one.
+    A stem matches the longer words that start with it. A whole word goes before a stem, and a longer stem before a
+    shorter one.
     """
 
     def __init__(self, terms: Mapping[str, Symbol]):
@@ -59,7 +65,7 @@ class Lexicon:
     def matches(self, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
         """Arrays of words and of the terms that they match, in rising order of precedence."""
         heads = words.heads()
-        stems = [lookup.find(heads & BYTE_MASKS[length]) for length, lookup in self._stems.items()]
+        stems = [lookup.find((heads & BYTE_MASKS[size]) * (words.lengths > size)) for size, lookup in self._stems.items()]
         return [*stems, self._whole.find(words.hashes())]
 
     def classify(self, words: Words) -> np.ndarray:

@@ -34,7 +34,9 @@ _LENGTH_PADDING = 50
 _SHORTEST_STEM_CHARS = 4
 _LONGEST_TERM_BYTES = 40
 _MIN_TOXIC_TEXTS = 3
-_MIN_PRECISION = 0.7
+_MIN_PRECISION = 0.6
+_MIN_GAIN = 2.0
+_WORTH_AFTER_MATCH = 0.7
 _CANDIDATE_TERMS = 2000
 
 
@@ -100,15 +102,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _candidate_terms(sample: DataFrame) -> list[str]:
-    """The words and stems that occur most, and mostly in toxic texts. A stem's counts are summed over its words."""
+    """The words and stems that occur most, and mostly in toxic texts, the most specific first."""
     counts = map_batches(sample, _count_words, "word STRING, toxic LONG, texts LONG")
     words = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     stems = [F.left("word", F.lit(chars)) for chars in range(_SHORTEST_STEM_CHARS, LONGEST_STEM_BYTES + 1)]
-    marked = [F.when(F.octet_length(stem) <= LONGEST_STEM_BYTES, F.concat(stem, F.lit(STEM_MARK))) for stem in stems]
-    terms = words.withColumn("term", F.explode(F.array_distinct(F.array("word", *marked)))).dropna()
+    longest = F.least(F.octet_length("word") - 1, F.lit(LONGEST_STEM_BYTES))
+    marked = [F.when(F.octet_length(stem) <= longest, F.concat(stem, F.lit(STEM_MARK))) for stem in stems]
+    terms = words.withColumn("term", F.explode(F.array("word", *marked))).dropna()
     summed = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     likely = summed.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (F.col("toxic") >= _MIN_PRECISION * F.col("texts")))
-    return [row.term for row in likely.orderBy(F.desc("toxic"), "term").limit(_CANDIDATE_TERMS).collect()]
+    candidates = [row.term for row in likely.orderBy(F.desc("toxic"), "term").limit(_CANDIDATE_TERMS).collect()]
+    return sorted(candidates, key=lambda term: (term.endswith(STEM_MARK), -len(term)))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -125,8 +129,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _select_insults(sample: DataFrame, candidates: list[str]) -> list[str]:
     """Greedily take the terms that best account for toxic texts which the terms before them leave unexplained.
 
-    A text is explained by three matches. That keeps out words which merely stand in the same few toxic texts, and
-    stems that are too short, as a clean text with a match costs more than a toxic one gains.
+    A toxic text is worth less with every match, which keeps out words that merely stand in the same few texts. A clean
+    text with a match always costs in full, which keeps out stems that are too short.
     """
     lexicon = Lexicon(dict.fromkeys(candidates, Symbol.INSULT))
 
@@ -140,16 +144,21 @@ def _select_insults(sample: DataFrame, candidates: list[str]) -> list[str]:
     lists, toxic = found["terms"].combine_chunks(), found["label"].to_numpy() == 1
     texts, terms = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
 
-    penalty = _MIN_PRECISION / (1 - _MIN_PRECISION) * max(1.0, toxic.sum() / max((~toxic).sum(), 1))
+    penalty = max(1.0, toxic.sum() / max((~toxic).sum(), 1))
+    spellings = np.array([term.removesuffix(STEM_MARK) for term in candidates])
     worth, chosen = np.where(toxic, 1.0, -penalty), []
     while len(terms) and not toxic.all():
         gains = np.bincount(terms, worth[texts])
-        if gains.max() < _MIN_TOXIC_TEXTS:
+        if gains.max() < _MIN_GAIN:
             break
-        taken = terms == gains.argmax()
-        chosen.append(candidates[gains.argmax()])
-        worth[texts[taken][toxic[texts[taken]]]] /= 2
-        texts, terms = texts[~taken], terms[~taken]
+        best = gains.argmax()
+        chosen.append(candidates[best])
+        matching = np.bincount(texts[terms == best], minlength=len(toxic)) > 0
+        worth[matching & toxic] *= _WORTH_AFTER_MATCH
+        # In these texts, a shorter or longer form of the term would only find the same word again.
+        related = np.strings.startswith(spellings, spellings[best]) | np.strings.startswith(spellings[best], spellings)
+        spent = matching[texts] & related[terms]
+        texts, terms = texts[~spent], terms[~spent]
     return chosen
 
 
