@@ -17,7 +17,6 @@ from pagetide.llm.training import sigmoid
 _BINS = 64
 # A pair's table merges this many neighbouring bins on each axis.
 _PAIR_COARSENING = 4
-_TREE_DEPTH = 2
 _LEAF_PENALTY = 1.0
 
 Term = tuple[int, ...]
@@ -33,7 +32,7 @@ class AdditiveModel:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, cycles: int = 80, pairs: int = 6, learning_rate: float = 0.05
+        cls, features: np.ndarray, labels: np.ndarray, cycles: int = 100, pairs: int = 6, learning_rate: float = 0.1
     ) -> AdditiveModel:
         """Learn from a matrix with one row per label. Without rows, every score is 0.5."""
         prior = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -60,7 +59,7 @@ class AdditiveModel:
         logits, cells = self._logits(bins), {term: _cells(term, bins) for term in terms}
         for _ in range(cycles):
             for term in terms:
-                tree = rate * _grow_tree(*_histograms(term, cells[term], sigmoid(logits), labels), _TREE_DEPTH)
+                tree = rate * _grow_tree(_histogram(term, cells[term], sigmoid(logits), labels))
                 self.tables[term] = self.tables.get(term, 0) + tree
                 logits += tree.take(cells[term])
 
@@ -69,8 +68,8 @@ class AdditiveModel:
         chances = sigmoid(self._logits(bins))
 
         def gain(pair: Term) -> float:
-            slopes, curvatures = _histograms(pair, _cells(pair, bins), chances, labels)
-            return float((_grow_tree(slopes, curvatures, _TREE_DEPTH) * slopes).sum())
+            sums = _histogram(pair, _cells(pair, bins), chances, labels)
+            return float((_grow_tree(sums) * sums[0]).sum())
 
         return sorted(combinations(range(len(bins)), 2), key=gain, reverse=True)
 
@@ -94,24 +93,37 @@ def _cells(term: Term, bins: np.ndarray) -> np.ndarray:
     return np.ravel_multi_index(bins[list(term)] * _shape(term)[0] // _BINS, _shape(term))
 
 
-def _histograms(term: Term, cells: np.ndarray, chances: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-    """Per cell, the sums of the slope and of the curvature of the log likelihood."""
-    shape = _shape(term)
-    return [np.bincount(cells, own, np.prod(shape)).reshape(shape) for own in (labels - chances, chances * (1 - chances))]
-
-
-def _grow_tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
-    """A regression tree over the cells, as the table of its Newton steps."""
-    slope, curvature = slopes.sum(), curvatures.sum()
-    best, split = slope**2 / (curvature + _LEAF_PENALTY), None
-    for axis in range(slopes.ndim if depth else 0):
-        others = tuple(other for other in range(slopes.ndim) if other != axis)
-        left, weight = (np.cumsum(sums.sum(axis=others))[:-1] for sums in (slopes, curvatures))
-        gains = left**2 / (weight + _LEAF_PENALTY) + (slope - left) ** 2 / (curvature - weight + _LEAF_PENALTY)
-        if gains.max(initial=0) > best:
-            best, split = gains.max(), (axis, int(gains.argmax()) + 1)
-    if split is None:
-        return np.full(slopes.shape, slope / (curvature + _LEAF_PENALTY))
-    axis, cut = split
-    halves = zip(np.split(slopes, [cut], axis), np.split(curvatures, [cut], axis))
-    return np.concatenate([_grow_tree(*half, depth - 1) for half in halves], axis)
+def _histogram(term: Term, cells: np.ndarray, chances: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per cell, the sums of the slope and of the curvature of the log likelihood, stacked on the first axis."""
+    derivatives = labels - chances, chances * (1 - chances)
+    return np.array([np.bincount(cells, own, np.prod(_shape(term))).reshape(_shape(term)) for own in derivatives])
+
+
+def _grow_tree(sums: np.ndarray) -> np.ndarray:
+    """A regression tree with four leaves over the cells of a histogram, as the table of its Newton steps.
+
+    The tree of a pair cuts one feature and then each side by the other. Its cuts are sought together, because in a
+    pure interaction the first one gains nothing on its own.
+    """
+    if sums.ndim == 2:
+        return np.concatenate([_stump(side) for side in np.split(sums, [_cut_gains(sums).argmax() + 1], axis=1)])
+    return max(_cross_tree(sums), _cross_tree(sums.swapaxes(1, 2)).T, key=lambda tree: (tree * sums[0]).sum())
+
+
+def _cross_tree(sums: np.ndarray) -> np.ndarray:
+    lower = sums.cumsum(axis=1)
+    upper = lower[:, -1:] - lower
+    last = (_cut_gains(lower).max(axis=-1) + _cut_gains(upper).max(axis=-1)).argmax()
+    return np.where(np.arange(sums.shape[1])[:, None] <= last, _stump(lower[:, last]), _stump(upper[:, last]))
+
+
+def _stump(sums: np.ndarray) -> np.ndarray:
+    """The Newton steps on both sides of the best cut through a row of cells."""
+    sides = np.split(sums, [_cut_gains(sums).argmax() + 1] if sums.size else [], axis=1)
+    return np.concatenate([np.full(len(slopes), slopes.sum() / (own.sum() + _LEAF_PENALTY)) for slopes, own in sides])
+
+
+def _cut_gains(sums: np.ndarray) -> np.ndarray:
+    """How much the loss falls with a cut after each cell of the last axis."""
+    left = sums.cumsum(axis=-1)
+    return sum(slopes**2 / (curvatures + _LEAF_PENALTY) for slopes, curvatures in (left, left[..., -1:] - left))

@@ -21,6 +21,7 @@ FEATURES = (
     ("n_sentences", "n_words"),
     ("n_short_words", "n_words"),
     ("n_repeat_words", "n_words"),
+    ("n_doubled_words", "n_words"),
     ("n_dup_lines", "n_lines"),
     ("n_symbols", "word_chars"),
     ("n_signs", "word_chars"),

@@ -7,7 +7,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pagetide.llm.frames import with_computed
-from pagetide.llm.words import CAPITAL, DIGIT, LETTER, OTHER, PhraseHasher, Texts, Words, mix, repeated_positions
+from pagetide.llm.words import (
+    CAPITAL,
+    DIGIT,
+    LETTER,
+    OTHER,
+    PhraseHasher,
+    Texts,
+    Words,
+    mix,
+    repeated_positions,
+    run_heads,
+)
 
 # Characters that are frequent in markup, code and spam, but rare in prose.
 SYMBOLS = b"#*$%&|<>"
@@ -19,6 +30,7 @@ STATISTICS = {
     "n_lines": "lines, split at line feeds, that have a word",
     "n_dup_lines": "such lines that equal an earlier one",
     "n_repeat_words": "words in a three-word window that the text has twice or more, the first occurrence included",
+    "n_doubled_words": "words that equal the one before",
     "n_letters": "letters of any script",
     "n_capitals": "upper-case letters",
     "n_digits": "digits and other numerals",
@@ -42,6 +54,7 @@ def measure(strings: pa.Array) -> dict[str, np.ndarray]:
     texts = Texts.of(strings)
     non_blank, starts_character = texts.non_blank(), texts.data & 0xC0 != 0x80
     words, kinds = texts.words(non_blank), texts.kinds() * starts_character
+    phrases = PhraseHasher(words)
     lines = [[*filter(bytes.strip, text.split(b"\n"))] for text in strings.cast(pa.binary()).to_pylist()]
     return {
         "n_words": words.counts(),
@@ -49,7 +62,8 @@ def measure(strings: pa.Array) -> dict[str, np.ndarray]:
         "n_symbols": texts.count(np.frombuffer(texts.data.tobytes().translate(_IS_SYMBOL), bool)),
         "n_lines": np.array([len(own) for own in lines]),
         "n_dup_lines": np.array([len(own) - len(set(own)) for own in lines]),
-        "n_repeat_words": words.count(_in_repeated_window(words)),
+        "n_repeat_words": words.count(_in_repeated_window(words, phrases)),
+        "n_doubled_words": words.count(~run_heads(phrases(np.arange(len(words)), 1)) & ~run_heads(words.owners())),
         "n_letters": texts.count(kinds >= LETTER),
         "n_capitals": texts.count(kinds == CAPITAL),
         "n_digits": texts.count(kinds == DIGIT),
@@ -59,9 +73,9 @@ def measure(strings: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _in_repeated_window(words: Words) -> np.ndarray:
+def _in_repeated_window(words: Words, phrases: PhraseHasher) -> np.ndarray:
     starts, owners = words.windows(_REPEAT_WINDOW)
-    repeated = starts[repeated_positions(PhraseHasher(words)(starts, _REPEAT_WINDOW) ^ mix(owners.view(np.uint64)))]
+    repeated = starts[repeated_positions(phrases(starts, _REPEAT_WINDOW) ^ mix(owners.view(np.uint64)))]
     inside = np.zeros(len(words), bool)
     inside[repeated[:, None] + np.arange(_REPEAT_WINDOW)] = True
     return inside
