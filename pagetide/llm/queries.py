@@ -7,6 +7,8 @@ are given as SHA-256 digests, so two runs can be compared without keeping a seco
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(export_path(data_dir, name))
 
 
+def sql_for(query: Callable[[SparkSession, str], DataFrame]) -> str | None:
+    """The result of ``query`` stated in DuckDB's SQL over the tables of an export, or None if SQL cannot state it."""
+    statement = resources.files(__package__) / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+
+
 def load_tokenizer(folder: str | None = None) -> Tokenizer:
     """The corpus's tokenizer, from ``folder`` or else from the one that the variable ``TOKENIZER_DIR`` names."""
     return Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
