@@ -19,6 +19,9 @@ from pagetide.session import materialize
 # Tasks work on about this many bytes of text at a time, which keeps their arrays small enough for the CPU cache.
 SLICE_SIZE = 1 << 19
 
+_MAX_FILTER_SLOTS = 1 << 19
+_KEYS_PER_SLOT = 4
+_SATURATED_KEYS_PER_SLOT = 32
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -114,6 +117,21 @@ def store(rows: DataFrame, name: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def likely_matches(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in the stored table, and a few others, so that a join need not shuffle the rest.
+
+    This is a Bloom filter, broadcast as at most ``_MAX_FILTER_SLOTS`` numbers. Keys too many for that pass every row.
+    """
+    keys = stored.count()
+    if keys > _SATURATED_KEYS_PER_SLOT * _MAX_FILTER_SLOTS:
+        return rows
+    slot = F.pmod(F.xxhash64(key), F.lit(min(keys // _KEYS_PER_SLOT + 1, _MAX_FILTER_SLOTS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52, 58)))
+    slots = stored.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    probed = rows.withColumn("slot", slot).join(F.broadcast(slots), "slot")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("slot", "bits")
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join stored ``findings``, at most one for each ``row`` key, to the documents that they are about."""
     key = spare_name()
