@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 _PROBLEM = "_unparsed"
 _STRICT = {
@@ -12,6 +18,16 @@ _STRICT = {
     "columnNameOfCorruptRecord": _PROBLEM,
 }
 
+# Spark stops reading after the first value. So a payload is parsed as the first element of an array, and has ended
+# properly only if the second element is the end mark. No payload can know the names of the array and the mark.
+_VALUES, _END = (f"_{uuid.uuid4().hex[:12]}" for _ in range(2))
+
+# How Spark spells the numbers whose original spelling it may have lost.
+_RESPELLED = r"\A-?(\d+\.\d+(E-?\d+)?|0|\"-?Infinity\")\z"
+_LONGEST_RESPELLED = 24
+# Everything up to the next number that is not within a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
+
 
 def utf8_text(value: Column) -> Column:
     """The bytes or text of a message as text, or null if they are not valid UTF-8."""
@@ -24,38 +40,56 @@ def is_blank(text: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether ``text`` holds a complete JSON value of any type."""
+    """Whether ``text`` holds one complete JSON value of any type, and nothing after it."""
     # The first parser refuses an object with a repeated key. The second runs only when the first has failed.
-    fields = F.from_json(text, f"{_PROBLEM} STRING", _STRICT)
-    return F.try_parse_json(text).isNotNull() | (fields.isNotNull() & fields[_PROBLEM].isNull())
+    fields = F.from_json(_enclosed(text), f"{_VALUES} ARRAY<STRUCT<{_END}: BOOLEAN>>, {_PROBLEM} STRING", _STRICT)
+    return _is_one_value(text) | (fields[_PROBLEM].isNull() & F.get(fields[_VALUES], 1)[_END].isNotNull())
 
 
 def read_fields(text: Column, schema: str) -> Column:
     """Read the fields of ``schema``. One that is missing or of the wrong type is null; the rest survive.
 
-    Pass the result to ``if_complete_object`` before use: Spark also salvages fields from some broken JSON.
+    The result is only for ``if_complete_object``, since Spark also salvages fields from some broken JSON.
     """
-    return F.from_json(text, f"{schema}, {_PROBLEM} STRING", _STRICT)
+    element = f"STRUCT<{schema}, {_END} BOOLEAN>"
+    return F.from_json(_enclosed(text), f"{_VALUES} ARRAY<{element}>, {_PROBLEM} STRING", _STRICT)
 
 
 def if_complete_object(fields: Column, text: Column) -> Column:
-    """The ``fields`` read from ``text``, or null unless ``text`` is a complete JSON object.
+    """The struct that ``read_fields`` got from ``text``, or null unless ``text`` is exactly one JSON object.
 
     Only the few payloads on which ``read_fields`` met a problem are parsed a second time.
     """
-    complete = fields[_PROBLEM].isNull() | (text.rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull())
-    return F.when(complete, fields.dropFields(_PROBLEM))
+    ended = F.get(fields[_VALUES], 1)[_END].isNotNull()
+    complete = ended & (fields[_PROBLEM].isNull() | (text.rlike(r"\A\s*\{") & _is_one_value(text)))
+    return F.when(complete, F.get(fields[_VALUES], 0).dropFields(_END))
+
+
+def with_numbers_as_written(payload: Column, text: Column, schema: str) -> Column:
+    """Restore the numbers in the text fields of ``payload``: Spark reads 1.50 as "1.5" and 0.0001 as "1.0E-4".
+
+    Only for a field that looks like such a number is ``text`` read again, with all its numbers quoted.
+    """
+    quoted, restored = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), payload
+    suspects = F.lit(False)
+    for path in _text_fields(StructType.fromDDL(schema)):
+        value = reduce(getitem, path, payload)
+        suspect = (F.octet_length(value) <= _LONGEST_RESPELLED) & value.rlike(_RESPELLED)
+        written = F.coalesce(F.when(suspect, F.get_json_object(quoted, f"$.{'.'.join(path)}")), value)
+        restored, suspects = restored.withField(".".join(path), written), suspects | suspect
+    return F.when(suspects, restored).otherwise(payload)
 
 
 def read_variant(text: Column) -> Column:
-    """Any JSON value as a variant that is safe to inspect, or null.
+    """Exactly one JSON value as a variant that is safe to inspect, or null.
 
     Half a surrogate pair in a key yields a variant on which Spark fails, so such halves become U+FFFD.
     """
     high, low = r"\\ud[89ab]\p{XDigit}{2}", r"\\ud[c-f]\p{XDigit}{2}"
     # With escaped backslashes respelled, every backslash that is left starts an escape.
     respelled = F.replace(text, F.lit("\\\\"), F.lit(r"\u005c"))
-    return F.try_parse_json(F.regexp_replace(respelled, f"(?i){high}(?!{low})|{low}(?<!{high}{low})", r"\\ufffd"))
+    mended = F.regexp_replace(respelled, f"(?i){high}(?!{low})|{low}(?<!{high}{low})", r"\\ufffd")
+    return F.when(_is_one_value(text), F.try_parse_json(mended))
 
 
 def members(value: Column) -> Column:
@@ -69,3 +103,19 @@ def json_type(value: Column) -> Column:
     names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
     lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
+
+
+def _enclosed(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+
+
+def _is_one_value(text: Column) -> Column:
+    return F.try_variant_get(F.try_parse_json(_enclosed(text)), f"$.{_VALUES}[1].{_END}", "boolean").isNotNull()
+
+
+def _text_fields(struct: StructType) -> Iterator[tuple[str, ...]]:
+    for field in struct:
+        if isinstance(field.dataType, StructType):
+            yield from ((field.name, *path) for path in _text_fields(field.dataType))
+        elif isinstance(field.dataType, StringType):
+            yield (field.name,)

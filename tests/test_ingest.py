@@ -38,6 +38,26 @@ def test_nothing_is_salvaged_from_broken_messages(spark):
     assert rows_of(ingest.parse_raw_events(messages), "payload") == [(None,)] * len(broken)
 
 
+def test_text_after_a_complete_object_spoils_the_message(spark):
+    # Made-up payloads, corrupted on purpose.
+    endings = [" junk", "}", GOOD[:40], GOOD, f",{GOOD}", ",", "]", "]}", '],"values":[{}', "\0"]
+    values = [GOOD + ending for ending in [" \r\n", *endings]]
+    messages = to_frame(spark, [message(seq, value) for seq, value in enumerate(values)], schemas.MESSAGE)
+    frames = to_frame(spark, [frame(seq, value) for seq, value in enumerate(values)], schemas.FRAME)
+    for survivors in (ingest.complete_events(messages), ingest.identify_events(messages), ingest.gate_messages(frames)):
+        assert rows_of(survivors, "seq") == [(0,)]
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    numbers = ["20240103.5", "0.0001", "1.50", "-0", "1e3", "-2.5E-400", "1E999", "12345678901234567890123"]
+    row = event(1, page_title="@", user_name="@", comment='"page_title": 7.0, \\')
+    for build, read in [(raw_payload, ingest.complete_events), (clean_payload, ingest.events_from_messages)]:
+        values = [build(row).replace('"@"', spelled) for spelled in [*numbers, '"1.0E-4"']]
+        messages = to_frame(spark, [message(seq, value) for seq, value in enumerate(values)], schemas.MESSAGE)
+        expected = [(seq, text, text, row["comment"]) for seq, text in enumerate([*numbers, "1.0E-4"])]
+        assert sorted_rows(read(messages), "seq", "page_title", "user_name", "comment") == expected
+
+
 def test_clean_messages_omit_null_fields_and_keep_empty_ones(spark):
     value = raw_payload(event(1, domain="", user_name=None), comment=None)
     clean = ingest.encode_events(ingest.complete_events(to_frame(spark, [message(9, value)], schemas.MESSAGE)))

@@ -37,10 +37,8 @@ def random_payloads(build, fields: list[str], count: int = 6000) -> list[tuple[s
             text = text[:at] + chance.choice(["", *'"\\{}[],: \t\n0e.-']) + text[at + chance.randrange(2) :]
         try:
             payloads.append((text, json.loads(text, object_pairs_hook=unique_keys)))
-        except json.JSONDecodeError as problem:
-            # Spark ignores text after a complete value, and no rule depends on it.
-            if problem.msg != "Extra data":
-                payloads.append((text, BROKEN))
+        except json.JSONDecodeError:
+            payloads.append((text, BROKEN))
         except KeyError:
             continue
     return payloads
