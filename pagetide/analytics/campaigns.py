@@ -1,9 +1,10 @@
 """Mass creation: the templates that scripts fill in, and the campaigns that share one.
 
 A template is a text with slots, ``<#>`` for a number and ``<*>`` for a word, such as ``Lake_<*>_(<#>)``. Many
-titles that fit one template may be chance, because people reuse common words. It is a campaign only if the
-comments of those pages follow one template too. Accounts, domains and bot flags play no part in the search,
-so a campaign is found however it is spread over them.
+titles that share one word may be chance, because people reuse common words. They are a campaign if they share a
+second word, if their word is hardly used elsewhere although several others vary around it, or if their comments
+follow one template too. Accounts, domains and bot flags play no part in the search, so a campaign is found however
+it is spread over them.
 """
 
 from __future__ import annotations
@@ -13,32 +14,39 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.text import NAMESPACES
 from pagetide.operators.joins import balanced_join
 from pagetide.session import materialize
 
 NUMBER_SLOT, WORD_SLOT = "<#>", "<*>"
 
 _NUMBER, _WORD = r"\p{Nd}+", r"[\p{L}\p{M}]+"
+_NAMESPACE = rf"\A(?:{'|'.join(NAMESPACES)}):"
+
+# A word belongs to the template of another if this share of that one's titles have it too.
+_MIN_COMPANY = 0.6
+# A word is peculiar to a template that accounts for this share of all its uses.
+_MIN_PECULIARITY = 0.8
 
 
 def campaign_events(events: DataFrame, min_titles: int = 20, min_agreement: float = 2 / 3) -> DataFrame:
     """The events that belong to a campaign, with ``campaign_id`` and the campaign's two templates.
 
-    A campaign needs ``min_titles`` different titles, so redeliveries of one event are none, and at least
-    ``min_agreement`` of its events must fit its comment template; ``comment_share`` says how many do. The id
-    depends on the title template alone and is the same in every run.
+    A campaign needs ``min_titles`` different titles, so redeliveries of one event are none. Unless its titles speak
+    for themselves, ``min_agreement`` of its events must fit its comment template; ``comment_share`` says how many
+    do. The id depends on the title template alone and is the same in every run.
     """
     titled = events.withColumn("title_form", _mask_numbers("page_title"))
     templates = materialize(_title_templates(titled, min_titles), "title-templates")
-    sizes = templates.groupBy("title_template").agg(F.sum("titles").alias("titles"))
+    sizes = templates.groupBy("title_template").agg(F.sum("titles").alias("titles"), F.max("evident").alias("evident"))
     fitted = balanced_join(titled, templates, ["title_form"])
     campaigns = (
         _comment_templates(fitted)
         .join(sizes, "title_template")
-        .where((F.col("titles") >= min_titles) & (F.col("comment_share") >= min_agreement))
+        .where((F.col("titles") >= min_titles) & (F.col("evident") | (F.col("comment_share") >= min_agreement)))
         .withColumn("campaign_id", F.lpad(F.hex(F.xxhash64("title_template")), 16, "0"))
     )
-    campaigns = materialize(campaigns.drop("titles"), "campaigns")
+    campaigns = materialize(campaigns.drop("titles", "evident"), "campaigns")
     campaign_forms = balanced_join(templates, campaigns, ["title_template"], spread_by="title_form")
     return balanced_join(titled, materialize(campaign_forms, "campaign-forms"), ["title_form"]).select(
         *events.columns, "campaign_id", "title_template", "comment_template", "comment_share"
@@ -73,40 +81,52 @@ def summarize_campaigns(members: DataFrame) -> DataFrame:
 
 
 def _title_templates(titled: DataFrame, min_titles: int) -> DataFrame:
-    """Map each ``title_form`` and its number of ``titles`` to the most specific template that enough fit.
+    """Map each ``title_form`` and its number of ``titles`` to a template, which may be ``evident`` on its own.
 
-    That is the form itself if its numbers vary enough, or else the form with one word made a slot.
+    An anchor is a word that at least ``min_titles`` titles have at the same place of the same outline. Its template
+    keeps the anchors that accompany it in most of those titles, and any number of other words may vary. A form gets
+    the best supported of the templates that it fits, an evident one first.
     """
     forms = titled.groupBy("title_form").agg(F.count_distinct(F.xxhash64("page_title")).alias("titles"))
-    forms = materialize(forms, "title-forms")
-    is_template = F.col("titles") >= min_titles
-
-    variants = _one_word_variants(forms.where(~is_template))
-    support = variants.groupBy("variant").agg(F.sum("titles").alias("support"))
-    support = materialize(support.where(F.col("support") >= min_titles), "title-variants")
-    template = _mask_words("title_form", keep=lambda word, at: at != F.col("slot"))
-    with_word_slot = (
-        balanced_join(variants, support, ["variant"], spread_by="title_form")
-        .groupBy(*forms.columns)
-        .agg(F.max(F.struct("support", "slot"))["slot"].alias("slot"))
-        .select(*forms.columns, template.alias("title_template"))
+    named = forms.withColumn("name", F.regexp_replace("title_form", _NAMESPACE, ""))
+    anchored = materialize(_with_anchors(materialize(named, "title-forms"), min_titles), "anchored-forms")
+    by_anchor = anchored.select("*", F.inline("anchors")).drop("at")
+
+    fixed_words = (
+        by_anchor.select("place", "support", "titles", F.explode("anchors").alias("companion"))
+        .groupBy("place", "support", "companion")
+        .agg(F.sum("titles").alias("together"))
+        .where(F.col("together") >= _MIN_COMPANY * F.col("support"))
+        .groupBy("place")
+        .agg(F.sort_array(F.collect_list("companion")).alias("fixed"))
     )
-    return forms.where(is_template).withColumn("title_template", F.col("title_form")).unionByName(with_word_slot)
+    offered = balanced_join(by_anchor, materialize(fixed_words, "anchor-templates"), ["place"], spread_by="title_form")
+    fitting = offered.where(F.size(F.array_except("fixed.place", "anchors.place")) == 0)
 
+    varies_widely = (F.size(_words("name")) > 2) | F.col("name").contains(NUMBER_SLOT)
+    evident = (F.size("fixed") > 1) | (F.col("peculiar") & varies_widely)
+    best = F.max(F.struct(evident.alias("evident"), "support", F.col("fixed.at").alias("at"))).alias("best")
+    name = _mask_words("name", keep=lambda word, at: F.array_contains("best.at", at))
+    template = F.concat(F.regexp_extract("title_form", _NAMESPACE, 0), name).alias("title_template")
+    return fitting.groupBy(*named.columns).agg(best).select(*forms.columns, template, "best.evident")
 
-def _one_word_variants(forms: DataFrame) -> DataFrame:
-    """For each word of each form that has several: its position ``slot``, and a hash of all the rest.
 
-    A form's hash is the XOR of those of its words and its outline, so taking out a word is one step.
+def _with_anchors(forms: DataFrame, min_titles: int) -> DataFrame:
+    """The forms that have ``anchors``, each with its position ``at``, its ``support`` and whether it is ``peculiar``.
+
+    ``place`` is a hash of the word, its position and the outline. A form without words has the empty one.
     """
-    outline = F.xxhash64(F.regexp_replace("title_form", _WORD, WORD_SLOT))
-    word_hashes = F.transform(_words("title_form"), lambda word, at: F.xxhash64(at, word))
-    return (
-        forms.withColumn("hashes", word_hashes)
-        .withColumn("whole", F.aggregate("hashes", outline, lambda so_far, word: so_far.bitwiseXOR(word)))
-        .select("*", F.posexplode(F.when(F.size("hashes") > 1, F.col("hashes"))).alias("slot", "own"))
-        .select(*forms.columns, "slot", F.col("whole").bitwiseXOR(F.col("own")).alias("variant"))
-    )
+    outline = F.concat(F.regexp_extract("title_form", _NAMESPACE, 0), F.regexp_replace("name", _WORD, WORD_SLOT))
+    outlined = forms.withColumn("outline", F.xxhash64(outline))
+    words = outlined.select("*", F.posexplode_outer(_words("name")).alias("at", "word"))
+    placed = words.fillna({"at": 0, "word": ""}).withColumn("place", F.xxhash64("outline", "at", "word"))
+    places = materialize(placed.groupBy("place", "word").agg(F.sum("titles").alias("support")), "word-places")
+    uses = places.groupBy("word").agg(F.sum("support").alias("uses"))
+    peculiar = (F.col("support") >= _MIN_PECULIARITY * F.col("uses")) & (F.col("word") != "")
+    anchors = places.where(F.col("support") >= min_titles).join(uses, "word")
+    anchors = materialize(anchors.select("place", "support", peculiar.alias("peculiar")), "anchors")
+    found = balanced_join(placed, anchors, ["place"], spread_by="title_form")
+    return found.groupBy(*forms.columns).agg(F.collect_list(F.struct("at", *anchors.columns)).alias("anchors"))
 
 
 def _comment_templates(fitted: DataFrame) -> DataFrame:

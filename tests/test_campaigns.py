@@ -57,6 +57,17 @@ def test_templates_have_slots_for_what_varies(members):
     ]
 
 
+def test_campaigns_in_which_several_words_vary_are_found_whole(spark):
+    chance = random.Random(3)
+    templates = ["{}_river_{}_basin", "User_talk:{}_{}_of_{}_county_{}", "{}_{}_station"]
+    titles = [template.format(*chance.choices(WORDS, k=4)) for template in templates for _ in range(40)]
+    planted = [event(seq, page_title=title, comment="x " * (seq % 5)) for seq, title in enumerate(titles, 5000)]
+    found = campaign_events(to_frame(spark, planted_events() + planted))
+    assert sorted_rows(found, "seq") == [(seq,) for seq in [*range(100), *range(5000, 5120)]]
+    summaries = rows_of(summarize_campaigns(found.where("seq >= 5000")), "title_template", "event_count")
+    assert sorted(summaries) == sorted((template.replace("{}", "<*>"), 40) for template in templates)
+
+
 def test_campaigns_cover_the_bots_of_the_sample_without_seeing_their_flags(spark, sample_export):
     found = {seq for (seq,) in rows_of(campaign_pages(spark, sample_export), "seq")}
     flags = rows_of(read_export(spark, sample_export, "page_log"), "seq", "user_is_bot")
