@@ -33,8 +33,6 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A rollup has a small folder per hour, and a task for each would cost more than listing it.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

@@ -43,3 +43,7 @@ def test_a_failing_action_does_not_cut_the_others_short(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_file_listing_is_left_to_the_cluster(spark):
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
