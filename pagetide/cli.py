@@ -10,12 +10,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.jobs import compaction, end_to_end, loading, rollups
+from pagetide.jobs import compaction, end_to_end, loading, repair, rollups
 from pagetide.plans.catalog import PLANS
 from pagetide.serving import Answers
 from pagetide.session import build_session
 from pagetide.sources.topics import EARLIEST, LATEST, Pace
-from pagetide.sources.warehouse import KEYED_TABLES
+from pagetide.sources.warehouse import KEYED_TABLES, create_warehouse
 from pagetide.streaming import counts, ingest, patterns
 
 STREAMS = [
@@ -38,11 +38,13 @@ STREAMS = [
     patterns.pair_redirects,
 ]
 BATCH_JOBS = [
+    create_warehouse,
     end_to_end.feed_to_reports,
     loading.backfill_event_log,
     loading.quarantine_frames,
     loading.rebuild_keyed_tables,
     loading.merge_events,
+    repair.repair_repeated_events,
     rollups.refresh_hourly_rollups,
     rollups.backfill_hourly_counts,
     rollups.backfill_hourly_top_users,
@@ -60,6 +62,9 @@ QUESTIONS = [
     Answers.domain_count,
     Answers.page,
     Answers.user_activity,
+    Answers.latest_events,
+    Answers.preview,
+    Answers.spot_check,
 ]
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
@@ -68,7 +73,7 @@ _DATE = {"type": date.fromisoformat, "metavar": "DATE"}
 # A command gets an option for each parameter of its function that is listed here.
 _OPTIONS = {
     "source": {"help": "a path, kafka://host:port/topic, events:<path> or <JDBC URL>#<table>"},
-    "target": {"help": "the warehouse folder, or the topic to publish to"},
+    "target": {"help": "the warehouse folder, or the topic or database table to write to"},
     "checkpoint": {"help": "a shared folder of this job's own, from which it resumes"},
     "data_dir": {"help": "the folder of an export"},
     "start_at": {"choices": [EARLIEST, LATEST], "help": "where the first run starts"},
@@ -84,6 +89,10 @@ _OPTIONS = {
     "day": _DATE | {"help": "the date to forecast"},
     "load_name": {"help": "identifies the load, so that a retry is not counted twice"},
     "tables": {"nargs": "+", "choices": list(KEYED_TABLES), "help": "the keyed tables to merge into"},
+    "table": {"choices": list(KEYED_TABLES), "help": "the keyed table to show"},
+    "rows": {"type": int, "help": "the number of rows to show"},
+    "seq_offset": {"type": int, "help": "added to every seq of an archive that has a numbering of its own"},
+    "key_buckets": {"type": int, "help": "the number of buckets of the page and user tables"},
     "file_bytes": {"type": int, "help": "the file size to aim for"},
     "share": {"type": float, "help": "the share of a day's pages that makes a creator heavy"},
     "user_id": {"type": int},

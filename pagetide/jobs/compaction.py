@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
-from itertools import accumulate
+from collections import Counter, defaultdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +15,18 @@ from pagetide.sources.tables import Layout, Part, Table
 from pagetide.sources.warehouse import APPENDED_TABLES, LAYOUTS, Warehouse
 
 FILE_BYTES = 128 * 2**20
+FOLD_SHARE = 0.1
 
 
-def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> None:
+def compact_table(table: Table, file_bytes: int = FILE_BYTES, fold_share: float = FOLD_SHARE) -> None:
     """In each partition that has several small files, rewrite them as fewer files of up to about ``file_bytes``.
 
     Folders of large files are not read, so the cost follows what was appended and not the table's size.
-    In a table with a key, rewritten rows with the same key are folded. In any other, the old files are given
+    In a table with a key, rewritten rows with the same key are folded, and a whole partition is rewritten once
+    the rows that may replace others reach ``fold_share`` of it. In any other table, the old files are given
     up only if the new ones hold as many rows. The swap is one step, and appends may go on meanwhile.
     """
-    old, wanted_files = _small_folders(table, file_bytes)
+    old, wanted_files = _worth_rewriting(table, file_bytes, fold_share)
     if not old:
         return
     fold, rows = table.layout.fold, table.scan(old)
@@ -37,7 +39,7 @@ def compact_table(table: Table, file_bytes: int = FILE_BYTES) -> None:
 
 
 def compact_warehouse(spark: SparkSession, target: str, file_bytes: int = FILE_BYTES) -> None:
-    """Compact the tables of a warehouse that grow by appends. The streams can keep running."""
+    """Compact the tables that grow by appends. Streams can keep running, unless a single writer was promised."""
     warehouse = Warehouse(spark, target)
     for name in APPENDED_TABLES:
         compact_table(warehouse[name], file_bytes)
@@ -61,31 +63,38 @@ def files_per_partition(table: Table) -> Counter[str]:
     return counts
 
 
-def _small_folders(table: Table, file_bytes: int) -> tuple[list[Part], dict[str, int]]:
-    """The folders worth rewriting, and for each of their partitions the number of files that they fill."""
-    small, file_counts, byte_counts = [], Counter(), Counter()
-    for part in table.parts():
-        count = files.count_parquet_files(table.spark, table.folder(part))
-        size = files.total_bytes(table.spark, table.folder(part))
-        if size < count * file_bytes / 2:
-            small.append(part)
-            file_counts[part.partition] += count
-            byte_counts[part.partition] += size
-    # If there are too few full files to keep every core busy, smaller ones are accepted.
-    per_core = byte_counts.total() / table.spark.sparkContext.defaultParallelism
-    size = min(file_bytes, max(per_core, file_bytes / 8))
-    filled = {partition: math.ceil(total / size) for partition, total in byte_counts.items()}
-    wanted_files = {partition: count for partition, count in filled.items() if count < file_counts[partition]}
-    return [part for part in small if part.partition in wanted_files], wanted_files
+def _worth_rewriting(table: Table, file_bytes: int, fold_share: float) -> tuple[list[Part], dict[str, int]]:
+    """The folders to rewrite, and for each of their partitions the number of files that they fill."""
+    sizes = {part: files.total_bytes(table.spark, table.folder(part)) for part in table.parts()}
+    counts = {part: files.count_parquet_files(table.spark, table.folder(part)) for part in sizes}
+    partitions = defaultdict(list)
+    for part in sizes:
+        partitions[part.partition].append(part)
+
+    old, wanted_files = [], {}
+    for partition, parts in partitions.items():
+        total = sum(map(sizes.get, parts))
+        stale = table.layout.fold and len(parts) > 1 and total - max(map(sizes.get, parts)) >= fold_share * total
+        chosen = parts if stale else [part for part in parts if sizes[part] < counts[part] * file_bytes / 2]
+        filled = math.ceil(sum(map(sizes.get, chosen)) / file_bytes)
+        # Cutting several files by range can leave one more than was asked for, which is no reason to start over.
+        if stale or sum(map(counts.get, chosen)) > filled + (filled > 1):
+            old += chosen
+            wanted_files[partition] = filled
+    return old, wanted_files
 
 
 def _arrange(rows: DataFrame, layout: Layout, wanted_files: dict[str, int]) -> DataFrame:
-    """Give each wanted file a task of its own, so a huge date is shared by many."""
-    partition = _partition_text(layout)
-    first_tasks = dict(zip(wanted_files, accumulate(wanted_files.values(), initial=0)))
-    first, count = (constant(numbers, "map<string, int>")[partition] for numbers in (first_tasks, wanted_files))
-    spread = rows.repartitionById(sum(wanted_files.values()), first + F.pmod(F.hash(*rows.columns), count))
-    return spread.sortWithinPartitions(*layout.sort_by) if layout.sort_by else spread
+    """Give each wanted file a task of its own. The files of a partition get separate ranges of ``sort_by``."""
+    partition, order = _partition_text(layout), layout.sort_by or rows.columns
+    single = [name for name, count in wanted_files.items() if count == 1]
+    pieces = []
+    if single:
+        task = constant({name: number for number, name in enumerate(single)}, "map<string, int>")[partition]
+        pieces.append(rows.where(partition.isin(single)).repartitionById(len(single), task))
+    if ranges := sum(wanted_files.values()) - len(single):
+        pieces.append(rows.where(~partition.isin(single)).repartitionByRange(ranges, partition, *order))
+    return reduce(DataFrame.union, (piece.sortWithinPartitions(partition, *order) for piece in pieces))
 
 
 def _partition_text(layout: Layout) -> Column:

@@ -17,18 +17,23 @@ from pagetide.sources.topics import FolderTopic
 from pagetide.sources.warehouse import KEYED_TABLES, Warehouse
 
 
-def backfill_event_log(spark: SparkSession, source: str, target: str) -> None:
+def backfill_event_log(spark: SparkSession, source: str, target: str, seq_offset: int = 0) -> None:
     """Load the frames archived at ``source`` into the event log, by the same rules as the streams.
 
-    Frames that are in the log already, from an earlier run or from the streams, are not added again.
+    Frames that are in the log already, from an earlier run or from the streams, are not added again. If the log has
+    another event under the ``seq`` of a frame, the job fails and stores nothing. ``seq_offset`` is added to every
+    ``seq``, which moves an archive with a numbering of its own out of the way.
     """
-    frames = FolderTopic(spark, source, schemas.FRAME).read()
+    frames = _archived_frames(spark, source, seq_offset)
     _append_unseen(Warehouse(spark, target)["event_log"], events_from_frames(frames), frames)
 
 
-def quarantine_frames(spark: SparkSession, source: str, target: str) -> None:
-    """Store each frame at ``source`` that cannot reach the log, unchanged and once, with the reason."""
-    frames = FolderTopic(spark, source, schemas.FRAME).read()
+def quarantine_frames(spark: SparkSession, source: str, target: str, seq_offset: int = 0) -> None:
+    """Store each frame at ``source`` that cannot reach the log, unchanged and once, with the reason.
+
+    Frames are recognized and renumbered as by ``backfill_event_log``.
+    """
+    frames = _archived_frames(spark, source, seq_offset)
     rejected = classify_frames(frames).where(F.col("reason").isNotNull())
     _append_unseen(Warehouse(spark, target)["quarantine"], rejected, frames)
 
@@ -58,10 +63,20 @@ def merge_events(
     run_together(spark, (partial(warehouse[name].merge, KEYED_TABLES[name](events), batch) for name in tables))
 
 
+def _archived_frames(spark: SparkSession, source: str, seq_offset: int) -> DataFrame:
+    return FolderTopic(spark, source, schemas.FRAME).read().withColumn("seq", F.col("seq") + seq_offset)
+
+
 def _append_unseen(table: Table, rows: DataFrame, frames: DataFrame) -> None:
-    """Append those ``rows``, made from ``frames``, whose ``seq`` the table lacks."""
-    if table.parts():
-        # The bounds let Parquet statistics skip the rest of a table that may be far larger than the archive.
-        low, high = frames.agg(F.min("seq"), F.max("seq")).first()
-        rows = rows.join(table.read().where(F.col("seq").between(low, high)), "seq", "left_anti")
-    table.append(rows)
+    """Append those ``rows``, made from ``frames``, that the table lacks. Raises ``ValueError`` if a seq is taken."""
+    if not table.parts():
+        table.append(rows)
+        return
+    # The bounds let Parquet statistics skip the rest of a table that may be far larger than the archive.
+    low, high = frames.agg(F.min("seq"), F.max("seq")).first()
+    content = F.xxhash64(*table.schema.names).alias("content")
+    stored = table.read().where(F.col("seq").between(low, high)).select("seq", content)
+    unseen = table.stage(rows.select("*", content).join(stored, stored.columns, "left_anti"))
+    if clash := table.scan(unseen).select("seq").join(stored, "seq", "left_semi").first():
+        raise ValueError(f"{table.path} has another row with seq {clash.seq}. Load this archive with a seq offset.")
+    table.commit(unseen)

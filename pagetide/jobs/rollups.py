@@ -5,12 +5,12 @@ An hour is always replaced as a whole, so a count that changes leaves no stale r
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.analytics.sketches import creator_sketches
@@ -25,12 +25,13 @@ from pagetide.functions.times import (
     report_range,
 )
 from pagetide.operators import rollups
-from pagetide.operators.ingest import events_from_messages
-from pagetide.session import run_together
+from pagetide.operators.keyed import sum_per_key
+from pagetide.session import materialize, run_together
 from pagetide.sources.event_log import read_event_log
 from pagetide.sources.tables import BatchId, Part
-from pagetide.sources.topics import FolderTopic
-from pagetide.sources.warehouse import ROLLUP_TABLES, Warehouse
+from pagetide.sources.topics import Pace
+from pagetide.sources.warehouse import Warehouse
+from pagetide.streaming.runner import for_each_batch, stream_events
 
 
 def refresh_hourly_rollups(
@@ -47,7 +48,7 @@ def refresh_hourly_rollups(
     and hours without events are left as they are.
     """
     events = read_event_log(spark, source, report_range(as_of, hours, lag_hours))
-    _replace_hours(Warehouse(spark, target), events, ROLLUP_TABLES)
+    _replace_hours(Warehouse(spark, target), events, _stage_counts, _stage_top_users)
 
 
 def write_hourly_rollup(rollup: DataFrame, target: str, name: str) -> None:
@@ -62,7 +63,7 @@ def replace_domain_hours(spark: SparkSession, source: str, target: str, span: Ti
 
 def backfill_hourly_counts(spark: SparkSession, source: str, target: str) -> None:
     """Compute the domain and the bot rollup for every hour of the event log."""
-    _replace_hours(Warehouse(spark, target), read_event_log(spark, source), ["domain_stats", "bot_stats"])
+    _replace_hours(Warehouse(spark, target), read_event_log(spark, source), _stage_counts)
 
 
 def backfill_hourly_top_users(spark: SparkSession, source: str, target: str) -> None:
@@ -70,19 +71,33 @@ def backfill_hourly_top_users(spark: SparkSession, source: str, target: str) ->
     write_hourly_rollup(rollups.top_users_rollup(read_event_log(spark, source)), target, "top_users")
 
 
-def catch_up_refreshes(spark: SparkSession, source: str, target: str, as_of: datetime) -> None:
+def catch_up_refreshes(
+    spark: SparkSession, source: str, target: str, as_of: datetime, batch_bytes: int | None = None
+) -> None:
     """Bring ``scheduled_counts`` up to the refresh that was due at the last full hour before ``as_of``.
 
-    ``source`` holds clean messages. Whether a refresh saw or missed an event depends only on when it was
-    published, so the counts add up: the table remembers the hour it has reached, and only later messages
-    are read. The stored rows are the same whether this runs every hour or catches up on many at once.
+    Whether a refresh saw or missed an event depends only on when it was published, so the counts add up. A stream
+    reads each message of the clean topic ``source`` once, however late its file lands, into ``arrived_counts``.
+    Those that are due and not yet included are then added. The stored rows are the same whether this runs every hour
+    or catches up on many at once.
     """
-    table, due = Warehouse(spark, target)["scheduled_counts"], floor_hour(as_of)
-    messages = FolderTopic(spark, source).read().where(F.col("published_at") < due)
-    for reached in table.last_batches():
-        messages = messages.where(F.col("published_at") >= EPOCH + reached.number * HOUR)
-    counts = rollups.scheduled_counts(events_from_messages(messages))
-    table.merge(counts, BatchId("hourly-schedule", (due - EPOCH) // HOUR))
+    warehouse = Warehouse(spark, target)
+    arrived, table = warehouse["arrived_counts"], warehouse["scheduled_counts"]
+
+    def store(events: DataFrame, batch: BatchId) -> None:
+        arrived.append(rollups.scheduled_counts(events).withColumn("batch", F.lit(batch.number)), batch)
+
+    pace = Pace(batch_bytes=batch_bytes)
+    for_each_batch(stream_events(spark, source, pace), store, f"{arrived.path}/checkpoint", pace).awaitTermination()
+
+    def included(progress: dict[str, int]) -> Column:
+        return (F.col("batch") <= progress["batch"]) & (F.col("due_at") <= EPOCH + progress["hour"] * HOUR)
+
+    before, due = dict(table.last_batches()), (floor_hour(as_of) - EPOCH) // HOUR
+    now = {"batch": max(dict(arrived.last_batches()).values(), default=-1), "hour": max(due, before.get("hour", due))}
+    new = arrived.read().where(included(now) & ~included(before) if before else included(now)).drop("batch", "due_at")
+    progress = [BatchId(*entry) for entry in now.items()]
+    table.commit(table.stage(sum_per_key(new, ["time_start", "domain"])), covering=progress)
 
 
 def store_creator_sketches(spark: SparkSession, source: str, target: str, since: date | None = None) -> None:
@@ -92,12 +107,20 @@ def store_creator_sketches(spark: SparkSession, source: str, target: str, since:
     Warehouse(spark, target)["creator_sketches"].replace_partitions(sketches)
 
 
-def _replace_hours(warehouse: Warehouse, events: DataFrame, names: Collection[str]) -> None:
-    """Recompute the named rollups. An hour that has rows in any of them is replaced in all of them."""
+def _stage_counts(warehouse: Warehouse, events: DataFrame) -> dict[str, list[Part]]:
+    """Both count rollups, from one pass over the events."""
+    counts = materialize(rollups.hourly_counts(events), "hourly-counts")
+    rows = {"domain_stats": counts, "bot_stats": counts.where(F.col("created_by_bots") > 0)}
+    return dict(zip(rows, run_together(warehouse.spark, (partial(warehouse[name].stage, rows[name]) for name in rows))))
+
+
+def _stage_top_users(warehouse: Warehouse, events: DataFrame) -> dict[str, list[Part]]:
+    return {"top_users": warehouse["top_users"].stage(rollups.top_users_rollup(events))}
 
-    def stage(name: str) -> list[Part]:
-        return warehouse[name].stage(ROLLUP_TABLES[name](events))
 
-    staged = run_together(warehouse.spark, (partial(stage, name) for name in names))
-    for name, parts in zip(names, staged):
-        warehouse[name].commit(parts, warehouse[name].parts_beside(chain.from_iterable(staged)))
+def _replace_hours(warehouse: Warehouse, events: DataFrame, *stagers: Callable) -> None:
+    """Recompute some rollups. An hour that has rows in any of them is replaced in all of them."""
+    results = run_together(warehouse.spark, (partial(stage, warehouse, events) for stage in stagers))
+    staged = {name: parts for result in results for name, parts in result.items()}
+    for name, parts in staged.items():
+        warehouse[name].commit(parts, warehouse[name].parts_beside(chain.from_iterable(staged.values())))

@@ -27,11 +27,12 @@ def list_domains(domains: DataFrame) -> DataFrame:
 
 def lookup_user_pages(pages_by_user: DataFrame, requests: DataFrame) -> DataFrame:
     """The pages of every requested ``user_id``, once, by user and page id. An unknown user has none."""
-    return (
-        keep_keys(pages_by_user, requests.select("user_id").distinct(), spread_by="page_id")
-        .orderBy("user_id", "page_id")
-        .select("user_id", "page_id", iso_text("dt").alias("dt"))
-    )
+    return list_user_pages(keep_keys(pages_by_user, requests.select("user_id").distinct(), spread_by="page_id"))
+
+
+def list_user_pages(pages_by_user: DataFrame) -> DataFrame:
+    """Rows of that table as answers: by user and page id, with the time as text."""
+    return pages_by_user.orderBy("user_id", "page_id").select("user_id", "page_id", iso_text("dt").alias("dt"))
 
 
 def lookup_domain_count(domain_page_counts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -41,12 +42,11 @@ def lookup_domain_count(domain_page_counts: DataFrame, requests: DataFrame) -> D
 
 
 def lookup_page(pages_by_id: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add to each request the title, domain and time of its ``page_id``, or ``PAGE_NOT_FOUND``."""
-    return (
-        salted_lookup(requests, pages_by_id, ["page_id"])
-        .select(*requests.columns, "page_title", "domain", iso_text("dt").alias("dt"))
-        .fillna(PAGE_NOT_FOUND)
-    )
+    """Add to each request the title, domain and time of its ``page_id``, or ``PAGE_NOT_FOUND``. Stored nulls stay."""
+    pages = pages_by_id.select("page_id", F.struct("page_title", "domain", iso_text("dt").alias("dt")).alias("page"))
+    not_found = F.struct(*(F.lit(value).alias(name) for name, value in PAGE_NOT_FOUND.items()))
+    answered = salted_lookup(requests, pages, ["page_id"]).withColumn("page", F.coalesce("page", not_found))
+    return answered.select(*requests.columns, "page.*")
 
 
 def attach_user_names(rows: DataFrame, users: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ carries what they need across the cuts. Where the cuts fall affects only the bal
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.literals import constant
 from pagetide.operators.columns import with_computed_once
+from pagetide.schemas import WIDE_SEQ
 from pagetide.session import shuffle_partitions
 
 # There are about this many cuts at most, and at most two summaries per cut, so summaries can be broadcast.
@@ -98,6 +100,18 @@ def with_earlier_max(rows: DataFrame, order: Sequence[str], column: str, name: s
     )
 
 
+def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``column`` over the rows of the group up to and including this one."""
+    blocked = _cut_large_groups(rows, keys, order, rows)
+    summaries = _summarize_blocks(blocked, keys, F.sum(column).alias(column))
+    across = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = blocked.withColumn(name, F.sum(column).over(within))
+    return _with_carried(local, summaries, keys, F.sum(column).over(across)).select(
+        *rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name)
+    )
+
+
 def _summarize_blocks(blocked: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     return blocked.where(F.col(_IS_CUT)).groupBy(*keys, _BLOCK).agg(*aggregates)
 
@@ -115,7 +129,7 @@ def _cut_large_groups(
     """Add a block number that never falls along ``order`` within a group, and mark the groups with cuts."""
     types = dict(rows.dtypes)
     axes = [F.xxhash64(F.lit(0), *keys)]
-    axes += [F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order]
+    axes += [_axis(name, types[name]) for name in order]
     names = [f"axis{index}" for index in range(len(axes))]
     point = [axis.cast("long").alias(name) for axis, name in zip(axes, names)]
 
@@ -133,6 +147,13 @@ def _cut_large_groups(
     return blocked.drop(_POINT)
 
 
+def _axis(name: str, kind: str) -> Column:
+    """An integer that never falls as the column rises."""
+    if kind == WIDE_SEQ:
+        return F.call_function("div", name, F.lit(Decimal(10**20)))
+    return F.unix_micros(name) if kind == "timestamp" else F.col(name)
+
+
 def _choose_cuts(points: DataFrame) -> list[tuple[int, ...]]:
     """Sorted points ``(group, order...)`` that cut every group larger than a block.
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import (
+    HOUR,
     REPORT_HOURS,
     REPORT_LAG_HOURS,
+    TimeRange,
     add_hours,
+    elapsed,
     hour_start,
     iso_text,
     report_range,
@@ -27,11 +30,7 @@ def fill_report_hours(
 ) -> DataFrame:
     """The rollup rows of the report hours, with ``time_end``. An empty hour keeps one row of nulls."""
     span = report_range(as_of, hours, lag_hours)
-    calendar = rollup.sparkSession.range(hours, numPartitions=1).select(
-        add_hours(F.lit(span.start), F.col("id")).alias("time_start"),
-        add_hours(F.lit(span.start), F.col("id") + 1).alias("time_end"),
-    )
-    return calendar.join(rollup.where(span.holds("time_start")), "time_start", "left")
+    return _calendar(rollup.sparkSession, span).join(rollup.where(span.holds("time_start")), "time_start", "left")
 
 
 def domain_stats_report(domain_rollup: DataFrame, as_of: datetime) -> DataFrame:
@@ -91,13 +90,25 @@ def answer_top_user_requests(top_users: DataFrame, requests: DataFrame) -> DataF
     )
 
 
+def _calendar(spark: SparkSession, span: TimeRange) -> DataFrame:
+    return spark.range((span.end - span.start) // HOUR, numPartitions=1).select(
+        add_hours(F.lit(span.start), F.col("id")).alias("time_start"),
+        add_hours(F.lit(span.start), F.col("id") + 1).alias("time_end"),
+    )
+
+
 def _hourly_report(
     rollup: DataFrame, as_of: datetime, name: str, fields: Sequence[str], order: str
 ) -> DataFrame:
+    """The nth hour goes to the nth task, so the finished lists are in order without being shuffled again."""
+    span = report_range(as_of)
+    calendar = _calendar(rollup.sparkSession, span).select("time_start")
+    start = add_hours(F.lit(span.start), F.col("hour").cast("long"))
     return (
-        fill_report_hours(rollup, as_of)
-        .groupBy("time_start", "time_end")
+        calendar.unionByName(rollup.where(span.holds("time_start")), allowMissingColumns=True)
+        .withColumn("hour", elapsed(F.lit(span.start), "time_start", HOUR).cast("int"))
+        .repartitionById(REPORT_HOURS, "hour")
+        .groupBy("hour")
         .agg(ordered_list(fields, order).alias(name))
-        .select(iso_text("time_start").alias("time_start"), iso_text("time_end").alias("time_end"), name)
-        .orderBy("time_start")
+        .select(iso_text(start).alias("time_start"), iso_text(add_hours(start, 1)).alias("time_end"), name)
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import REPORT_HOURS, REPORT_LAG_HOURS, add_hours, floor_divide, hour_start
 from pagetide.operators.ingest import filter_bots
-from pagetide.operators.joins import keep_keys
+from pagetide.operators.joins import balanced_join
 from pagetide.operators.ordering import top_per_group, with_neighbours
+from pagetide.session import materialize, shuffle_partitions
 
 # The length of every list of top users.
 TOP_USERS = 20
@@ -16,6 +17,9 @@ TOP_USERS = 20
 # Users are told apart by id and name, so a rename within an hour splits a user.
 USER_HOUR = ("time_start", "user_id", "user_name")
 
+# The titles of a user's hour are sorted in blocks of about this many, each in a task of its own.
+BLOCK_TITLES = 20_000
+
 # The hourly refresh first and last computes an hour this many hours after that hour starts.
 FIRST_REFRESH_HOURS = REPORT_LAG_HOURS + 1
 LAST_REFRESH_HOURS = REPORT_LAG_HOURS + REPORT_HOURS
@@ -51,9 +55,15 @@ def hourly_user_counts(events: DataFrame) -> DataFrame:
     return _named(events).groupBy(*USER_HOUR).agg(F.count("*").alias("page_count"))
 
 
-def hourly_user_pages(events: DataFrame) -> DataFrame:
+def hourly_user_pages(events: DataFrame, block_titles: int = BLOCK_TITLES) -> DataFrame:
     """``hourly_user_counts`` with ``page_titles``: all the group's titles in arrival order, repeats kept."""
-    return _list_titles(_named(events), *USER_HOUR)
+    named = _named(events)
+    large = materialize(_user_hour_extents(named).where(F.col("page_count") > block_titles), "large-user-hours")
+    if large.isEmpty():
+        return _list_titles(named, *USER_HOUR)
+    sized = balanced_join(named, large, USER_HOUR, "left")
+    small_lists = _list_titles(sized.where(F.col("page_count").isNull()), *USER_HOUR)
+    return small_lists.union(_list_titles_in_blocks(sized, block_titles, *USER_HOUR))
 
 
 def hourly_title_chunks(events: DataFrame, chunk_titles: int = 100) -> DataFrame:
@@ -77,13 +87,20 @@ def hourly_top_users(user_hours: DataFrame, k: int = TOP_USERS) -> DataFrame:
     return ranked.select("time_start", "user_rank", *user_hours.drop("time_start").columns)
 
 
-def top_users_rollup(events: DataFrame, k: int = TOP_USERS) -> DataFrame:
+def top_users_rollup(events: DataFrame, k: int = TOP_USERS, block_titles: int = BLOCK_TITLES) -> DataFrame:
     """The top users of each hour with their titles.
 
-    Users are ranked on counts alone, so only the winners' titles are shuffled and listed.
+    Users are ranked on counts alone, so only the winners' titles are shuffled and listed. The short lists of an hour
+    are built by one task, which can store them as one file. A long list is put together once and never moved.
     """
-    winners = hourly_top_users(hourly_user_counts(events), k).select(*USER_HOUR)
-    return hourly_top_users(hourly_user_pages(keep_keys(with_hour(events), winners)), k)
+    named, keys = _named(events), ["time_start", "user_rank", "user_id", "user_name"]
+    winners = materialize(hourly_top_users(_user_hour_extents(named), k), "top-users")
+    won = balanced_join(named, winners, USER_HOUR)
+    short = won.where(F.col("page_count") <= block_titles)
+    lists = _list_titles(short.repartition(shuffle_partitions(events.sparkSession), "time_start"), *keys)
+    if winners.where(F.col("page_count") > block_titles).isEmpty():
+        return lists
+    return lists.union(_list_titles_in_blocks(won, block_titles, *keys))
 
 
 def scheduled_counts(events: DataFrame) -> DataFrame:
@@ -91,14 +108,15 @@ def scheduled_counts(events: DataFrame) -> DataFrame:
 
     A refresh sees the events published before it, so all runs follow from one pass. ``first_count`` is the
     result of the first run that covers the hour. ``page_count`` and ``created_by_bots`` are those of the
-    last, and ``missed_count`` counts the events that came after it.
+    last, and ``missed_count`` counts the events that came after it. The counts are split by ``due_at``, the first
+    refresh that can see the events.
     """
     published = F.col("published_at")
     in_first = published < add_hours("time_start", FIRST_REFRESH_HOURS)
     in_last = published < add_hours("time_start", LAST_REFRESH_HOURS)
     return (
         with_hour(events)
-        .groupBy("time_start", "domain")
+        .groupBy(add_hours(hour_start(published), 1).alias("due_at"), "time_start", "domain")
         .agg(
             F.count_if(in_first).alias("first_count"),
             F.count_if(in_last).alias("page_count"),
@@ -115,3 +133,18 @@ def _named(events: DataFrame) -> DataFrame:
 def _list_titles(events: DataFrame, *keys: str) -> DataFrame:
     arrivals = F.sort_array(F.collect_list(F.struct("seq", "page_title")))
     return events.groupBy(*keys).agg(F.count("*").alias("page_count"), arrivals["page_title"].alias("page_titles"))
+
+
+def _user_hour_extents(named: DataFrame) -> DataFrame:
+    return named.groupBy(*USER_HOUR).agg(
+        F.count("*").alias("page_count"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )
+
+
+def _list_titles_in_blocks(sized: DataFrame, block_titles: int, *keys: str) -> DataFrame:
+    """``_list_titles`` for the groups larger than a block. Ranges of ``seq`` are sorted apart and then concatenated."""
+    seq, first, last = (F.col(name).cast("double") for name in ("seq", "first_seq", "last_seq"))
+    block = F.floor((seq - first) / (last - first + 1) * F.col("page_count") / block_titles)
+    blocks = _list_titles(sized.where(F.col("page_count") > block_titles).withColumn("block", block), *keys, "block")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "page_titles")))["page_titles"]
+    return blocks.groupBy(*keys).agg(F.sum("page_count").alias("page_count"), F.flatten(in_order).alias("page_titles"))

@@ -10,6 +10,7 @@ Beside most plans lies a file that states the same result in DuckDB's SQL; see `
 from datetime import UTC, date, datetime
 
 REPORT_TIME = datetime(2024, 1, 3, 12, 30, tzinfo=UTC)
+SPOT_CHECK_TIME = datetime(2024, 1, 3, tzinfo=UTC)
 ACTIVITY_START, ACTIVITY_END = date(2024, 1, 2), date(2024, 1, 4)
 SCORING_START = date(2024, 1, 4)
 FORECAST_DAY = date(2024, 1, 7)

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagetide.functions.times import DAY, TimeRange, midnight, report_range
+from pagetide.functions.times import DAY, TimeRange, as_utc, midnight, report_range
 from pagetide.jobs import end_to_end
 from pagetide.operators import activity, keyed, lookups, reports, rollups
 from pagetide.operators.joins import keep_keys
-from pagetide.plans import ACTIVITY_END, ACTIVITY_START, REPORT_TIME
-from pagetide.plans.shared import new_warehouse, page_log
+from pagetide.plans import ACTIVITY_END, ACTIVITY_START, REPORT_TIME, SPOT_CHECK_TIME
+from pagetide.plans.shared import new_topic, new_warehouse, page_log
+from pagetide.serving import Answers
+from pagetide.session import run_together, work_folder
 from pagetide.sources.exports import export_path, read_export
-from pagetide.streaming.replay import default_batch_bytes
+from pagetide.sources.tables import BatchId
+from pagetide.sources.topics import Pace
+from pagetide.sources.warehouse import KEYED_TABLES
+from pagetide.streaming.ingest import fan_out_events
+from pagetide.streaming.replay import arrival_ranges, default_batch_bytes
 
 
 def feed_to_reports(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -82,6 +91,29 @@ def lookup_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_page(keyed.pages_by_id(events), requests)
 
 
+def serve_keyed_lookups(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Load the log into both stored page tables in several batches, and answer each asked page and user once."""
+    warehouse = new_warehouse(spark)
+    warehouse.take_over("pages_by_id", read_export(spark, data_dir, "stored_pages"))
+    loads = arrival_ranges(page_log(spark, data_dir), batches)
+
+    def load_and_answer(table: str, endpoint: str, key: str, look_up: Callable) -> DataFrame:
+        for number, events in enumerate(loads):
+            warehouse[table].append(KEYED_TABLES[table](events), BatchId("export", number))
+        asked = _requests(spark, data_dir, endpoint, key).select(key).distinct()
+        return look_up(warehouse[table].read_beside(asked), asked).withColumn("endpoint", F.lit(endpoint))
+
+    pages, user_pages = run_together(
+        spark,
+        [
+            partial(load_and_answer, "pages_by_id", "page_by_id", "page_id", lookups.lookup_page),
+            partial(load_and_answer, "pages_by_user", "pages_by_user", "user_id", lookups.lookup_user_pages),
+        ],
+    )
+    both = pages.unionByName(user_pages, allowMissingColumns=True)
+    return both.select("endpoint", "user_id", "page_id", "page_title", "domain", "dt")
+
+
 def user_range_totals(
     spark: SparkSession, data_dir: str, start_date: date = ACTIVITY_START, end_date: date = ACTIVITY_END
 ) -> DataFrame:
@@ -127,6 +159,21 @@ def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.preview_table(keyed.domains_first_seen(page_log(spark, data_dir)).drop("seq"), ["domain"])
 
 
+def spot_check_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = SPOT_CHECK_TIME) -> DataFrame:
+    """Stream the clean topic into a warehouse, and spot-check that when the load reaches ``as_of`` and at its end."""
+    warehouse, topic, checkpoint = new_warehouse(spark), new_topic(spark), work_folder(spark, "checkpoint")
+    messages, pace = read_export(spark, data_dir, "clean_messages"), Pace(batch_bytes=default_batch_bytes(spark))
+    reached = messages.where(F.col("published_at") < as_utc(as_of)).agg(F.max("seq")).first()[0]
+    early = F.lit(False) if reached is None else F.col("seq") <= reached
+
+    def load_and_check(stage: str, rows: DataFrame) -> DataFrame:
+        topic.publish(rows, BatchId(stage))
+        fan_out_events(spark, topic.path, warehouse.root, checkpoint, pace).awaitTermination()
+        return Answers(spark, warehouse.root).spot_check().select(F.lit(stage).alias("stage"), "*")
+
+    return load_and_check("midway", messages.where(early)).union(load_and_check("final", messages.where(~early)))
+
+
 def _events_in(spark: SparkSession, data_dir: str, span: TimeRange) -> DataFrame:
     return page_log(spark, data_dir).where(span.holds("created_at"))
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.analytics import audits, names
+from pagetide.analytics import audits, names, staleness
+from pagetide.operators.ingest import events_from_messages
 from pagetide.plans.shared import page_log
 from pagetide.sources.exports import read_export
 
@@ -42,3 +43,9 @@ def out_of_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of user names, which the user table overwrites."""
     return names.name_history(page_log(spark, data_dir))
+
+
+def audit_answer_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each counting request could see when it was made, against its answer once every event had arrived."""
+    events = events_from_messages(read_export(spark, data_dir, "clean_messages"))
+    return staleness.answer_staleness(events, read_export(spark, data_dir, "api_requests"))

@@ -13,6 +13,7 @@ from pagetide.plans import REPORT_TIME
 from pagetide.plans.shared import new_warehouse, page_log, stack
 from pagetide.sources.exports import export_path, read_export
 from pagetide.sources.warehouse import ROLLUP_TABLES
+from pagetide.streaming.replay import default_batch_bytes
 
 
 def refresh_hourly_rollups(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -28,7 +29,8 @@ def refresh_hourly_rollups(spark: SparkSession, data_dir: str, as_of: datetime =
 def scheduled_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what a refresh at every full hour leaves, with the events that each hour picked up or missed."""
     warehouse = new_warehouse(spark)
-    jobs.catch_up_refreshes(spark, export_path(data_dir, "clean_messages"), warehouse.root, as_of=datetime.max)
+    messages = export_path(data_dir, "clean_messages")
+    jobs.catch_up_refreshes(spark, messages, warehouse.root, datetime.max, default_batch_bytes(spark))
     return warehouse["scheduled_counts"].read()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.session import work_folder
@@ -34,7 +34,7 @@ def new_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(spark, work_folder(spark, "topic"))
 
 
-def stack(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+def stack(tables: Mapping[str, DataFrame], columns: Sequence[Column | str]) -> DataFrame:
     """Several tables as one, named in ``table_name``. Columns that a table lacks are null."""
     named = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)

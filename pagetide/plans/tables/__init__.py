@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagetide.jobs import loading
+from pagetide.jobs import loading, repair
 from pagetide.operators import keyed
-from pagetide.plans.shared import archive, new_warehouse, page_log, stack_keyed_tables
+from pagetide.plans.shared import archive, new_warehouse, page_log, stack, stack_keyed_tables
+from pagetide.sources.event_log import append_event_log
 from pagetide.sources.exports import export_path, read_export
+from pagetide.sources.warehouse import KEYED_TABLES
 from pagetide.streaming.ingest import count_domain_pages, fan_out_events
 from pagetide.streaming.replay import replay, replay_with_restart
 
@@ -54,6 +57,28 @@ def add_user_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_log(spark, data_dir, "stored_user_days", "user_page_counts_by_date")
 
 
+def repair_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log on top of the stored counters, take the repeats out again, and return what stayed and went."""
+    warehouse = new_warehouse(spark)
+    append_event_log(page_log(spark, data_dir), warehouse["event_log"].path)
+    for table, stored in zip(repair.COUNTER_TABLES, ["stored_domain_counts", "stored_user_days"]):
+        warehouse.take_over(table, read_export(spark, data_dir, stored))
+    loading.merge_events(spark, warehouse["event_log"].path, warehouse.root, "page_log", repair.COUNTER_TABLES)
+    repair.repair_repeated_events(spark, warehouse.root)
+
+    def per_date(events: DataFrame) -> DataFrame:
+        return events.groupBy(F.col("event_date").alias("dt")).agg(F.count("*").alias("page_count"))
+
+    removed, key = warehouse["removed_events"].read(), ["dt", "domain", "user_id"]
+    stayed, went = {"event_log": per_date(warehouse["event_log"].read())}, {"event_log": per_date(removed)}
+    for name in repair.COUNTER_TABLES:
+        stayed[name], went[name] = warehouse[name].read(), KEYED_TABLES[name](removed)
+    both = stack(stayed, [*key, "page_count", F.lit(0).alias("removed_count")]).union(
+        stack(went, [*key, F.lit(0), "page_count"])
+    )
+    return keyed.sum_per_key(both, ["table_name", *key]).withColumnRenamed("dt", "event_date")
+
+
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored pages would become under the log, without writing anything."""
     stored, batch = read_export(spark, data_dir, "stored_pages"), keyed.pages_by_id(page_log(spark, data_dir))

@@ -4,6 +4,9 @@ Every stage carries ``seq``, a unique number that gives the order of arrival. It
 payload, never inside it. "First" and "last" mean lowest and highest ``seq`` throughout the library.
 """
 
+# The type of a seq that holds a whole Kafka position. It may stand wherever the schemas below say BIGINT.
+WIDE_SEQ = "decimal(38,0)"
+
 # A frame as received from the live feed.
 FRAME = "seq BIGINT, received_at TIMESTAMP, event STRING, data STRING"
 

@@ -1,10 +1,11 @@
-"""The eight standing questions, answered from the stored tables without touching the event log."""
+"""The eight standing questions and the spot checks, answered from the stored tables. Nothing is written."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import report_range
@@ -51,7 +52,8 @@ class Answers:
 
     def user_pages(self, user_id: int) -> DataFrame:
         """The pages that a user created."""
-        return lookups.lookup_user_pages(*self._one_key("pages_by_user", "user_id", user_id))
+        pages, _ = self._one_key("pages_by_user", "user_id", user_id)
+        return lookups.list_user_pages(pages)
 
     def domain_count(self, domain: str) -> DataFrame:
         """The all-time page count of a domain."""
@@ -66,12 +68,42 @@ class Answers:
         user_days = self.warehouse["user_page_counts_by_date"].read(start_date, end_date)
         return activity.user_activity_report(user_days, self.warehouse["users"].read(), start_date, end_date)
 
+    def latest_events(self, rows: int = 10) -> DataFrame:
+        """The newest rows of the event log. Only as many of its newest dates are read as it takes to find them."""
+        log, days = self.warehouse["event_log"], 1
+        parts = log.parts()
+        dates = sorted({part.partition for part in parts}, key=lambda day: (len(day), day), reverse=True)
+        while True:
+            events = log.scan([part for part in parts if part.partition in dates[:days]])
+            if days >= len(dates) or events.limit(rows).count() == rows:
+                return lookups.latest_events(events.drop("event_date"), rows)
+            days *= 2
+
+    def preview(self, table: str, rows: int = 5) -> DataFrame:
+        """The rows with the lowest keys of one of the six keyed tables."""
+        stored = self.warehouse[table].read().drop("seq")
+        return lookups.preview_table(stored, stored.columns, rows)
+
+    def spot_check(self) -> DataFrame:
+        """The newest events and previews of the pages and domains, named in ``table_name`` and numbered from 1."""
+        lists = {"event_log": (self.latest_events(), [F.desc("created_at"), F.desc("seq")])}
+        for table, key in [("pages_by_id", "page_id"), ("domains_created", "domain")]:
+            lists[table] = self.preview(table).withColumnRenamed("dt", "created_at"), [key]
+        numbered = (
+            rows.select(
+                F.lit(name).alias("table_name"), F.row_number().over(Window.orderBy(order)).alias("row_rank"), "*"
+            )
+            for name, (rows, order) in lists.items()
+        )
+        return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), numbered)
+
     def _report_hours(self, name: str, as_of: datetime) -> DataFrame:
         return self.warehouse.read_hours(name, report_range(as_of))
 
     def _one_key(self, name: str, key: str, value: int | str) -> tuple[DataFrame, DataFrame]:
-        """A table filtered to one key, which reaches the Parquet scan, and the request for that key."""
+        """The rows of one key, read from its bucket with a filter that reaches the scan, and a request for it."""
         table = self.warehouse[name]
         wanted = F.lit(value).cast(table.schema[key].dataType)
         request = self.spark.range(1, numPartitions=1).select(wanted.alias(key))
-        return table.read().where(F.col(key) == wanted), request
+        rows = table.read_beside(request) if table.layout.partition_key else table.read()
+        return rows.where(F.col(key) == wanted), request

@@ -25,7 +25,7 @@ DATABASE_CONNECTIONS = 32
 
 def append_event_log(events: DataFrame, target: str, batch: BatchId | None = None) -> None:
     """Append every event, repeats included. A stored log ignores a retry of ``batch``; a database does not."""
-    if _is_database(target):
+    if is_database(target):
         writer = events.select(*_event_columns()).write.format("jdbc").options(**database_options(target))
         writer.mode("append").save()
     else:
@@ -38,7 +38,7 @@ def read_event_log(spark: SparkSession, source: str, span: TimeRange | None = No
 
     Of a stored log, only the dates that ``span`` touches are listed. Elsewhere the filter is pushed down.
     """
-    if _is_database(source):
+    if is_database(source):
         events = _read_database(spark, source, span)
     elif is_table(spark, source):
         events = _stored_log(spark, source).read(*(span.dates() if span else ()))
@@ -49,7 +49,7 @@ def read_event_log(spark: SparkSession, source: str, span: TimeRange | None = No
 
 def logged_batches(spark: SparkSession, source: str) -> list[BatchId]:
     """The newest batch that each writer has appended. Only a stored log keeps track."""
-    return [] if _is_database(source) else _stored_log(spark, source).last_batches()
+    return [] if is_database(source) else _stored_log(spark, source).last_batches()
 
 
 def scan_event_range(spark: SparkSession, source: str, start: datetime, end: datetime) -> DataFrame:
@@ -69,7 +69,8 @@ def database_options(location: str) -> dict[str, str]:
     return {"url": url, "dbtable": table, "numPartitions": str(DATABASE_CONNECTIONS)} | batching
 
 
-def _is_database(location: str) -> bool:
+def is_database(location: str) -> bool:
+    """Whether ``location`` names a table in a database."""
     return location.startswith("jdbc:")
 
 

@@ -1,12 +1,19 @@
-"""Small files and folder names on any file system that Spark can reach. Nothing here deletes."""
+"""Small files and folder names on any file system that Spark can reach. Only own drafts are ever deleted."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The session setting by which a user promises that no two jobs write to one table at the same time.
+SINGLE_WRITER = "spark.pagetide.singleWriter"
+
+# The file systems whose rename is atomic and refuses to overwrite.
+_EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "swebhdfs", "ofs", "abfs", "abfss")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -43,15 +50,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if it is there."""
-    draft = draft_path(path)
-    system, location = _resolve(spark, draft)
-    stream = system.create(location, False)
+    """Create a small file that appears whole or not at all. Of rival writers, all but one get ``FileExistsError``.
+
+    A file system that cannot decide such a race is refused, unless the session sets ``SINGLE_WRITER``.
+    """
+    system, draft = _resolve(spark, draft_path(path))
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    publish_draft(spark, draft, path)
+    try:
+        address = system.resolvePath(draft).toUri()
+        _claim(spark, address.getScheme(), address.getPath(), draft.toString(), path)
+    finally:
+        system.delete(draft, False)
+    if read_text(spark, path) != text:
+        raise FileExistsError(path)
 
 
 def draft_path(path: str) -> str:
@@ -66,6 +81,16 @@ def publish_draft(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(path) if system.exists(location) else OSError(f"Could not rename {draft}.")
 
 
+def _claim(spark: SparkSession, scheme: str, local_draft: str, draft: str, path: str) -> None:
+    if scheme == "file":
+        # A POSIX rename overwrites, but a hard link cannot.
+        os.link(local_draft, os.path.join(os.path.dirname(local_draft), path.rpartition("/")[2]))
+    elif scheme in _EXCLUSIVE_RENAME or spark.conf.get(SINGLE_WRITER, "false") == "true":
+        publish_draft(spark, draft, path)
+    else:
+        raise OSError(f"On {scheme}, rival writers could lose commits. Run one per table and set {SINGLE_WRITER}=true.")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.schemas import WIDE_SEQ
 from pagetide.session import stored_bytes
 
 
@@ -14,7 +15,14 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     would succeed and store nonsense. One file's footer is enough to tell.
     """
     rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-    found = spark.read.parquet(path, recursiveFileLookup=True).columns if stored_bytes(rows) else rows.columns
+    found = dict((spark.read.parquet(path, recursiveFileLookup=True) if stored_bytes(rows) else rows).dtypes)
     if missing := [name for name in rows.columns if name not in found]:
         raise ValueError(f"The Parquet files at {path} lack the columns {', '.join(missing)}.")
+    if found.get("seq") == WIDE_SEQ:
+        return spark.read.schema(with_wide_seq(schema)).parquet(path, recursiveFileLookup=True)
     return rows
+
+
+def with_wide_seq(schema: str) -> str:
+    """``schema`` for rows that came from Kafka. Files with narrow numbers can be read under it too."""
+    return schema.replace("seq BIGINT", f"seq {WIDE_SEQ}")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -23,8 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.session import apply_defaults, empty_frame, shuffle_partitions
+from pagetide.schemas import WIDE_SEQ
+from pagetide.session import apply_defaults, empty_frame, fits_broadcast, shuffle_partitions
 from pagetide.sources import files
+from pagetide.sources.parquet import with_wide_seq
+
+# Begins the id of a write whose seq columns are wide.
+_WIDE = "wide-"
 
 
 class BatchId(NamedTuple):
@@ -53,7 +58,8 @@ class Layout:
             partitions of any size; or one file each, for partitions known to be small.
         fold: Makes one row of rows with the same key, if the table has a key. It must give the same result
             for any split and order of its input, and a key must lie within one partition.
-        sort_by: The order in which compaction stores rows, so that filters on these columns skip pages.
+        sort_by: The order in which compaction stores rows, so that filters on these columns skip files.
+        key: The key of a large table, which is never null. Rows that no later write replaces then skip the fold.
     """
 
     schema: str
@@ -62,6 +68,7 @@ class Layout:
     shuffle: Literal["none", "even_shares", "one_file_each"] = "none"
     fold: Callable[[DataFrame], DataFrame] | None = None
     sort_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
 
 class _Version(NamedTuple):
@@ -81,9 +88,15 @@ class Table:
 
     def read(self, first: object = None, last: object = None) -> DataFrame:
         """The current rows, optionally only of the partitions from ``first`` to ``last``."""
-        parts = self.parts(first, last)
-        rows = self.scan(parts)
-        return self.layout.fold(rows) if self.layout.fold and _sharing_a_partition(parts) else rows
+        return self._current(self.parts(first, last))
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The current rows of the named partitions."""
+        return self._current([part for part in self.parts() if part.partition in partitions])
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions in which ``rows`` would lie. They need only the columns that decide it."""
+        return self.read_partitions({name for (name,) in rows.select(self.layout.partition_key()).distinct().collect()})
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows at a cost that does not depend on the table's size. Equal keys are folded on reading."""
@@ -102,7 +115,7 @@ class Table:
         new = self.stage(rows)
         stored = self.parts_beside(new)
         stacked = _sharing_a_partition(stored + new)
-        folded = self.stage(self.layout.fold(self.scan(stacked))) if stacked else []
+        folded = self.stage(self._current(stacked, self._spread), arranged=True) if stacked else []
         self.commit(folded + sorted(set(new) - set(stacked)), stored, batch)
 
     def replace(self, rows: DataFrame, covering: Iterable[BatchId] = ()) -> None:
@@ -140,7 +153,9 @@ class Table:
         """The rows in ``parts`` as they were written."""
         if not parts:
             return empty_frame(self.spark, self.layout.schema)
-        reader = self.spark.read.schema(f"{self.layout.schema}, write STRING")
+        schema = f"{self.layout.schema}, write STRING"
+        wide = any(part.write.startswith(_WIDE) for part in parts)
+        reader = self.spark.read.schema(with_wide_seq(schema) if wide else schema)
         rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self.folder, parts))
         return rows.select(*self.schema.names)
 
@@ -153,13 +168,8 @@ class Table:
         """Write new folders that no reader sees yet. Pass ``arranged`` to keep the rows in their tasks."""
         apply_defaults(rows.sparkSession)
         column, rows = self.layout.partition_by, self._conform(rows)
-        if self.layout.partition_key:
-            rows = rows.withColumn(column, self.layout.partition_key())
-        if self.layout.shuffle == "even_shares" and not arranged:
-            rows = rows.hint("rebalance", column)
-        if self.layout.shuffle == "one_file_each" and not arranged:
-            rows = rows.repartition(shuffle_partitions(self.spark), column)
-        write = uuid.uuid4().hex
+        rows = self._with_partition(rows if arranged else self._spread(rows))
+        write = _WIDE * _has_wide_seq(rows) + uuid.uuid4().hex
         rows.write.parquet(self.folder(Part(write, "")), partitionBy=column)
         return self._written(write)
 
@@ -194,6 +204,33 @@ class Table:
         written = {part for name in writes for part in self._written(name.removeprefix("write="))}
         return sorted(map(self.folder, written - set(self.parts())))
 
+    def _current(self, parts: list[Part], arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows of ``parts``, folded where a partition has several. ``arrange`` is applied to the folded rows."""
+        stacked = _sharing_a_partition(parts)
+        if not (self.layout.fold and stacked):
+            return self.scan(parts)
+        untouched, touched = self.scan(sorted(set(parts) - set(stacked))), self.scan(stacked)
+        if self.layout.key and not fits_broadcast(touched):
+            oldest = {part.partition: part for part in reversed(stacked)}.values()
+            base, newer = self.scan(sorted(oldest)), self.scan(sorted(set(stacked) - set(oldest)))
+            key = list(self.layout.key)
+            if fits_broadcast(changed := newer.select(key)):
+                untouched = untouched.unionByName(base.join(F.broadcast(changed), key, "left_anti"))
+                touched = newer.unionByName(base.join(F.broadcast(changed), key, "left_semi"))
+        return untouched.unionByName(arrange(self.layout.fold(touched)))
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        if self.layout.shuffle == "none":
+            return rows
+        column, placed = self.layout.partition_by, self._with_partition(rows)
+        if self.layout.shuffle == "even_shares":
+            return placed.hint("rebalance", column).select(rows.columns)
+        return placed.repartition(shuffle_partitions(self.spark), column).select(rows.columns)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        derive = self.layout.partition_key
+        return rows.withColumn(self.layout.partition_by, derive()) if derive else rows
+
     def _written(self, write: str) -> list[Part]:
         if self.layout.partition_by is None:
             return [Part(write, "")]
@@ -202,7 +239,8 @@ class Table:
         return [Part(write, name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        schema = StructType.fromDDL(with_wide_seq(self.layout.schema)) if _has_wide_seq(rows) else self.schema
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
     def _latest(self) -> _Version:
         # Versions are numbered without holes, so a few probes find the last without listing them all.
@@ -227,6 +265,10 @@ def _sharing_a_partition(parts: Sequence[Part]) -> list[Part]:
     return [part for part in parts if sizes[part.partition] > 1]
 
 
+def _has_wide_seq(rows: DataFrame) -> bool:
+    return any(name.endswith("seq") and kind == WIDE_SEQ for name, kind in rows.dtypes)
+
+
 def _has_batch(version: _Version, batch: BatchId) -> bool:
     return version.last_batches.get(batch.writer, -1) >= batch.number
 

@@ -6,6 +6,7 @@ A location of the form ``kafka://host:port/name`` is a Kafka topic. Any other is
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,10 @@ from pagetide.sources.tables import BatchId, is_table
 
 EARLIEST, LATEST = "earliest", "latest"
 
-# A Kafka record without a seq header gets a seq that sorts by time, partition and offset: 40 bits of
-# milliseconds since 2020, 9 bits of partition and the low 14 bits of the offset.
-_SEQ_EPOCH_MILLIS = 1_577_836_800_000
-_SEQ_PARTITIONS = 2**9
-_SEQ_OFFSETS = 2**14
+# A Kafka record without a seq header gets a seq that spells out its position: milliseconds since the epoch, then
+# five digits of partition, then the nineteen digits that any offset fits in.
+_PARTITION_DIGITS = 5
+_OFFSET_DIGITS = 19
 
 
 @dataclass(frozen=True)
@@ -148,11 +148,11 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from Kafka records, with the ``seq`` of their header or else one made from their position."""
+    """Messages from Kafka records, with the ``seq`` of their header or else one made from their whole position."""
     header = F.get(F.filter("headers", lambda entry: entry["key"] == "seq"), 0)
-    moment = F.unix_millis("timestamp") - _SEQ_EPOCH_MILLIS
-    position = (moment * _SEQ_PARTITIONS + F.col("partition")) * _SEQ_OFFSETS + F.col("offset") % _SEQ_OFFSETS
-    seq = F.coalesce(header["value"].cast("string").try_cast("long"), position)
+    moment = F.unix_millis("timestamp").cast(schemas.WIDE_SEQ)
+    position = (moment * 10**_PARTITION_DIGITS + F.col("partition")) * Decimal(10**_OFFSET_DIGITS) + F.col("offset")
+    seq = F.coalesce(header["value"].cast("string").try_cast(schemas.WIDE_SEQ), position.cast(schemas.WIDE_SEQ))
     return records.select(seq.alias("seq"), F.col("timestamp").alias("published_at"), "value")
 
 

@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide import schemas
-from pagetide.functions.times import HOUR, TimeRange, as_utc, utc_date, utc_text
+from pagetide.functions.times import DAY, HOUR, TimeRange, as_utc, elapsed, slot_number, utc_date, utc_text
 from pagetide.operators import keyed, rollups
+from pagetide.sources import files
 from pagetide.sources.tables import BatchId, Layout, Table
 
 Fold = Callable[[DataFrame], DataFrame]
 
+# The number of buckets of the large keyed tables, unless ``create_warehouse`` was given another.
+KEY_BUCKETS = 8
+# The partition of the bot runs that last a day or more. Shorter ones lie under the day on which they end.
+LONG_RUNS = "long"
 
-def _by_hour(columns: str, fold: Fold | None = None) -> Layout:
-    """A rollup with one small file per ``time_start``, in folders such as ``hour=2024-01-03T050000``."""
+_BUCKET = "bucket"
+_SCHEDULED_COUNTS = "domain STRING, first_count BIGINT, page_count BIGINT, created_by_bots BIGINT, missed_count BIGINT"
+_SEEN_PAGE = "seq BIGINT, domain STRING, created_at TIMESTAMP, page_id BIGINT"
+
+
+def _by_hour(columns: str, fold: Fold | None = None, shuffle: str = "one_file_each") -> Layout:
+    """A rollup with a folder per ``time_start``, such as ``hour=2024-01-03T050000``."""
 
     def key() -> Column:
         return F.translate(utc_text("time_start"), " :", "T")
 
-    return Layout(f"time_start TIMESTAMP, {columns}", "hour", key, "one_file_each", fold)
+    return Layout(f"time_start TIMESTAMP, {columns}", "hour", key, shuffle, fold)
 
 
 def _hour_key(moment: datetime) -> str:
@@ -35,6 +46,31 @@ def _by_day(column: str, schema: str, fold: Fold | None = None, shuffle: str = "
     return Layout(schema, "day", lambda: utc_date(column).cast("string"), shuffle, fold)
 
 
+def _by_hour_number(schema: str, title: str) -> Layout:
+    """Pages in folders numbered by the hours from the epoch to their creation."""
+    return Layout(
+        schema, "hour", lambda: slot_number("created_at", HOUR).cast("string"), "even_shares", sort_by=(title, "seq")
+    )
+
+
+def _by_key(schema: str, *key: str) -> Layout:
+    """A large table in which the last write wins, in buckets by a hash of the first column of its key."""
+    return Layout(schema, _BUCKET, partial(_bucket, key[0], KEY_BUCKETS), "even_shares", _last_wins(*key), key, key)
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(buckets)).cast("string")
+
+
+def _run_partition() -> Column:
+    return F.when(elapsed("run_start", "run_end", DAY) > 0, LONG_RUNS).otherwise(utc_date("run_end").cast("string"))
+
+
+def _net_runs(entries: DataFrame) -> DataFrame:
+    """A superseded run is taken back by an entry with the negative of its count."""
+    return keyed.sum_per_key(entries, entries.drop("page_count").columns).where(F.col("page_count") != 0)
+
+
 def _last_wins(*keys: str) -> Fold:
     return partial(keyed.last_per_key, keys=keys)
 
@@ -57,23 +93,16 @@ def _rank_again(lists: DataFrame) -> DataFrame:
 
 
 LAYOUTS = {
-    # Every event, and every frame that did not become one.
-    "event_log": Layout(f"{schemas.EVENT}, event_date DATE", "event_date", sort_by=("event_date", "created_at")),
+    # Every event, the repeats that repairs took out, and every frame that did not become one.
+    "event_log": Layout(f"{schemas.EVENT}, event_date DATE", "event_date", sort_by=("created_at", "seq")),
+    "removed_events": Layout(f"{schemas.EVENT}, event_date DATE, repair INT"),
     "quarantine": _by_day(
         "received_at", f"{schemas.FRAME}, reason STRING, missing_fields STRING", shuffle="even_shares"
     ),
     # The keyed tables behind the lookups.
-    "pages_by_user": Layout(
-        "user_id BIGINT, page_id BIGINT, dt TIMESTAMP, seq BIGINT",
-        fold=_last_wins("user_id", "page_id"),
-        sort_by=("user_id", "page_id"),
-    ),
-    "pages_by_id": Layout(
-        "page_id BIGINT, page_title STRING, domain STRING, dt TIMESTAMP, seq BIGINT",
-        fold=_last_wins("page_id"),
-        sort_by=("page_id",),
-    ),
-    "users": Layout("user_id BIGINT, user_name STRING, seq BIGINT", fold=_last_wins("user_id")),
+    "pages_by_user": _by_key("user_id BIGINT, page_id BIGINT, dt TIMESTAMP, seq BIGINT", "user_id", "page_id"),
+    "pages_by_id": _by_key("page_id BIGINT, page_title STRING, domain STRING, dt TIMESTAMP, seq BIGINT", "page_id"),
+    "users": _by_key("user_id BIGINT, user_name STRING, seq BIGINT", "user_id"),
     "domains_created": Layout("domain STRING, created_at TIMESTAMP, seq BIGINT", fold=_first_wins("domain")),
     "domain_page_counts": Layout("domain STRING, page_count BIGINT", fold=_adds_up("domain")),
     "user_page_counts_by_date": Layout(
@@ -86,12 +115,10 @@ LAYOUTS = {
     "domain_stats": _by_hour("domain STRING, page_count BIGINT"),
     "bot_stats": _by_hour("domain STRING, created_by_bots BIGINT"),
     "top_users": _by_hour(
-        "user_rank INT, user_id BIGINT, user_name STRING, page_count BIGINT, page_titles ARRAY<STRING>"
-    ),
-    "scheduled_counts": _by_hour(
-        "domain STRING, first_count BIGINT, page_count BIGINT, created_by_bots BIGINT, missed_count BIGINT",
-        _adds_up("time_start", "domain"),
+        "user_rank INT, user_id BIGINT, user_name STRING, page_count BIGINT, page_titles ARRAY<STRING>", shuffle="none"
     ),
+    "scheduled_counts": _by_hour(_SCHEDULED_COUNTS, _adds_up("time_start", "domain")),
+    "arrived_counts": _by_day("due_at", f"batch INT, due_at TIMESTAMP, time_start TIMESTAMP, {_SCHEDULED_COUNTS}"),
     # The results that streaming jobs keep current.
     "live_hourly_counts": _by_day(
         "time_start",
@@ -120,19 +147,18 @@ LAYOUTS = {
         fold=_largest_wins("day_count", "event_date"),
     ),
     "closed_hours": _by_day("time_start", "time_start TIMESTAMP, domain STRING, page_count BIGINT"),
-    "bot_runs": _by_day(
-        "run_end",
+    "open_hours": Layout("time_start TIMESTAMP, domain STRING, page_count BIGINT"),
+    "bot_runs": Layout(
         "user_id BIGINT, domain STRING, run_start TIMESTAMP, run_end TIMESTAMP, page_count BIGINT",
+        partition_by="day",
+        partition_key=_run_partition,
         shuffle="even_shares",
+        fold=_net_runs,
     ),
-    "known_names": Layout("user_id BIGINT, user_name STRING, seq BIGINT", fold=_last_wins("user_id")),
+    "known_names": _by_key("user_id BIGINT, user_name STRING, seq BIGINT", "user_id"),
     "rename_alerts": Layout("seq BIGINT, user_id BIGINT, old_name STRING, new_name STRING"),
-    "seen_pages": _by_day(
-        "created_at",
-        "seq BIGINT, domain STRING, created_at TIMESTAMP, page_id BIGINT, page_title STRING, "
-        "target_title STRING",
-        shuffle="none",
-    ),
+    "seen_pages": _by_hour_number(f"{_SEEN_PAGE}, page_title STRING", "page_title"),
+    "seen_redirects": _by_hour_number(f"{_SEEN_PAGE}, target_title STRING", "target_title"),
     "redirect_matches": Layout(
         "redirect_seq BIGINT, target_seq BIGINT, domain STRING, target_title STRING, gap_seconds BIGINT"
     ),
@@ -152,14 +178,17 @@ APPENDED_TABLES = (
     "pages_by_id",
     "users",
     "user_page_counts_by_date",
+    "scheduled_counts",
+    "arrived_counts",
     "closed_hours",
-    "known_names",
     "rename_alerts",
+    "bot_runs",
     "seen_pages",
+    "seen_redirects",
     "redirect_matches",
 )
 
-# How each keyed table and each rollup is derived from events.
+# How each keyed table is derived from events.
 KEYED_TABLES = {
     "pages_by_user": keyed.pages_by_user,
     "pages_by_id": keyed.pages_by_id,
@@ -168,11 +197,7 @@ KEYED_TABLES = {
     "domain_page_counts": keyed.domain_page_counts,
     "user_page_counts_by_date": keyed.user_daily_counts,
 }
-ROLLUP_TABLES = {
-    "domain_stats": rollups.hourly_domain_counts,
-    "bot_stats": rollups.hourly_bot_counts,
-    "top_users": rollups.top_users_rollup,
-}
+ROLLUP_TABLES = ("domain_stats", "bot_stats", "top_users")
 
 
 class Warehouse:
@@ -183,7 +208,16 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", LAYOUTS[name])
+        layout = LAYOUTS[name]
+        if layout.partition_by == _BUCKET:
+            layout = replace(layout, partition_key=partial(_bucket, layout.key[0], self.key_buckets))
+        return Table(self.spark, f"{self.root}/{name}", layout)
+
+    @cached_property
+    def key_buckets(self) -> int:
+        """The number of buckets of the large keyed tables."""
+        chosen = _buckets_file(self.root)
+        return int(files.read_text(self.spark, chosen)) if files.exists(self.spark, chosen) else KEY_BUCKETS
 
     def take_over(self, name: str, rows: DataFrame) -> None:
         """Bring in rows that another system left behind, as older than every event. Works once per table."""
@@ -192,3 +226,20 @@ class Warehouse:
     def read_hours(self, name: str, span: TimeRange) -> DataFrame:
         """The rows of an hourly rollup for the whole hours of ``span``; other hours are not listed."""
         return self[name].read(_hour_key(span.start), _hour_key(span.end - HOUR))
+
+
+def create_warehouse(spark: SparkSession, target: str, key_buckets: int = KEY_BUCKETS) -> None:
+    """Start a new warehouse whose page and user tables have ``key_buckets`` buckets, for good.
+
+    A lookup reads one bucket, and a batch writes a file to each. Allow one for every few gigabytes of pages that
+    you expect. A warehouse that is simply written to has the default number.
+    """
+    if files.exists(spark, target) and files.list_names(spark, target):
+        raise FileExistsError(f"{target} is in use already.")
+    if key_buckets < 1:
+        raise ValueError("A table has at least one bucket.")
+    files.create_text(spark, _buckets_file(target.rstrip("/")), str(key_buckets))
+
+
+def _buckets_file(root: str) -> str:
+    return f"{root}/key-buckets.txt"

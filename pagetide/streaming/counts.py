@@ -1,24 +1,28 @@
 """Counts kept current on a stream, without waiting for the hourly refresh.
 
-Running totals live in Spark's state store, and each batch rewrites only the days it changed. Apart from
-``publish_closed_hours``, no job here has a watermark: a late event corrects its own hour whenever it comes.
+Running totals live in Spark's state store, and each batch rewrites only the days it changed. A late event corrects
+its own hour whenever it comes. Only ``publish_closed_hours`` lets go of an hour.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide import schemas
-from pagetide.functions.times import REPORT_HOURS, hour_start, utc_date
+from pagetide.functions.times import HOUR, REPORT_HOURS, hour_start, slot_number, utc_date
 from pagetide.operators import rollups
 from pagetide.operators.ingest import BAD_TIME, GATE_REASONS, classify_frames
+from pagetide.operators.joins import balanced_join
+from pagetide.operators.keyed import sum_per_key
+from pagetide.session import materialize
+from pagetide.sources.tables import BatchId
 from pagetide.sources.topics import CATCH_UP, Pace, open_topic
 from pagetide.sources.warehouse import Warehouse
-from pagetide.streaming.runner import store_state_output, stream_events
+from pagetide.streaming.runner import for_each_batch, store_state_output, stream_events
 
 # A frequent-items sketch that tracks n users miscounts by at most this factor times the total, over n.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -40,15 +44,30 @@ def publish_closed_hours(
     An hour closes when any event is dated seven hours after its start, which is when the hourly refresh lets
     go of it too. Later events for it are dropped, so state stays bounded on an endless stream. An event dated
     far ahead closes every hour before it; ``analytics.audits.out_of_order_profile`` shows whether that happens.
+
+    An event is late if one with a lower ``seq`` closed its hour. Batches must come in arrival order, and where they
+    are cut then changes nothing. A watermark could not promise that, as it only moves between batches.
     """
-    counts = (
-        stream_events(spark, source, pace)
-        .withWatermark("created_at", f"{rollups.LAST_REFRESH_HOURS - 1} hours")
-        .groupBy(F.window("created_at", "1 hour"), "domain")
-        .agg(F.count("*").alias("page_count"))
-        .withColumn("time_start", F.col("window.start"))
-    )
-    return store_state_output(counts, Warehouse(spark, target)["closed_hours"], checkpoint, pace)
+    warehouse = Warehouse(spark, target)
+    open_hours, closed_hours = warehouse["open_hours"], warehouse["closed_hours"]
+    hour = slot_number("time_start", HOUR)
+
+    def store(events: DataFrame, batch: BatchId) -> None:
+        if open_hours.holds(batch):
+            return
+        # The newest hour is always open, so the open hours also tell which ones were closed before this batch.
+        new = rollups.hourly_domain_counts(_before_closing(events)).where(~is_closed_by(open_hours.read()))
+        counts = materialize(sum_per_key(new.unionByName(open_hours.read()), ["time_start", "domain"]), "hour-counts")
+        closed = is_closed_by(counts)
+        # Closed hours go first: should the second write fail, the replay still finds the open hours from before.
+        closed_hours.append(counts.where(closed), batch)
+        open_hours.replace(counts.where(~closed), covering=[batch])
+
+    def is_closed_by(counts: DataFrame) -> Column:
+        newest = counts.agg(F.max(hour)).first()[0]
+        return F.lit(False) if newest is None else hour + rollups.LAST_REFRESH_HOURS <= newest
+
+    return for_each_batch(stream_events(spark, source, pace), store, checkpoint, pace)
 
 
 def count_sliding_windows(
@@ -126,3 +145,12 @@ def monitor_ingest(
         )
     )
     return store_state_output(health, Warehouse(spark, target)["ingest_health"], checkpoint, pace)
+
+
+def _before_closing(events: DataFrame) -> DataFrame:
+    """The events whose hour no event with a lower ``seq`` among them has closed. The window sees one row per hour."""
+    numbered = events.withColumn("hour", slot_number("created_at", HOUR))
+    much_later = Window.orderBy(F.desc("hour")).rangeBetween(Window.unboundedPreceding, -rollups.LAST_REFRESH_HOURS)
+    hours = numbered.groupBy("hour").agg(F.min(F.min("seq")).over(much_later).alias("closing_seq"))
+    timed = balanced_join(numbered, materialize(hours, "closing-seqs"), ["hour"])
+    return timed.where(F.col("closing_seq").isNull() | (F.col("seq") < F.col("closing_seq")))

@@ -24,6 +24,7 @@ from pagetide.operators.ingest import (
 )
 from pagetide.operators.keyed import domain_page_counts
 from pagetide.session import run_together
+from pagetide.sources.event_log import append_event_log, is_database
 from pagetide.sources.tables import BatchId
 from pagetide.sources.topics import CATCH_UP, EARLIEST, LATEST, Pace, open_topic
 from pagetide.sources.warehouse import APPENDED_TABLES, KEYED_TABLES, Warehouse
@@ -80,17 +81,18 @@ def drop_redeliveries(
 ) -> StreamingQuery:
     """Forward the first raw message with each event id, unchanged, however late its repeats arrive.
 
-    Messages without an id all pass, and those that are not JSON objects are dropped.
+    Messages without an id all pass and leave no state. Those that are not JSON objects are dropped.
 
     ``dropDuplicates`` would keep an arbitrary copy and send all copies of a hot id to one task. Instead a
     streaming aggregate, which is reduced before the shuffle, remembers the first ``seq`` of each id. It emits
     that ``seq`` as a permit whenever the id occurs, and a message passes if its batch has a permit for it.
     """
     messages = open_topic(spark, source).subscribe(pace)
+    identified = identify_events(messages.withColumn("unparsed", F.col("value"))).withColumnRenamed("unparsed", "value")
     permits = (
-        identify_events(messages)
+        identified.where(F.col("event_id").isNotNull())
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_id", F.when(F.col("event_id").isNull(), F.col("seq")).alias("anonymous_seq"))
+        .groupBy("event_id")
         .agg(F.min(F.struct("batch_time", "seq"))["seq"].alias("seq"))
         .select("seq", F.lit(True).alias("is_permit"))
     )
@@ -98,18 +100,23 @@ def drop_redeliveries(
 
     def forward(rows: DataFrame, batch: BatchId) -> None:
         permitted = rows.withColumn("permitted", F.bool_or("is_permit").over(Window.partitionBy("seq")))
-        topic.publish(permitted.where("permitted AND is_permit IS NULL").select(*messages.columns), batch)
+        passing = permitted.where("is_permit IS NULL AND (permitted OR event_id IS NULL)")
+        topic.publish(passing.select(*messages.columns), batch)
 
-    both = messages.unionByName(permits, allowMissingColumns=True)
+    both = identified.unionByName(permits, allowMissingColumns=True)
     return for_each_batch(both, forward, checkpoint, pace, mode="update")
 
 
 def log_events(
     spark: SparkSession, source: str, target: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append every event on the clean topic to the event log of the warehouse ``target``."""
-    log = Warehouse(spark, target)["event_log"]
-    return for_each_batch(stream_events(spark, source, pace), log.append, checkpoint, pace)
+    """Append every event on the clean topic to the event log of ``target``, a warehouse or a database table."""
+    log = target if is_database(target) else Warehouse(spark, target)["event_log"].path
+
+    def store(events: DataFrame, batch: BatchId) -> None:
+        append_event_log(events, log, batch)
+
+    return for_each_batch(stream_events(spark, source, pace), store, checkpoint, pace)
 
 
 def fan_out_events(
@@ -130,6 +137,8 @@ def store_events(warehouse: Warehouse, events: DataFrame, batch: BatchId) -> Non
     therefore reaches exactly the tables that lack it.
     """
     log = warehouse["event_log"]
+    if all(warehouse[name].holds(batch) for name in ("event_log", *KEYED_TABLES)):
+        return
     parts = log.stage(events)
     log.commit(parts, batch=batch)
     # Reading the batch back from the log parses its JSON once, and each table reads only its own columns.

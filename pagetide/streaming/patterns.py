@@ -7,28 +7,31 @@ kept in warehouse tables instead of the state store, where a batch reads only th
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.analytics.names import name_changes, named_events
 from pagetide.analytics.redirects import match_redirects, with_redirect_target
-from pagetide.functions.times import MINUTE, micros, utc_date
+from pagetide.functions.times import DAY, MINUTE, micros, utc_date
+from pagetide.jobs.compaction import compact_table
 from pagetide.operators.ingest import filter_bots
 from pagetide.operators.joins import keep_keys
-from pagetide.operators.keyed import last_per_key, latest_user_names
+from pagetide.operators.keyed import latest_user_names
 from pagetide.operators.spans import merge_spans, slot_spans
-from pagetide.session import materialize
+from pagetide.session import materialize, run_together
 from pagetide.sources.tables import BatchId, Part
 from pagetide.sources.topics import CATCH_UP, Pace
-from pagetide.sources.warehouse import Warehouse
+from pagetide.sources.warehouse import LONG_RUNS, Warehouse
 from pagetide.streaming.runner import for_each_batch, stream_events
 
 # The longest pause within one run of a bot.
 BOT_RUN_GAP = 5 * MINUTE
 
+_BATCHES_PER_COMPACTION = 4
+
 
 def track_bot_runs(
     spark: SparkSession,
@@ -40,21 +43,22 @@ def track_bot_runs(
 ) -> StreamingQuery:
     """Keep ``bot_runs``: the runs of each bot on each domain. A late event can extend a run or join two.
 
-    Runs are stored under the day on which they end, so those that ended well before a batch stay untouched.
+    A batch reads only the days on which a run that it touches can end, and the few runs longer than a day. It appends
+    the runs that changed and takes back those that they supersede, so no other run is rewritten.
     """
     runs, keys = Warehouse(spark, target)["bot_runs"], ["user_id", "domain"]
 
     def store(events: DataFrame, batch: BatchId) -> None:
         if runs.holds(batch):
             return
-        new = runs.stage(merge_spans(slot_spans(filter_bots(events), keys, gap), keys, gap))
-        in_reach = []
-        if new and runs.parts():
-            reach = F.timestamp_micros(F.unix_micros(F.min("run_start")) - micros(gap))
-            in_reach = runs.parts(first=runs.scan(new).agg(utc_date(reach).cast("string")).first()[0])
-        if in_reach:
-            new = runs.stage(merge_spans(runs.scan(in_reach + new), keys, gap))
-        runs.commit(new, in_reach, batch)
+        new = materialize(slot_spans(filter_bots(events), keys, gap), "bot-spans")
+        first_day = utc_date(F.timestamp_micros(F.unix_micros("run_start") - micros(gap)))
+        last_day = utc_date(F.timestamp_micros(F.unix_micros("run_end") + micros(gap + DAY)))
+        days = new.select(F.explode(F.sequence(F.unix_date(first_day), F.unix_date(last_day))).alias("day")).distinct()
+        in_reach = {day for (day,) in days.select(F.date_from_unix_date("day").cast("string")).collect()}
+        old = keep_keys(runs.read_partitions(in_reach | {LONG_RUNS}), new.select(keys).distinct(), "run_start")
+        taken_back = old.withColumn("page_count", -F.col("page_count"))
+        runs.append(runs.layout.fold(merge_spans(new.unionByName(old), keys, gap).unionByName(taken_back)), batch)
 
     return for_each_batch(stream_events(spark, source, pace), store, checkpoint, pace)
 
@@ -64,7 +68,8 @@ def alert_on_renames(
 ) -> StreamingQuery:
     """Append to ``rename_alerts`` whenever an event shows a user under another name than the last known.
 
-    ``known_names`` holds those names and may be filled beforehand. Batches must come in arrival order.
+    ``known_names`` holds those names and may be filled beforehand. A batch reads only the buckets of its own users,
+    and the job keeps the table folded. Batches must come in arrival order.
     """
     warehouse = Warehouse(spark, target)
     known_names, alerts = warehouse["known_names"], warehouse["rename_alerts"]
@@ -73,11 +78,14 @@ def alert_on_renames(
         if known_names.holds(batch):
             return
         named = materialize(named_events(events).select("seq", "user_id", "user_name"), "named-events")
-        earlier = keep_keys(known_names.scan(known_names.parts()), named.select("user_id").distinct())
-        known = last_per_key(earlier, ["user_id"])
+        latest = known_names.stage(latest_user_names(named))
+        earlier = known_names.read_partitions({part.partition for part in latest})
+        known = materialize(earlier.join(known_names.scan(latest).select("user_id"), "user_id", "left_semi"), "names")
         # Alerts go first: should the second write fail, the replay still finds the names from before.
         alerts.append(name_changes(named, known), batch)
-        known_names.append(latest_user_names(named), batch)
+        known_names.commit(latest, batch=batch)
+        if batch.number % _BATCHES_PER_COMPACTION == _BATCHES_PER_COMPACTION - 1:
+            compact_table(known_names)
 
     return for_each_batch(stream_events(spark, source, pace), store, checkpoint, pace)
 
@@ -88,25 +96,29 @@ def pair_redirects(
     """Append to ``redirect_matches`` each redirect and target that were created within an hour.
 
     A pair is found by the batch that brings its second row, whichever of the two that is. Earlier rows come
-    from ``seen_pages``, of which only the days next to those of the batch are read.
+    from ``seen_pages`` and ``seen_redirects``, of which only the hours that the batch can match are read.
     """
     warehouse = Warehouse(spark, target)
-    seen, matches = warehouse["seen_pages"], warehouse["redirect_matches"]
+    pages, redirects, matches = (warehouse[name] for name in ("seen_pages", "seen_redirects", "redirect_matches"))
 
     def store(events: DataFrame, batch: BatchId) -> None:
-        if seen.holds(batch):
+        if pages.holds(batch):
             return
-        parts = seen.stage(with_redirect_target(events))
-        days = {_day_number(part) + step for part in parts for step in (-1, 0, 1)}
-        new, old = seen.scan(parts), seen.scan([part for part in seen.parts() if _day_number(part) in days])
-        pairs = match_redirects(new, new.unionByName(old)).unionByName(match_redirects(old, new))
-        # Pairs go first: should the second write fail, the replay does not meet its own rows as earlier ones.
-        matches.append(pairs, batch)
-        seen.commit(parts, batch=batch)
+        sources = with_redirect_target(events).where(F.col("target_title").isNotNull())
+        writes = partial(pages.stage, events), partial(redirects.stage, sources)
+        new_pages, new_redirects = run_together(spark, writes)
+        targets = pages.scan(new_pages + _in_hours_from(new_redirects, (-1, 0), pages.parts()))
+        waiting = redirects.scan(_in_hours_from(new_pages, (0, 1), redirects.parts()))
+        pairs = match_redirects(redirects.scan(new_redirects), targets)
+        # Pairs go first: should a later write fail, the replay does not meet its own rows as earlier ones.
+        matches.append(pairs.unionByName(match_redirects(waiting, pages.scan(new_pages))), batch)
+        redirects.commit(new_redirects, batch=batch)
+        pages.commit(new_pages, batch=batch)
 
     return for_each_batch(stream_events(spark, source, pace), store, checkpoint, pace)
 
 
-def _day_number(part: Part) -> int:
-    # A zone offset can push a junk time into the year 0 or 10000, which Python's own dates cannot hold.
-    return int(np.datetime64(part.partition, "D").astype(int))
+def _in_hours_from(origins: list[Part], steps: tuple[int, ...], parts: list[Part]) -> list[Part]:
+    """Those ``parts`` whose hour lies one of the ``steps`` after the hour of an origin."""
+    hours = {int(origin.partition) + step for origin in origins for step in steps}
+    return [part for part in parts if int(part.partition) in hours]

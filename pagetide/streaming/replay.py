@@ -36,20 +36,19 @@ def replay_in_order(
 ) -> None:
     """Run ``job`` over all of ``archive`` so that no batch holds a lower ``seq`` than an earlier one.
 
-    The files of an archive need not be in arrival order. One that is too large for a single batch is
-    therefore copied once, into a folder per range of ``seq``. These join a topic one by one, and the job catches
-    up after each.
+    The files of an archive need not be in arrival order, so it is copied once, into a folder per range of ``seq``.
+    These join a topic one by one, and the job catches up after each.
     """
     spark, checkpoint = archive.spark, work_folder(archive.spark, "checkpoint")
     rows = archive.read()
     batches = math.ceil(stored_bytes(rows) / (batch_bytes or default_batch_bytes(spark)))
-    if batches <= 1:
-        job(spark, _location(archive), target, checkpoint, CATCH_UP).awaitTermination()
-        return
     topic = FolderTopic(spark, work_folder(spark, "replay"), archive.schema)
     waiting = f"{topic.path}/_waiting"
-    number = F.size(F.filter(constant(_seq_cuts(rows, batches), "array<long>"), lambda cut: cut < F.col("seq")))
+    cuts = constant(_seq_cuts(rows, batches), f"array<{schemas.WIDE_SEQ}>")
+    number = F.size(F.filter(cuts, lambda cut: cut < F.col("seq")))
     rows.withColumn("range", F.lpad(number.cast("string"), 10, "0")).write.parquet(waiting, partitionBy="range")
+    # Even an empty archive has a first batch, so that the job creates its target.
+    rows.limit(0).write.parquet(f"{waiting}/range={0:010d}", mode="ignore")
     for name in files.list_names(spark, waiting):
         if name.startswith("range="):
             files.publish_draft(spark, f"{waiting}/{name}", f"{topic.path}/{name}")
@@ -64,7 +63,7 @@ def replay_with_restart(archive: FolderTopic, job: Callable[..., StreamingQuery]
     """
     spark, checkpoint = archive.spark, work_folder(archive.spark, "checkpoint")
     topic = archive
-    if files.count_parquet_files(spark, archive.path) < 2:
+    if len(archive.read().inputFiles()) < 2:
         # A stream takes whole files, so a single one would leave no input for the restart.
         topic = FolderTopic(spark, work_folder(spark, "replay"), archive.schema)
         archive.read().repartition(max(2, spark.sparkContext.defaultParallelism), "seq").write.parquet(topic.path)
@@ -98,8 +97,8 @@ def default_batch_bytes(spark: SparkSession) -> int:
 
 
 def _seq_cuts(rows: DataFrame, count: int) -> list[int]:
-    quantiles = rows.approxQuantile("seq", [step / count for step in range(1, count)], 0.1 / count)
-    return sorted(set(map(int, quantiles)))
+    levels = [step / count for step in range(1, count)]
+    return sorted(set(map(int, rows.approxQuantile("seq", levels, 0.1 / count)))) if levels else []
 
 
 def _location(topic: FolderTopic) -> str:

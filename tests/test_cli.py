@@ -18,6 +18,9 @@ def test_a_stream_a_refresh_and_a_question(spark, tmp_path, capsys):
     cli.main(f"ask domain-stats --warehouse {warehouse} {as_of}".split())
     hours = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert [hour["statistics"] for hour in hours] == [[{"domain": "en", "page_count": 1}], [], [], [], [], []]
+    cli.main(f"ask latest-events --warehouse {warehouse} --rows 1".split())
+    cli.main(f"ask preview --warehouse {warehouse} --table users".split())
+    assert [json.loads(line)["page_title"] for line in capsys.readouterr().out.splitlines()] == ["Page 1"]
 
 
 def test_a_plan_writes_parquet(spark, awkward_export, tmp_path):

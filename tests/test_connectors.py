@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from pagetide import schemas
+from pagetide.operators.keyed import pages_by_id
+from pagetide.operators.rollups import hourly_title_chunks
 from pagetide.sources.event_log import append_event_log, database_options, scan_event_range
 from pagetide.sources.topics import LATEST, Pace, from_kafka_records, open_topic, to_kafka_records
-from pagetide.streaming.ingest import clean_events, drop_redeliveries
-from tests.builders import at, event, message, raw_payload, to_frame
-from tests.compare import rows_of
+from pagetide.streaming.ingest import clean_events, drop_redeliveries, fan_out_events, log_events
+from tests.builders import at, event, land, message, raw_payload, to_frame
+from tests.compare import rows_of, sorted_rows
 
 POSITION = "timestamp TIMESTAMP, partition INT, offset BIGINT, value BINARY"
 
@@ -59,6 +61,27 @@ def test_events_appended_to_a_database_are_read_back_by_range(spark, stand_in, t
     assert rows_of(scan_event_range(spark, location, at("09:00"), at("10:00"))) == []
 
 
+def test_a_stream_appends_the_log_to_a_database(spark, stand_in, tmp_path):
+    stand_in(DataFrameWriter, tmp_path / "table")
+    source = "events:" + land(tmp_path / "topic", [event(1), event(2)])
+    log_events(spark, source, "jdbc:postgresql://db.example/pages#events", str(tmp_path / "state")).awaitTermination()
+    assert sorted_rows(spark.read.parquet(str(tmp_path / "table"))) == [tuple(event(seq).values()) for seq in (1, 2)]
+
+
+def test_whole_kafka_positions_decide_the_last_write(spark, stand_in, monkeypatch, warehouse, tmp_path):
+    values = [raw_payload(event(1, page_title=title)).encode() for title in ("Earlier", "Later")]
+    records = to_frame(spark, [(at("05:00"), 0, *entry) for entry in enumerate(values, 16383)], POSITION)
+    records = records.withColumn("headers", F.lit(None).cast("array<struct<key: string, value: binary>>"))
+    records.write.parquet(str(tmp_path / "in"))
+    stand_in(DataStreamReader, tmp_path / "in", records.schema)
+    clean_events(spark, "kafka://one.example/in", str(tmp_path / "clean"), str(tmp_path / "first")).awaitTermination()
+    monkeypatch.undo()
+    warehouse["pages_by_id"].append(pages_by_id(to_frame(spark, [event(1), event(2)])))
+    fan_out_events(spark, str(tmp_path / "clean"), warehouse.root, str(tmp_path / "second")).awaitTermination()
+    assert sorted_rows(warehouse["pages_by_id"].read(), "page_id", "page_title") == [(1, "Later"), (2, "Page 2")]
+    assert rows_of(hourly_title_chunks(warehouse["event_log"].read()), "page_titles") == [(("Earlier", "Later"),)]
+
+
 def test_a_kafka_location_names_servers_and_topic(spark):
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/raw")
     assert topic.reader_options(LATEST, Pace(batch_messages=500)) == {
@@ -84,7 +107,8 @@ def test_seq_and_value_survive_as_kafka_records(spark):
 
 
 def test_records_without_a_header_are_numbered_by_time_partition_and_offset(spark):
-    positions = [(at("05:00"), 0, 900), (at("05:00"), 0, 901), (at("05:00"), 1, 3), (at("05:00:00.001"), 0, 902)]
+    places = [(0, 900), (0, 901), (0, 16383), (0, 16384), (0, 2**63 - 1), (1, 3), (512, 0), (99_999, 2**63 - 1)]
+    positions = [(at(time), *place) for time in ("1969-12-31T23:59", "05:00", "05:00:00.001") for place in places]
     no_headers = F.lit(None).cast("array<struct<key: string, value: binary>>")
     numbers = rows_of(from_kafka_records(to_frame(spark, positions, POSITION).withColumn("headers", no_headers)), "seq")
     assert numbers == sorted(set(numbers)) and len(numbers) == len(positions)

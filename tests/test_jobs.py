@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from pagetide import schemas
-from pagetide.jobs import loading, rollups
+from pagetide.functions.times import utc_date
+from pagetide.jobs import loading, repair, rollups
 from pagetide.jobs.end_to_end import feed_to_reports
 from pagetide.serving import Answers
 from pagetide.sources.exports import export_path
-from pagetide.sources.tables import Table
+from pagetide.sources.tables import BatchId, Table
 from pagetide.sources.warehouse import ROLLUP_TABLES, Warehouse
-from tests.builders import at, clean_payload, event, frame, land, message, raw_payload
+from pagetide.streaming.ingest import store_events
+from tests.builders import at, clean_payload, event, frame, land, message, raw_payload, to_frame
 from tests.compare import rows_of, sorted_rows
 
 NOON = at("12:30")
@@ -86,6 +89,14 @@ def test_the_activity_report(answers):
     assert rows_of(answers.user_activity(day, date(2024, 1, 2))) == []
 
 
+def test_the_spot_checks_read_the_newest_dates_first(answers):
+    newest = answers.latest_events(2)
+    assert rows_of(newest, "seq") == [(5,), (8,)]
+    assert {Path(name).parent.name for name in newest.inputFiles()} == {"event_date=2024-01-03"}
+    assert rows_of(answers.latest_events(), "seq")[-2:] == [(4,), (9,)]
+    assert rows_of(answers.preview("users", rows=2)) == [(10, "anna"), (20, "botty")]
+
+
 def test_a_missing_warehouse_is_an_error_and_not_an_empty_answer(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Answers(spark, str(tmp_path / "mistyped"))
@@ -171,6 +182,60 @@ def test_catching_up_in_steps_stores_what_one_run_stores(spark, warehouse, awkwa
     assert sorted_rows(warehouse["scheduled_counts"].read()) == sorted_rows(at_once["scheduled_counts"].read())
 
 
+def test_a_file_that_lands_after_an_hourly_run_is_counted_by_the_next(spark, warehouse, tmp_path):
+    for seq, published, run in [(1, "05:50", "06:00"), (2, "05:55", "07:00"), (3, "05:56", "07:00")]:
+        topic = land(tmp_path / "topic", [message(seq, clean_payload(event(seq)), published)], schemas.MESSAGE)
+        rollups.catch_up_refreshes(spark, topic, warehouse.root, at(run))
+        assert rows_of(warehouse["scheduled_counts"].read(), "page_count") == [(seq,)]
+
+
+def test_a_refresh_counts_the_log_once_for_both_count_rollups(spark, warehouse, tmp_path, monkeypatch):
+    log, stage, sources = land(tmp_path / "log", [event(1, user_is_bot=True)]), Table.stage, {}
+
+    def record(table, rows):
+        sources[Path(table.path).name] = rows.inputFiles()
+        return stage(table, rows)
+
+    monkeypatch.setattr(Table, "stage", record)
+    rollups.refresh_hourly_rollups(spark, log, warehouse.root, NOON)
+    assert sources["domain_stats"] == sources["bot_stats"] and log not in str(sources["bot_stats"])
+
+
+def test_a_second_archive_with_the_same_numbers_is_refused_until_it_is_moved(spark, warehouse, tmp_path):
+    first = land(tmp_path / "first", FRAMES[:3], schemas.FRAME)
+    second = land(tmp_path / "second", [row | {"seq": row["seq"] - 1} for row in FRAMES[3:5]], schemas.FRAME)
+    loading.backfill_event_log(spark, first, warehouse.root)
+    with pytest.raises(ValueError, match="seq 3"):
+        loading.backfill_event_log(spark, second, warehouse.root)
+    for _ in range(2):
+        loading.backfill_event_log(spark, second, warehouse.root, seq_offset=100)
+    assert sorted_rows(warehouse["event_log"].read(), "seq") == [(1,), (2,), (3,), (103,), (104,)]
+
+
+@pytest.mark.parametrize("failing", ["event_log", "user_page_counts_by_date"])
+def test_a_repair_that_stopped_halfway_takes_each_repeat_out_once(spark, warehouse, monkeypatch, failing):
+    def load(number: int, *rows: dict) -> None:
+        events = to_frame(spark, rows).withColumn("event_date", utc_date("created_at"))
+        store_events(warehouse, events, BatchId("loader", number))
+
+    def fail_for_one_table(table, *args, commit=Table.commit, **options):
+        if table.path.endswith(failing):
+            raise OSError("Made-up storage failure.")
+        commit(table, *args, **options)
+
+    load(0, event(1), event(2, page_id=1), event(3, page_id=1, domain="de"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "commit", fail_for_one_table)
+        repair.repair_repeated_events(spark, warehouse.root)
+    load(1, event(4, "2024-01-04T05:00", page_id=1))
+    for _ in range(2):
+        repair.repair_repeated_events(spark, warehouse.root)
+    assert sorted_rows(warehouse["event_log"].read(), "seq") == [(1,), (3,)]
+    assert sorted_rows(warehouse["removed_events"].read(), "seq") == [(2,), (4,)]
+    assert sorted_rows(warehouse["domain_page_counts"].read()) == [("de", 1), ("en", 1)]
+    assert [count for *_, count in sorted_rows(warehouse["user_page_counts_by_date"].read())] == [2, 0]
+
+
 def test_every_frame_is_logged_or_quarantined_once_as_the_archive_grows(spark, warehouse, tmp_path):
     for frames in (FRAMES[::2], FRAMES[1::2], []):
         source = land(tmp_path / "frames", frames, schemas.FRAME)

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.operators import rollups
 from pagetide.operators.joins import balanced_join, many_to_many_join, salted_lookup
 from pagetide.plans.catalog import PLANS
 from pagetide.plans.sql import sql_for
 from pagetide.session import materialize
+from pagetide.sources.exports import read_export
 from tests.builders import settings
 from tests.compare import assert_matches_sql, open_export, rows_of, sorted_rows
 
@@ -96,10 +98,27 @@ def test_json_is_parsed_once_and_never_shuffled(spark, awkward_export, name):
 
 
 @pytest.mark.parametrize("name", ["hourly_top_users", "top_users_six_hours", "domain_top_creators"])
-def test_top_lists_are_limited_before_the_shuffle(spark, awkward_export, name):
+def test_top_lists_are_limited_before_the_shuffle(spark, awkward_export, monkeypatch, name):
+    monkeypatch.setattr(rollups, "materialize", lambda rows, _: rows)
     assert "row_number(), 20, Partial" in physical_plan(PLANS[name](spark, awkward_export))
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("hourly_top_users", 1), ("top_users_report", 2)])
+def test_title_lists_are_neither_ranked_nor_sorted_again(spark, awkward_export, name, shuffles):
+    plan = physical_plan(PLANS[name](spark, awkward_export))
+    assert "Window" not in plan and plan.count(" Exchange ") == shuffles
+
+
+@pytest.mark.parametrize(
+    ("operator", "statement"),
+    [(rollups.top_users_rollup, "hourly_top_users"), (rollups.hourly_user_pages, "hourly_user_pages")],
+)
+def test_long_title_lists_are_whole_when_sorted_in_blocks(spark, nothing_is_small, awkward_export, operator, statement):
+    lists = operator(read_export(spark, awkward_export, "page_log"), block_titles=3)
+    assert "flatten(" in str(lists._jdf.queryExecution().optimizedPlan())
+    assert_matches_sql(lists, open_export(awkward_export), sql_for(statement))
+
+
 def test_a_lookup_drops_other_users_before_it_aggregates(spark, awkward_export):
     plan = physical_plan(PLANS["lookup_user_pages"](spark, awkward_export))
     assert plan.index("partial_max_by") < plan.index("LeftSemi")

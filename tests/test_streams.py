@@ -6,22 +6,25 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagetide import schemas
+from pagetide.jobs.compaction import compact_table
 from pagetide.jobs.loading import rebuild_keyed_tables
 from pagetide.operators.ingest import identify_events
 from pagetide.plans.live import stream_closed_hours
 from pagetide.plans.shared import archive, stack_keyed_tables
 from pagetide.plans.sql import sql_for
+from pagetide.session import stored_bytes
 from pagetide.sources.exports import SCHEMAS, read_export
 from pagetide.sources.tables import Table
 from pagetide.sources.topics import LATEST, FolderTopic, Pace
 from pagetide.streaming import counts, ingest, patterns
 from pagetide.streaming.replay import replay, replay_in_order, replay_with_restart
 from tests.awkward import awkward_tables
-from tests.builders import at, clean_payload, event, land, message, raw_payload, settings
+from tests.builders import at, clean_payload, event, land, message, raw_payload, settings, to_frame, write_export
 from tests.compare import assert_matches_sql, open_export, rows_of, sorted_rows
 
 TABLES = awkward_tables()
@@ -257,7 +260,7 @@ def test_an_hour_is_published_when_it_closes_and_then_forgotten(spark, warehouse
         topic = land(tmp_path / "topic", rows)
         query = counts.publish_closed_hours(spark, f"events:{topic}", warehouse.root, str(tmp_path / "checkpoint"))
         query.awaitTermination()
-        return rows_of(warehouse["closed_hours"].read()), query.lastProgress.stateOperators[0].numRowsTotal
+        return rows_of(warehouse["closed_hours"].read()), warehouse["open_hours"].read().count()
 
     assert deliver(event(1, "05:00"), event(2, "11:59:59.999999")) == ([], 2)
     assert deliver(event(3, "05:59"), event(4, "12:00", domain="de")) == ([(at("05:00"), "en", 2)], 2)
@@ -273,6 +276,101 @@ def test_closed_hours_of_an_export_stay_within_bounds(spark, awkward_export):
     assert_closed_hours(stream_closed_hours(spark, awkward_export))
 
 
+@pytest.mark.parametrize("batches", [1, 3, 10])
+def test_closed_hours_are_the_same_in_any_number_of_batches(spark, warehouse, tmp_path, batches):
+    export = write_export(tmp_path / "export", {"page_log": [event(-(10**9), "1969-07-20T20:17"), *TABLES["page_log"]]})
+    log = archive(spark, export, "page_log")
+    replay_in_order(log, counts.publish_closed_hours, warehouse.root, stored_bytes(log.read()) // batches + 1)
+    published = warehouse["closed_hours"].read()
+    assert [batch.number + 1 for batch in warehouse["closed_hours"].last_batches()] == [batches]
+    assert (at("1969-07-20T20:00"), "en", 1) in rows_of(published)
+    assert_matches_sql(published, open_export(export), sql_for("stream_closed_hours"))
+
+
+def test_a_partitioned_archive_is_not_copied_for_a_restart(spark, warehouse, tmp_path):
+    sources = set()
+
+    def job(spark, source, *args, **options):
+        sources.add(source)
+        return ingest.count_domain_pages(spark, source, *args, **options)
+
+    for seq in (1, 2):
+        land(tmp_path / "archive" / f"day={seq}", [message(seq, clean_payload(event(seq)))], schemas.MESSAGE)
+    replay_with_restart(FolderTopic(spark, str(tmp_path / "archive")), job, warehouse.root)
+    assert sources == {str(tmp_path / "archive")} and rows_of(warehouse["domain_page_counts"].read()) == [("en", 2)]
+
+
+def test_messages_without_an_id_pass_and_leave_no_state(spark, tmp_path):
+    values = ["{}", "{}", '{"meta": {"id": "a"}}', '{"meta": {"id": "a"}}']
+    topic = land(tmp_path / "topic", [message(seq, value) for seq, value in enumerate(values)], schemas.MESSAGE)
+    query = ingest.drop_redeliveries(spark, topic, str(tmp_path / "target"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert sorted_rows(FolderTopic(spark, str(tmp_path / "target")).read(), "seq") == [(0,), (1,), (2,)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_replayed_batch_that_every_table_holds_is_not_written_again(spark, warehouse, tmp_path):
+    source = "events:" + land(tmp_path / "topic", [event(1)])
+    for _ in range(2):
+        ingest.fan_out_events(spark, source, warehouse.root, str(tmp_path / "checkpoint")).awaitTermination()
+        forget_last_batch(tmp_path / "checkpoint")
+    assert warehouse["event_log"].unused_folders() == []
+
+
+@pytest.mark.parametrize("job", [patterns.track_bot_runs, patterns.pair_redirects])
+def test_unrelated_history_adds_nothing_to_what_a_late_batch_reads_or_writes(spark, tmp_path, monkeypatch, job):
+    def row(seq: int, time: str, **fields: object) -> dict:
+        return event(seq, time, page_title="A", comment="Redirect to [[A]]", user_is_bot=True, **fields)
+
+    def cost(name: str, history: list[dict]) -> tuple[int, int]:
+        root, scan, scanned = tmp_path / name, Table.scan, set()
+
+        def deliver(*rows: dict) -> set[Path]:
+            source = "events:" + land(root / "topic", rows)
+            job(spark, source, str(root / "tables"), str(root / "state")).awaitTermination()
+            return set((root / "tables").rglob("*.parquet"))
+
+        def record(table, parts):
+            scanned.update(file for part in parts for file in Path(table.folder(part)).glob("*.parquet"))
+            return scan(table, parts)
+
+        before = deliver(row(1, "2024-01-01T05:00"), *history)
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "scan", record)
+            written = deliver(row(100, "2024-01-01T05:03")) - before
+        return tuple(sum(pq.read_metadata(file).num_rows for file in group) for group in (scanned, written))
+
+    unrelated = [row(day, f"2024-01-0{day}T05:00", user_id=day % 2) for day in range(3, 9)]
+    unrelated.append(event(50, "2024-01-01T09:00"))
+    assert cost("with", unrelated) == cost("without", []) > (0, 0)
+
+
+def test_a_late_event_finds_a_run_that_lasts_for_days(spark, warehouse, tmp_path):
+    steady = [event(seq, at("00:00") + timedelta(minutes=5 * seq), user_is_bot=True) for seq in range(1500)]
+    for rows in (steady, [event(2000, "2024-01-02T23:55", user_is_bot=True)]):
+        source = "events:" + land(tmp_path / "topic", rows)
+        patterns.track_bot_runs(spark, source, warehouse.root, str(tmp_path / "checkpoint")).awaitTermination()
+    compact_table(runs := warehouse["bot_runs"])
+    assert rows_of(runs.scan(runs.parts()), "run_start", "page_count") == [(at("2024-01-02T23:55"), 1501)]
+
+
+def test_rename_alerts_read_only_their_users_buckets_and_keep_them_folded(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.take_over("known_names", to_frame(spark, [(user, "old") for user in range(200)], SCHEMAS["stored_users"]))
+    scan, buckets = Table.scan, set()
+
+    def record(table, parts):
+        buckets.update(part.partition for part in parts)
+        return scan(table, parts)
+
+    monkeypatch.setattr(Table, "scan", record)
+    for seq in range(4):
+        source = "events:" + land(tmp_path / "topic", [event(seq, user_name=f"name {seq}")])
+        patterns.alert_on_renames(spark, source, warehouse.root, str(tmp_path / "checkpoint")).awaitTermination()
+    names = warehouse["known_names"]
+    assert len(buckets) == 1 and scan(names, names.parts()).count() == 200
+    assert warehouse["rename_alerts"].read().count() == 4
+
+
 def test_a_large_unordered_archive_is_replayed_in_arrival_order(spark, awkward_export, tmp_path):
     raw, target = archive(spark, awkward_export, "raw_messages"), FolderTopic(spark, str(tmp_path / "target"))
     size = sum(file.stat().st_size for file in Path(raw.path).iterdir())

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagetide.jobs.compaction import compact_table, compact_warehouse, files_per_partition, list_unused_folders
 from pagetide.operators import keyed
 from pagetide.plans.ingest import compact_event_log
+from pagetide.serving import Answers
+from pagetide.session import run_together
 from pagetide.sources import files
 from pagetide.sources.event_log import append_event_log, scan_event_range
 from pagetide.sources.exports import read_export
-from pagetide.sources.tables import BatchId, Table
-from pagetide.sources.warehouse import KEYED_TABLES
+from pagetide.sources.tables import BatchId, Part, Table
+from pagetide.sources.warehouse import KEYED_TABLES, create_warehouse
 from pagetide.streaming.replay import arrival_ranges
 from tests.awkward import awkward_tables
-from tests.builders import at, event, to_frame
+from tests.builders import at, event, settings, to_frame
 from tests.compare import rows_of, sorted_rows
 
 COUNTER = "domain STRING, page_count BIGINT"
@@ -90,6 +95,64 @@ def test_a_writer_that_loses_the_race_for_a_version_takes_the_next(spark, wareho
     assert sorted_rows(counters.read()) == [("de", 1), ("en", 1)]
 
 
+def test_every_commit_of_two_simultaneous_writers_is_kept(spark, warehouse):
+    def commit_many(writer: str) -> None:
+        for number in range(60):
+            warehouse["rename_alerts"].commit([Part(f"{writer}-{number}", "")])
+
+    run_together(spark, [partial(commit_many, writer) for writer in "ab"])
+    assert len(set(warehouse["rename_alerts"].parts())) == 120
+    assert len(list(Path(warehouse["rename_alerts"].path, "versions").iterdir())) == 120
+
+
+def test_a_file_system_that_cannot_decide_a_race_needs_a_single_writer(spark, tmp_path):
+    (tmp_path / "draft").write_text("mine")
+    claim = partial(files._claim, spark, "s3a", "", str(tmp_path / "draft"), str(tmp_path / "version"))
+    with pytest.raises(OSError, match=files.SINGLE_WRITER):
+        claim()
+    with settings(spark, {files.SINGLE_WRITER: "true"}):
+        claim()
+    assert (tmp_path / "version").read_text() == "mine"
+
+
+def test_a_lookup_reads_one_bucket_and_writes_nothing(spark, warehouse, monkeypatch):
+    create_warehouse(spark, warehouse.root, key_buckets=5)
+    events = to_frame(spark, [event(seq, user_id=seq // 2) for seq in range(200)])
+    for name in ("pages_by_id", "pages_by_user") * 2:
+        warehouse[name].append(KEYED_TABLES[name](events))
+    assert len(files_per_partition(warehouse["pages_by_id"])) == 5
+    with pytest.raises(FileExistsError):
+        create_warehouse(spark, warehouse.root, key_buckets=6)
+
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    page, user_pages = Answers(spark, warehouse.root).page(7), Answers(spark, warehouse.root).user_pages(7)
+    assert (rows_of(page, "page_title"), rows_of(user_pages, "page_id")) == ([("Page 7",)], [(14,), (15,)])
+    assert all(len({Path(name).parent.name for name in answer.inputFiles()}) == 1 for answer in (page, user_pages))
+
+
+def test_rows_that_a_small_write_does_not_replace_skip_the_fold(spark, warehouse):
+    pages, changes = warehouse["pages_by_id"], [event(-1, page_id=3), event(90_000, page_id=4), event(90_001)]
+    events = [event(seq) for seq in range(40_000)]
+    pages.append(keyed.pages_by_id(to_frame(spark, events)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        pages.append(keyed.pages_by_id(to_frame(spark, changes[:2])))
+        assert "LeftAnti" in pages.read()._jdf.queryExecution().executedPlan().toString()
+        pages.merge(keyed.pages_by_id(to_frame(spark, changes[1:])))
+        assert sorted_rows(pages.read()) == sorted_rows(keyed.pages_by_id(to_frame(spark, events + changes)))
+
+
+@pytest.mark.parametrize("file_bytes", [30_000, 10**9])
+def test_compaction_folds_at_any_file_size_and_gives_files_separate_key_ranges(spark, warehouse, file_bytes):
+    table = warehouse["pages_by_user"]
+    for first in (0, 20_000, 40_000):
+        table.append(keyed.pages_by_user(to_frame(spark, [event(first + n, page_id=n) for n in range(20_000)])))
+    compact_table(table, file_bytes)
+    by_file = table.scan(table.parts()).groupBy(F.input_file_name().alias("file"))
+    extents = sorted_rows(by_file.agg(F.min("page_id"), F.max("page_id"), F.count("*")).drop("file"))
+    assert sum(count for *_, count in extents) == 20_000 and (len(extents) > 3) == (file_bytes < 10**9)
+    assert all(lower[1] < higher[0] for lower, higher in pairwise(extents))
+
+
 def test_a_merge_rewrites_only_the_dates_it_touches(spark, warehouse):
     days = warehouse["user_page_counts_by_date"]
     days.merge(keyed.user_daily_counts(to_frame(spark, [event(1, "2024-01-02T05:00"), event(2)])))
