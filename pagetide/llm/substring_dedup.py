@@ -66,7 +66,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_bytes: in
     at once and has no effect on the result.
 
     A null text has no words. Repeats within a document, or between rows with the same id, stay; repeated rows get
-    the same result. A row without an id is neither earlier nor later than any other, so it takes no part.
+    the same result. A row without an id is neither earlier nor later than any other, so it takes no part. Texts may
+    be of any length, and other columns are kept unless they are named like a result.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
@@ -75,7 +76,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_bytes: in
     scheme = _Scheme(window, phrase, bucket_bytes, Commonness.estimate(excerpts, phrase), _train_codebook(excerpts))
 
     texts = docs.where(F.col("doc_id").isNotNull()).select(row_key().alias("row"), whole_text().alias("text"))
-    strings = map_batches(texts.select("row.*", "text"), scheme.pack, _RUN)
+    # Where a string goes depends on the rows before it, so a retried task has to meet them in the same order.
+    strings = map_batches(texts.select("row.*", "text").sortWithinPartitions("doc_id", "text_hash"), scheme.pack, _RUN)
     buckets = strings.repartition("bucket").sortWithinPartitions("bucket")
     counted = store(map_batches(buckets, scheme.count, _RUN), "counted-windows")
 
@@ -125,7 +127,7 @@ class _Scheme:
     codebook: bytes
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Cut texts into super-k-mers."""
+        """Cut texts that arrive by rising id into super-k-mers."""
         codebook = zstandard.ZstdCompressionDict(self.codebook)
         compress = zstandard.ZstdCompressor(level=1, dict_data=codebook, write_dict_id=False).compress
         sent: dict[bytes, int] = {}
@@ -142,14 +144,11 @@ class _Scheme:
 
             if sent_bytes > _REMEMBERED_BYTES:
                 sent, sent_bytes = {}, 0
-            packed = [None] * len(heads)
-            order = np.argsort(doc_ids)
-            strings = _spell(words, firsts[order], counts[order] + self.window - 1)
-            for index, doc_id, string in zip(order.tolist(), doc_ids[order].tolist(), strings):
-                if sent.get(string, doc_id) >= doc_id:
-                    sent[string] = doc_id
-                    sent_bytes += len(string)
-                    packed[index] = compress(string)
+            packed = []
+            for doc_id, string in zip(doc_ids.tolist(), _spell(words, firsts, counts + self.window - 1)):
+                is_first = sent.setdefault(string, doc_id) == doc_id
+                sent_bytes += len(string) * is_first
+                packed.append(compress(string) if is_first else None)
             packed = pa.array(packed, pa.binary())
 
             settled = packed.is_null().to_numpy(zero_copy_only=False)
