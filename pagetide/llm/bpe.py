@@ -75,6 +75,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) ->
     """Add ``token_ids`` and ``n_tokens``. A null text is empty and has no tokens.
 
     The ids are an array of integers, or if ``packed``, one binary value of little-endian unsigned 32-bit integers.
+    Texts and words may be of any length. Each row gets a result, also a repeated one, and keeps its other columns
+    unless they have these names.
     """
     schema = f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}, n_tokens LONG"
     return with_computed(docs, partial(_encode, tokenizer, packed), schema, slice_size=_SLICE_BYTES)

@@ -80,7 +80,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
     Words are runs of letters and digits, compared without case, so punctuation and layout hide nothing. Null and
     empty texts overlap nothing. An item without an id contaminates, but is not listed. Rows with a repeated or
-    null ``doc_id`` are judged each by its own text.
+    null ``doc_id`` are judged each by its own whole text, however long. Other columns play no part, and an empty
+    benchmark flags nothing.
     """
     found = _verified_hits(docs, benchmark, rule).groupBy("row").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.size(F.collect_set("word")).alias("matched")
@@ -151,7 +152,7 @@ def _seeds(rule: OverlapRule, admitted: np.ndarray | None, batches: Iterator[pa.
 
 def _verify(rule: OverlapRule, contexts: pa.Array, others: pa.Array, positions: pa.Array, lengths: pa.Array) -> list:
     """For each hit, the document's matching words in all stretches around it that are overlaps."""
-    own, other = (np.frombuffer(b"".join(side.to_pylist()), "<u4").reshape(len(side), -1) for side in (contexts, others))
+    own, other = np.frombuffer(b"".join(contexts.to_pylist() + others.to_pylist()), "<u4").reshape(2, len(contexts), -1)
     equal = (own == other) & (own != 0)
     needed = np.minimum(lengths.to_numpy(), rule.span - rule.substitutions)
     overlapping = sliding_window_view(equal, rule.span, axis=1).sum(axis=2) >= needed[:, None]

@@ -52,7 +52,8 @@ class JaccardJoin:
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text with fewer words has its whole sequence
     as one shingle. A null or blank text has the empty set and links with nothing, and so does a row without an id.
-    Rows that share an id are judged each by its own text; repeated rows are copies like any others.
+    Rows that share an id are judged each by its own text; repeated rows are copies like any others. A pair exactly at
+    the threshold links. Texts count whole however long they are, and other columns play no part.
 
     Creating the join reads the corpus and stores the blocks. ``tile_sets`` bounds the sets in one tree and has no
     effect on any result.

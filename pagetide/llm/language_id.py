@@ -82,7 +82,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability. Both depend on the text alone.
 
     A null text or one without a letter is ``und`` with score 0, as is every text if no language was learned. A tie
-    goes to the language that sorts first.
+    goes to the language that sorts first. Every window of a long text counts. Each row gets a result, also a repeated
+    one, and keeps its other columns unless they have these names.
     """
     return with_computed(docs, model.predict, "lang_pred STRING, score DOUBLE")
 
@@ -107,7 +108,7 @@ def _training_batches(texts: Texts, first_of_class: np.ndarray) -> Iterator[tupl
     while True:
         classes = random.integers(len(first_of_class) - 1, size=_BATCH_WINDOWS)
         chosen = random.integers(first_of_class[classes], first_of_class[classes + 1])
-        wanted = np.minimum(random.integers(_SHORTEST_TRAINING_WINDOW, 3 * WINDOW_BYTES // 2, len(chosen)), WINDOW_BYTES)
+        wanted = random.integers(_SHORTEST_TRAINING_WINDOW, 3 * WINDOW_BYTES // 2, len(chosen)).clip(max=WINDOW_BYTES)
         lengths = np.minimum(wanted, np.diff(texts.offsets)[chosen])
         starts = random.integers(texts.offsets[chosen], texts.offsets[chosen + 1] - lengths + 1)
         yield _windows(texts, starts, lengths), classes

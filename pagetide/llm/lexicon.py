@@ -64,8 +64,8 @@ class Lexicon:
 
     def matches(self, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
         """Arrays of words and of the terms that they match, in rising order of precedence."""
-        heads = words.heads()
-        stems = [lookup.find((heads & BYTE_MASKS[size]) * (words.lengths > size)) for size, lookup in self._stems.items()]
+        heads, lengths = words.heads(), words.lengths
+        stems = [lookup.find((heads & BYTE_MASKS[size]) * (lengths > size)) for size, lookup in self._stems.items()]
         return [*stems, self._whole.find(words.hashes())]
 
     def classify(self, words: Words) -> np.ndarray:

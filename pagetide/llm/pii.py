@@ -219,7 +219,8 @@ def find_personal_data(
     """Add ``spans``: an array of ``(kind, start, end, score)``, in the order of the recognizers and then by start.
 
     Positions count code points from 0, and ``end`` is exclusive. Spans of different kinds may overlap. Null and
-    empty texts get an empty array.
+    empty texts get an empty array, and long ones are searched to their end. Each row gets a result, also a repeated
+    one, and keeps its other columns unless one has this name.
     """
     schema = "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>"
     return with_computed(docs, lambda texts: [_find(recognizers, min_score, texts)], schema)

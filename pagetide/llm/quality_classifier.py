@@ -46,7 +46,11 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``score``, the probability of label 1. It depends on the text alone; a null text scores as an empty one."""
+    """Add ``score``, the probability of label 1, which depends on the whole text alone.
+
+    A null text scores as an empty one, whose features are all 0. Each row gets a result, also a repeated one, and
+    keeps its other columns unless one has this name.
+    """
     return with_computed(docs, lambda texts: [model.predict(_features(texts))], "score DOUBLE")
 
 

@@ -38,7 +38,8 @@ class QualityRules:
 
     A null ``lang`` or ``source`` is a value like any other. A pair with too few documents for an estimate borrows
     that of its whole language, and if that has too few as well, only the base rules apply. A null or empty text
-    has no words and fails. Repeated rows all count, and all get the same verdict.
+    has no words and fails. Texts are measured whole however long they are. Repeated rows all count and all get the
+    same verdict, and other columns play no part.
     """
 
     min_words: int = 50

@@ -80,7 +80,10 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     tokenizer = load_tokenizer(tokenizer_dir)
     encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer, packed=True)
     return decode_tokens(encoded.drop("text"), tokenizer).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -139,6 +142,20 @@ def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame
     return JaccardJoin(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90).components()
 
 
+QUERIES = (
+    toxicity_scores,
+    url_verdicts,
+    token_digests,
+    quality_verdicts,
+    benchmark_contamination,
+    quality_scores,
+    language_predictions,
+    personal_data_spans,
+    repeated_passage_removal,
+    similar_document_components,
+)
+
+
 def _identity() -> list[Column]:
     return [F.col("doc_id"), F.coalesce(held_out(), F.lit(False)).alias("held_out")]
 

@@ -91,7 +91,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, and ``clause_weight``, the sum over its clauses.
 
     Clauses end at a full stop, exclamation mark, question mark, semicolon or line feed. Both results depend on the
-    text alone. A null or empty text has weight 0, and the low score of every text without an attack.
+    whole text alone. A null or empty text has weight 0, and the low score of every text without an attack. Each row
+    gets a result, also a repeated one, and keeps its other columns unless they have these names.
     """
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

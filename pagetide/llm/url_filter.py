@@ -32,7 +32,7 @@ _MAX_RANGES = 16_384
 _MAX_CUT_CHARS = 255
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, spread_by: str = "page_id") -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to rows that have a ``url``.
 
     The host runs from the first ``://`` up to ``/``, ``?`` or ``#`` and has A-Z lower-cased. The path runs from
@@ -42,6 +42,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     longest fitting rule decides; ties go to the longer host and then to ``block``. Where none fits, ``rule`` is null
     and the verdict is ``default``. A null path is the empty one. Rules without a host, or with a verdict other than
     ``allow`` and ``block``, are ignored.
+
+    The rows of a busy host are shared out by the column ``spread_by``. Each row gets a result, also a repeated one, and
+    keeps its other columns unless they are named like a result.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default verdict is {ALLOW} or {BLOCK}.")
@@ -49,8 +52,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     parsed = pages.drop("rule", "verdict").withColumns(
         {"host": _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
     )
-    salt = F.xxhash64(*(name for name in pages.columns if name.lower() in ("page_id", "url")))
-    probes = parsed.select(_key(F.col("host")), "path", salt.alias("salt"), F.struct("*").alias("page"))
+    salt = F.xxhash64(spread_by, "path").alias("salt")
+    probes = parsed.select(_key(F.col("host")), "path", salt, F.struct("*").alias("page"))
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     intervals = usable.select(_key(_lower(F.col("host"))), F.coalesce("path", F.lit("")).alias("path"), "verdict")
     events = probes.unionByName(intervals.distinct(), allowMissingColumns=True)

@@ -16,7 +16,8 @@ from pagetide.llm.queries import SCHEMAS
 from pagetide.sources.exports import export_path
 from tests.builders import land, to_frame
 
-VOCABULARY = ["".join(parts) for size in (1, 2, 3) for parts in product("ka lu mi té no ra si vo".split(), repeat=size)]
+_SYLLABLES = ["ka", "lu", "mi", "té", "no", "ra", "si", "vo"]
+VOCABULARY = ["".join(parts) for size in (1, 2, 3) for parts in product(_SYLLABLES, repeat=size)]
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Texts at the edges of what a corpus may hold.

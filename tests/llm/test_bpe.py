@@ -79,7 +79,9 @@ def test_characters_and_glued_tokens_encode_as_in_the_library(name):
     assert ours.encode(pa.array(texts)).to_pylist() == [library_ids(library, text) for text in texts]
 
 
-@pytest.mark.parametrize(("name", "packed"), [(TOKENIZER_FILE, True), (TOKENIZER_FILE, False), (BYTE_LEVEL_FILE, False)])
+@pytest.mark.parametrize(
+    ("name", "packed"), [(TOKENIZER_FILE, True), (TOKENIZER_FILE, False), (BYTE_LEVEL_FILE, False)]
+)
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, name, packed):
     ours, library = both(name)
     texts = [*ODD_TEXTS, *TRICKY_TEXTS, prose(random.Random(2), 30_000)]
@@ -88,7 +90,7 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, name, packed):
     assert len(rows) == len(texts) + 2
     for text, ids, count, decoded in rows:
         expected = library_ids(library, text)
-        assert (ids, count) == (struct.pack(f"<{len(expected)}I", *expected) if packed else tuple(expected), len(expected))
+        assert count == len(expected) and ids == (struct.pack(f"<{count}I", *expected) if packed else tuple(expected))
         assert decoded == library.decode(expected, skip_special_tokens=False)
         assert name != BYTE_LEVEL_FILE or decoded == (text or "")
 

@@ -21,9 +21,9 @@ def benchmark(spark, rows):
 
 
 def matched_words(document: list[str], item: list[str]) -> set[int]:
-    matched = set()
+    matched, words = set(), dict(enumerate(document))
     for shift in range(-len(item), len(document)) if len(item) >= 7 else ():
-        equal = [shift + at for at, word in enumerate(item) if document[max(shift + at, 0) : max(shift + at + 1, 0)] == [word]]
+        equal = [place for place, word in enumerate(item, shift) if words.get(place) == word]
         for start in equal:
             if len(stretch := [place for place in equal if start <= place < start + 13]) >= min(11, len(item)):
                 matched.update(stretch)
@@ -44,8 +44,8 @@ def test_overlaps_equal_those_of_a_full_search(spark):
         for item_id, item in enumerate(items)
         if (words := matched_words(text, item))
     ]
+    docs, tests = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
     with settings(spark, WITHOUT_BROADCASTS):
-        docs, tests = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
         assert 50 < len(expected) < 200 and sorted_rows(find_overlaps(docs, tests)) == expected
 
 

@@ -58,7 +58,11 @@ def drifting_copies(families: int, copies: int) -> list[str | None]:
 
 
 @examples(deadline=None, database=None)
-@given(st.lists(st.sets(st.integers(0, 150), max_size=12), min_size=1, max_size=14), st.integers(0, 140), st.integers(1, 100))
+@given(
+    changes=st.lists(st.sets(st.integers(0, 150), max_size=12), min_size=1, max_size=14),
+    core=st.integers(0, 140),
+    percent=st.integers(1, 100),
+)
 def test_a_tree_yields_each_similar_pair_once(changes, core, percent):
     sets = [set(range(core)) ^ change or {999} for change in changes]
     tree = PrefixTree([np.array(sorted(own), np.uint64) for own in sets], ANY_ORDER)

@@ -45,8 +45,9 @@ def test_a_rare_language_is_learned_and_whole_texts_decide(spark):
     model = train_language_model(documents(spark, rows), rows_per_language=50, steps=100)
     assert model.languages == ("cyrillic", "latin")
 
-    texts = ["KALU", "КАЛУ", prose(chance, 3000) + prose(chance, 90_000).translate(CYRILLIC), None, "", "12 ½ ́ ?"]
-    predicted = sorted_rows(identify_language(documents(spark, enumerate(texts)), model), "doc_id", "lang_pred", "score")
+    texts = ["KALU", "КАЛУ", prose(chance, 3000) + prose(chance, 90_000).translate(CYRILLIC), None, "", "12 ½ \u0301 ?"]
+    identified = identify_language(documents(spark, enumerate(texts)), model)
+    predicted = sorted_rows(identified, "doc_id", "lang_pred", "score")
     assert [lang for _, lang, _ in predicted] == ["latin", "cyrillic", "cyrillic", "und", "und", "und"]
     assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for _, lang, score in predicted)
 

@@ -46,10 +46,7 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert result.collect() == [] and result.columns[:5] == read_table(spark, str(tmp_path), "documents").columns
 
 
-@pytest.mark.parametrize(
-    ("name", "kept"),
-    [("quality_rules", 3), ("near_duplicates", 11), ("decontamination", 12), ("personal_data", 12), ("tokenization", 12)],
-)
+@pytest.mark.parametrize(("name", "kept"), list(zip(dict(corpus_pipeline.STAGES), [3, 11, 12, 12, 12])))
 def test_each_stage_takes_odd_rows_and_further_columns(spark, planted_corpus, name, kept):
     rows = [*enumerate(ODD_TEXTS), (20, CLEAN[0]), (20, CLEAN[0]), (None, CLEAN[1])]
     docs = with_clashing_columns(documents(spark, rows), "kept", "n_words", "spans", "n_tokens")

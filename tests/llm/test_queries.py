@@ -8,6 +8,7 @@ import zlib
 import pytest
 
 from pagetide.llm import queries
+from pagetide.llm.__main__ import main
 from pagetide.llm.bpe import decode_tokens, encode_texts
 from pagetide.llm.decontamination import drop_contaminated
 from pagetide.llm.jaccard_join import JaccardJoin
@@ -81,7 +82,7 @@ def empty_corpus(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("query", COLUMNS)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_odd_rows_each_get_a_result_and_no_rows_get_none(spark, odd_corpus, empty_corpus, query):
     odd, empty = query(spark, odd_corpus), query(spark, empty_corpus)
     assert odd.schema.simpleString() == empty.schema.simpleString() == f"struct<{COLUMNS[query]}>"
@@ -119,3 +120,8 @@ def test_nothing_is_learned_from_held_out_rows_and_only_the_text_is_scored(spark
     assert honest == results(True)
     assert [row[1] for row in honest] == list(map(is_held_out, range(len(texts))))
     assert all(first[2:] == pytest.approx(copy[2:], abs=1e-6) for first, copy in zip(honest, honest[40:]))
+
+
+def test_the_command_line_writes_parquet(spark, odd_corpus, tmp_path):
+    main(["personal-data-spans", "--data-dir", odd_corpus, "--output", str(tmp_path / "spans")])
+    assert spark.read.parquet(str(tmp_path / "spans")).count() == 2 * len(ODD_TEXTS) + 4

@@ -77,7 +77,8 @@ def test_buckets_that_outgrow_memory_give_the_same_result(spark):
 def test_removed_ranges_are_merged_and_layout_hides_no_repeat(spark):
     rows = [(1, "a b c d x e f g"), (2, "new a\tb\n\nc  d own e f g"), (3, "A b c")]
     result = remove_repeated_passages(documents(spark, rows), window=3)
-    assert sorted_rows(result, "doc_id", "removed", "kept_text")[1:] == [(2, ((1, 5), (6, 9)), "new own"), (3, (), "A b c")]
+    _, *later = sorted_rows(result, "doc_id", "removed", "kept_text")
+    assert later == [(2, ((1, 5), (6, 9)), "new own"), (3, (), "A b c")]
 
 
 def test_colliding_hashes_remove_nothing_wrongly(monkeypatch):

@@ -37,13 +37,14 @@ WORD_OF = dict(zip(Symbol, "tree idiot kill will you never said .".split()))
 
 
 def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
-    scored = rows_of(score_toxicity(documents(spark, enumerate(CLAUSES)), ToxicityModel()), "text", "clause_weight", "score")
+    docs = documents(spark, enumerate(CLAUSES))
+    scored = rows_of(score_toxicity(docs, ToxicityModel()), "text", "clause_weight", "score")
     assert {text: (weight, score >= 0.5) for text, weight, score in scored} == CLAUSES
 
 
 def test_the_composed_table_equals_running_the_transducers_in_turn():
-    chance, expected = random.Random(3), []
-    sequences = [chance.choices(list(WORD_OF), [12, 3, 2, 2, 3, 1, 0.5, 0.7], k=chance.randrange(40)) for _ in range(800)]
+    chance, frequencies, expected = random.Random(3), [12, 3, 2, 2, 3, 1, 0.5, 0.7], []
+    sequences = [chance.choices(list(WORD_OF), frequencies, k=chance.randrange(40)) for _ in range(800)]
     for symbols in sequences:
         weights = np.ones(len(symbols))
         for name in ("insults", "threats", "targets", "negations", "reported_speech"):
@@ -71,7 +72,8 @@ def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     labels = to_frame(spark, [(doc_id, 1, int(doc_id < 100)) for doc_id in range(300)], SCHEMAS["labels"])
     model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
 
-    unseen = ["grolp snarvik zzyx", "not grolp", "bystander " * 9, None, prose(chance, 50_000) + " You grolp zzyx." * 900]
+    unseen = ["grolp snarvik zzyx", "not grolp", "bystander " * 9, None]
+    unseen.append(prose(chance, 50_000) + " You grolp zzyx." * 900)
     scored = sorted_rows(score_toxicity(documents(spark, enumerate(unseen)), model), "doc_id", "score")
     assert [score >= 0.5 for _, score in scored] == [True, False, False, False, True]
 

@@ -64,7 +64,7 @@ def test_a_busy_host_is_shared_among_tasks_and_each_gets_its_rules(spark):
 
 
 def test_other_columns_are_kept_and_no_rules_allow_everything(spark):
-    pages = with_clashing_columns(to_frame(spark, [(None, "http://a/b")] * 2, SCHEMAS["pages"]), "Host", "rule", "range")
-    judged = judge_urls(pages, to_frame(spark, [], RULE))
+    pages = to_frame(spark, [(None, "http://a/b")] * 2, SCHEMAS["pages"])
+    judged = judge_urls(with_clashing_columns(pages, "Host", "rule", "range"), to_frame(spark, [], RULE))
     assert_keeps_clashing_columns(judged)
     assert rows_of(judged, "page_id", "host", "rule", "verdict") == [(None, "a", None, "allow")] * 2
