@@ -136,7 +136,7 @@ class JaccardJoin:
 
         A large block is first dealt into tiles in two independent ways, which takes linear time and connects the
         bulk of a group of near copies. Links within a block's main component can then change nothing, so only the
-        sets outside it still have to meet all the others.
+        sets outside it still have to meet all the others, and only if they share enough shingles with any of them.
         """
         deals = F.when(F.col("tiles") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
         dealt = self._blocks.withColumn("deal", F.explode(deals))
@@ -146,7 +146,8 @@ class JaccardJoin:
         large = self._blocks.where(F.col("tiles") > 1).drop("tiles")
         if large.isEmpty():
             return labels
-        large = large.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        large = large.join(self._loners(large), "node", "left_anti").join(labels, "node", "left")
+        large = large.withColumn("component", F.coalesce("component", "node"))
         parts = large.groupBy("block", "component").agg(F.sum("places").alias("places"))
         open_tiles = self._tiles_for(F.sum("places") - F.max("places"))
         plans = parts.groupBy("block").agg(
@@ -158,6 +159,21 @@ class JaccardJoin:
         paired = _pair_tiles(unsettled.withColumn("settled", F.col("component") == F.col("main")))
         return label_components(self._join_in_trees(paired, _spanning_links).union(labels))
 
+    def _loners(self, sets: DataFrame) -> DataFrame:
+        """The nodes with too many shingles that no other of ``sets`` has: the bound at the root of all their trees.
+
+        This clears out blocks that consist of unrelated texts around a common passage.
+        """
+        width, percent, _ = self._settings
+        texts = sets.select("node", "text").dropDuplicates(["node"])
+        listed = with_computed(texts, lambda part: [ShingleSets.of(part, width).lists()], "shingles ARRAY<LONG>")
+        held = listed.select("node.*", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        holder = ["doc_id", "text_hash", "size"]
+        holders = held.groupBy("shingle").agg(F.count("*").alias("sets"), *(F.min(name).alias(name) for name in holder))
+        private = holders.where(F.col("sets") == 1).groupBy(holder).count()
+        loners = private.where(100 * (F.col("size") - F.col("count")) < percent * F.col("size").cast("long"))
+        return store(loners.select(F.struct("doc_id", "text_hash").alias("node")), "loners")
+
     def _join_in_trees(self, sets: DataFrame, report: Callable) -> DataFrame:
         """The edges ``(a, b)`` that ``report`` makes of the links in each ``tree`` of each ``block``."""
         dealt = sets.select("block", "tree", "node.*", "text").repartition("block", "tree")

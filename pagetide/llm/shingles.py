@@ -45,6 +45,10 @@ class ShingleSets:
         """Each set as an array of its own."""
         return [self.values[start:stop] for start, stop in pairwise(self.offsets.tolist())]
 
+    def lists(self) -> pa.Array:
+        """The sets as lists of signed numbers, which Spark can hold."""
+        return pa.ListArray.from_arrays(self.offsets, self.values.view(np.int64))
+
     def signatures(self, percent: int, commonness: Commonness) -> pa.Array:
         """A list of keys per set. Two sets with a Jaccard similarity of ``percent`` or more share at least one.
 

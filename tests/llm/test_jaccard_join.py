@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from pagetide.llm import jaccard_join
 from pagetide.llm.commonness import Commonness
 from pagetide.llm.components import label_components
 from pagetide.llm.jaccard_join import JaccardJoin
@@ -101,6 +102,18 @@ def test_the_threshold_is_included_and_long_texts_count_whole(spark):
     assert [row[1] for row in sorted_rows(components, "doc_id", "component_id")] == [0, 0, 2, 3, 4, 5, 4]
 
 
+def test_texts_around_a_common_passage_are_not_paired_up(spark, monkeypatch):
+    chance, paired, pair_tiles = random.Random(1), [], jaccard_join._pair_tiles
+    passage = prose(chance, 200)
+    texts = [f"{passage} {prose(chance, 60)}" for _ in range(150)] + [passage, f"{passage} end"]
+    # Without a sample, the passage is not known to be common, and all texts land in the same blocks.
+    monkeypatch.setattr(jaccard_join, "sample_excerpts", lambda docs: pa.array([], pa.string()))
+    monkeypatch.setattr(jaccard_join, "_pair_tiles", lambda sets: paired.append(sets) or pair_tiles(sets))
+    components = JaccardJoin(documents(spark, enumerate(texts)), 3, 90, tile_sets=8).components()
+    assert sorted_rows(components.where("doc_id != component_id"), "doc_id", "component_id") == [(151, 150)]
+    assert paired[0].where("node.doc_id < 150").isEmpty()
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = (prose(random.Random(seed), 200) for seed in range(3))
     rows = [(1, first), (1, first), (2, f"{first} end"), (2, second), (3, third), (4, third), (None, first)]
