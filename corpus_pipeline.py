@@ -7,6 +7,8 @@ their names, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from pagetide.llm.jaccard_join import JaccardJoin
 from pagetide.llm.pii import redact_personal_data
 from pagetide.llm.quality_rules import QualityRules
 from pagetide.llm.queries import load_tokenizer, read_table
+from pagetide.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder of an export")
+    parser.add_argument("--output", required=True, help="a new folder for the tokenized corpus")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
