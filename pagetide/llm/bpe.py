@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from pagetide.llm.frames import slice_bounds, with_computed
+from pagetide.llm.frames import BATCH_SIZE, slice_bounds, with_computed
 from pagetide.llm.pre_splitting import BYTE_OF_CHARACTER, SPECIAL_MARK, WordSplitter, token_bytes
 from pagetide.llm.token_automaton import WORD_END, TokenAutomaton
 from pagetide.llm.words import offsets_of
 
 _ID_BYTES = 4
-# A word is encoded once per slice of text, so larger slices than usual pay off.
-_SLICE_BYTES = 8 << 20
+# A word is encoded once per slice of text, so it pays to take a whole batch at a time.
+_SLICE_BYTES = BATCH_SIZE * 5 // 4
 
 
 class Tokenizer:

@@ -18,10 +18,14 @@ from pagetide.session import materialize
 
 # Tasks work on about this many bytes of text at a time, which keeps their arrays small enough for the CPU cache.
 SLICE_SIZE = 1 << 19
+# Spark hands text to Python in batches of this size, unless the session says otherwise. Each batch is buffered
+# several times on both sides, outside the heap, so Spark's own 64 MB would cost hundreds per core.
+BATCH_SIZE = 4 << 20
 
 _MAX_FILTER_SLOTS = 1 << 19
 _KEYS_PER_SLOT = 4
 _SATURATED_KEYS_PER_SLOT = 32
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +52,7 @@ def with_computed(
     The input defaults to the whole text. The first input holds strings, bytes or lists and is never null; rows are
     handed over in slices that are bounded by its size.
     """
+    _limit_batches(rows)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -58,6 +63,7 @@ def with_computed(
                 results = compute(*(column[start:stop] for column in columns))
                 arrays = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     # Spark would copy a deterministic function into every filter on its results, and so run it twice.
     function = F.arrow_udf(evaluate, result_type).asNondeterministic()
@@ -71,6 +77,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a ``transform`` that yields plain sequences of columns, in the order of ``schema``."""
+    _limit_batches(rows)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +85,7 @@ def map_batches(
             if len(columns) and len(columns[0]):
                 arrays = [pa.array(column, field.type) for column, field in zip(columns, layout, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(evaluate, schema)
 
@@ -138,3 +146,8 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     replaced = findings.drop("row").columns if how == "left" else []
     keyed = docs.withColumn(key, row_key()).drop(*replaced)
     return keyed.join(findings.withColumnRenamed("row", key), key, how).drop(key)
+
+
+def _limit_batches(rows: DataFrame) -> None:
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, BATCH_SIZE)
