@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.frames import map_batches, python_rows, store
+from pagetide.operators.joins import balanced_join
 from pagetide.operators.ordering import top_per_group
 
 _ESTIMATE = "cohort STRING, centre ARRAY<DOUBLE>, whitening ARRAY<DOUBLE>, log_det DOUBLE, gain DOUBLE"
@@ -95,7 +96,8 @@ class MinimumCovarianceDeterminant:
     def _shells(self, points: DataFrame, estimates: DataFrame, within: float = math.inf) -> DataFrame:
         """Per cohort and shell, the sums of the products of every two entries of ``(1, *vector)``."""
         distance = self.squared_distance("vector", "centre", "whitening")
-        near = points.join(estimates, "cohort").withColumn("distance", distance).where(F.col("distance") <= within)
+        measured = balanced_join(points, estimates, ["cohort"], spread_by="draw").withColumn("distance", distance)
+        near = measured.where(F.col("distance") <= within)
         entries = ["1D", *(f"vector[{index}]" for index in range(self.dimensions))]
         sums = ", ".join(f"sum({entries[i]} * {entries[j]})" for i, j in zip(*np.tril_indices(len(entries))))
         shell = F.floor(F.log1p("distance") * _SHELLS_PER_E_FOLD).alias("shell")
