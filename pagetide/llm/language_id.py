@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.byte_network import ByteNetwork, softmax
-from pagetide.llm.frames import whole_text, with_computed
+from pagetide.llm.frames import store, whole_text, with_computed
 from pagetide.llm.words import LETTER, MARK, Texts, offsets_of, ranges
+from pagetide.operators.joins import balanced_join
 from pagetide.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -23,6 +24,7 @@ FILTER_WIDTHS = (2, 3, 5)
 # Consecutive windows overlap, so that the widest filter sees every position of a text.
 _STRIDE = WINDOW_BYTES - max(FILTER_WIDTHS) + 1
 _EXCERPT_CHARS = 512
+_SPARE_FACTOR = 2
 _BATCH_WINDOWS = 64
 _SHORTEST_TRAINING_WINDOW = 12
 _LEARNING_RATE = 0.03
@@ -56,20 +58,14 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, rows_per_language: int = 1000, max_rows: int = 50_000, channels: int = 16, steps: int = 800
 ) -> LanguageModel:
-    """Learn the values of ``lang`` from the documents that have one, and a letter in their text.
+    """Learn the values of ``lang`` from the documents that have one.
 
     At most ``rows_per_language`` documents of each language and ``max_rows`` in all are drawn, by a hash. Each gives
-    one excerpt from a random place, and equal excerpts count once. Raise ``channels``, the number of filters per
-    width, and ``steps`` for more than a dozen languages.
+    one excerpt from a random place. Equal excerpts count once, and those without a letter not at all. Raise
+    ``channels``, the number of filters per width, and ``steps`` for more than a dozen languages.
     """
-    known = docs.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string").alias("lang"), whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("draw")
-    )
-    drawn = top_per_group(known.where(F.col("text").rlike(r"\p{L}")), ["lang"], ["draw"], rows_per_language, "rank")
-    start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    excerpts = drawn.select("rank", "lang", F.substr("text", start, F.lit(_EXCERPT_CHARS)).alias("text"))
-    rows = sorted({(lang, text) for _, lang, text in excerpts.orderBy("rank", "lang").limit(max_rows).collect()})
-
+    drawn = _draw_excerpts(docs, rows_per_language).orderBy("rank", "lang").limit(max_rows)
+    rows = sorted(set(drawn.select("lang", "text").collect()))
     languages, sizes = np.unique([lang for lang, _ in rows], return_counts=True)
     network = ByteNetwork.untrained(len(languages), FILTER_WIDTHS, channels)
     if len(languages) > 1:
@@ -88,12 +84,26 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(docs, model.predict, "lang_pred STRING, score DOUBLE")
 
 
+def _draw_excerpts(docs: DataFrame, per_language: int) -> DataFrame:
+    """Excerpts with their ``lang`` and ``rank``. Frequent languages are thinned before anything is sorted."""
+    known = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("doc_id", "text").alias("draw"))
+    sizes = store(known.dropna(subset="lang").groupBy("lang").count(), "language-sizes")
+    sized = balanced_join(known, sizes, ["lang"], spread_by="draw")
+    thinned = sized.where(F.pmod("draw", F.col("count")) < _SPARE_FACTOR * per_language)
+    start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
+    excerpts = thinned.select("lang", "draw", F.substr(whole_text(), start, F.lit(_EXCERPT_CHARS)).alias("text"))
+    return top_per_group(excerpts, ["lang"], ["draw"], per_language, "rank").where(F.col("text").rlike(r"\p{L}"))
+
+
 def _letters_only(strings: pa.Array) -> tuple[Texts, np.ndarray]:
-    """The texts in lower case, with spaces in place of all but letters and accents, and whether each has a letter."""
+    """The texts in lower case, with one space for all between two words, and whether each text has a letter."""
     texts = Texts.of(pc.utf8_lower(strings))
     kinds = texts.kinds()
-    blanked = np.where((kinds >= LETTER) | (kinds == MARK), texts.data, _BLANK)
-    return Texts(blanked, texts.offsets), texts.count(kinds >= LETTER) > 0
+    in_word = (kinds >= LETTER) | (kinds == MARK)
+    kept = in_word | np.roll(in_word, 1)
+    kept[texts.offsets[1:] - 1] = True
+    squeezed = Texts(np.where(in_word, texts.data, _BLANK)[kept], offsets_of(texts.count(kept)))
+    return squeezed, texts.count(kinds >= LETTER) > 0
 
 
 def _windows(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
