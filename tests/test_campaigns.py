@@ -9,7 +9,7 @@ import pytest
 
 from pagetide.analytics.campaigns import campaign_events, summarize_campaigns
 from pagetide.plans.networks import campaign_pages
-from pagetide.sources.exports import read_export
+from pagetide.sources.exports import export_path, read_export
 from tests.builders import event, to_frame
 from tests.compare import rows_of, sorted_rows
 
@@ -68,6 +68,11 @@ def test_campaigns_in_which_several_words_vary_are_found_whole(spark):
     assert sorted(summaries) == sorted((template.replace("{}", "<*>"), 40) for template in templates)
 
 
+def test_a_log_that_is_two_fifths_mass_creation_gives_that_share(spark, sample_export):
+    events = spark.read.parquet(export_path(sample_export, "campaign_log"))
+    assert campaign_events(events).count() / events.count() == pytest.approx(0.4, abs=0.04)
+
+
 def test_campaigns_cover_the_bots_of_the_sample_without_seeing_their_flags(spark, sample_export):
     found = {seq for (seq,) in rows_of(campaign_pages(spark, sample_export), "seq")}
     flags = rows_of(read_export(spark, sample_export, "page_log"), "seq", "user_is_bot")
