@@ -24,7 +24,6 @@ _VALUES, _END = (f"_{uuid.uuid4().hex[:12]}" for _ in range(2))
 
 # How Spark spells the numbers whose original spelling it may have lost.
 _RESPELLED = r"\A-?(\d+\.\d+(E-?\d+)?|0|\"-?Infinity\")\z"
-_LONGEST_RESPELLED = 24
 # Everything up to the next number that is not within a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
 
@@ -41,9 +40,10 @@ def is_blank(text: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` holds one complete JSON value of any type, and nothing after it."""
-    # The first parser refuses an object with a repeated key. The second runs only when the first has failed.
-    fields = F.from_json(_enclosed(text), f"{_VALUES} ARRAY<STRUCT<{_END}: BOOLEAN>>, {_PROBLEM} STRING", _STRICT)
-    return _is_one_value(text) | (fields[_PROBLEM].isNull() & F.get(fields[_VALUES], 1)[_END].isNotNull())
+    # An object can be skimmed without building any of it. Only other payloads need the slower second parser.
+    schema = _enclosure("")
+    any_object = F.from_json(_enclosed(F.lit("{}")), schema, _STRICT)
+    return F.from_json(_enclosed(text), schema, _STRICT).eqNullSafe(any_object) | _is_one_value(text)
 
 
 def read_fields(text: Column, schema: str) -> Column:
@@ -51,8 +51,7 @@ def read_fields(text: Column, schema: str) -> Column:
 
     The result is only for ``if_complete_object``, since Spark also salvages fields from some broken JSON.
     """
-    element = f"STRUCT<{schema}, {_END} BOOLEAN>"
-    return F.from_json(_enclosed(text), f"{_VALUES} ARRAY<{element}>, {_PROBLEM} STRING", _STRICT)
+    return F.from_json(_enclosed(text), _enclosure(f"{schema}, "), _STRICT)
 
 
 def if_complete_object(fields: Column, text: Column) -> Column:
@@ -74,7 +73,8 @@ def with_numbers_as_written(payload: Column, text: Column, schema: str) -> Colum
     suspects = F.lit(False)
     for path in _text_fields(StructType.fromDDL(schema)):
         value = reduce(getitem, path, payload)
-        suspect = (F.octet_length(value) <= _LONGEST_RESPELLED) & value.rlike(_RESPELLED)
+        # Two cheap tests keep words and times away from the pattern: digits and signs sort before the colon.
+        suspect = (value < ":") & ~value.contains(":") & value.rlike(_RESPELLED)
         written = F.coalesce(F.when(suspect, F.get_json_object(quoted, f"$.{'.'.join(path)}")), value)
         restored, suspects = restored.withField(".".join(path), written), suspects | suspect
     return F.when(suspects, restored).otherwise(payload)
@@ -109,6 +109,10 @@ def _enclosed(text: Column) -> Column:
     return F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
 
 
+def _enclosure(fields: str) -> str:
+    return f"{_VALUES} ARRAY<STRUCT<{fields}{_END} BOOLEAN>>, {_PROBLEM} STRING"
+
+
 def _is_one_value(text: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(_enclosed(text)), f"$.{_VALUES}[1].{_END}", "boolean").isNotNull()
 
