@@ -107,8 +107,9 @@ class Table:
         """Fold rows into the partitions they touch and store the result, so that readers need not."""
         if self.holds(batch):
             return
-        if self.layout.partition_by is None:
-            stored = self.parts()
+        stored = self.parts()
+        # Staging the rows first shows which partitions they touch, which does not pay while the table is small.
+        if self.layout.partition_by is None or self.layout.key and fits_broadcast(self.scan(stored)):
             merged = self.layout.fold(self.scan(stored).unionByName(self._conform(rows))) if stored else rows
             self.commit(self.stage(merged), stored, batch)
             return
