@@ -13,9 +13,9 @@ these form one interval of columns, and a row of the table is a short sorted lis
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 
@@ -55,7 +55,8 @@ class TokenAutomaton:
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Whether each state has an arc with the token as its label."""
-        return np.searchsorted(self._gaps, states * self._size + self._columns[tokens], side="right") & 1 == 0
+        cells = (states * self._size + self._columns[tokens]).astype(self._gaps.dtype)
+        return np.searchsorted(self._gaps, cells, side="right") & 1 == 0
 
     def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether there is a path with these labels, so that byte-pair encoding would give exactly these tokens."""
@@ -117,13 +118,14 @@ class TokenAutomaton:
             ahead, nodes, depth = ahead[going_on] + 1, nodes[going_on], depth + 1
         return longest
 
-    def _store_table(self, targets: Mapping[int, tuple[int, ...]]) -> None:
+    def _store_table(self, targets: Mapping[int, array]) -> None:
         """Number the distinct states, and lay the rows end to end, so that one search finds state and column."""
-        states = {(): START}
+        states = {b"": START}
         self._targets = np.full(self._size, START)
-        self._targets[list(targets)] = [states.setdefault(gaps, len(states)) for gaps in targets.values()]
-        row_starts = np.repeat(np.arange(len(states)) * self._size, [len(gaps) for gaps in states])
-        self._gaps = row_starts + np.fromiter(chain.from_iterable(states), np.int64)
+        self._targets[list(targets)] = [states.setdefault(gaps.tobytes(), len(states)) for gaps in targets.values()]
+        cell = np.min_scalar_type(len(states) * self._size).type
+        rows = [np.frombuffer(gaps, np.intc).astype(cell) + cell(state * self._size) for gaps, state in states.items()]
+        self._gaps = np.concatenate(rows)
 
     def _store_labels(self, labels: Mapping[tuple[int, ...], int]) -> None:
         """A tree of the labels' symbols, with one bit per possible branch. The nth branch leads to node n."""
@@ -136,7 +138,7 @@ class TokenAutomaton:
         self._node_labels = np.array(longest, np.int32)
         self._branch_bits = np.zeros(len(nodes) * _SYMBOLS // 64, np.int64)
         np.bitwise_or.at(self._branch_bits, np.array(branches) >> 6, 1 << (np.array(branches) & 63))
-        self._branches_before = offsets_of(np.bitwise_count(self._branch_bits.view(np.uint64)))
+        self._branches_before = offsets_of(np.bitwise_count(self._branch_bits.view(np.uint64))).astype(np.int32)
 
         self._shorter, self._lengths = np.full(self._size, _NONE), np.zeros(self._size, np.int64)
         self._shorter[list(labels.values())] = [longest[nodes[label[:-1]]] for label in labels]
@@ -145,16 +147,17 @@ class TokenAutomaton:
 
 def _apply_gadgets(
     base: list[int], merges: Sequence[tuple[int, int, int]], columns: list[int], extents: list[int]
-) -> dict[int, tuple[int, ...]]:
+) -> dict[int, array]:
     """The target of each token that labels an arc, given as the bounds of the column intervals that it lacks."""
-    targets, extents = dict.fromkeys(base, ()), list(extents)
+    targets, extents = dict.fromkeys(base, array("i")), list(extents)
     for left, right, merged in merges:
         low, high = columns[right], columns[right] + extents[right]
         extents[left] -= extents[merged]
         if left in targets and right in targets and not bisect_right(targets[left], low) & 1:
             targets[merged], gaps = targets[right], targets[left]
             before, after = bisect_left(gaps, low), bisect_right(gaps, high)
-            targets[left] = gaps[:before] + (low,) * (before % 2 == 0) + (high,) * (after % 2 == 0) + gaps[after:]
+            bounds = array("i", [low] * (before % 2 == 0) + [high] * (after % 2 == 0))
+            targets[left] = gaps[:before] + bounds + gaps[after:]
     return targets
 
 
