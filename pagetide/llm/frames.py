@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagetide.session import materialize
+from pagetide.session import fits_broadcast, materialize
 
 # Tasks work on about this many bytes of text at a time, which keeps their arrays small enough for the CPU cache.
 SLICE_SIZE = 1 << 19
@@ -23,7 +23,7 @@ SLICE_SIZE = 1 << 19
 BATCH_SIZE = 4 << 20
 
 _MAX_FILTER_SLOTS = 1 << 19
-_KEYS_PER_SLOT = 4
+_KEYS_PER_SLOT = 6
 _SATURATED_KEYS_PER_SLOT = 32
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -125,27 +125,39 @@ def store(rows: DataFrame, name: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def likely_matches(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is in the stored table, and a few others, so that a join need not shuffle the rest.
+def split_by_likely_match(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be in the stored table, and the others, which a join then need not shuffle.
 
-    This is a Bloom filter, broadcast as at most ``_MAX_FILTER_SLOTS`` numbers. Keys too many for that pass every row.
+    This is a Bloom filter, broadcast as at most ``_MAX_FILTER_SLOTS`` numbers. If the keys are too many for that,
+    every row may match.
     """
     keys = stored.count()
     if keys > _SATURATED_KEYS_PER_SLOT * _MAX_FILTER_SLOTS:
-        return rows
-    slot = F.pmod(F.xxhash64(key), F.lit(min(keys // _KEYS_PER_SLOT + 1, _MAX_FILTER_SLOTS)))
+        return rows, rows.limit(0)
+    slot, taken = spare_name(), spare_name()
+    number = F.pmod(F.xxhash64(key), F.lit(min(keys // _KEYS_PER_SLOT + 1, _MAX_FILTER_SLOTS)))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52, 58)))
-    slots = stored.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
-    probed = rows.withColumn("slot", slot).join(F.broadcast(slots), "slot")
-    return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("slot", "bits")
+    slots = stored.groupBy(number.alias(slot)).agg(F.bit_or(bits).alias(taken))
+    probed = rows.withColumn(slot, number).join(F.broadcast(slots), slot, "left")
+    likely = F.zeroifnull(taken).bitwiseAND(bits) == bits
+    return probed.where(likely).drop(slot, taken), probed.where(~likely).drop(slot, taken)
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored ``findings``, at most one for each ``row`` key, to the documents that they are about."""
+    """A left, semi or anti join of stored ``findings``, at most one for each ``row`` key, to their documents.
+
+    Findings are broadcast if their files are small. Otherwise only the documents that may have one are shuffled.
+    """
     key = spare_name()
     replaced = findings.drop("row").columns if how == "left" else []
-    keyed = docs.withColumn(key, row_key()).drop(*replaced)
-    return keyed.join(findings.withColumnRenamed("row", key), key, how).drop(key)
+    keyed, findings = docs.withColumn(key, row_key()).drop(*replaced), findings.withColumnRenamed("row", key)
+    if fits_broadcast(findings):
+        return keyed.join(F.broadcast(findings), key, how).drop(key)
+    likely, others = split_by_likely_match(keyed, findings, key)
+    joined = likely.join(findings, key, how).drop(key)
+    if how == "left_semi":
+        return joined
+    return joined.union(others.drop(key).withColumns({name: F.lit(None) for name in replaced}))
 
 
 def _limit_batches(rows: DataFrame) -> None:

@@ -26,10 +26,10 @@ from pagetide.llm.commonness import Commonness, sample_excerpts
 from pagetide.llm.components import label_components, lowest_reachable
 from pagetide.llm.frames import (
     join_findings,
-    likely_matches,
     map_batches,
     python_rows,
     row_key,
+    split_by_likely_match,
     store,
     text_slices,
     whole_text,
@@ -110,7 +110,8 @@ class JaccardJoin:
         signed = self._rows.dropna(subset="digest").select(set_key, F.explode("signatures").alias("signature"))
         holders = signed.groupBy("signature").agg(F.min("set_key").alias("block"), F.max("set_key").alias("last"))
         shared = store(holders.where(F.col("block") != F.col("last")).drop("last"), "shared-signatures")
-        placed = likely_matches(signed, shared, "signature").join(shared, "signature").drop("signature").distinct()
+        signed, _ = split_by_likely_match(signed, shared, "signature")
+        placed = signed.join(shared, "signature").select("block", "set_key").distinct()
 
         places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(max(self._tile_sets // 2, 1)))
         classes = self._classes.select(set_key, "node", places.alias("places"))
@@ -119,7 +120,7 @@ class JaccardJoin:
         seats = F.collect_list(F.struct("block", "tiles", "places")).alias("seats")
         seated = members.join(sizes, "block").groupBy("node").agg(seats)
 
-        wanted = likely_matches(texts.select(F.col("row").alias("node"), "text"), members, "node")
+        wanted, _ = split_by_likely_match(texts.select(F.col("row").alias("node"), "text"), members, "node")
         filled = store(wanted.dropDuplicates(["node"]).join(seated, "node"), "blocks")
         return filled.select("node", whole_text().alias("text"), F.inline("seats"))
 

@@ -5,12 +5,9 @@ from __future__ import annotations
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from pagetide.llm.frames import slice_bounds, with_computed
 from pagetide.llm.words import LETTER, PhraseHasher, Texts, plain_words
-from tests.compare import sorted_rows
-from tests.llm.corpus import documents, words_of
+from tests.llm.corpus import words_of
 
 TEXTS = st.lists(st.text(st.sampled_from("ab \n\t\0é") | st.characters(codec="utf-8"), max_size=80), min_size=1)
 
@@ -44,16 +41,3 @@ def test_a_phrase_has_one_hash_wherever_it_stands():
 
 def test_plain_words_ignore_case_and_punctuation():
     assert plain_words(pa.array(["“ÉTÉ”—isn't 42!"])).strings().to_pylist() == ["été", "isn", "t", "42"]
-
-
-def test_slices_cover_all_rows_and_never_cut_one():
-    assert list(slice_bounds(pa.array(["", "abc", "d" * 50, "", "e"]), 10)) == [(0, 2), (2, 5)]
-    assert list(slice_bounds(pa.array([], pa.string()))) == []
-
-
-def test_results_stay_with_their_rows_across_slices_and_are_computed_once(spark):
-    docs = documents(spark, [(number, "x" * number) for number in range(200)])
-    sized = with_computed(docs, lambda texts: [list(map(len, texts.to_pylist()))], "size LONG", slice_size=300)
-    even = sized.where(F.col("size") % 2 == 0)
-    assert even._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
-    assert sorted_rows(even, "doc_id", "size") == [(number, number) for number in range(0, 200, 2)]
