@@ -105,7 +105,10 @@ class JaccardJoin:
         return edges.select(F.col("b.doc_id").alias("class_id"), F.col("a.doc_id").alias("other_class_id"))
 
     def _gather_blocks(self, texts: DataFrame) -> DataFrame:
-        """Each representative's ``node``, ``text`` and ``places``, with each ``block`` it is in and its ``tiles``."""
+        """One row for each ``block`` and representative in it.
+
+        A representative has ``node``, ``text``, ``n_shingles`` and ``places``; a block has ``tiles`` and ``smallest``.
+        """
         set_key = F.xxhash64("digest").alias("set_key")
         signed = self._rows.dropna(subset="digest").select(set_key, F.explode("signatures").alias("signature"))
         holders = signed.groupBy("signature").agg(F.min("set_key").alias("block"), F.max("set_key").alias("last"))
@@ -114,10 +117,11 @@ class JaccardJoin:
         placed = signed.join(shared, "signature").select("block", "set_key").distinct()
 
         places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(max(self._tile_sets // 2, 1)))
-        classes = self._classes.select(set_key, "node", places.alias("places"))
+        classes = self._classes.select(set_key, "node", "n_shingles", places.alias("places"))
         members = store(placed.join(classes, "set_key").drop("set_key"), "block-members")
-        sizes = store(members.groupBy("block").agg(self._tiles_for(F.sum("places")).alias("tiles")), "block-sizes")
-        seats = F.collect_list(F.struct("block", "tiles", "places")).alias("seats")
+        measures = self._tiles_for(F.sum("places")).alias("tiles"), F.min("n_shingles").alias("smallest")
+        sizes = store(members.groupBy("block").agg(*measures), "block-sizes")
+        seats = F.collect_list(F.struct(*sizes.columns, "n_shingles", "places")).alias("seats")
         seated = members.join(sizes, "block").groupBy("node").agg(seats)
 
         wanted, _ = split_by_likely_match(texts.select(F.col("row").alias("node"), "text"), members, "node")
@@ -147,7 +151,7 @@ class JaccardJoin:
         large = self._blocks.where(F.col("tiles") > 1).drop("tiles")
         if large.isEmpty():
             return labels
-        large = large.join(self._loners(large), "node", "left_anti").join(labels, "node", "left")
+        large = self._without_loners(large).join(labels, "node", "left")
         large = large.withColumn("component", F.coalesce("component", "node"))
         parts = large.groupBy("block", "component").agg(F.sum("places").alias("places"))
         open_tiles = self._tiles_for(F.sum("places") - F.max("places"))
@@ -160,20 +164,21 @@ class JaccardJoin:
         paired = _pair_tiles(unsettled.withColumn("settled", F.col("component") == F.col("main")))
         return label_components(self._join_in_trees(paired, _spanning_links).union(labels))
 
-    def _loners(self, sets: DataFrame) -> DataFrame:
-        """The nodes with too many shingles that no other of ``sets`` has: the bound at the root of all their trees.
+    def _without_loners(self, sets: DataFrame) -> DataFrame:
+        """Drop the ``sets`` with too many shingles that no other has, by the bound at the root of all their trees.
 
-        This clears out blocks that consist of unrelated texts around a common passage.
+        This clears out unrelated texts around a common passage, and copies that were edited too much to link.
         """
         width, percent, _ = self._settings
         texts = sets.select("node", "text").dropDuplicates(["node"])
         listed = with_computed(texts, lambda part: [ShingleSets.of(part, width).lists()], "shingles ARRAY<LONG>")
-        held = listed.select("node.*", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-        holder = ["doc_id", "text_hash", "size"]
-        holders = held.groupBy("shingle").agg(F.count("*").alias("sets"), *(F.min(name).alias(name) for name in holder))
-        private = holders.where(F.col("sets") == 1).groupBy(holder).count()
-        loners = private.where(100 * (F.col("size") - F.col("count")) < percent * F.col("size").cast("long"))
-        return store(loners.select(F.struct("doc_id", "text_hash").alias("node")), "loners")
+        holders = listed.select("node.*", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        only_holder = F.struct(*(F.min(name).alias(name) for name in ("doc_id", "text_hash"))).alias("node")
+        private = holders.agg(F.count("*").alias("sets"), only_holder).where("sets = 1").groupBy("node").count()
+        overlap = F.col("n_shingles") - F.zeroifnull("count")
+        union = F.col("n_shingles") + F.greatest(F.col("smallest") - overlap, F.lit(0))
+        counted = sets.join(store(private, "private-shingles"), "node", "left")
+        return counted.where(100 * overlap >= percent * union).drop("count")
 
     def _join_in_trees(self, sets: DataFrame, report: Callable) -> DataFrame:
         """The edges ``(a, b)`` that ``report`` makes of the links in each ``tree`` of each ``block``."""
