@@ -75,7 +75,7 @@ class FolderTopic:
             newest = self.read().agg(F.max("seq")).first()[0]
             files.create_text(self.spark, marker, "" if newest is None else str(newest))
         position = files.read_text(self.spark, marker)
-        return self.subscribe(pace).where(F.col("seq") > int(position) if position else F.lit(True))
+        return self.subscribe(pace).where(F.col("seq") > Decimal(position) if position else F.lit(True))
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of messages."""
