@@ -7,6 +7,7 @@ its score. Every pattern runs in time linear in the text, also on long runs of d
 from __future__ import annotations
 
 import ipaddress
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,8 @@ _CONTEXT_CHARS = 48
 _CONTEXT_SHIFT = 0.3
 _CONTEXT_WORD = regex.compile(r"\p{L}+")
 _NOT_A_DIGIT = regex.compile(r"[^0-9]+")
+_PHONE_DIGITS = range(9, 16)
+_LONGEST_PHONE_CHARS = 48
 
 # Words that suggest that a number nearby identifies a thing, not a person.
 _IMPERSONAL_WORDS = frozenset("build invoice isbn order release serial sku tracking version".split())
@@ -79,6 +82,15 @@ def _looks_generated(match: str) -> bool:
     return len(set(match)) >= 5 and not match.isalpha()
 
 
+def _leading_phone_length(match: str) -> int:
+    """In a run with too many digits for one phone number, the longest start before a space that can be one."""
+    if len(_digits(match)) not in _PHONE_DIGITS:
+        while match := match[:_LONGEST_PHONE_CHARS].rpartition(" ")[0].rstrip(" ().-"):
+            if len(_digits(match)) in _PHONE_DIGITS:
+                return len(match)
+    return 0
+
+
 def _iban_length(match: str) -> int:
     """A capitalized word or a number after a spaced account looks like a further group, so shorter ends count too."""
     while len(account := match.replace(" ", "")) >= 15:
@@ -95,6 +107,9 @@ class Recognizer:
     ``pattern`` proposes leftmost, non-overlapping matches in the texts that contain ``hint``, a cheap RE2 pattern.
     ``confirm`` gives the length of the valid start of a match, 0 to drop it. ``score`` rises if one of the ``cues``
     stands nearby. A ``certain`` kind is reported whatever its score.
+
+    A recognizer that ``backs_up`` an earlier kind finds what that one lost by running on into a neighbouring number.
+    Its matches may overlap, and those within a span of the earlier kind are left out.
     """
 
     kind: str
@@ -104,10 +119,11 @@ class Recognizer:
     cues: str
     confirm: Callable[[str], int] = len
     certain: bool = False
+    backs_up: str | None = None
 
     def scan(self, text: str) -> Iterator[tuple[int, int, float]]:
         """The ``(start, end, score)`` of each confirmed span."""
-        for match in regex.finditer(self.pattern, text):
+        for match in regex.finditer(self.pattern, text, overlapped=bool(self.backs_up)):
             if length := self.confirm(match[0]):
                 start, end = match.start(), match.start() + length
                 around = f"{text[max(start - _CONTEXT_CHARS, 0) : start]} {text[end : end + _CONTEXT_CHARS]}"
@@ -116,6 +132,9 @@ class Recognizer:
                 yield start, end, round(min(max(self.score + _CONTEXT_SHIFT * evidence, 0.0), 1.0), 6)
 
 
+_PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+_CARD_HINT = r"[0-9](?:[ -]?[0-9]){12}"
+_CARD_CUES = "amex card carte credit debit kreditkarte mastercard payment tarjeta visa"
 _PHONE_CUES = "call cell fax mobile phone tel telefon teléfono téléphone"
 _ADDRESS_CUES = "address client host ip ipv server"
 
@@ -140,22 +159,42 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="card",
-        hint=r"[0-9](?:[ -]?[0-9]){12}",
+        hint=_CARD_HINT,
         pattern=r"[0-9](?:[ -]?[0-9]++)++",
         score=0.7,
-        cues="amex card carte credit debit kreditkarte mastercard payment tarjeta visa",
+        cues=_CARD_CUES,
         confirm=_whole_if(_is_card),
         certain=True,
     ),
     Recognizer(
         kind="phone",
         hint=r"\+[0-9]",
-        pattern=r"\+[0-9][ ().0-9-]+[0-9]",
+        pattern=_PHONE,
         score=0.65,
         cues=_PHONE_CUES,
-        confirm=_whole_if(lambda match: 9 <= len(_digits(match)) <= 15),
+        confirm=_whole_if(lambda match: len(_digits(match)) in _PHONE_DIGITS),
         certain=True,
     ),
+    # One number in ten passes the checksum, so among other numbers a card must also begin and be grouped like one.
+    Recognizer(
+        kind="embedded_card",
+        hint=_CARD_HINT,
+        pattern=r"(?<![0-9])(?=2[2-7]|[3-6])[0-9]{4}"
+        r"(?:[0-9]{9,15}|([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))(?![0-9])",
+        score=0.55,
+        cues=_CARD_CUES,
+        confirm=_whole_if(_is_card),
+        backs_up="card",
+    ),
+    Recognizer(
+        kind="embedded_phone",
+        hint=r"\+[0-9]",
+        pattern=_PHONE,
+        score=0.55,
+        cues=_PHONE_CUES,
+        confirm=_leading_phone_length,
+        backs_up="phone",
+    ),
     Recognizer(
         kind="iban",
         hint=r"[A-Z]{2}[0-9]{2}",
@@ -246,12 +285,18 @@ def _find(recognizers: Sequence[Recognizer], min_score: float, texts: pa.Array)
     for recognizer in recognizers:
         hinted = pc.match_substring_regex(texts, recognizer.hint).to_numpy(zero_copy_only=False)
         for index in np.flatnonzero(hinted).tolist():
+            known = [(start, end) for kind, start, end, _ in spans[index] if kind == recognizer.backs_up]
             for start, end, score in recognizer.scan(texts[index].as_py()):
-                if recognizer.certain or score >= min_score:
+                if (recognizer.certain or score >= min_score) and not _lies_within(known, start, end):
                     spans[index].append((recognizer.kind, start, end, score))
     return spans
 
 
+def _lies_within(ordered: list[tuple[int, int]], start: int, end: int) -> bool:
+    following = bisect_left(ordered, (start + 1,))
+    return following > 0 and end <= ordered[following - 1][1]
+
+
 def _redact(recognizers: Sequence[Recognizer], min_score: float, texts: pa.Array) -> list[list[str | None]]:
     found = _find(recognizers, min_score, texts)
     return [[_blank_out(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]]
