@@ -1,7 +1,7 @@
 """Scoring toxicity by the weights that a finite-state grammar gives to a document's clauses.
 
-The grammar in ``transducers`` is fixed. Labels teach the model two things: which further words and stems are
-insults in this corpus and its languages, and how much clause weight makes a document toxic.
+The grammar in ``transducers`` is fixed. Labels teach the model which further words and stems are insults in this
+corpus and its languages, which harmless words merely start like one, and how much clause weight makes a text toxic.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.frames import map_batches, store, text_slices, with_computed
@@ -34,6 +35,7 @@ _LENGTH_PADDING = 50
 _SHORTEST_STEM_CHARS = 4
 _LONGEST_TERM_BYTES = 40
 _MIN_TOXIC_TEXTS = 3
+_MIN_CLEAN_TEXTS = 2
 _MIN_PRECISION = 0.6
 _MIN_GAIN = 2.0
 _WORTH_AFTER_MATCH = 0.7
@@ -78,8 +80,10 @@ def train_toxicity_model(
     drawn = labelled_sample(docs, labels, column, max_rows)
     tasks = min(shuffle_partitions(docs.sparkSession), 1 + max_rows // 2000)
     sample = store(drawn.repartition(tasks), "toxicity-sample")
-    insults = _select_insults(sample, _candidate_terms(sample))
-    model = ToxicityModel(Lexicon(dict.fromkeys(insults, Symbol.INSULT) | LISTED_TERMS))
+    words = store(_word_counts(sample), "toxicity-words")
+    insults = _select_insults(sample, _candidate_terms(words))
+    learned = dict.fromkeys(_harmless_forms(words, insults), Symbol.WORD) | dict.fromkeys(insults, Symbol.INSULT)
+    model = ToxicityModel(Lexicon(learned | LISTED_TERMS))
 
     measured = with_computed(sample, lambda texts: [list(model.features(texts))], "features ARRAY<DOUBLE>")
     rows = sorted((*features, label) for features, label in measured.select("features", "label").collect())
@@ -102,14 +106,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, score, "score DOUBLE, clause_weight DOUBLE")
 
 
-def _candidate_terms(sample: DataFrame) -> list[str]:
-    """The words and stems that occur most, and mostly in toxic texts, the most specific first."""
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """For each ``word``, the number of ``toxic`` texts and of all ``texts`` in which it occurs."""
     counts = map_batches(sample, _count_words, "word STRING, toxic LONG, texts LONG")
-    words = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    stems = [F.left("word", F.lit(chars)) for chars in range(_SHORTEST_STEM_CHARS, LONGEST_STEM_BYTES + 1)]
+    return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+
+
+def _stems() -> Column:
+    """The stems that would match ``word``, as terms."""
+    starts = [F.left("word", F.lit(chars)) for chars in range(_SHORTEST_STEM_CHARS, LONGEST_STEM_BYTES + 1)]
     longest = F.least(F.octet_length("word") - 1, F.lit(LONGEST_STEM_BYTES))
-    marked = [F.when(F.octet_length(stem) <= longest, F.concat(stem, F.lit(STEM_MARK))) for stem in stems]
-    terms = words.withColumn("term", F.explode(F.array("word", *marked))).dropna()
+    marked = (F.when(F.octet_length(start) <= longest, F.concat(start, F.lit(STEM_MARK))) for start in starts)
+    return F.array_compact(F.array(*marked))
+
+
+def _candidate_terms(words: DataFrame) -> list[str]:
+    """The words and stems that occur most, and mostly in toxic texts, the most specific first."""
+    terms = words.withColumn("term", F.explode(F.array_prepend(_stems(), F.col("word"))))
     summed = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     likely = summed.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (F.col("toxic") >= _MIN_PRECISION * F.col("texts")))
     candidates = [row.term for row in likely.orderBy(F.desc("toxic"), "term").limit(_CANDIDATE_TERMS).collect()]
@@ -130,48 +143,65 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _select_insults(sample: DataFrame, candidates: list[str]) -> list[str]:
     """Greedily take the terms that best account for toxic texts which the terms before them leave unexplained.
 
-    A toxic text is worth less with every match, which keeps out words that merely stand in the same few texts. A clean
-    text with a match always costs in full, which keeps out stems that are too short.
+    Each different word that a term finds in a text is a match, so a few texts suffice to learn a stem with many forms.
+    A toxic text is worth less with every match, which keeps out words that merely stand in the same few texts. A match
+    in a clean text always costs in full, which keeps out stems that are too short.
     """
-    lexicon = Lexicon(dict.fromkeys(candidates, Symbol.INSULT))
-
-    def find_terms(texts: pa.Array) -> list[pa.Array]:
-        words = plain_words(texts)
-        matched, terms = map(np.concatenate, zip(*lexicon.matches(words)))
-        owners, terms = np.divmod(np.unique(words.owners()[matched] << 32 | terms), 1 << 32)
-        return [pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), terms)]
-
-    found = with_computed(sample, find_terms, "terms ARRAY<SMALLINT>").select("label", "terms").toArrow()
-    lists, toxic = found["terms"].combine_chunks(), found["label"].to_numpy() == 1
-    texts, terms = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    count = partial(_count_forms, Lexicon(dict.fromkeys(candidates, Symbol.INSULT)))
+    found = with_computed(sample, count, "terms ARRAY<SMALLINT>, forms ARRAY<TINYINT>").drop("text").toArrow()
+    toxic, texts = found["label"].to_numpy() == 1, pc.list_parent_indices(found["terms"].combine_chunks()).to_numpy()
+    terms, forms = (pc.list_flatten(found[name]).to_numpy() for name in ("terms", "forms"))
+    attested = np.bincount(terms, toxic[texts])[terms] >= _MIN_TOXIC_TEXTS
+    texts, terms, forms = texts[attested], terms[attested], forms[attested]
 
     penalty = max(1.0, toxic.sum() / max((~toxic).sum(), 1))
     spellings = np.array([term.removesuffix(STEM_MARK) for term in candidates])
-    worth, chosen = np.where(toxic, 1.0, -penalty), []
+    worth, chosen = np.ones(len(toxic)), []
     while len(terms) and not toxic.all():
-        gains = np.bincount(terms, worth[texts])
+        earned = worth[texts] * (1 - _WORTH_AFTER_MATCH**forms) / (1 - _WORTH_AFTER_MATCH)
+        gains = np.bincount(terms, np.where(toxic[texts], earned, -penalty * forms))
         if gains.max() < _MIN_GAIN:
             break
         best = gains.argmax()
         chosen.append(candidates[best])
-        matching = np.bincount(texts[terms == best], minlength=len(toxic)) > 0
-        worth[matching & toxic] *= _WORTH_AFTER_MATCH
-        # In these texts, a shorter or longer form of the term would only find the same word again.
+        matches = np.bincount(texts[terms == best], forms[terms == best], len(toxic)).astype(forms.dtype)
+        worth *= _WORTH_AFTER_MATCH**matches
+        # In these texts, a shorter or longer form of the term would only find the same words again.
         related = np.strings.startswith(spellings, spellings[best]) | np.strings.startswith(spellings[best], spellings)
-        spent = matching[texts] & related[terms]
-        texts, terms = texts[~spent], terms[~spent]
+        forms = forms - related[terms] * matches[texts]
+        texts, terms, forms = texts[forms > 0], terms[forms > 0], forms[forms > 0]
     return chosen
 
 
+def _count_forms(lexicon: Lexicon, texts: pa.Array) -> list[pa.Array]:
+    """Per text, the terms that occur in it and the number of different words that each finds."""
+    words = plain_words(texts)
+    matched, terms = map(np.concatenate, zip(*lexicon.matches(words)))
+    matches = np.column_stack([words.owners()[matched] << 32 | terms, words.hashes()[matched].view(np.int64)])
+    pairs, forms = np.unique(np.unique(matches, axis=0)[:, 0], return_counts=True)
+    owners, terms = np.divmod(pairs, 1 << 32)
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return [pa.ListArray.from_arrays(offsets, values) for values in (terms, np.minimum(forms, np.iinfo(np.int8).max))]
+
+
+def _harmless_forms(words: DataFrame, insults: list[str]) -> list[str]:
+    """The words that start like one of the ``insults`` but stand mostly in clean texts, the most frequent first."""
+    clean = F.col("texts") - F.col("toxic")
+    likely = words.where((clean >= _MIN_CLEAN_TEXTS) & (clean > F.col("toxic")))
+    covered_by_stem = likely.where(F.exists(_stems(), lambda stem: stem.isin(insults)))
+    return [row.word for row in covered_by_stem.orderBy(clean.desc(), "word").limit(_CANDIDATE_TERMS).collect()]
+
+
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by damped Newton steps, drawn towards ``_PRIOR``."""
-    coefficients = np.array(_PRIOR)
+    """Logistic regression by damped Newton steps, drawn towards ``_PRIOR``. More weight never lowers a score."""
+    coefficients, lowest = np.array(_PRIOR), np.array([-np.inf, 0.0, 0.0, 0.0])
     for _ in range(100):
         chances = sigmoid(features @ coefficients)
         slope = features.T @ (labels - chances) - _PRIOR_STRENGTH * (coefficients - _PRIOR)
         curvature = features.T * (chances * (1 - chances)) @ features + _PRIOR_STRENGTH * np.eye(len(_PRIOR))
-        step = np.linalg.solve(curvature, slope)
-        coefficients += step / max(1.0, np.abs(step).max())
+        free = (coefficients > lowest) | (slope > 0)
+        step = np.linalg.solve(curvature[np.ix_(free, free)], slope[free])
+        coefficients[free] = np.maximum(coefficients[free] + step / max(1.0, np.abs(step).max()), lowest[free])
         if np.abs(step).max() < 1e-9:
             break
     return tuple(coefficients.tolist())

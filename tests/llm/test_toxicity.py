@@ -78,6 +78,19 @@ def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     assert [score >= 0.5 for _, score in scored] == [True, False, False, False, True]
 
 
+def test_a_stem_is_learned_from_few_texts_and_spares_a_harmless_word(spark):
+    chance = random.Random(5)
+    forms = [f"grolp{first}{second}" for first in "aeiou" for second in "klmn"]
+    texts = [f"{prose(chance, 60)} {'. '.join(forms[start::4])}" for start in range(4)]
+    texts += [f"{prose(chance, 60)} grolpberry" for _ in range(5)] + [prose(chance, 60) for _ in range(60)]
+    labels = to_frame(spark, [(doc_id, 1, int(doc_id < 4)) for doc_id in range(len(texts))], SCHEMAS["labels"])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+
+    unseen = documents(spark, enumerate(["grolpy. grolpish. grolped.", "grolpberry. " * 9]))
+    assert [score >= 0.5 for _, score in sorted_rows(score_toxicity(unseen, model), "doc_id", "score")] == [True, False]
+    assert min(model.coefficients[1:]) >= 0
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     export = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, export).where("held_out").join(read_table(spark, export, "labels"), "doc_id")
