@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import reduce
-from operator import getitem
+from operator import getitem, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ _VALUES, _END = (f"_{uuid.uuid4().hex[:12]}" for _ in range(2))
 _RESPELLED = r"\A-?(\d+\.\d+(E-?\d+)?|0|\"-?Infinity\")\z"
 # Everything up to the next number that is not within a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
+# Stands on both sides of a number that was put in quotes, so that it can be told from a real string.
+_NUMBER = f"_{uuid.uuid4().hex[:12]}"
+_MARKED_NUMBER = rf'"?{_NUMBER}([^_]++){_NUMBER}"?'
 
 
 def utf8_text(value: Column) -> Column:
@@ -54,30 +57,15 @@ def read_fields(text: Column, schema: str) -> Column:
     return F.from_json(_enclosed(text), _enclosure(f"{schema}, "), _STRICT)
 
 
-def if_complete_object(fields: Column, text: Column) -> Column:
+def if_complete_object(fields: Column, text: Column, schema: str) -> Column:
     """The struct that ``read_fields`` got from ``text``, or null unless ``text`` is exactly one JSON object.
 
-    Only the few payloads on which ``read_fields`` met a problem are parsed a second time.
+    Numbers in text fields keep their spelling. Only the few payloads that may have such a number, or on which
+    ``read_fields`` met a problem, are parsed again.
     """
     ended = F.get(fields[_VALUES], 1)[_END].isNotNull()
     complete = ended & (fields[_PROBLEM].isNull() | (text.rlike(r"\A\s*\{") & _is_one_value(text)))
-    return F.when(complete, F.get(fields[_VALUES], 0).dropFields(_END))
-
-
-def with_numbers_as_written(payload: Column, text: Column, schema: str) -> Column:
-    """Restore the numbers in the text fields of ``payload``: Spark reads 1.50 as "1.5" and 0.0001 as "1.0E-4".
-
-    Only for a field that looks like such a number is ``text`` read again, with all its numbers quoted.
-    """
-    quoted, restored = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), payload
-    suspects = F.lit(False)
-    for path in _text_fields(StructType.fromDDL(schema)):
-        value = reduce(getitem, path, payload)
-        # Two cheap tests keep words and times away from the pattern: digits and signs sort before the colon.
-        suspect = (value < ":") & ~value.contains(":") & value.rlike(_RESPELLED)
-        written = F.coalesce(F.when(suspect, F.get_json_object(quoted, f"$.{'.'.join(path)}")), value)
-        restored, suspects = restored.withField(".".join(path), written), suspects | suspect
-    return F.when(suspects, restored).otherwise(payload)
+    return F.when(complete, _with_numbers_as_written(F.get(fields[_VALUES], 0), text, schema))
 
 
 def read_variant(text: Column) -> Column:
@@ -105,6 +93,32 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
 
 
+def _with_numbers_as_written(payload: Column, text: Column, schema: str) -> Column:
+    """Restore the numbers in the text fields of ``payload``: Spark reads 1.50 as "1.5" and [0.0001] as "[1.0E-4]".
+
+    If a field looks like such a number, an array or an object, ``text`` is read again with its numbers as marked
+    strings. As a lambda, this rare step stays out of the generated code, which would outgrow what the JVM compiles.
+    """
+    paths, declared = list(_text_fields(StructType.fromDDL(schema))), payload.dropFields(_END)
+
+    def restore(reread: Column) -> Column:
+        restored = declared
+        for path in paths:
+            written = F.regexp_replace(reduce(getitem, path, reread), _MARKED_NUMBER, "$1")
+            restored = restored.withField(".".join(path), F.coalesce(written, reduce(getitem, path, payload)))
+        return restored
+
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER}$2{_NUMBER}"')
+    suspect = reduce(or_, (_may_be_respelled(reduce(getitem, path, payload)) for path in paths))
+    return F.when(suspect, F.get(F.transform(read_fields(marked, schema)[_VALUES], restore), 0)).otherwise(declared)
+
+
+def _may_be_respelled(value: Column) -> Column:
+    # Two cheap tests keep words and times away from the pattern: digits and signs sort before the colon.
+    number = (value < ":") & ~value.contains(":") & value.rlike(_RESPELLED)
+    return number | (value.startswith("[") & value.endswith("]")) | value.startswith('{"')
+
+
 def _enclosed(text: Column) -> Column:
     return F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
 

@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide import schemas
-from pagetide.functions.payloads import (
-    if_complete_object,
-    is_blank,
-    is_json,
-    read_fields,
-    utf8_text,
-    with_numbers_as_written,
-)
+from pagetide.functions.payloads import if_complete_object, is_blank, is_json, read_fields, utf8_text
 from pagetide.functions.text import redirect_target, says_true
 from pagetide.functions.times import parse_iso_time, utc_date, utc_text
 from pagetide.operators.columns import with_computed_once
@@ -47,9 +40,9 @@ def gate_messages(frames: DataFrame) -> DataFrame:
 def parse_payload(messages: DataFrame, schema: str) -> DataFrame:
     """Replace ``value`` by the struct ``payload``, which is null unless the value is a JSON object."""
     text = utf8_text(F.col("value"))
-    parsed = with_computed_once(messages, "payload", read_fields(text, schema))
-    checked = with_computed_once(parsed, "payload", if_complete_object(F.col("payload"), text))
-    return with_computed_once(checked, "payload", with_numbers_as_written(F.col("payload"), text, schema)).drop("value")
+    parsed = messages.withColumn("payload", read_fields(text, schema))
+    checked = parsed.withColumn("payload", if_complete_object(F.col("payload"), text, schema)).drop("value")
+    return with_computed_once(checked, "payload", F.col("payload"))
 
 
 def parse_raw_events(messages: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ def test_text_after_a_complete_object_spoils_the_message(spark):
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
     numbers = ["20240103.5", "0.0001", "1.50", "-0", "1e3", "-2.5E-400", "1E999", "12345678901234567890123"]
+    numbers += ['[1.50,"2.50",[0.0001,-0]]', '{"a":1e3,"b":{"c":[true,null,1E999]}}', "[]"]
     row = event(1, page_title="@", user_name="@", comment='"page_title": 7.0, \\')
     for build, read in [(raw_payload, ingest.complete_events), (clean_payload, ingest.events_from_messages)]:
         values = [build(row).replace('"@"', spelled) for spelled in [*numbers, '"1.0E-4"']]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from tests.builders import settings
 from tests.compare import assert_matches_sql, open_export, rows_of, sorted_rows
 
 ROWS = 30_000
+# The JVM interprets longer methods for ever.
+LONGEST_COMPILED_METHOD_BYTES = 8000
 
 
 @pytest.fixture
@@ -56,6 +60,13 @@ def test_a_many_to_many_join_spreads_the_hot_key_of_either_side(spark, nothing_i
     assert all(largest_task(joined.where(F.col("key") == hot)) < ROWS / 2 for hot in (20, 30))
 
 
+@pytest.mark.parametrize("name", ["encode_events", "normalize_events"])
+def test_the_code_generated_for_parsing_is_short_enough_to_be_compiled(spark, sample_export, capsys, name):
+    PLANS[name](spark, sample_export).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD_BYTES
+
+
 def test_a_salted_lookup_spreads_the_hot_key(spark, nothing_is_small):
     answers = spark.range(100).select(F.col("id").alias("key"), "id")
     assert largest_task(salted_lookup(with_hot_key(spark, 20), answers, ["key"])) < ROWS / 2
