@@ -80,7 +80,7 @@ class QualityRules:
             offered = estimates.select("cohort", F.struct("centre", "whitening").alias(choice))
             judged = judged.withColumn("cohort", cohort).join(offered, "cohort", "left")
         distance = F.sqrt(self.estimator.squared_distance("vector", "estimate.centre", "estimate.whitening"))
-        judged = judged.withColumn("estimate", F.coalesce(*choices)).withColumn("distance", distance)
+        judged = with_computed_once(judged.withColumn("estimate", F.coalesce(*choices)), "distance", distance)
         limit = math.sqrt(chi_square_quantile(1 - self.false_alarms, len(_VECTOR)))
         kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
         return judged.select(*statistics.columns, "base_failed", "distance", kept.alias("kept"))

@@ -12,8 +12,10 @@ a cohort arrives as a bounded number of shells however many rows it has.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,10 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.frames import map_batches, python_rows, store
+from pagetide.llm.words import run_heads
 from pagetide.operators.joins import balanced_join
 from pagetide.operators.ordering import top_per_group
 
 _ESTIMATE = "cohort STRING, centre ARRAY<DOUBLE>, whitening ARRAY<DOUBLE>, log_det DOUBLE, gain DOUBLE"
+_SHELL = "cohort STRING, shell LONG, log_det DOUBLE, sums ARRAY<DOUBLE>"
 _START_ROWS = 500
 _STARTS = 8
 _START_STEPS = 6
@@ -34,6 +38,7 @@ _MAX_STEPS = 20
 _SETTLED_GAIN = 0.02
 _REWEIGHTING_LEVEL = 0.975
 _SHELLS_PER_E_FOLD = 16
+_SHELLS_IN_MEMORY = 20_000
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -85,23 +90,54 @@ class MinimumCovarianceDeterminant:
         return final.select("cohort", "centre", "whitening")
 
     def squared_distance(self, vector: str, centre: str, whitening: str) -> Column:
-        """The squared Mahalanobis distance, given the names of the three array columns."""
-        lower_triangle = iter(range(self.dimensions * (self.dimensions + 1) // 2))
-        coordinates = [
-            " + ".join(f"{whitening}[{next(lower_triangle)}] * ({vector}[{j}] - {centre}[{j}])" for j in range(i + 1))
-            for i in range(self.dimensions)
-        ]
-        return F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in coordinates))
+        """The squared Mahalanobis distance, given the names of the three array columns.
+
+        It is a loop because, written out term by term, it would be too long for the JVM to compile.
+        """
+
+        def add_coordinate(total: Column, length: Column) -> Column:
+            weights = F.slice(whitening, F.shiftright(length * (length - 1), 1) + 1, length)
+            terms = F.transform(weights, lambda weight, at: weight * (F.col(vector)[at] - F.col(centre)[at]))
+            return total + F.aggregate(terms, F.lit(0.0), lambda before, term: before + term) ** 2
+
+        return F.aggregate(F.lit(list(range(1, self.dimensions + 1))), F.lit(0.0), add_coordinate)
 
     def _shells(self, points: DataFrame, estimates: DataFrame, within: float = math.inf) -> DataFrame:
         """Per cohort and shell, the sums of the products of every two entries of ``(1, *vector)``."""
-        distance = self.squared_distance("vector", "centre", "whitening")
-        measured = balanced_join(points, estimates, ["cohort"], spread_by="draw").withColumn("distance", distance)
-        near = measured.where(F.col("distance") <= within)
-        entries = ["1D", *(f"vector[{index}]" for index in range(self.dimensions))]
-        sums = ", ".join(f"sum({entries[i]} * {entries[j]})" for i, j in zip(*np.tril_indices(len(entries))))
-        shell = F.floor(F.log1p("distance") * _SHELLS_PER_E_FOLD).alias("shell")
-        return near.groupBy("cohort", shell, "log_det").agg(F.expr(f"array({sums})").alias("sums"))
+        paired = balanced_join(points, estimates, ["cohort"], spread_by="draw").drop("draw", "gain")
+        shares = map_batches(paired, partial(self._sum_by_shell, within), _SHELL)
+        sums = ", ".join(f"sum(sums[{index}])" for index in range(math.comb(self.dimensions + 2, 2)))
+        return shares.groupBy("cohort", "shell", "log_det").agg(F.expr(f"array({sums})").alias("sums"))
+
+    def _sum_by_shell(self, within: float, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        """One task's share of ``_shells``, handed on whenever it has grown to ``_SHELLS_IN_MEMORY``."""
+        totals = defaultdict(float)
+        for batch in batches:
+            for key, sums in self._shells_of_batch(batch, within):
+                totals[key] += sums
+            if len(totals) >= _SHELLS_IN_MEMORY:
+                yield [*zip(*totals), list(totals.values())]
+                totals.clear()
+        yield [*zip(*totals), list(totals.values())]
+
+    def _shells_of_batch(self, batch: pa.RecordBatch, within: float) -> Iterator[tuple[tuple, np.ndarray]]:
+        vectors, centres, whitening = (
+            batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("vector", "centre", "whitening")
+        )
+        _, columns = np.tril_indices(self.dimensions)
+        coordinates = np.add.reduceat(whitening * (vectors - centres)[:, columns], np.flatnonzero(columns == 0), axis=1)
+        distances = np.square(coordinates).sum(axis=1)
+        shells = (np.log1p(distances) * _SHELLS_PER_E_FOLD).astype(np.int64)
+
+        groups = shells * len(batch) + batch["cohort"].dictionary_encode().indices.to_numpy()
+        order = np.argsort(groups, kind="stable")
+        near = order[distances[order] <= within]
+        heads = np.flatnonzero(run_heads(groups[near]))
+        entries = np.column_stack([np.ones(len(near)), vectors[near]])
+        left, right = np.tril_indices(self.dimensions + 1)
+        cohorts, log_dets = batch.select(["cohort", "log_det"]).take(near[heads]).to_pydict().values()
+        sums = np.add.reduceat(entries[:, left] * entries[:, right], heads)
+        return zip(zip(cohorts, shells[near[heads]].tolist(), log_dets), sums)
 
     def _best_start(self, rows: list[tuple]) -> tuple | None:
         vectors = np.array([vector for _, vector in rows])

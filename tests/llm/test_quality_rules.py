@@ -80,6 +80,22 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_survives_identical_rows(sp
     assert (same_centre, same_whitening) == (pytest.approx([1, 1]), pytest.approx([20, 0, 20]))
 
 
+def test_distances_follow_the_estimate_however_often_tasks_hand_on_their_sums(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(600, 3)) @ [[2, 1, 0], [0, 1, 3], [1, 0, 1]]
+    table = pa.table({"cohort": ["only"] * 600, "vector": list(vectors), "draw": range(600)})
+    points, estimator = materialize(spark.createDataFrame(table), "points"), MinimumCovarianceDeterminant(3)
+    [(_, centre, triangle)] = sorted_rows(estimator.fit(points))
+    whitening = np.zeros((3, 3))
+    whitening[np.tril_indices(3)] = triangle
+
+    monkeypatch.setattr("pagetide.llm.robust_covariance._SHELLS_IN_MEMORY", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1000"}):
+        paired = points.join(estimator.fit(points), "cohort")
+    squared = estimator.squared_distance("vector", "centre", "whitening")
+    measured = sorted_rows(paired.select("draw", squared.alias("distance")))
+    assert [distance for _, distance in measured] == pytest.approx(np.square((vectors - centre) @ whitening.T).sum(1))
+
+
 @pytest.mark.parametrize(("level", "degrees", "value"), [(0.95, 1, 3.841), (0.975, 2, 7.378), (0.5, 7, 6.346)])
 def test_chi_square_quantiles(level, degrees, value):
     assert chi_square_quantile(level, degrees) == pytest.approx(value, abs=1e-3)
