@@ -39,7 +39,6 @@ _MIN_CLEAN_TEXTS = 2
 _MIN_PRECISION = 0.6
 _MIN_GAIN = 2.0
 _WORTH_AFTER_MATCH = 0.7
-_CANDIDATE_TERMS = 2000
 
 
 @dataclass(frozen=True)
@@ -121,12 +120,12 @@ def _stems() -> Column:
 
 
 def _candidate_terms(words: DataFrame) -> list[str]:
-    """The words and stems that occur most, and mostly in toxic texts, the most specific first."""
+    """All words and stems that occur often enough, and mostly in toxic texts, the most specific first."""
     terms = words.withColumn("term", F.explode(F.array_prepend(_stems(), F.col("word"))))
     summed = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     likely = summed.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (F.col("toxic") >= _MIN_PRECISION * F.col("texts")))
-    candidates = [row.term for row in likely.orderBy(F.desc("toxic"), "term").limit(_CANDIDATE_TERMS).collect()]
-    return sorted(candidates, key=lambda term: (term.endswith(STEM_MARK), -len(term)))
+    toxic = dict(likely.select("term", "toxic").collect())
+    return sorted(toxic, key=lambda term: (term.endswith(STEM_MARK), -len(term), -toxic[term], term))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -148,7 +147,7 @@ def _select_insults(sample: DataFrame, candidates: list[str]) -> list[str]:
     in a clean text always costs in full, which keeps out stems that are too short.
     """
     count = partial(_count_forms, Lexicon(dict.fromkeys(candidates, Symbol.INSULT)))
-    found = with_computed(sample, count, "terms ARRAY<SMALLINT>, forms ARRAY<TINYINT>").drop("text").toArrow()
+    found = with_computed(sample, count, "terms ARRAY<INT>, forms ARRAY<TINYINT>").drop("text").toArrow()
     toxic, texts = found["label"].to_numpy() == 1, pc.list_parent_indices(found["terms"].combine_chunks()).to_numpy()
     terms, forms = (pc.list_flatten(found[name]).to_numpy() for name in ("terms", "forms"))
     attested = np.bincount(terms, toxic[texts])[terms] >= _MIN_TOXIC_TEXTS
@@ -185,11 +184,11 @@ def _count_forms(lexicon: Lexicon, texts: pa.Array) -> list[pa.Array]:
 
 
 def _harmless_forms(words: DataFrame, insults: list[str]) -> list[str]:
-    """The words that start like one of the ``insults`` but stand mostly in clean texts, the most frequent first."""
+    """All words that start like one of the ``insults`` but stand mostly in clean texts."""
     clean = F.col("texts") - F.col("toxic")
     likely = words.where((clean >= _MIN_CLEAN_TEXTS) & (clean > F.col("toxic")))
     covered_by_stem = likely.where(F.exists(_stems(), lambda stem: stem.isin(insults)))
-    return [row.word for row in covered_by_stem.orderBy(clean.desc(), "word").limit(_CANDIDATE_TERMS).collect()]
+    return sorted(row.word for row in covered_by_stem.select("word").collect())
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +93,34 @@ def test_a_stem_is_learned_from_few_texts_and_spares_a_harmless_word(spark):
     assert min(model.coefficients[1:]) >= 0
 
 
+@pytest.mark.parametrize(("copies", "length"), [(300, 600), (12, 7000)])
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark, copies, length):
+    chance = random.Random(6)
+    words = ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(length)]
+    texts = [" ".join(words[:dropped] + words[dropped + 1 :]) + ". You idiot." for dropped in range(copies)]
+    texts += [f"{prose(chance, 60)} You grolp. You snarvik. You zzyx." for _ in range(10)]
+    toxic = len(texts)
+    texts += [prose(chance, 60) for _ in range(400)]
+    labels = to_frame(spark, [(doc_id, 1, int(doc_id < toxic)) for doc_id in range(len(texts))], SCHEMAS["labels"])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+
+    unseen = documents(spark, enumerate(["You zzyx. You grolp. You snarvik.", prose(chance, 60)]))
+    scored = sorted_rows(score_toxicity(unseen, model), "doc_id", "clause_weight", "score")
+    assert [(weight, score >= 0.5) for _, weight, score in scored] == [(9.0, True), (0.0, False)]
+
+
+def test_every_harmless_form_of_a_stem_is_spared(spark):
+    harmless = ["grolp" + "".join(letters) for letters in product(ascii_lowercase[:13], repeat=3)]
+    # Each insult goes on with a character of its own, so that only the shortest stem finds several of them.
+    texts = [" ".join(f"grolp{chr(0x4E00 + start + step)}" for step in range(8)) for start in range(1000)]
+    texts += [" ".join(harmless), " ".join(reversed(harmless)), *(f"page {index}" for index in range(1000))]
+    labels = to_frame(spark, [(doc_id, 1, int(doc_id < 1000)) for doc_id in range(len(texts))], SCHEMAS["labels"])
+    lexicon = train_toxicity_model(documents(spark, enumerate(texts)), labels).lexicon
+
+    insult, *spared = lexicon.classify(plain_words(pa.array(["grolpish", *harmless])))
+    assert insult == Symbol.INSULT and spared.count(Symbol.WORD) == len(harmless)
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     export = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, export).where("held_out").join(read_table(spark, export, "labels"), "doc_id")
