@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.frames import spare_name, store
+from pagetide.llm.copies import copy_keys, fold_copies
+from pagetide.llm.frames import spare_name, store, with_computed
 from pagetide.llm.robust_covariance import MinimumCovarianceDeterminant, chi_square_quantile
-from pagetide.llm.text_statistics import with_statistics
+from pagetide.llm.text_statistics import STATISTICS, measure, with_statistics
 from pagetide.operators.columns import with_computed_once
 
 # The statistic vector. Shares go through the arcsine of their root, which makes their spread independent of their
@@ -38,8 +39,11 @@ class QualityRules:
 
     A null ``lang`` or ``source`` is a value like any other. A pair with too few documents for an estimate borrows
     that of its whole language, and if that has too few as well, only the base rules apply. A null or empty text
-    has no words and fails. Texts are measured whole however long they are. Repeated rows all count and all get the
-    same verdict, and other columns play no part.
+    has no words and fails. Texts are measured whole however long they are. Repeated rows all get the same verdict, and
+    other columns play no part.
+
+    A group of exact or near copies counts once in an estimate, so that it cannot make itself the norm. Each of its
+    rows is still judged.
     """
 
     min_words: int = 50
@@ -53,7 +57,7 @@ class QualityRules:
         ``distance`` is null where the outlier test did not apply. The texts are read once.
         """
         statistics = self._measure(docs)
-        return self._judge(statistics, self._fit(statistics))
+        return self._judge(statistics.drop("copy_keys"), self._fit(statistics))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The kept documents with all their columns. Texts are measured a second time instead of being shuffled."""
@@ -62,15 +66,21 @@ class QualityRules:
         return judged.where("kept").select("document.*")
 
     def _measure(self, docs: DataFrame) -> DataFrame:
-        return store(with_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text"), "statistics")
+        measured = with_computed(
+            docs.select("doc_id", "lang", "source", "text"),
+            lambda texts: [*map(measure(texts).get, STATISTICS), copy_keys(texts)],
+            ", ".join([*(f"{name} LONG" for name in STATISTICS), "copy_keys ARRAY<LONG>"]),
+        )
+        return store(measured.drop("text"), "statistics")
 
     def _fit(self, statistics: DataFrame) -> DataFrame:
         points = statistics.where(~self._base_failed()).select(
             _vector().alias("vector"),
-            F.xxhash64(*statistics.columns).alias("draw"),
+            "copy_keys",
+            F.xxhash64(*STATISTICS, "copy_keys").alias("draw"),
             F.explode(F.array(*_cohorts())).alias("cohort"),
         )
-        return self.estimator.fit(store(points, "statistic-vectors"))
+        return self.estimator.fit(store(fold_copies(points), "statistic-vectors"))
 
     def _judge(self, statistics: DataFrame, estimates: DataFrame) -> DataFrame:
         judged = statistics.withColumn("base_failed", self._base_failed())

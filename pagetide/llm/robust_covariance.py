@@ -66,7 +66,7 @@ class MinimumCovarianceDeterminant:
     """
 
     dimensions: int
-    support: float = 0.75
+    support: float = 0.6
     min_spread: float = 0.05
     min_rows: int = 50
 

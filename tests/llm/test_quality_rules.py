@@ -67,6 +67,27 @@ def test_each_language_and_source_is_its_own_norm(spark):
     assert kept == [(doc_id,) for doc_id, row in enumerate(rows) if row[3]]
 
 
+@pytest.mark.parametrize("replaced_words", [0, 1, 4])
+def test_copies_of_junk_with_a_third_of_all_rows_do_not_become_the_norm_of_their_source(spark, replaced_words):
+    chance = random.Random(2)
+    rows = [(prose(chance, chance.randrange(80, 400)), "en", source) for source in ["books"] * 500 + ["web"] * 100]
+    # The junk is made up for the test: one shouted text, which outnumbers the rest of its source three to one.
+    junk = prose(chance, 150).split(" ")
+    for _ in range(300):
+        edits = {place: chance.choice(VOCABULARY) for place in chance.sample(range(len(junk)), replaced_words)}
+        rows.append((" ".join(edits.get(place, word) for place, word in enumerate(junk)).upper(), "en", "web"))
+    report = QualityRules().report(documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)]))
+    assert sorted_rows(report, "doc_id", "kept") == [(doc_id, doc_id < 600) for doc_id in range(900)]
+
+
+def test_a_third_of_junk_is_rejected_also_where_it_is_not_copied(spark):
+    chance = random.Random(3)
+    texts = [prose(chance, chance.randrange(80, 400)) for _ in range(300)]
+    # The shouted texts are made up for the test.
+    report = QualityRules().report(documents(spark, enumerate([*texts[:200], *map(str.upper, texts[200:])])))
+    assert sorted_rows(report, "doc_id", "kept") == [(doc_id, doc_id < 200) for doc_id in range(300)]
+
+
 def test_the_estimate_ignores_a_fifth_of_outliers_and_survives_identical_rows(spark):
     chance, covariance = np.random.default_rng(0), np.array([[4.0, 3.0], [3.0, 9.0]])
     regular, outlying = chance.multivariate_normal([1, 2], covariance, 16_000), chance.normal(25, 1, (4000, 2))
