@@ -26,6 +26,7 @@ _VECTOR = (
     "n_dup_lines / (n_lines + 10)",
     "n_repeat_words / (n_words + 100)",
 )
+_WHOLE_CORPUS = "{}"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class QualityRules:
     with the chance ``false_alarms``. Real statistics have heavier tails, hence the small default.
 
     A null ``lang`` or ``source`` is a value like any other. A pair with too few documents for an estimate borrows
-    that of its whole language, and if that has too few as well, only the base rules apply. A null or empty text
+    that of its whole language, and if that has too few as well, that of the whole corpus. The base rules alone
+    decide only where the corpus has fewer than the estimator's ``min_rows`` to estimate from. A null or empty text
     has no words and fails. Texts are measured whole however long they are. Repeated rows all get the same verdict, and
     other columns play no part.
 
@@ -86,8 +88,10 @@ class QualityRules:
         judged = statistics.withColumn("base_failed", self._base_failed())
         judged = with_computed_once(judged, "vector", F.when(~F.col("base_failed"), _vector()))
         choices = [spare_name() for _ in _cohorts()]
-        for choice, cohort in zip(choices, _cohorts()):
-            offered = estimates.select("cohort", F.struct("centre", "whitening").alias(choice))
+        # All rows ask for the one estimate of the whole corpus, so a shuffle would send them to a single task.
+        tables = [estimates, estimates, F.broadcast(estimates.where(F.col("cohort") == _WHOLE_CORPUS))]
+        for choice, cohort, table in zip(choices, _cohorts(), tables, strict=True):
+            offered = table.select("cohort", F.struct("centre", "whitening").alias(choice))
             judged = judged.withColumn("cohort", cohort).join(offered, "cohort", "left")
         distance = F.sqrt(self.estimator.squared_distance("vector", "estimate.centre", "estimate.whitening"))
         judged = with_computed_once(judged.withColumn("estimate", F.coalesce(*choices)), "distance", distance)
@@ -106,4 +110,5 @@ def _vector() -> Column:
 
 def _cohorts() -> list[Column]:
     """The names of a document's cohorts, the narrower first."""
-    return [F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (["lang", "source"], ["lang"])]
+    named = [F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (["lang", "source"], ["lang"])]
+    return [*named, F.lit(_WHOLE_CORPUS)]

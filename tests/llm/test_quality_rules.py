@@ -59,7 +59,8 @@ def test_each_language_and_source_is_its_own_norm(spark):
     rows = group(300, "en", "books", False, True) + group(40, "en", "books", True, False)
     rows += group(60, "en", "telegrams", True, True) + group(8, "en", "telegrams", False, False)
     rows += group(2, "en", "tiny", False, True) + group(2, "en", "tiny", True, False)
-    rows += group(60, None, None, False, True) + group(3, None, None, True, False) + group(2, "xx", "books", True, True)
+    rows += group(60, None, None, False, True) + group(3, None, None, True, False)
+    rows += group(2, "xx", "books", True, False) + group(2, "xx", "books", False, True)
     rows.append((prose(chance, 5000), "en", "books", True))
     docs = documents(spark, [(doc_id, *row[:3]) for doc_id, row in enumerate(rows)])
     with settings(spark, WITHOUT_BROADCASTS):
@@ -88,6 +89,16 @@ def test_a_third_of_junk_is_rejected_also_where_it_is_not_copied(spark):
     assert sorted_rows(report, "doc_id", "kept") == [(doc_id, doc_id < 200) for doc_id in range(300)]
 
 
+def test_languages_too_rare_for_an_estimate_are_measured_against_the_whole_corpus(spark):
+    chance = random.Random(4)
+    texts = [prose(chance, chance.randrange(80, 400)) for _ in range(84)]
+    # The shouted texts are made up for the test.
+    texts[80:] = map(str.upper, texts[80:])
+    rows = [(doc_id, text, ["de", "en", "es", "fr"][doc_id % 4], "web") for doc_id, text in enumerate(texts)]
+    report = QualityRules().report(documents(spark, rows)).where("distance IS NOT NULL")
+    assert sorted_rows(report, "doc_id", "kept") == [(doc_id, doc_id < 80) for doc_id in range(84)]
+
+
 def test_the_estimate_ignores_a_fifth_of_outliers_and_survives_identical_rows(spark):
     chance, covariance = np.random.default_rng(0), np.array([[4.0, 3.0], [3.0, 9.0]])
     regular, outlying = chance.multivariate_normal([1, 2], covariance, 16_000), chance.normal(25, 1, (4000, 2))
