@@ -97,10 +97,10 @@ def slice_bounds(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[tuple[int
     return pairwise([*np.flatnonzero(np.diff(slices, prepend=-1)).tolist(), len(values)])
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of their column ``text``."""
     for batch in batches:
-        for start, stop in slice_bounds(batch["text"]):
+        for start, stop in slice_bounds(batch["text"], size):
             yield batch[start:stop]
 
 

@@ -157,10 +157,23 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + length])
         return hashes
 
+    def phrase_hashes(self, width: int) -> np.ndarray:
+        """What ``PhraseHasher`` gives for every run of ``width`` words, also across texts. Faster for short runs."""
+        hashes = self.hashes()
+        phrases = hashes[width - 1 :].copy()
+        for place in reversed(range(width - 1)):
+            phrases *= _BASE
+            phrases += hashes[place : place + len(phrases)]
+        return mix(phrases)
+
     def single_spaced(self) -> Words:
         """The same words in a buffer of their own, each followed by exactly one space."""
         offsets = offsets_of(self.lengths + 1)
-        data = self.data.copy() if offsets[-1] == len(self.data) else self.data[ranges(self.starts, self.lengths + 1)]
+        # Words that already are one byte apart move as one stretch.
+        heads = np.flatnonzero(run_heads(self.starts - offsets[:-1]))
+        starts, sizes = self.starts[heads], np.diff(offsets[heads], append=offsets[-1])
+        stretches = np.diff(np.column_stack([starts, starts + sizes]).ravel(), prepend=0, append=len(self.data))
+        data = self.data[np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)]
         data[offsets[1:] - 1] = 0x20
         return Words(data, offsets[:-1], self.lengths, self.first)
 

@@ -86,3 +86,45 @@ def test_colliding_hashes_remove_nothing_wrongly(monkeypatch):
     words = Texts.of(pa.array(["a b", "c d", "c d", "a b", "e f"])).words()
     repeated = substring_dedup._repeated_windows(words, words.windows(2)[0], np.array([5, 3, 2, 1, 9]), 2)
     assert repeated.tolist() == [True, True, False, False, False]
+
+
+def test_text_that_no_other_document_shares_is_not_sent_to_a_bucket(spark, monkeypatch):
+    steps, map_batches = [], substring_dedup.map_batches
+
+    def recorded(*arguments):
+        steps.append(map_batches(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(substring_dedup, "map_batches", recorded)
+    chance = random.Random(5)
+    texts = [f"{prose(chance, 200)} " * 2 for _ in range(200)]
+    assert_exact(spark, list(enumerate([*texts, texts[0]])))
+    strings = next(step for step in steps if "packed" in step.columns)
+    assert sum(len(packed or b"") for (packed,) in rows_of(strings, "packed")) < sum(map(len, texts)) / 10
+
+
+def test_a_full_filter_of_minimisers_gives_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_MAX_FILTER_SLOTS", 1)
+    assert_exact(spark, patchwork(100), 7)
+
+
+def test_a_long_shared_passage_is_compared_as_one_stretch(monkeypatch):
+    spelled, spell = [], substring_dedup._spell
+
+    def recorded(words, firsts, counts):
+        spelled.extend(firsts)
+        return spell(words, firsts, counts)
+
+    monkeypatch.setattr(substring_dedup, "_spell", recorded)
+    passage = " ".join(words_of(prose(random.Random(6), 1000)))
+    words = Texts.of(pa.array([f"one {passage}", f"two {passage}"])).words()
+    starts, owners = words.windows(50)
+    assert substring_dedup._repeated_windows(words, starts, owners, 50).tolist() == [False] * 953 + [True] * 951
+    assert len(spelled) == 2
+
+
+@pytest.mark.parametrize("width", [2, 5, 9])
+def test_short_texts_of_few_words_are_cut_exactly_at_their_borders(spark, width):
+    chance = random.Random(width)
+    texts = ["".join(chance.choices(["a ", "b\n", "é \t", " "], k=chance.randrange(4 * width))) for _ in range(400)]
+    assert_exact(spark, [(chance.randrange(300), text) for text in texts], width)
