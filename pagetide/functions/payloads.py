@@ -96,21 +96,24 @@ def json_type(value: Column) -> Column:
 def _with_numbers_as_written(payload: Column, text: Column, schema: str) -> Column:
     """Restore the numbers in the text fields of ``payload``: Spark reads 1.50 as "1.5" and [0.0001] as "[1.0E-4]".
 
-    If a field looks like such a number, an array or an object, ``text`` is read again with its numbers as marked
+    A field that looks like such a number, an array or an object is looked up in ``text`` with its numbers as marked
     strings. As a lambda, this rare step stays out of the generated code, which would outgrow what the JVM compiles.
     """
     paths, declared = list(_text_fields(StructType.fromDDL(schema))), payload.dropFields(_END)
 
-    def restore(reread: Column) -> Column:
+    def restore(marked: Column) -> Column:
         restored = declared
         for path in paths:
-            written = F.regexp_replace(reduce(getitem, path, reread), _MARKED_NUMBER, "$1")
-            restored = restored.withField(".".join(path), F.coalesce(written, reduce(getitem, path, payload)))
+            name, value = ".".join(path), reduce(getitem, path, payload)
+            written = F.regexp_replace(F.get_json_object(marked, f"$.{name}"), _MARKED_NUMBER, "$1")
+            # Of a repeated key, the lookup finds the first value and the parser keeps the last.
+            found = _may_be_respelled(value) & (F.get_json_object(text, f"$.{name}") == value)
+            restored = restored.withField(name, F.coalesce(F.when(found, written), value))
         return restored
 
     marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER}$2{_NUMBER}"')
     suspect = reduce(or_, (_may_be_respelled(reduce(getitem, path, payload)) for path in paths))
-    return F.when(suspect, F.get(F.transform(read_fields(marked, schema)[_VALUES], restore), 0)).otherwise(declared)
+    return F.when(suspect, F.get(F.transform(F.array(marked), restore), 0)).otherwise(declared)
 
 
 def _may_be_respelled(value: Column) -> Column:
