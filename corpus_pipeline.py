@@ -60,7 +60,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens. Input columns with these names, or named ``decoded``, give way.
     """
     tokenizer = load_tokenizer()
-    decoded = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
+    # A task that both encodes and decodes runs two Python workers at once. With the ids stored, one serves for both.
+    encoded = store(encode_texts(docs, tokenizer), "token_ids")
+    decoded = decode_tokens(encoded, tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 

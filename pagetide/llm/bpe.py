@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
@@ -21,6 +22,8 @@ from pagetide.llm.words import offsets_of
 _ID_BYTES = 4
 # A word is encoded once per slice of text, so it pays to take a whole batch at a time.
 _SLICE_BYTES = BATCH_SIZE * 5 // 4
+# The steps of encoding need up to fifty times the size of their input, so each takes this much of it at a time.
+_STEP_BYTES = 1 << 17
 
 
 class Tokenizer:
@@ -53,22 +56,18 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. Each distinct chunk is split once, and each distinct word encoded once."""
-        chunk_lists = self.splitter.chunks(texts)
-        chunks = chunk_lists.flatten().dictionary_encode()
-        word_lists = self.splitter.split(chunks.dictionary)
-        specials = pa.array([SPECIAL_MARK + token for token in self.special_ids], pa.binary())
-        words = pa.concat_arrays([specials, word_lists.flatten()]).dictionary_encode()
-
-        ordinary = words.dictionary[len(specials) :]
-        word_ids = [pa.array([[number] for number in self.special_ids.values()], pa.list_(pa.int32()))]
-        word_ids += [self._encode_words(ordinary[start:stop]) for start, stop in slice_bounds(ordinary)]
-        chunk_ids = _concatenated(word_lists, pa.concat_arrays(word_ids).take(words.indices[len(specials) :]))
-        return _concatenated(chunk_lists, chunk_ids.take(chunks.indices))
+        chunk_lists, chunks = _numbered(_in_steps(self.splitter.chunks, texts))
+        word_lists, words = _numbered(_in_steps(self.splitter.split, chunks))
+        word_ids = _in_steps(self._encode_words, words).combine_chunks()
+        return _concatenated(chunk_lists, _concatenated(word_lists, word_ids))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The labels of each word's path, or the one id of a word that stands for a special token."""
         data = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_buffer()
         ids, offsets = self.automaton.encode(np.frombuffer(data, np.uint8), offsets_of(pc.binary_length(words)))
-        return pa.ListArray.from_arrays(offsets, ids)
+        special = pc.index_in(words, pa.array([SPECIAL_MARK + token for token in self.special_ids], pa.binary()))
+        special_ids = pa.array([[number] for number in self.special_ids.values()], pa.list_(pa.int32()))
+        return pc.coalesce(special_ids.take(special), pa.ListArray.from_arrays(offsets, ids))
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
@@ -95,14 +94,33 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def _encode(tokenizer: Tokenizer, packed: bool, texts: pa.Array) -> tuple:
     lists = tokenizer.encode(texts)
+    pa.default_memory_pool().release_unused()
     ids = [own.astype("<u4").tobytes() for own in lists.to_numpy(zero_copy_only=False)] if packed else lists
     return ids, pc.list_value_length(lists)
 
 
-def _concatenated(lists: pa.Array, per_element: pa.Array) -> pa.Array:
-    """For each of ``lists``, the concatenation of the lists that ``per_element`` has for its elements."""
-    offsets = offsets_of(pc.list_value_length(per_element))[offsets_of(pc.list_value_length(lists))]
-    return pa.ListArray.from_arrays(offsets, per_element.flatten())
+def _in_steps(convert: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.ChunkedArray:
+    """What ``convert`` gives for each value, with working memory that does not grow with their number."""
+    bounds = list(slice_bounds(values, _STEP_BYTES)) or [(0, 0)]
+    return pa.chunked_array([convert(values[start:stop]) for start, stop in bounds])
+
+
+def _numbered(lists: pa.ChunkedArray) -> tuple[pa.Array, pa.Array]:
+    """The lists with each element replaced by its position among the distinct elements, and those."""
+    elements = pc.list_flatten(lists).dictionary_encode().combine_chunks()
+    pa.default_memory_pool().release_unused()
+    return pa.ListArray.from_arrays(offsets_of(pc.list_value_length(lists)), elements.indices), elements.dictionary
+
+
+def _concatenated(lists: pa.Array, parts: pa.Array) -> pa.Array:
+    """For each of ``lists``, the concatenation of the lists that ``parts`` has at the positions that it names."""
+
+    def concatenate(some: pa.Array) -> pa.Array:
+        taken = parts.take(some.flatten())
+        offsets = offsets_of(pc.list_value_length(taken))[offsets_of(pc.list_value_length(some))]
+        return pa.ListArray.from_arrays(offsets, taken.flatten())
+
+    return _in_steps(concatenate, lists).combine_chunks()
 
 
 def _decode(labels: pa.Array, separator: bytes, ids: pa.Array) -> list[pa.Array]:

@@ -6,6 +6,7 @@ import json
 import os
 import random
 import struct
+import tracemalloc
 from functools import cache
 from hashlib import sha256
 from itertools import product
@@ -79,6 +80,27 @@ def test_characters_and_glued_tokens_encode_as_in_the_library(name):
     assert ours.encode(pa.array(texts)).to_pylist() == [library_ids(library, text) for text in texts]
 
 
+def test_a_batch_of_distinct_words_is_encoded_in_little_memory():
+    (ours, library), chance = both(TOKENIZER_FILE), random.Random(3)
+    words = ["".join(chance.choices("etaoinshrdlu", k=12)) for _ in range(50_000)]
+    texts = [" ".join([*words[start : start + 100], "<|endoftext|>"]) for start in range(0, len(words), 100)]
+    batch = pa.array(texts)
+    tracemalloc.start()
+    try:
+        encoded, (_, peak) = ours.encode(batch), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert encoded.to_pylist() == [library_ids(library, text) for text in texts]
+    assert peak < 16 << 20
+
+
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, BYTE_LEVEL_FILE])
+@pytest.mark.parametrize("texts", [[], [""], [" \n", ""], ["<|endoftext|>"]])
+def test_batches_without_ordinary_words_encode_as_in_the_library(name, texts):
+    ours, library = both(name)
+    assert ours.encode(pa.array(texts, pa.string())).to_pylist() == [library_ids(library, text) for text in texts]
+
+
 @pytest.mark.parametrize(
     ("name", "packed"), [(TOKENIZER_FILE, True), (TOKENIZER_FILE, False), (BYTE_LEVEL_FILE, False)]
 )

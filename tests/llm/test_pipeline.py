@@ -41,6 +41,13 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, plan
     assert sorted_rows(result, "doc_id", "text", "n_chars", "token_ids", "n_tokens") == expected
 
 
+def test_a_tokenizing_task_runs_one_python_worker(spark, planted_corpus):
+    result = corpus_pipeline.tokenize(spark, documents(spark, enumerate(CLEAN)), planted_corpus)
+    assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert result.columns[-3:] == ["token_ids", "n_tokens", "decoded_sha256"]
+    assert len(set(sorted_rows(result, "decoded_sha256"))) == len(CLEAN)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.collect() == [] and result.columns[:5] == read_table(spark, str(tmp_path), "documents").columns
