quality_verdicts, pipeline: shuffle less to fold copies

Symptom: The quality rules wrote and read 309 MB of shuffle for 0.51 GB of documents, though they shuffle no text.
Evidence: 279 MB came from fold_copies, which sent every document's eight keys and its vector through two shuffles each, once for each of three cohorts.
Fix: Compare keys once over the whole corpus, then by language and source only for rows that share a key. No broadcast is forced, and large groups of exact copies are salted.
Effect: at 0.6 GB of input CPU 483 -> 488 s, shuffle 0.39 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.92 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 172 -> 102 MB; at 6 GB of input CPU 1954 -> 1718 s, shuffle 4.20 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 9.35 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 0.6 GB of input CPU 381 -> 415 s, shuffle 0.31 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.llm.frames import store
 from pagetide.llm.shingles import ShingleSets
 from pagetide.llm.words import mix
+from pagetide.operators.joins import balanced_join
 
 _SHINGLE_WORDS = 3
 _KEYS = 8
@@ -29,13 +34,38 @@ def copy_keys(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * _KEYS, keys.ravel().view(np.int64))
 
 
-def fold_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows that share none of their ``copy_keys`` with a row of lower ``draw`` in their ``cohort``.
+def fold_copies(rows: DataFrame, cohorts: Sequence[Column]) -> DataFrame:
+    """The distinct ``(cohort, draw, vector)`` that share none of their ``copy_keys`` with a lower draw in that cohort.
+
+    ``cohorts`` give the names of a row's cohorts, of which the last is the whole corpus. ``draw`` is a hash of the
+    row's content, its keys included, so exact copies have the same one whatever their ``doc_id``.
+
+    The whole corpus is compared first. A row that shares no key there has no copy in any cohort, so only the others
+    are compared again within the narrower ones.
+    """
+    overall = store(_leaders(rows), "leading-copies").withColumn("leads_corpus", F.lit(True))
+    marked = balanced_join(rows, overall, ["draw"], "left", spread_by="doc_id").fillna({"alone": False})
+    marked = store(marked.drop("doc_id"), "marked-copies")
+
+    copies = marked.where(~F.col("alone")).withColumn("cohort", F.explode(F.array(*cohorts)))
+    leaders = _leaders(copies.where(F.col("cohort") != cohorts[-1]), "cohort").withColumn("leads_cohort", F.lit(True))
+    folded = (
+        copies.dropDuplicates(["cohort", "draw"])
+        .join(leaders, ["cohort", "draw"], "left")
+        .where("leads_corpus OR leads_cohort")
+        .select("cohort", "draw", "vector")
+    )
+    # Stored side by side, a vector's repeats would compress so well that each reading task got twice the rows.
+    singles = [marked.where("alone").select(cohort.alias("cohort"), "draw", "vector") for cohort in cohorts]
+    return reduce(DataFrame.union, singles, folded)
+
+
+def _leaders(rows: DataFrame, *within: str) -> DataFrame:
+    """The draws that are the lowest for all of their keys. One is ``alone`` if no other row has any of them.
 
-    ``draw`` is a hash of the row, its keys included. Tasks aggregate before each shuffle, so a group of copies
-    arrives as a few rows however large it is.
+    Tasks aggregate before each shuffle, so a group of copies arrives as a few rows however large it is.
     """
-    keyed = rows.select("cohort", "draw", F.explode("copy_keys").alias("key"))
-    firsts = keyed.groupBy("cohort", "key").agg(F.min("draw").alias("draw"))
-    leaders = firsts.groupBy("cohort", "draw").count().where(F.col("count") == _KEYS)
-    return rows.drop("copy_keys").distinct().join(leaders.drop("count"), ["cohort", "draw"])
+    keyed = rows.select(*within, "draw", F.explode("copy_keys").alias("key"))
+    firsts = keyed.groupBy(*within, "key").agg(F.min("draw").alias("draw"), F.count("*").alias("holders"))
+    led = firsts.groupBy(*within, "draw").agg(F.count("*").alias("keys"), (F.max("holders") == 1).alias("alone"))
+    return led.where(F.col("keys") == _KEYS).drop("keys")

@@ -77,12 +77,14 @@ class QualityRules:
 
     def _fit(self, statistics: DataFrame) -> DataFrame:
         points = statistics.where(~self._base_failed()).select(
+            "doc_id",
+            "lang",
+            "source",
             _vector().alias("vector"),
             "copy_keys",
             F.xxhash64(*STATISTICS, "copy_keys").alias("draw"),
-            F.explode(F.array(*_cohorts())).alias("cohort"),
         )
-        return self.estimator.fit(store(fold_copies(points), "statistic-vectors"))
+        return self.estimator.fit(store(fold_copies(points, _cohorts()), "statistic-vectors"))
 
     def _judge(self, statistics: DataFrame, estimates: DataFrame) -> DataFrame:
         judged = statistics.withColumn("base_failed", self._base_failed())
